@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseline.operators import documents, enrolments, readings
-from courseline.operators.log_rows import scan_logs
+from courseline.operators.log_rows import scan_logs, to_log_rows
 from courseline.sources.tables import ParquetSource, Source, scan_source
 
 
@@ -38,13 +38,15 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrolment's baseline per metric: the reading nearest the class start."""
     last_readings = readings.daily_last(usable_readings(spark, data_dir))
-    return readings.baseline(_enrolments(ParquetSource(spark, data_dir)), last_readings)
+    enrolled = _enrolments(ParquetSource(spark, data_dir))
+    return readings.baseline(readings.baseline_candidates(enrolled, last_readings))
 
 
 def daily_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-written reading per enrolment, metric and day of the leave-extended course."""
     last_readings = readings.daily_last(usable_readings(spark, data_dir))
-    return readings.daily_rows(enrolment_windows(spark, data_dir), last_readings)
+    windows = enrolment_windows(spark, data_dir)
+    return to_log_rows(readings.course_candidates(windows, last_readings))
 
 
 def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from courseline.functions.metrics import NO_DOCUMENT, is_range_bound, source_or_
 from courseline.functions.recency import reading_order
 from courseline.functions.values import value_text
 from courseline.operators.enrolments import ENROLMENT_KEY
-from courseline.operators.log_rows import to_log_rows
 from courseline.operators.periods import join_within
 from courseline.operators.winners import greatest_per_group
+from courseline.schemas import LOG_COLUMNS
 
 # A baseline is dated in [start - 7 days, start + 3 days).
 BASELINE_DAYS_BEFORE = 7
@@ -91,13 +91,28 @@ def course_candidates(windows: DataFrame, readings: DataFrame) -> DataFrame:
     return enrolled_entries(windows, readings, F.col("started_at"), F.col("course_end"))
 
 
-def baseline_order() -> list[Column]:
-    """Sort keys under which the best baseline is the greatest: nearest, earliest, last written."""
-    return [
-        (-day_distance("date", "started_at")).alias("nearness"),
-        (F.col("date") < F.col("started_at")).alias("before_start"),
-        *reading_order(),
-    ]
+def timeline_period() -> tuple[Column, Column]:
+    """The period that encloses both an enrolment's baseline band and its course."""
+    band_start, band_end = baseline_band()
+    return band_start, F.greatest(band_end, "course_end")
+
+
+def timeline_candidates(windows: DataFrame, readings: DataFrame) -> DataFrame:
+    """The baseline and course candidates from one join, for `split_timeline` to tell apart."""
+    return enrolled_entries(windows, readings, *timeline_period())
+
+
+def split_timeline(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The baseline candidates and the course candidates. The first three days are in both."""
+    _, band_end = baseline_band()
+    in_course = timeline.where("started_at <= date AND date < course_end")
+    return timeline.where(F.col("date") < band_end), in_course
+
+
+def nearness() -> Column:
+    """A rank that is greatest for the day nearest the class start, or the earlier of two such."""
+    after_start = (F.col("date") > F.col("started_at")).cast("int")
+    return (-2 * day_distance("date", "started_at") - after_start).alias("nearness")
 
 
 def baseline_position() -> dict[str, Column]:
@@ -105,13 +120,7 @@ def baseline_position() -> dict[str, Column]:
     return {"week": baseline_week("started_at"), "which_day": F.lit(BASELINE_DAY)}
 
 
-def baseline(enrolments: DataFrame, last_readings: DataFrame) -> DataFrame:
-    """Log rows for the `daily_last` reading nearest the class start, per enrolment and metric."""
-    candidates = baseline_candidates(enrolments, last_readings)
-    nearest = greatest_per_group(candidates, [*ENROLMENT_KEY, "key"], baseline_order())
-    return to_log_rows(nearest).withColumns(baseline_position())
-
-
-def daily_rows(windows: DataFrame, last_readings: DataFrame) -> DataFrame:
-    """Log rows for the `daily_last` readings of each leave-extended course."""
-    return to_log_rows(course_candidates(windows, last_readings))
+def baseline(candidates: DataFrame) -> DataFrame:
+    """Log rows for the candidate nearest the class start, given one per metric and day."""
+    rows = candidates.withColumns(baseline_position()).select(*LOG_COLUMNS)
+    return greatest_per_group(rows, [*ENROLMENT_KEY, "key"], [nearness()])

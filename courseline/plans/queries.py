@@ -19,7 +19,7 @@ from courseline.plans.weekly_results import merge_late_rows, rebuild_results, ru
 from courseline.schemas import LOG_COLUMNS
 from courseline.sources.database import DatabaseLog
 from courseline.sources.embedded import EmbeddedSource, embedded_database
-from courseline.sources.scratch import new_location, stage
+from courseline.sources.scratch import Scratch, new_location, stage
 from courseline.sources.tables import ParquetSource, Source
 from courseline.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Source, Warehouse]:
 
 def _open_with_log(spark: SparkSession, data_dir: str) -> tuple[Source, Warehouse]:
     source, warehouse = _open(spark, data_dir)
-    warehouse.log.append(source.table("class_logs"))
+    warehouse.log.append_new(source.table("class_logs"))
     return source, warehouse
 
 
@@ -81,8 +81,9 @@ def class_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all run dates that the log refuses, each with its reason."""
     source, warehouse = _open(spark, data_dir)
-    _, refused = split_rejects(class_log.log_candidates(history_inputs(source)))
-    warehouse.rejects.append(refused.distinct())
+    with Scratch(spark) as scratch:
+        _, refused = split_rejects(class_log.log_candidates(history_inputs(source), scratch))
+        warehouse.rejects.append_new(refused)
     return warehouse.rejects.read()
 
 
@@ -97,7 +98,8 @@ def requested_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The muscle scores of a stored log, which are appended to a copy of it."""
-    _, warehouse = _open_with_log(spark, data_dir)
+    source, warehouse = _open(spark, data_dir)
+    warehouse.log.append(source.table("class_logs"))
     log_upkeep.score_stored_log(warehouse.log)
     return log_upkeep.score_stored_log(warehouse.log)
 

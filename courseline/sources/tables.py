@@ -62,6 +62,11 @@ def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def scan_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder, in the order asked for."""
+    return [scan_source(spark, data_dir, name) for name in names]
+
+
 class Source(ABC):
     """A place that holds the input tables. Jobs do not care which kind they are given."""
 
