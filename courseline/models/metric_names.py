@@ -25,7 +25,7 @@ from courseline.sources.scratch import Scratch
 # Names are compared if the logarithms of their medians lie at most this far apart.
 _MEDIAN_BAND = 0.25
 
-# Gaps are measured in interquartile ranges of the more used name, so they suit any unit.
+# Gaps are measured in the narrower of the two interquartile ranges, so they suit any unit.
 _MAX_PAIRED_GAP = 0.2
 _MIN_PAIRED_CLIENTS = 5
 _MAX_DISTRIBUTION_GAP = 0.1
@@ -115,7 +115,8 @@ def _alike_in_spelling(names: DataFrame) -> DataFrame:
 def _similar_in_size(names: DataFrame) -> DataFrame:
     """Each name with the more used ones of a similar median, found by a join on bands of it."""
     sized = names.where("percentiles[2] > 0").selectExpr(
-        "struct(*) AS profile", f"ln(percentiles[2]) / {_MEDIAN_BAND} AS size"
+        "struct(*, percentiles[3] - percentiles[1] AS spread) AS profile",
+        f"ln(percentiles[2]) / {_MEDIAN_BAND} AS size",
     )
     rarer = sized.selectExpr(
         "profile AS a", "size AS size_a", "explode(sequence(floor(size) - 1, floor(size) + 1)) AS band"
@@ -129,7 +130,7 @@ def _similar_in_size(names: DataFrame) -> DataFrame:
             "a.name",
             "b.name AS matched_name",
             "b.uses AS matched_uses",
-            "b.percentiles[3] - b.percentiles[1] AS spread",
+            "least(a.spread, b.spread) AS spread",
             f"({gaps}) / {len(_PERCENTILES)} AS percentile_gap",
             "least(a.numbers, b.numbers) AS numbers",
         )

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courseline.operators import documents, enrolments, readings
+from courseline.operators import documents, enrolments, readings, scores
 from courseline.operators.log_rows import scan_logs, to_log_rows
-from courseline.sources.tables import ParquetSource, Source, scan_source
+from courseline.sources.tables import scan_source, scan_sources
 
+_CLASS_DOCUMENT = ["class_id", "client_id", "measurement_id", "date", "provider"]
 
-def _enrolments(source: Source) -> DataFrame:
-    return enrolments.due_enrolments(*source.tables("classes", "class_orders"))
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.as_documents(scan_source(spark, data_dir, "measurements"))
 
-def _orphans(source: Source) -> DataFrame:
-    measurements, entries = source.tables("measurements", "client_entries")
+
+def _orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.course_orphans(
-        _enrolments(source), documents.as_documents(measurements), entries
+        due_enrolments(spark, data_dir),
+        _documents(spark, data_dir),
+        scan_source(spark, data_dir, "client_entries"),
     )
 
 
@@ -24,10 +27,20 @@ def due_class_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolments.ordered_classes(enrolments.due_classes(classes))
 
 
+def due_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered clients of every finished class that is logged, with the class's details."""
+    return enrolments.due_enrolments(*scan_sources(spark, data_dir, "classes", "class_orders"))
+
+
+def leave_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's total leave from a class, running ones too, and the whole weeks it earns."""
+    return enrolments.leave_extension(scan_source(spark, data_dir, "service_leaves"))
+
+
 def enrolment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered client's course period, extended by their whole weeks of leave."""
-    source = ParquetSource(spark, data_dir)
-    return enrolments.course_windows(*source.tables("classes", "class_orders", "service_leaves"))
+    tables = scan_sources(spark, data_dir, "classes", "class_orders", "service_leaves")
+    return enrolments.course_windows(*tables)
 
 
 def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +48,27 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.clean_readings(scan_source(spark, data_dir, "client_entries"))
 
 
+def baseline_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading that competes for a baseline, to trace why one of them was picked."""
+    usable = usable_readings(spark, data_dir)
+    candidates = readings.baseline_candidates(due_enrolments(spark, data_dir), usable)
+    return candidates.select("class_id", "started_at", *usable.columns)
+
+
 def baseline_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrolment's baseline per metric: the reading nearest the class start."""
     last_readings = readings.daily_last(usable_readings(spark, data_dir))
-    enrolled = _enrolments(ParquetSource(spark, data_dir))
+    enrolled = due_enrolments(spark, data_dir)
     return readings.baseline(readings.baseline_candidates(enrolled, last_readings))
 
 
+def course_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of each leave-extended course, including those that a later one replaced."""
+    usable = usable_readings(spark, data_dir)
+    candidates = readings.course_candidates(enrolment_windows(spark, data_dir), usable)
+    return candidates.select("class_id", "started_at", *usable.columns)
+
+
 def daily_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-written reading per enrolment, metric and day of the leave-extended course."""
     last_readings = readings.daily_last(usable_readings(spark, data_dir))
@@ -49,25 +76,42 @@ def daily_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_log_rows(readings.course_candidates(windows, last_readings))
 
 
+def course_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that devices sent during each client's class, synced or not."""
+    sent = documents.drop_file_uploads(_documents(spark, data_dir))
+    in_class = documents.course_measurements(due_enrolments(spark, data_dir), sent)
+    return in_class.select(*_CLASS_DOCUMENT)
+
+
 def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device documents from a client's class that never reached the entries table."""
-    orphans = _orphans(ParquetSource(spark, data_dir))
-    return orphans.select("class_id", "client_id", "measurement_id", "date", "provider")
+    return _orphans(spark, data_dir).select(*_CLASS_DOCUMENT)
+
+
+def measurement_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill requests that can be carried out, each with its document and class."""
+    tables = scan_sources(spark, data_dir, "backfill_requests", "classes", "class_orders")
+    requested = documents.measurement_context(*tables, _documents(spark, data_dir))
+    return requested.select(*_CLASS_DOCUMENT, *enrolments.CLASS_DETAILS)
 
 
 def measurement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device document as one row per field, with its provider's source code."""
-    measurements = scan_source(spark, data_dir, "measurements")
-    fields = documents.explode_measurement(documents.as_documents(measurements))
-    return fields.select("measurement_id", "client_id", "date", "source", "key", "value")
+    fields = documents.explode_measurement(_documents(spark, data_dir))
+    return fields.select(*documents.DOCUMENT_LINK, "source", "key", "value")
 
 
 def orphan_backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that exist only in device documents, as rows on the class timeline."""
-    return documents.backfill_rows(_orphans(ParquetSource(spark, data_dir)))
+    return documents.backfill_rows(_orphans(spark, data_dir))
 
 
 def roster_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log rows of the clients who are registered in their class."""
-    logs, orders = ParquetSource(spark, data_dir).tables("class_logs", "class_orders")
+    logs, orders = scan_sources(spark, data_dir, "class_logs", "class_orders")
     return scan_logs(logs, enrolments.registered_roster(orders))
+
+
+def muscle_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limb muscle and weight behind each score of the stored log, and where one is missing."""
+    return scores.muscle_and_weight(scan_source(spark, data_dir, "class_logs"))
