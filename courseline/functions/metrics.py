@@ -43,8 +43,8 @@ def source_or_unknown(source: Column | str = "source") -> Column:
 
 def provider_code(provider: Column) -> Column:
     """The source code of a provider name. Case and padding matter; other names give -1."""
-    codes = F.create_map(*(F.lit(item) for pair in PROVIDER_CODES.items() for item in pair))
-    return source_or_unknown(F.try_element_at(codes, provider))
+    codes = ", ".join(f"'{name}', {code}" for name, code in PROVIDER_CODES.items())
+    return source_or_unknown(F.try_element_at(F.expr(f"map({codes})"), provider))
 
 
 def is_limb_muscle(key: Column) -> Column:

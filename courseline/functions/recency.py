@@ -4,19 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def write_order() -> list[Column]:
+def write_order() -> list[Column | str]:
     """Sort keys under which the last-written entry is the greatest.
 
     created_at decides before updated_at, and in both a missing timestamp counts as the latest.
     """
     return [
-        F.col("created_at").isNull().alias("created_unknown"),
-        F.col("created_at"),
-        F.col("updated_at").isNull().alias("updated_unknown"),
-        F.col("updated_at"),
+        F.expr("created_at IS NULL AS created_unknown"),
+        "created_at",
+        F.expr("updated_at IS NULL AS updated_unknown"),
+        "updated_at",
     ]
 
 
-def reading_order() -> list[Column]:
+def reading_order() -> list[Column | str]:
     """`write_order` made total for usable readings, so that row order never picks the winner."""
-    return [*write_order(), F.col("by_measurements"), F.col("source"), F.col("value")]
+    return [*write_order(), "by_measurements", "source", "value"]

@@ -93,7 +93,8 @@ def predict_dropout(
 def cluster_trajectories(logs: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Group enrolments by their weight in each fortnight, as a percentage of the baseline.
 
-    The k-means clusters are numbered by where they end, so 0 holds the clients who lose most.
+    The k-means clusters are numbered by where they end, so 0 holds the clients who lose most. With
+    no more distinct curves than clusters, each curve is a cluster of its own.
     """
     baseline = F.expr("max(weight) FILTER (WHERE which_day = 0)")
     percentages = (
@@ -101,11 +102,14 @@ def cluster_trajectories(logs: DataFrame, clusters: int = 5, seed: int = 0) -> D
         for name, days in _FORTNIGHTS.items()
     )
     curves = stage(day_weights(logs).groupBy(*ENROLMENT_KEY).agg(*percentages).dropna())
-    if curves.isEmpty():
+    centres = [tuple(curve) for curve in curves.select(*_FORTNIGHTS).distinct().take(clusters + 1)]
+    if not centres:
         return curves.withColumn("cluster", F.lit(0))
-    points = VectorAssembler(inputCols=list(_FORTNIGHTS), outputCol="features").transform(curves)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(points)
-    centres = sorted(model.clusterCenters(), key=lambda centre: tuple(reversed(centre)))
+    if len(centres) > clusters:
+        assembler = VectorAssembler(inputCols=list(_FORTNIGHTS), outputCol="features")
+        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(assembler.transform(curves))
+        centres = [tuple(centre) for centre in model.clusterCenters()]
+    centres.sort(key=lambda centre: centre[::-1])
     distances = ", ".join(
         " + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(_FORTNIGHTS, centre))
         for centre in centres

@@ -28,8 +28,10 @@ _MEDIAN_BAND = 0.25
 # Gaps are measured in the narrower of the two interquartile ranges, so they suit any unit.
 _MAX_PAIRED_GAP = 0.2
 _MIN_PAIRED_CLIENTS = 5
-_MAX_DISTRIBUTION_GAP = 0.1
-_MIN_DISTRIBUTION_NUMBERS = 200
+
+# Percentiles may differ by a device's bias plus the sampling error of the rarer name.
+_MAX_DISTRIBUTION_GAP = "(0.05 + 2 / sqrt(numbers))"
+_MIN_DISTRIBUTION_NUMBERS = 500
 
 # A few stray documents do not prove that two names are different metrics.
 _MAX_SHARE_SENT_TOGETHER = 0.05

@@ -78,19 +78,14 @@ def with_fields(documents: DataFrame) -> DataFrame:
     Of fields with the same name only the last is kept. Few documents have any, so only those pay
     for the sort that finds them.
     """
-    fields, by_name = F.col("fields"), F.col("_by_name")
-    has_repeats = F.size(F.array_distinct(fields["key"])) < F.size(fields)
-    numbered = F.transform(
-        fields, lambda field, at: F.struct(field["key"].alias("key"), at, field.alias("field"))
-    )
-    last_of_name = F.filter(
-        by_name, lambda item, at: ~item["key"].eqNullSafe(F.get(by_name, at + 1)["key"])
-    )
+    by_name = """if(size(array_distinct(fields.key)) < size(fields),
+        sort_array(transform(fields, (field, at) -> struct(field.key, at, field))), NULL)"""
+    last_of_name = "filter(_by_name, (item, at) -> NOT item.key <=> get(_by_name, at + 1).key)"
     return (
         documents.withColumn("_parsed", json_fields.parse_tagged(F.col("data")))
         .withColumn("fields", json_fields.object_fields(F.col("_parsed")))
-        .withColumn("_by_name", F.when(has_repeats, F.sort_array(numbered)))
-        .withColumn("fields", F.coalesce(last_of_name["field"], fields))
+        .withColumn("_by_name", F.expr(by_name))
+        .withColumn("fields", F.expr(f"coalesce({last_of_name}.field, fields)"))
         .drop("data", "_parsed", "_by_name")
     )
 
@@ -102,16 +97,16 @@ def explode_fields(documents: DataFrame) -> DataFrame:
     object from data that is no object at all.
     """
     header = [name for name in documents.columns if name != "data"]
-    name, tagged = F.col("field")["key"], F.col("field")["value"]
+    is_field, tagged = F.expr("position IS NOT NULL"), F.col("field.value")
     return (
         with_fields(documents)
-        .withColumn("is_object", F.col("fields").isNotNull())
-        .select(*header, "is_object", F.posexplode_outer("fields").alias("position", "field"))
+        .selectExpr("*", "fields IS NOT NULL AS is_object")
+        .selectExpr(*header, "is_object", "posexplode_outer(fields) AS (position, field)")
         .withColumns(
             {
-                "key": json_fields.field_name(name),
-                "value": F.when(name.isNotNull(), json_fields.field_text(tagged)),
-                "json_type": F.when(name.isNotNull(), json_fields.field_type(tagged)),
+                "key": json_fields.field_name(F.col("field.key")),
+                "value": F.when(is_field, json_fields.field_text(tagged)),
+                "json_type": F.when(is_field, json_fields.field_type(tagged)),
             }
         )
         .drop("field")
@@ -126,7 +121,7 @@ def explode_measurement(documents: DataFrame) -> DataFrame:
     """
     return (
         explode_fields(documents.withColumn("source", provider_code(F.col("provider"))))
-        .where(F.col("position").isNotNull() | ~F.col("is_object"))
+        .where("position IS NOT NULL OR NOT is_object")
         .drop("is_object", "position", "json_type")
     )
 

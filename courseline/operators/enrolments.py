@@ -20,14 +20,13 @@ CLASS_DETAILS = ["program_id", "user_id", "started_at", "finished_at"]
 
 def class_details(classes: DataFrame) -> DataFrame:
     """The columns that every log row copies from its class, keyed by `class_id`."""
-    return classes.select(F.col("id").alias("class_id"), *CLASS_DETAILS)
+    return classes.selectExpr("id AS class_id", *CLASS_DETAILS)
 
 
 def by_enrolment(rows: DataFrame) -> DataFrame:
     """Orders or leaves that name both a class and a client, with the class as `class_id`."""
-    return rows.withColumnRenamed("group_class_id", "class_id").where(
-        F.col("class_id").isNotNull() & F.col("client_id").isNotNull()
-    )
+    renamed = rows.withColumnRenamed("group_class_id", "class_id")
+    return renamed.where("class_id IS NOT NULL AND client_id IS NOT NULL")
 
 
 def due_classes(

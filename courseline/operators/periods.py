@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_DAYS = 16
+# A calendar block has 2^4 days, so an eight-week course touches four or five.
+_BLOCK_BITS = 4
 
 
 def _calendar_block(date: Column) -> Column:
-    return F.floor(F.unix_date(date) / BLOCK_DAYS)
+    return F.shiftright(F.unix_date(date), _BLOCK_BITS)
 
 
 def join_within(
@@ -26,12 +27,13 @@ def join_within(
     key. A row thus meets only the periods near its date instead of its key's whole history, and a
     busy key is spread over many tasks. Empty, reversed and open periods match nothing.
     """
+    day = F.col(date)
     blocks = F.sequence(_calendar_block(start), _calendar_block(F.date_sub(end, 1)))
     listed = periods.where(start < end).withColumn("_block", F.explode(blocks))
     return (
-        dated.withColumn("_block", _calendar_block(F.col(date)))
+        dated.withColumn("_block", _calendar_block(day))
         .join(listed, [*on, "_block"])
-        .where((F.col(date) >= start) & (F.col(date) < end))
+        .where((day >= start) & (day < end))
         .drop("_block")
     )
 

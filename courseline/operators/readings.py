@@ -24,12 +24,12 @@ BASELINE_DAYS_AFTER = 3
 
 def has_value() -> Column:
     """Whether an entry holds a number or a string. Empty text counts."""
-    return F.col("number_value").isNotNull() | F.col("string_value").isNotNull()
+    return F.expr("number_value IS NOT NULL OR string_value IS NOT NULL")
 
 
 def is_placed() -> Column:
     """Whether a row says whose reading it is and on which day it was taken."""
-    return F.col("client_id").isNotNull() & F.col("date").isNotNull()
+    return F.expr("client_id IS NOT NULL AND date IS NOT NULL")
 
 
 def baseline_band(
@@ -111,7 +111,7 @@ def split_timeline(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def nearness() -> Column:
     """A rank that is greatest for the day nearest the class start, or the earlier of two such."""
-    after_start = (F.col("date") > F.col("started_at")).cast("int")
+    after_start = F.expr("int(date > started_at)")
     return (-2 * day_distance("date", "started_at") - after_start).alias("nearness")
 
 
@@ -122,5 +122,5 @@ def baseline_position() -> dict[str, Column]:
 
 def baseline(candidates: DataFrame) -> DataFrame:
     """Log rows for the candidate nearest the class start, given one per metric and day."""
-    rows = candidates.withColumns(baseline_position()).select(*LOG_COLUMNS)
+    rows = candidates.withColumns(baseline_position()).selectExpr(*LOG_COLUMNS)
     return greatest_per_group(rows, [*ENROLMENT_KEY, "key"], [nearness()])

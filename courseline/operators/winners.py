@@ -18,4 +18,6 @@ def greatest_per_group(
     ranked = {*keys, *rows.select(*order).columns}
     remaining = [name for name in rows.columns if name not in ranked]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *remaining)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    return winners.selectExpr(
+        *(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns)
+    )

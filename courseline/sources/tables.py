@@ -79,7 +79,7 @@ class Source(ABC):
 
         The bounds are literals, so they prune partitions and row groups before anything is read.
         """
-        return self.table(name).where(F.col(column).between(F.lit(low), F.lit(high)))
+        return self.table(name).where(F.col(column).between(low, high))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several whole tables, in the order asked for."""

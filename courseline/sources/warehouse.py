@@ -9,7 +9,7 @@ from collections.abc import Collection
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,19 +34,18 @@ class AppendTarget(Protocol):
 
 def finish_dates(rows: DataFrame) -> list[str | None]:
     """The partitions that rows belong to. There is at most one per calendar day."""
-    dates = rows.select(PARTITION_COLUMN).distinct().select(F.col(PARTITION_COLUMN).cast("string"))
+    dates = rows.select(PARTITION_COLUMN).distinct().selectExpr(f"string({PARTITION_COLUMN})")
     return [date for (date,) in dates.collect()]
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, schema: StructType) -> DataFrame:
-    """The distinct rows that differ from every stored row in some column of `schema`."""
-
-    def agree(name: str) -> Column:
-        new, old = F.col(f"new.{name}"), F.col(f"stored.{name}")
-        return new.eqNullSafe(old) if schema[name].nullable else new == old
-
-    new_rows = rows.select(*schema.names).distinct().alias("new")
-    return new_rows.join(stored.alias("stored"), list(map(agree, schema.names)), "left_anti")
+    """The rows that differ from every stored row in some column of `schema`."""
+    same_row = " AND ".join(
+        f"new.{column.name} {'<=>' if column.nullable else '='} stored.{column.name}"
+        for column in schema
+    )
+    new_rows = rows.selectExpr(*schema.names).alias("new")
+    return new_rows.join(stored.alias("stored"), F.expr(same_row), "left_anti")
 
 
 def _literal(text: str) -> str:
@@ -78,31 +77,28 @@ class WarehouseTable:
 
     def read(self, dates: FinishDates | None = None) -> DataFrame:
         """The stored rows, or only those of some finish dates."""
-        rows = self.spark.table(self.name).select(*self.schema.names)
+        rows = self.spark.table(self.name).selectExpr(*self.schema.names)
         if dates is None:
             return rows
-        date = F.col(PARTITION_COLUMN).cast("string")
-        wanted = date.isin(*filter(None, dates))
-        return rows.where(wanted | date.isNull() if None in dates else wanted)
+        typed = self.schema[PARTITION_COLUMN].dataType.simpleString()
+        listed = ", ".join(f"{typed}({_literal(date)})" for date in dates if date) or "NULL"
+        or_undated = f" OR {PARTITION_COLUMN} IS NULL" if None in dates else ""
+        return rows.where(f"{PARTITION_COLUMN} IN ({listed}){or_undated}")
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows that are known to be distinct and new."""
-        # Hadoop publishes whatever lies in the attempt's work folder. Under a number of its own,
-        # this write cannot publish files that a killed one left behind.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
-        self.spark.sql(
-            f"INSERT INTO {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
-            rows=self._laid_out(rows),
-        )
+        """Append rows as they are, for a caller who knows that they are new."""
+        self._insert(self._ranged(rows))
 
     def append_new(self, rows: DataFrame, dates: FinishDates | None = None) -> None:
-        """Append the rows that are not stored yet; `dates` are their finish dates, if known.
+        """Append each row that is not stored yet, once; `dates` are their finish dates, if known.
 
-        This is what makes every load safe to repeat and to restart, wherever it stopped.
+        This is what makes every load safe to repeat and to restart, wherever it stopped. Equal rows
+        fall into the same range, so dropping repeats takes no shuffle of its own.
         """
         dates = finish_dates(rows) if dates is None else dates
         if dates:
-            self.append(not_yet_stored(rows, self.read(dates), self.schema))
+            new_rows = not_yet_stored(rows, self.read(dates), self.schema)
+            self._insert(self._ranged(new_rows).distinct())
 
     def replace_partitions(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make `rows`, which may be derived from the table, the whole content of `dates`.
@@ -114,7 +110,8 @@ class WarehouseTable:
             return
         number = max(map(int, self._rewrites.names()), default=0) + 1
         rewrite = self._rewrites / f"{number:08d}"
-        self._laid_out(rows).write.partitionBy(PARTITION_COLUMN).parquet(rewrite.path)
+        in_order = self._ranged(rows).sortWithinPartitions(*_FILE_ORDER)
+        in_order.write.partitionBy(PARTITION_COLUMN).parquet(rewrite.path)
         for emptied in set(dates) - set(self._partition_paths(rewrite)):
             (rewrite / f"{PARTITION_COLUMN}={emptied}").create()
         rewrite.mark_complete()
@@ -167,10 +164,20 @@ class WarehouseTable:
         for partition, place in places.items():
             self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {place}")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Few files per date, while adaptive execution splits a crowded date over many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", PARTITION_COLUMN)
-        return balanced.sortWithinPartitions(*_FILE_ORDER)
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        """Even ranges of the file order: a quiet date gets one file, and a crowded one many."""
+        return rows.selectExpr(*self.schema.names).repartitionByRange(*_FILE_ORDER)
+
+    def _insert(self, ranged: DataFrame) -> None:
+        # Hadoop publishes whatever lies in the attempt's work folder. Under a number of its own,
+        # this write cannot publish files that a killed one left behind.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
+        ranged.sparkSession.sql(
+            f"INSERT INTO {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
+            rows=ranged.sortWithinPartitions(*_FILE_ORDER),
+        )
+        # A micro-batch writes through a session of its own, which leaves ours with a stale listing.
+        self.spark.catalog.refreshTable(self.name)
 
 
 class Warehouse:
