@@ -1 +1 @@
-"""Checks on what goes into the class log and what came out: losses, doubles, delays and misreads."""
+"""Checks on the class log and on what goes into it: losses, doubles, delays and misreads."""

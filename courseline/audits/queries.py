@@ -6,7 +6,9 @@ from courseline.audits import devices, documents, enrolments, entries, stored_lo
 from courseline.audits.integrity import integrity_report
 from courseline.operators.documents import as_documents
 from courseline.operators.queries import enrolment_windows
-from courseline.sources.tables import ParquetSource, scan_source
+from courseline.plans.class_log import build_class_logs
+from courseline.plans.inputs import history_inputs
+from courseline.sources.tables import ParquetSource, scan_source, scan_sources
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,20 @@ def log_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_limb_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many muscle scores rest on missing or repeated limbs, and how that shifts them."""
     return stored_log.limb_coverage(scan_source(spark, data_dir, "class_logs"))
+
+
+def baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many measured series lack the baseline that every outcome report needs."""
+    return stored_log.baseline_gaps(scan_source(spark, data_dir, "class_logs"))
+
+
+def log_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that lie off their class's timeline, are filed wrongly, or are range bounds."""
+    return stored_log.stray_rows(*scan_sources(spark, data_dir, "class_logs", "service_leaves"))
+
+
+def log_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log against one rebuilt from the sources: a dry run of a load, class by class."""
+    source = ParquetSource(spark, data_dir)
+    rebuilt = build_class_logs(history_inputs(source))
+    return stored_log.compare_logs(source.table("class_logs"), rebuilt)

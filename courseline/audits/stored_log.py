@@ -1,17 +1,25 @@
-"""Weak spots of a stored log: days with conflicting values, and scores from incomplete scans."""
+"""Weak spots of a stored log: conflicts, incomplete scans, missing baselines and stray rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseline.functions.dates import BASELINE_DAY, baseline_week, course_day, iso_week
+from courseline.functions.metrics import SCORE, is_range_bound
 from courseline.functions.values import numeric_value
+from courseline.operators.enrolments import ENROLMENT_KEY, leave_extension, with_effective_end
 from courseline.operators.quantiles import exact_quantiles
+from courseline.operators.readings import timeline_period
 from courseline.operators.scores import SCORE_GROUP, score_inputs
 from courseline.operators.series import SERIES_KEY
+from courseline.schemas import LOG_COLUMNS
 from courseline.sources.scratch import stage
 
 
 def value_conflicts(logs: DataFrame) -> DataFrame:
-    """The days on which a metric is logged with different values, baselines aside."""
+    """The days on which a metric is logged with different values, baselines aside.
+
+    Source codes are few and are counted as a set: a second distinct count would triple the shuffle.
+    """
     return (
         logs.where("which_day != 0")
         .withColumn("number", numeric_value(F.col("value")))
@@ -19,7 +27,7 @@ def value_conflicts(logs: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS log_rows"),
             F.expr("count(DISTINCT value) AS value_count"),
-            F.expr("count(DISTINCT source) AS source_count"),
+            F.expr("bigint(size(collect_set(source))) AS source_count"),
             F.expr("if(count(number) > 1, max(number) - min(number), NULL) AS spread"),
         )
         .where("value_count > 1")
@@ -45,3 +53,73 @@ def limb_coverage(logs: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(scans, kind, "score", {"median_score": 0.5}).drop("value_count")
     return counts.join(medians, kind, "left")
+
+
+def baseline_gaps(logs: DataFrame) -> DataFrame:
+    """Per program and metric, how many of the series measured during a course have a baseline.
+
+    A series without one drops out of every outcome report, and one whose baseline was taken after
+    the start hides the first days' change. Scores are left out, since they are filed by their date.
+    """
+    return (
+        logs.where(F.col("key") != SCORE)
+        .groupBy("program_id", *SERIES_KEY)
+        .agg(
+            F.expr("max(which_day) AS last_day"),
+            F.expr("min(datediff(date, started_at)) FILTER (WHERE which_day = 0) AS offset"),
+        )
+        .where("last_day > 0")
+        .groupBy("program_id", "key")
+        .agg(
+            F.expr("count(*) AS series_count"),
+            F.expr("count(offset) AS baseline_count"),
+            F.expr("count_if(offset > 0) AS late_baseline_count"),
+            F.expr("count(offset) / count(*) AS baseline_share"),
+        )
+    )
+
+
+def stray_rows(logs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Per class and finding, the stored rows that no baseline or daily reading could have become.
+
+    They come from backfills, from leaves changed since, or from another writer. A row can have
+    several findings.
+    """
+    date, (start, end) = F.col("date"), timeline_period()
+    findings = {
+        "before_baseline": date < start,
+        "after_course": date >= end,
+        "wrong_day": ~F.col("which_day").isin(BASELINE_DAY, course_day(date, "started_at")),
+        "wrong_week": ~F.col("week").isin(iso_week(date), baseline_week("started_at")),
+        "range_bound": F.col("is_bound"),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in findings.items())))
+    place = [*ENROLMENT_KEY, "started_at", "finished_at", "date", "week", "which_day"]
+    places = logs.groupBy(*place, is_range_bound(F.col("key")).alias("is_bound")).count()
+    return (
+        with_effective_end(places, leave_extension(leaves))
+        .withColumn("finding", F.explode(found))
+        .groupBy("class_id", "finding")
+        .agg(F.expr("sum(count) AS log_rows"), F.expr("count(DISTINCT client_id) AS client_count"))
+    )
+
+
+def compare_logs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per class and finish date, the rows in both logs, only in the stored and only in the rebuilt.
+
+    `missing_rows` is what a load would add. `stored_only_rows` have since been corrected or purged
+    at the source, or were written by other rules.
+    """
+    sides = stored.selectExpr(*LOG_COLUMNS, "true AS is_stored").unionByName(
+        rebuilt.selectExpr(*LOG_COLUMNS, "false AS is_stored")
+    )
+    return (
+        sides.groupBy(*LOG_COLUMNS)
+        .agg(F.expr("bool_or(is_stored) AS stored"), F.expr("bool_or(NOT is_stored) AS rebuilt"))
+        .groupBy("class_id", "finished_at")
+        .agg(
+            F.expr("count_if(stored AND rebuilt) AS matching_rows"),
+            F.expr("count_if(NOT stored) AS missing_rows"),
+            F.expr("count_if(NOT rebuilt) AS stored_only_rows"),
+        )
+    )

@@ -206,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.epilog = _query_listing()
     query.add_argument("name", choices=catalog.named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
-    query.add_argument("--output", help="a new folder for the result; else its first rows are shown")
+    query.add_argument("--output", help="a new folder for the result; else a few rows are shown")
     return parser
 
 

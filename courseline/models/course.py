@@ -38,7 +38,8 @@ def forecast_final_weight(
     The model relates the change still to come to the changes since weeks one, two and three, which
     together tell a steady loss from one that has stalled. A missing week is interpolated.
     """
-    weeks = day_weights(logs).groupBy(*ENROLMENT_KEY).agg(
+    per_enrolment = day_weights(logs).groupBy(*ENROLMENT_KEY)
+    weeks = per_enrolment.agg(
         median_weight(0, 7).alias("week_1"),
         median_weight(8, 14).alias("week_2"),
         median_weight(15, 21).alias("week_3"),

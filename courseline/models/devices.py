@@ -5,7 +5,7 @@ import datetime
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courseline.functions import json_fields, metrics
@@ -87,17 +87,12 @@ def estimate_limb_muscle(
     The model predicts the score and learns from the days on which all four limbs were measured.
     """
     used = (metrics.WEIGHT, "body_fat", *metrics.LIMB_MUSCLES)
-    undisputed = (
-        F.expr(f"if(min({number}) = max({number}), max({number}), NULL) AS {name}")
-        for name in used
-        for number in [f"if(key = '{name}', number_value, NULL)"]
-    )
-    split = F.when(F.expr("limb_muscle IS NULL"), "apply").otherwise(split_at("date", first_test_day))
+    split = F.when(F.isnull("limb_muscle"), "apply").otherwise(split_at("date", first_test_day))
     days = stage(
         positive_entries(entries)
         .where(F.col("key").isin(*used))
         .groupBy("client_id", "date")
-        .agg(*undisputed)
+        .agg(*map(_undisputed_number, used))
         .where(F.col("weight").between(*metrics.PLAUSIBLE_WEIGHT) & (F.col("body_fat") < 100))
         .withColumns({name: F.expr(f"double({name})") for name in used})
         .withColumn("limb_muscle", F.expr(" + ".join(metrics.LIMB_MUSCLES)))
@@ -112,6 +107,12 @@ def estimate_limb_muscle(
     )
 
 
+def _undisputed_number(metric: str) -> Column:
+    """Aggregate entries to a metric's number if they all agree on it."""
+    number = f"if(key = '{metric}', number_value, NULL)"
+    return F.expr(f"if(min({number}) = max({number}), max({number}), NULL) AS {metric}")
+
+
 def infer_providers(
     documents: DataFrame, first_test_day: datetime.date = FIRST_TEST_DAY
 ) -> DataFrame:
@@ -123,7 +124,7 @@ def infer_providers(
     fields = F.transform(
         "fields", lambda field: F.concat(json_fields.field_type(field["value"]), field["key"])
     )
-    layout = F.regexp_replace("data", r'(?s)\A\s*\{(\s?)[^:]*:(\s?).*', "{$1:$2")
+    layout = F.regexp_replace("data", r"(?s)\A\s*\{(\s?)[^:]*:(\s?).*", "{$1:$2")
     is_unknown = F.col("source") == metrics.UNKNOWN_SOURCE
     described = stage(
         with_fields(documents.withColumn("layout", layout))

@@ -44,7 +44,8 @@ def adjusted_effects(logs: DataFrame, classes: DataFrame, penalty: float = 10.0)
         return caseloads.selectExpr("*", f"aggregate(programs, 0D, (sum, p) -> {step}) AS expected")
 
     def normal_equations(levels: np.ndarray) -> np.ndarray:
-        _, sizes, absorbed = _sum_per_program(with_expected_loss(levels), "n", "n * shrink * expected")
+        expecting = with_expected_loss(levels)
+        _, sizes, absorbed = _sum_per_program(expecting, "n", "n * shrink * expected")
         return sizes * levels - absorbed + penalty * (levels - levels.mean())
 
     levels = _conjugate_gradients(normal_equations, target, diagonal + penalty)

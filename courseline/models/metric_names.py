@@ -120,11 +120,12 @@ def _similar_in_size(names: DataFrame) -> DataFrame:
         "struct(*, percentiles[3] - percentiles[1] AS spread) AS profile",
         f"ln(percentiles[2]) / {_MEDIAN_BAND} AS size",
     )
-    rarer = sized.selectExpr(
-        "profile AS a", "size AS size_a", "explode(sequence(floor(size) - 1, floor(size) + 1)) AS band"
-    )
     commoner = sized.selectExpr("profile AS b", "size AS size_b", "floor(size) AS band")
-    gaps = " + ".join(f"abs(a.percentiles[{i}] - b.percentiles[{i}])" for i in range(len(_PERCENTILES)))
+    rarer = commoner.selectExpr(
+        "b AS a", "size_b AS size_a", "explode(sequence(band - 1, band + 1)) AS band"
+    )
+    positions = range(len(_PERCENTILES))
+    gaps = " + ".join(f"abs(a.percentiles[{at}] - b.percentiles[{at}])" for at in positions)
     return (
         rarer.join(commoner, "band")
         .where("abs(size_a - size_b) <= 1 AND (a.uses, a.name) < (b.uses, b.name)")

@@ -37,7 +37,7 @@ def clipped_ranges(
     is_settled = f"greatest(mean_value - low_value, high_value - mean_value) <= {limit}"
     is_kept = f"number BETWEEN low_value AND high_value AND abs(number - mean_value) <= {limit}"
 
-    ranges = scratch.stage(_describe(numbers, ["key"]).withColumn("value_count", F.col("kept_count")))
+    ranges = scratch.stage(_describe(numbers, ["key"]).selectExpr("*", "kept_count AS value_count"))
     finished, passes = [], 0
     while passes < max_passes:
         unsettled = ranges.where(f"NOT ({is_settled})")

@@ -47,7 +47,7 @@ def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
     plausible = weighings.where("kg IS NOT NULL")
     sightings = scratch.stage(plausible.groupBy(*_CELL, "date").count())
     banded = scratch.stage(sightings.join(_weight_bands(sightings), ["client_id", "kg"]))
-    return weighings.join(_people(banded), _CELL, "left").select(
+    return weighings.join(_people(_builds(banded)), _CELL, "left").select(
         *_WEIGHING,
         "weight",
         "height",
@@ -58,7 +58,7 @@ def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each document's or typed entry's weight, with the height that it states or its BMI implies."""
+    """The weight of each document or typed entry, with the height that is stated or implied."""
     from_entries = entries.withColumns(
         {"source": source_or_unknown(), "number": F.expr("double(number_value)")}
     )
@@ -76,7 +76,8 @@ def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
     return (
         metrics_as_columns(readings, [*_WEIGHING, "typed"], [WEIGHT, "height", "bmi"], "number")
         .where("weight IS NOT NULL")
-        .select(*_WEIGHING, "weight", F.when(height.between(*_PLAUSIBLE_HEIGHT), height).alias("height"))
+        .withColumn("height", F.when(height.between(*_PLAUSIBLE_HEIGHT), height))
+        .select(*_WEIGHING, "weight", "height")
         .withColumn("kg", F.when(F.col("weight").between(*PLAUSIBLE_WEIGHT), F.floor("weight")))
         .withColumn("cm", F.expr(f"coalesce(floor(height), {_UNKNOWN_CM})"))
     )
@@ -85,8 +86,8 @@ def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
 def _weight_bands(sightings: DataFrame) -> DataFrame:
     """The `band` of each kilogram on an account.
 
-    A client who comes back heavier after a pause would open a new band. So the step from one weighed
-    day to the next bridges the kilograms in between, if the time that passed can explain it.
+    A client who comes back heavier after a pause would open a new band. So the step from one
+    weighed day to the next bridges the kilograms in between, if the time away can explain it.
     """
     by_date = Window.partitionBy("client_id").orderBy("date")
     bridges = (
@@ -107,8 +108,8 @@ def _weight_bands(sightings: DataFrame) -> DataFrame:
     return bands.selectExpr("client_id", "kg", "span AS band")
 
 
-def _people(banded: DataFrame) -> DataFrame:
-    """The person, role and number of people for each kilogram and centimetre on an account."""
+def _builds(banded: DataFrame) -> DataFrame:
+    """Each kilogram and centimetre on an account, with the `build` that identifies its person."""
     band = ["client_id", "band"]
     crowding = (
         banded.groupBy(*band, F.expr("trunc(date, 'week')"))
@@ -119,32 +120,32 @@ def _people(banded: DataFrame) -> DataFrame:
     cells = banded.groupBy(*_CELL, "band").agg(
         F.expr("sum(count) AS n"), F.expr("min(date) AS first"), F.expr("max(date) AS last")
     )
-    of_band = "OVER (PARTITION BY client_id, band)"
-    of_build = "OVER (PARTITION BY client_id, build)"
-    # A weighing without a height goes to the height that is most common in its band.
-    stature = f"if(cm = {_UNKNOWN_CM}, usual.span, span)"
-    build = f"if(is_crowd, array(band, kg DIV {_STEP_KG}, cm DIV {_STEP_CM}), array(band, {stature}))"
-    role = """CASE WHEN is_crowd THEN 'crowd' WHEN person = 1 THEN 'holder'
-                   WHEN returns THEN 'guest' ELSE 'stray' END"""
+    # A weighing without a height goes to the span of heights that is most common in its band.
+    measured = F.expr(f"sum(if(cm = {_UNKNOWN_CM}, 0, n))").over(Window.partitionBy(*band, "span"))
+    usual = F.expr("max(struct(measured, span))").over(Window.partitionBy(*band))
+    by_stature = f"array(band, if(cm = {_UNKNOWN_CM}, usual.span, span))"
+    by_grid = f"array(band, kg DIV {_STEP_KG}, cm DIV {_STEP_CM})"
     return (
         number_spans(cells.join(crowding, band), band, F.col("cm"), F.col("cm") + _STEP_CM)
-        .selectExpr(
-            "*", f"sum(if(cm = {_UNKNOWN_CM}, 0, n)) OVER (PARTITION BY client_id, band, span) AS seen"
-        )
-        .selectExpr("*", f"max(struct(seen, span)) {of_band} AS usual")
-        .selectExpr("*", f"{build} AS build")
-        .selectExpr(
-            "*",
-            f"sum(n) {of_build} AS weighings",
-            f"min(first) {of_build} < max(last) {of_build} AS returns",
-        )
-        .selectExpr(
-            "*", "dense_rank() OVER (PARTITION BY client_id ORDER BY weighings DESC, build) AS person"
-        )
-        .selectExpr(
-            *_CELL,
-            "person",
-            f"{role} AS role",
-            "max(person) OVER (PARTITION BY client_id) AS account_people",
-        )
+        .withColumn("measured", measured)
+        .withColumn("usual", usual)
+        .withColumn("build", F.expr(f"if(is_crowd, {by_grid}, {by_stature})"))
+    )
+
+
+def _people(builds: DataFrame) -> DataFrame:
+    """The person, their role and the number of people for each kilogram and centimetre."""
+    account, build = Window.partitionBy("client_id"), Window.partitionBy("client_id", "build")
+    role = (
+        F.when(F.col("is_crowd"), "crowd")
+        .when(F.col("person") == 1, "holder")
+        .when(F.col("returns"), "guest")
+        .otherwise("stray")
+    )
+    return (
+        builds.withColumn("weighings", F.sum("n").over(build))
+        .withColumn("returns", F.min("first").over(build) < F.max("last").over(build))
+        .withColumn("person", F.dense_rank().over(account.orderBy(F.desc("weighings"), "build")))
+        .withColumn("account_people", F.max("person").over(account))
+        .select(*_CELL, "person", role.alias("role"), "account_people")
     )

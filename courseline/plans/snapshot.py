@@ -20,7 +20,7 @@ def take_snapshot(source: Source, staging_dir: str) -> None:
 
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
-    """Per column, exact counts of the table's rows and repeats and the column's nulls and values."""
+    """Per column, exact counts of its nulls and values and of the table's rows and repeats."""
 
     def total(copies: Column) -> Column:
         return F.coalesce(F.sum(copies), F.lit(0))

@@ -1,21 +1,29 @@
-WITH copies AS (
-    SELECT 'classes' AS table_name, to_json(t) AS record, count(*) AS n
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM classes) t GROUP BY ALL
-    UNION ALL SELECT 'class_orders', to_json(t), count(*)
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM class_orders) t GROUP BY ALL
-    UNION ALL SELECT 'service_leaves', to_json(t), count(*)
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM service_leaves) t GROUP BY ALL
-    UNION ALL SELECT 'client_entries', to_json(t), count(*)
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM client_entries) t GROUP BY ALL
-    UNION ALL SELECT 'measurements', to_json(t), count(*)
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM measurements) t GROUP BY ALL
-), cells AS (
-    SELECT table_name, n, unnest(map_entries(record::MAP(VARCHAR, VARCHAR))) AS cell FROM copies
-)
-SELECT table_name, cell.key AS column_name,
-       sum(n)::BIGINT AS row_count,
-       sum(if(cell.value IS NULL, n, 0))::BIGINT AS null_count,
-       count(DISTINCT cell.value) AS distinct_count,
-       sum(n - 1)::BIGINT AS repeated_rows
-FROM cells
-GROUP BY ALL
+SELECT 'classes' AS table_name, column_name, row_count, row_count - counts[1] AS null_count,
+       counts[2] AS distinct_count, row_count - distinct_rows AS repeated_rows
+FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM classes)
+      ON * INTO NAME column_name VALUE counts),
+     (SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows FROM classes t)
+UNION ALL
+SELECT 'class_orders' AS table_name, column_name, row_count, row_count - counts[1] AS null_count,
+       counts[2] AS distinct_count, row_count - distinct_rows AS repeated_rows
+FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM class_orders)
+      ON * INTO NAME column_name VALUE counts),
+     (SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows FROM class_orders t)
+UNION ALL
+SELECT 'service_leaves' AS table_name, column_name, row_count, row_count - counts[1] AS null_count,
+       counts[2] AS distinct_count, row_count - distinct_rows AS repeated_rows
+FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM service_leaves)
+      ON * INTO NAME column_name VALUE counts),
+     (SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows FROM service_leaves t)
+UNION ALL
+SELECT 'client_entries' AS table_name, column_name, row_count, row_count - counts[1] AS null_count,
+       counts[2] AS distinct_count, row_count - distinct_rows AS repeated_rows
+FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM client_entries)
+      ON * INTO NAME column_name VALUE counts),
+     (SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows FROM client_entries t)
+UNION ALL
+SELECT 'measurements' AS table_name, column_name, row_count, row_count - counts[1] AS null_count,
+       counts[2] AS distinct_count, row_count - distinct_rows AS repeated_rows
+FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM measurements)
+      ON * INTO NAME column_name VALUE counts),
+     (SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows FROM measurements t)

@@ -28,7 +28,7 @@ def rebuild_results(logs: DataFrame, results: WarehouseTable) -> None:
     if results.read().isEmpty():
         results.append(build_class_results(logs))
     else:
-        _replace_records(results, results.read(), logs)
+        _replace_records(results, as_log_types(results.read()), logs)
 
 
 def refresh_results(log: WarehouseTable, results: WarehouseTable, run_date: RunDate = None) -> None:
@@ -38,17 +38,16 @@ def refresh_results(log: WarehouseTable, results: WarehouseTable, run_date: RunD
     sorted by class, so the range of class ids lets the scans skip nearly all of them.
     """
     logged = log.read([parse_run_date(run_date).isoformat()])
-    first_id, last_id = logged.agg(F.min("class_id"), F.max("class_id")).first()
-    if first_id is None:
-        return
+    class_ids = _class_id_range(logged)
     classes = logged.select("class_id").distinct()
-
-    def of_these_classes(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col("class_id").between(first_id, last_id))
-        return salted_join(in_range, classes, ["class_id"], "left_semi")
-
-    stored = of_these_classes(as_log_types(results.read()))
-    _replace_records(results, stored, of_these_classes(log.read()))
+    stored, logs = (
+        salted_join(rows, classes, ["class_id"], "left_semi")
+        for rows in (
+            _stored_between(results, *class_ids),
+            log.read().where(F.col("class_id").between(*class_ids)),
+        )
+    )
+    _replace_records(results, stored, logs)
 
 
 def merge_late_rows(results: WarehouseTable, late_rows: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def merge_late_rows(results: WarehouseTable, late_rows: DataFrame) -> DataFrame:
     Returns the key of every record that changed, with the `outcome` 'inserted' or 'updated'.
     """
     old, new = F.col("old"), F.col("new")
-    changes = stage(_compare(results.read(), late_rows, "right").where(old.isNull() | (new > old)))
+    stored = _stored_between(results, *_class_id_range(late_rows))
+    changes = stage(_compare(stored, late_rows, "right").where(old.isNull() | (new > old)))
     _apply(results, changes)
     outcome = F.when(old.isNull(), "inserted").otherwise("updated")
     return changes.select(*WEEKLY_KEY, outcome.alias("outcome"))
@@ -70,10 +70,26 @@ def run_nightly(source: Source, warehouse: Warehouse, run_date: RunDate = None)
     refresh_results(warehouse.log, warehouse.results, day)
 
 
+def _class_id_range(logs: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(logs.selectExpr("min(class_id)", "max(class_id)").first())
+
+
+def _stored_between(results: WarehouseTable, first: int | None, last: int | None) -> DataFrame:
+    """The stored records of a range of class ids, under the types of the log.
+
+    A filter on the cast id cannot reach the files. Between ids of the same length text sorts as
+    numbers do, and there a filter on the text can.
+    """
+    stored, low, high = results.read(), str(first), str(last)
+    if low.isdigit() and len(low) == len(high):
+        stored = stored.where(F.col("class_id").between(low, high))
+    return as_log_types(stored).where(F.col("class_id").between(first, last))
+
+
 def _compare(stored: DataFrame, logs: DataFrame, how: str) -> DataFrame:
     """Each week's stored record (`old`) beside its last log row (`new`), as comparable structs."""
     record = F.struct(*WEEKLY_ORDER)
-    old = as_log_types(stored).select(*WEEKLY_KEY, record.alias("old"))
+    old = stored.select(*WEEKLY_KEY, record.alias("old"))
     return old.join(weekly_last(logs).select(*WEEKLY_KEY, record.alias("new")), WEEKLY_KEY, how)
 
 

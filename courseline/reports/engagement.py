@@ -31,7 +31,7 @@ def active_days(periods: DataFrame, entries: DataFrame, logs: DataFrame) -> Data
 
 
 def adherence(windows: DataFrame, entries: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per enrolment, the share of course days logged, the longest streak and the longest silence."""
+    """Per enrolment, the share of course days logged, and the longest streak and silence."""
     periods = stage(
         windows.where("started_at < course_end").select(*ENROLMENT_KEY, "started_at", "course_end")
     )

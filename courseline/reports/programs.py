@@ -24,11 +24,11 @@ def outcome_rollup(logs: DataFrame, classes: DataFrame) -> DataFrame:
     The levels are spelled out instead of using `rollup`, whose median would gather the losses of
     all clients in the one task that computes the grand total.
     """
-    ids = ", ".join(f"if(level > {at}, {name}, NULL) AS {name}" for at, name in enumerate(_SCOPE_IDS))
+    ids = (f"if(level > {at}, {name}, NULL) AS {name}" for at, name in enumerate(_SCOPE_IDS))
     losses = (
         stage(series.weight_losses(logs, classes))
         .select("*", F.posexplode(F.lit(list(_SCOPES))).alias("level", "scope"))
-        .selectExpr(f"struct(scope, {ids}) AS unit", "client_id", "loss_pct", "goal_met")
+        .selectExpr(f"struct(scope, {', '.join(ids)}) AS unit", "client_id", "loss_pct", "goal_met")
     )
     totals = losses.groupBy("unit").agg(
         F.expr("count(*) AS enrolment_count"),
@@ -43,7 +43,7 @@ def outcome_rollup(logs: DataFrame, classes: DataFrame) -> DataFrame:
 def goal_ranking(logs: DataFrame, classes: DataFrame, min_enrolments: int = 5) -> DataFrame:
     """Each program's dietitians, placed by the share of their clients who reach the weight goal."""
     dietitians = stage(
-        series.weight_losses(logs, classes)
+        stage(series.weight_losses(logs, classes))
         .groupBy("program_id", "user_id")
         .agg(
             F.expr("count(*) AS enrolment_count"),
@@ -61,13 +61,13 @@ def progress_curves(logs: DataFrame) -> DataFrame:
     """Quartiles of the change from baseline, per program, metric and course week."""
     series_key = ["program_id", *series.SERIES_KEY]
     day_and_number = "if(number IS NULL, NULL, struct(which_day, number))"
-    baseline = F.expr("max(if(course_week = 0, number, NULL))").over(Window.partitionBy(*series_key))
+    baseline = F.expr("max(if(course_week = 0, number, NULL))")
     changes = stage(
         logs.where("which_day >= 0")
         .withColumn("number", numeric_value(F.col("value")))
         .groupBy(*series_key, course_week(F.col("which_day")).alias("course_week"))
         .agg(F.expr(f"max({day_and_number}).number AS number"))
-        .withColumn("baseline", baseline)
+        .withColumn("baseline", baseline.over(Window.partitionBy(*series_key)))
         .where("baseline > 0 AND course_week > 0")
         .selectExpr(
             "program_id",

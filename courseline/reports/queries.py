@@ -111,7 +111,7 @@ def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_clients(
     spark: SparkSession, data_dir: str, sketch_dir: str | None = None
 ) -> DataFrame:
-    """Estimated measuring clients per source and day, week and month, from stored daily sketches."""
+    """Estimated clients per source and day, week and month, from stored daily sketches."""
     sketch_dir = sketch_dir or new_location(spark, "client-sketches")
     daily = sketches.daily_client_sketches(scan_source(spark, data_dir, "client_entries"))
     daily.write.parquet(sketch_dir)

@@ -7,8 +7,9 @@ from courseline.functions.metrics import source_or_unknown
 from courseline.operators.readings import is_placed
 from courseline.sources.scratch import stage
 
-# Distinct counts from 2^14 registers have a standard error below one percent.
-_LOG2_REGISTERS = 14
+# A Theta sketch keeps the 2^14 least hashes. Its standard error is below one percent, and unlike
+# that of HyperLogLog its estimate does not depend on the order or the repeats of the rows.
+_LOG2_HASHES = 14
 
 # Percentiles are off by at most one rank in this many.
 _PERCENTILE_ACCURACY = 1_000
@@ -23,13 +24,13 @@ def _with_source(entries: DataFrame) -> DataFrame:
 
 
 def daily_client_sketches(entries: DataFrame) -> DataFrame:
-    """Per source and day, the number of entries and a HyperLogLog sketch of their clients."""
+    """Per source and day, the number of entries and a Theta sketch of their clients."""
     return (
         _with_source(entries.where(is_placed()))
         .groupBy("source", "date")
         .agg(
             F.count("*").alias("entry_count"),
-            F.hll_sketch_agg("client_id", _LOG2_REGISTERS).alias("clients"),
+            F.theta_sketch_agg("client_id", _LOG2_HASHES).alias("clients"),
         )
     )
 
@@ -37,12 +38,13 @@ def daily_client_sketches(entries: DataFrame) -> DataFrame:
 def active_clients(daily_sketches: DataFrame) -> DataFrame:
     """Distinct clients per source and day, week and month, without going back to the entries."""
     periods = "'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month')"
+    clients = F.theta_union_agg("clients", _LOG2_HASHES)
     return (
         daily_sketches.selectExpr("*", f"stack(3, {periods}) AS (period, period_start)")
         .groupBy("source", "period", "period_start")
         .agg(
             F.sum("entry_count").alias("entry_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("client_estimate"),
+            F.theta_sketch_estimate(clients).alias("client_estimate"),
         )
     )
 
@@ -100,14 +102,14 @@ def source_overlap(entries: DataFrame) -> DataFrame:
     sketches = stage(
         _with_source(entries.where("client_id IS NOT NULL"))
         .groupBy("source")
-        .agg(F.theta_sketch_agg("client_id", _LOG2_REGISTERS).alias("clients"))
+        .agg(F.theta_sketch_agg("client_id", _LOG2_HASHES).alias("clients"))
     )
     code_pairs = (
         sketches.agg(F.expr("sort_array(collect_list(source)) AS codes"))
         .selectExpr("codes", "posexplode(codes) AS (place, source_a)")
         .selectExpr("source_a", "explode(slice(codes, place + 2, size(codes))) AS source_b")
     )
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG2_REGISTERS))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG2_HASHES))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
         code_pairs.join(sketches.toDF("source_a", "a"), "source_a")

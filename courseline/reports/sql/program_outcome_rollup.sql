@@ -1,6 +1,7 @@
 -- uses: course_weights
 SELECT CASE grouping(program_id, user_id, class_id)
-           WHEN 0 THEN 'class' WHEN 1 THEN 'dietitian' WHEN 3 THEN 'program' ELSE 'all' END AS scope,
+           WHEN 0 THEN 'class' WHEN 1 THEN 'dietitian' WHEN 3 THEN 'program'
+           ELSE 'all' END AS scope,
        program_id, user_id, class_id,
        count(*) AS enrolment_count, count(DISTINCT client_id) AS client_count,
        count(*) FILTER (goal_met) AS goal_count,

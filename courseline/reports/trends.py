@@ -23,6 +23,7 @@ def filled_weights(logs: DataFrame) -> DataFrame:
         _course_days(logs)
         .withColumn("next", following)
         .withColumn("gap", F.expr("coalesce(next.which_day - which_day, 1)"))
+        .withColumn("rise", F.expr("coalesce(double(next.weight - weight), 0)"))
         .withColumn("days_since", F.expr("explode(sequence(0, gap - 1))"))
         .selectExpr(
             *ENROLMENT_KEY,
@@ -30,7 +31,7 @@ def filled_weights(logs: DataFrame) -> DataFrame:
             "days_since = 0 AS measured",
             "weight AS carried_weight",
             "days_since",
-            "weight + coalesce(double(next.weight - weight), 0) * days_since / gap AS filled_weight",
+            "weight + rise * days_since / gap AS filled_weight",
         )
         .withColumn(
             "week_mean", F.avg("filled_weight").over(by_day.rowsBetween(1 - DAYS_PER_WEEK, 0))

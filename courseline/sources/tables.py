@@ -1,6 +1,5 @@
 """Read the input tables under their declared schemas."""
 
-import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -10,7 +9,8 @@ from pyspark.sql import types as T
 
 from courseline.schemas import TABLE_SCHEMAS
 
-Bound = int | datetime.date | None
+# One end of a range: an id, a date as YYYY-MM-DD, or None where there was nothing to bound.
+Bound = int | str | None
 
 # For each declared type, the stored types that mean the same and may be cast to it.
 _CONVERTIBLE = {

@@ -21,6 +21,9 @@ PARTITION_COLUMN = "finished_at"
 # Files are sorted, so that Parquet statistics let a lookup skip the other classes and clients.
 _FILE_ORDER = (PARTITION_COLUMN, "class_id", "client_id", "key", "date")
 
+# The table property that holds the number of the last rewrite known to the catalog.
+_ANNOUNCED = "courseline.announced_rewrite"
+
 # Finish dates as YYYY-MM-DD. None stands for refused rows whose class has no end.
 FinishDates = Collection[str | None]
 
@@ -57,6 +60,15 @@ def _partition(date: str) -> str:
     return f"PARTITION ({PARTITION_COLUMN} = {_literal(date)})"
 
 
+def _partition_paths(*folders: Folder) -> dict[str, str]:
+    """The path of each finish date in the last of the folders that has it."""
+    prefix, paths = f"{PARTITION_COLUMN}=", {}
+    for folder in folders:
+        root, names = folder.uri, (name for name in folder.names() if name.startswith(prefix))
+        paths |= {name.removeprefix(prefix): f"{root}/{name}" for name in names}
+    return paths
+
+
 class WarehouseTable:
     """An external table that is created on first use and whose files are never overwritten.
 
@@ -73,7 +85,9 @@ class WarehouseTable:
         self._rewrites = folder / "_rewrites"
         self._create_if_missing(comment)
         if folder.names():
-            self._catch_up_with_files()
+            # The files may come from another catalog, or from a job that stopped before telling it.
+            self.spark.catalog.recoverPartitions(name)
+            self._announce_rewrites()
 
     def read(self, dates: FinishDates | None = None) -> DataFrame:
         """The stored rows, or only those of some finish dates."""
@@ -112,18 +126,16 @@ class WarehouseTable:
         rewrite = self._rewrites / f"{number:08d}"
         in_order = self._ranged(rows).sortWithinPartitions(*_FILE_ORDER)
         in_order.write.partitionBy(PARTITION_COLUMN).parquet(rewrite.path)
-        for emptied in set(dates) - set(self._partition_paths(rewrite)):
+        for emptied in set(dates) - set(_partition_paths(rewrite)):
             (rewrite / f"{PARTITION_COLUMN}={emptied}").create()
         rewrite.mark_complete()
-        self._point_at(self._partition_paths(rewrite))
+        self._announce_rewrites()
 
     def superseded_paths(self) -> list[str]:
         """Partition folders that rewrites have replaced, for a retention policy to clear away."""
-        generations = [self._partition_paths(folder) for folder in self._generations()]
-        current = {date: path for paths in generations for date, path in paths.items()}
-        return [
-            path for paths in generations for date, path in paths.items() if path != current[date]
-        ]
+        folders = [self._folder, *self._complete_rewrites().values()]
+        written = {path for folder in folders for path in _partition_paths(folder).values()}
+        return sorted(written - set(_partition_paths(*folders).values()))
 
     def _create_if_missing(self, comment: str) -> None:
         columns = ", ".join(
@@ -137,32 +149,26 @@ class WarehouseTable:
             f" LOCATION {_literal(self._folder.create().uri)}"
         )
 
-    def _catch_up_with_files(self) -> None:
-        """Tell the catalog what other sessions wrote, or wrote and could not announce."""
-        self.spark.catalog.recoverPartitions(self.name)
-        latest: dict[str, str] = {}
-        for rewrite in self._generations()[1:]:
-            latest.update(self._partition_paths(rewrite))
-        if latest:
-            self._point_at(latest)
-
-    def _generations(self) -> list[Folder]:
-        """The table's own folder and then its complete rewrites, oldest first."""
-        rewrites = (self._rewrites / name for name in self._rewrites.names())
-        return [self._folder, *filter(Folder.is_complete, rewrites)]
-
-    @staticmethod
-    def _partition_paths(folder: Folder) -> dict[str, str]:
-        prefix, root = f"{PARTITION_COLUMN}=", folder.uri
-        names = (name for name in folder.names() if name.startswith(prefix))
-        return {name.removeprefix(prefix): f"{root}/{name}" for name in names}
-
-    def _point_at(self, paths: dict[str, str]) -> None:
+    def _announce_rewrites(self) -> None:
+        """Point the catalog at the complete rewrites that it has not heard of yet."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        rewrites = self._complete_rewrites(after=properties.get(_ANNOUNCED, ""))
+        if not rewrites:
+            return
+        paths = _partition_paths(*rewrites.values())
         places = {_partition(date): f"LOCATION {_literal(path)}" for date, path in paths.items()}
         listed = " ".join(f"{partition} {place}" for partition, place in places.items())
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
-        for partition, place in places.items():
-            self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {place}")
+        for change in (
+            f"ADD IF NOT EXISTS {listed}",
+            *(f"{partition} SET {place}" for partition, place in places.items()),
+            f"SET TBLPROPERTIES ('{_ANNOUNCED}' = {_literal(max(rewrites))})",
+        ):
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _complete_rewrites(self, after: str = "") -> dict[str, Folder]:
+        """The complete rewrites by their number, oldest first."""
+        later = {name: self._rewrites / name for name in self._rewrites.names() if name > after}
+        return {name: folder for name, folder in later.items() if folder.is_complete()}
 
     def _ranged(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the file order: a quiet date gets one file, and a crowded one many."""

@@ -50,13 +50,14 @@ def live_class_log(entries: DataFrame, windows: DataFrame, location: str) -> Liv
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             timeline = scratch.stage(timeline_of(batch))
-            stored = within_range_of(winners.read(before=batch_id), timeline, "class_id")
-            field = (
-                _contenders(timeline)
-                .withColumn("is_stored", F.lit(False))
-                .unionByName(stored.withColumn("is_stored", F.lit(True)))
+            arrived = _contenders(timeline).withColumn("is_stored", F.lit(False))
+            challenged = (
+                within_range_of(winners.read(before=batch_id), timeline, "class_id")
+                .join(arrived.select(*_PLACE), _PLACE, "left_semi")
+                .withColumn("is_stored", F.lit(True))
             )
-            changed = scratch.stage(greatest_per_group(field, _PLACE, order).where("NOT is_stored"))
+            best = greatest_per_group(arrived.unionByName(challenged), _PLACE, order)
+            changed = scratch.stage(best.where("NOT is_stored"))
             winners.upsert(changed, batch_id)
             log.upsert(changed, batch_id, present=storable)
 

@@ -18,7 +18,7 @@ _SESSION_COUNTS = ["entry_count", "weight_count", "linked_count"]
 
 
 def live_latest_readings(entries: DataFrame, location: str) -> LiveTable:
-    """Keep each client's current value of every metric. A late reading of an earlier day never is."""
+    """Keep each client's current value of every metric: the last one of their latest day."""
     key = ["client_id", "key"]
     latest = (
         clean_readings(entries)
@@ -38,7 +38,7 @@ def live_latest_readings(entries: DataFrame, location: str) -> LiveTable:
 def live_weight_jumps(
     entries: DataFrame, location: str, limit_kg: int = 3, max_gap_days: int = 7
 ) -> LiveTable:
-    """Alert where a client's weight differs by more than `limit_kg` from their previous weighed day.
+    """Alert where a client's weight is more than `limit_kg` from their previous weighed day's.
 
     The calendar is cut into blocks of `max_gap_days`. The state of a client's block holds the
     weight of each of its days and of the block before, which is all that its alerts depend on. When
@@ -99,8 +99,10 @@ def live_sessions(entries: DataFrame, location: str, gap_minutes: int = 10) -> L
                 f"string(min(session_start) - {gap})", f"string(max(session_end) + {gap})"
             )
             earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in reach.first())
-            nearby = table.read(before=batch_id).where(
-                (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
+            nearby = (
+                table.read(before=batch_id)
+                .where((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
+                .join(pieces.select("client_id").distinct(), "client_id", "left_semi")
             )
             changes = _merge_sessions(nearby, pieces, gap)
             table.upsert(changes, batch_id, present=F.col("is_merged"))
@@ -126,7 +128,7 @@ def _session_pieces(entries: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _merge_sessions(stored: DataFrame, pieces: DataFrame, gap: str) -> DataFrame:
-    """The sessions that new pieces fall into (`is_merged`), and the stored ones that they absorb."""
+    """The sessions that new pieces fall into (`is_merged`), and the stored ones they absorb."""
     parts = stored.selectExpr("*", "struct(session_start, session_end) AS stored_as").unionByName(
         pieces, allowMissingColumns=True
     )

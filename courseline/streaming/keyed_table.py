@@ -41,7 +41,7 @@ class KeyedTable:
         return self._resolve(self._scan(self._live_folders(before))).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int, present: Column | None = None) -> None:
-        """Store a batch's rows, one per key. A key is deleted unless `present` holds for its row."""
+        """Store a batch's rows, one per key. Keys for which `present` fails are deleted."""
         is_present = F.lit(True) if present is None else F.coalesce(present, F.lit(False))
         changes = rows.select(
             *self._columns, F.expr(f"{batch_id}L AS _batch"), is_present.alias("_present")

@@ -25,7 +25,10 @@ def live_orphans(measurements: DataFrame, entries: DataFrame, location: str) ->
     status = (
         sent.unionByName(links, allowMissingColumns=True)
         .groupBy(*DOCUMENT_LINK)
-        .agg(F.expr("bool_or(provider IS NULL) AS has_entries"), F.expr("max(provider) AS provider"))
+        .agg(
+            F.expr("max(provider) AS provider"),
+            F.expr("bool_or(provider IS NULL) AS has_entries"),
+        )
         .where("provider IS NOT NULL")
     )
     table = KeyedTable(sent.sparkSession, f"{location}/orphans", sent.schema, ["measurement_id"])

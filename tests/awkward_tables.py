@@ -88,7 +88,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     logs = {tuple(row.items()): row for row in (some_log_row() for _ in range(4000))}
     return dict(
         classes=classes,
-        class_orders=[order(or_null(CLASS_IDS), or_null(CLIENTS), pick(states)) for _ in range(200)],
+        class_orders=[
+            order(or_null(CLASS_IDS), or_null(CLIENTS), pick(states)) for _ in range(200)
+        ],
         service_leaves=[
             leave(some_date(), some_date(), or_null(CLASS_IDS), or_null(CLIENTS)) for _ in range(60)
         ],
@@ -98,7 +100,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for number in range(300)
         ],
         backfill_requests=[
-            dict(class_id=or_null(CLASS_IDS), measurement_id=or_null(range(330))) for _ in range(200)
+            dict(class_id=or_null(CLASS_IDS), measurement_id=or_null(range(330)))
+            for _ in range(200)
         ],
         class_logs=list(logs.values()),
     )

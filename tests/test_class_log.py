@@ -1,5 +1,6 @@
 """The rules by which source rows become log rows."""
 
+import datetime
 import random
 from collections import Counter
 
@@ -65,6 +66,30 @@ def test_a_daily_run_pushes_its_dates_into_the_scan_of_the_entries(spark, tmp_pa
     assert "GreaterThanOrEqual(date,2024-11-11), LessThanOrEqual(date,2025-01-19)" in plan
 
 
+def test_a_leave_until_the_end_of_the_calendar_does_not_stop_a_daily_run(spark):
+    endless = [leave(START, datetime.date.max)]
+    tables = source(spark, service_leaves=endless, client_entries=[entry(day(999), "weight", 70)])
+    log = build_class_logs(run_date_inputs(tables, FINISH, FINISH))
+    assert rows_of(log, "which_day") == Counter([(1000,)])
+
+
+def test_adaptive_execution_can_split_a_class_that_holds_most_clients(spark):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.coalescePartitions.enabled": "false",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    orders = [order(max(1, client - 4950), client) for client in range(5000)]
+    tables = source(session, classes=list(map(a_class, range(50))), class_orders=orders)
+    enrolled = enrolments.due_enrolments(*tables.tables("classes", "class_orders"))
+
+    assert len(enrolled.collect()) == len(orders)
+    assert "skew=true" in plan_of(enrolled)
+
+
 def test_leave_is_summed_and_then_rounded_down_to_weeks(spark):
     lengths = {1: [6], 2: [7], 3: [13], 4: [14], 5: [-1], 6: [4, 4], 7: [None]}
     leaves = [
@@ -128,7 +153,8 @@ def test_a_requested_backfill_needs_nothing_but_an_order(spark):
         backfill_requests=[dict(class_id=1, measurement_id=number) for number in (1, 1, 2, 3)],
     )
     rows = backfill_measurements(tables, tables.table("backfill_requests"))
-    assert rows_of(rows, "key", "value", "source", "which_day") == Counter([("glucose", "90", 3, -1)])
+    found = rows_of(rows, "key", "value", "source", "which_day")
+    assert found == Counter([("glucose", "90", 3, -1)])
 
 
 def test_every_row_is_either_accepted_or_refused_with_its_reasons(spark):

@@ -44,7 +44,8 @@ def test_values_become_the_text_that_the_log_stores(spark):
 def test_data_that_is_not_exactly_one_object_gives_one_row_of_nulls(spark):
     texts = [None, "", " ", "null", "70", '"retry"', "[]", '[{"a":1}]', "{bad", '{"a":"x', '{"a":1']
     texts += ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"end":""}]', '{"a":1}]', '{"a":1,}', "{1:2}"]
-    texts += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":+1}', '{"a":"x\ty"}', '{"a":"\\']
+    texts += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":+1}']
+    texts += ['{"a":"x\ty"}', '{"a":"\\']
     assert fields_of(spark, texts) == [{None: None}] * len(texts)
 
 

@@ -88,13 +88,15 @@ def test_a_period_join_equals_the_nested_loop(spark, rng):
 def test_periods_merge_where_they_touch_or_nest(spark):
     offsets = [(0, 10), (2, 3), (2, 3), (5, 6), (10, 12), (13, 14), (20, 20), (30, 25)]
     rows = [(1, day(start), day(end), 1) for start, end in offsets]
-    merged = merge_periods(frame_of(spark, "k int, start date, end date, n int", rows), ["k"], ["n"])
+    periods = frame_of(spark, "k int, start date, end date, n int", rows)
+    merged = merge_periods(periods, ["k"], ["n"])
     assert rows_of(merged) == Counter([(1, day(0), day(12), 5), (1, day(13), day(14), 1)])
 
 
 def test_an_as_of_lookup_includes_the_day_itself_and_nothing_later(spark):
     history = frame_of(spark, "k int, date date, v string", [(1, day(1), "a"), (1, day(5), "b")])
-    probes = frame_of(spark, "k int, date date", [(1, day(n)) for n in (0, 4, 4, 5)] + [(2, day(9))])
+    asked = [(1, day(offset)) for offset in (0, 4, 4, 5)] + [(2, day(9))]
+    probes = frame_of(spark, "k int, date date", asked)
     assert rows_of(latest_as_of(probes, history, ["k"]), "k", "date", "latest.v") == Counter(
         [(1, day(0), None), (1, day(4), "a"), (1, day(5), "b"), (2, day(9), None)]
     )

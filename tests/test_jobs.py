@@ -125,7 +125,8 @@ def test_a_refresh_rewrites_only_stale_dates_and_can_empty_one(spark, tmp_path):
 def test_late_rows_are_compared_as_numbers_although_results_are_text(spark, tmp_path):
     results = Warehouse(spark, str(tmp_path)).results
     stored = [log_row(1, "a", by_measurements=9), log_row(1, "b", by_measurements=10)]
-    late = [log_row(1, "a", by_measurements=10), log_row(1, "b", by_measurements=9), log_row(1, "c")]
+    late = [log_row(1, "a", by_measurements=10), log_row(1, "b", by_measurements=9)]
+    late.append(log_row(1, "c"))
     rebuild_results(logs(spark, *stored), results)
 
     changed = merge_late_rows(results, logs(spark, *late))
@@ -138,7 +139,8 @@ def test_results_follow_a_class_whose_end_was_moved_and_leave_others_alone(spark
     warehouse = Warehouse(spark, str(tmp_path))
     first = [log_row(1, finished_at=EARLIER), log_row(1, class_id=2, finished_at=EARLIER)]
     rebuild_results(logs(spark, *first, log_row(30, finished_at=EARLIER)), warehouse.results)
-    warehouse.log.append(logs(spark, *first, log_row(2), log_row(2, class_id=2, finished_at=EARLIER)))
+    later = [log_row(2), log_row(2, class_id=2, finished_at=EARLIER)]
+    warehouse.log.append(logs(spark, *first, *later))
     refresh_results(warehouse.log, warehouse.results, RUN_DATE)
 
     found = rows_of(warehouse.results.read(), "class_id", "which_day")
@@ -160,5 +162,6 @@ def test_any_text_survives_the_export_of_the_sheets(spark, tmp_path):
     exported = Counter()
     for file in export.glob("program_id=*/*.csv"):
         with file.open(newline="", encoding="utf-8") as sheet:
-            exported.update((file.parent.name, r["key"], r["week_1"]) for r in csv.DictReader(sheet))
-    assert exported == Counter((f"program_id={r['program_id']}", r["key"], r["value"]) for r in rows)
+            program = int(file.parent.name.removeprefix("program_id="))
+            exported.update((program, row["key"], row["week_1"]) for row in csv.DictReader(sheet))
+    assert exported == Counter((row["program_id"], row["key"], row["value"]) for row in rows)

@@ -8,7 +8,10 @@ import pandas as pd
 import pytest
 
 from courseline.reports import queries
+from courseline.reports.sketches import active_clients, daily_client_sketches
+from courseline.sources.tables import scan_source
 from tests.building import day, entry, write_tables
+from tests.comparing import rows_of
 
 ROWS = 120_000
 
@@ -50,11 +53,21 @@ def test_active_clients(spark, data_dir, exact):
     assert not found
 
 
+def test_repeated_and_reordered_entries_change_no_client_estimate(spark, data_dir):
+    def estimates(entries):
+        found = active_clients(daily_client_sketches(entries))
+        return rows_of(found.drop("entry_count"))
+
+    entries = scan_source(spark, data_dir, "client_entries")
+    assert estimates(entries.union(entries).repartition(5)) == estimates(entries)
+
+
 def test_metric_percentiles(spark, data_dir, exact):
-    found = {row.source: row for row in queries.approx_metric_percentiles(spark, data_dir).collect()}
+    found = {r.source: r for r in queries.approx_metric_percentiles(spark, data_dir).collect()}
     for source, numbers in exact.groupby("source").number:
         row, count = found.pop(source), len(numbers)
-        assert (row.value_count, row.min_value, row.max_value) == (count, min(numbers), max(numbers))
+        assert row.value_count == count
+        assert (row.min_value, row.max_value) == (min(numbers), max(numbers))
         for percent in (5, 25, 50, 75, 95):
             estimate = row[f"p{percent:02}"]
             assert estimate in numbers.values
@@ -74,7 +87,7 @@ def test_heavy_clients(spark, data_dir, exact):
 
 
 def test_source_overlap(spark, data_dir, exact):
-    found = {tuple(row[:2]): row for row in queries.approx_source_overlap(spark, data_dir).collect()}
+    found = {tuple(r[:2]): r for r in queries.approx_source_overlap(spark, data_dir).collect()}
     clients = exact.groupby("source").client_id.agg(set)
     for a, b in itertools.combinations(clients.index, 2):
         row, either = found.pop((a, b)), len(clients[a] | clients[b])

@@ -113,7 +113,8 @@ def test_rewrites_and_later_appends_are_found_by_a_new_catalog(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "owner, step, surviving_day", [(Folder, "mark_complete", 1), (WarehouseTable, "_point_at", 2)]
+    "owner, step, surviving_day",
+    [(Folder, "mark_complete", 1), (WarehouseTable, "_announce_rewrites", 2)],
 )
 def test_an_interrupted_rewrite_counts_wholly_or_not_at_all(
     spark, tmp_path, monkeypatch, owner, step, surviving_day

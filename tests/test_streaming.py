@@ -89,7 +89,7 @@ def test_a_keyed_table_follows_upserts_deletes_replays_and_snapshots(spark, tmp_
     assert rows_of(kept.read()) == Counter(dict(a=4, b=3, d=5).items())
 
 
-def test_an_invalid_winner_empties_its_place_and_keeps_lesser_readings_out(spark, entries, location):
+def test_an_invalid_winner_empties_its_place_and_keeps_others_out(spark, entries, location):
     live = class_log.live_class_log(entries.stream, history_inputs(source(spark)).windows, location)
     entries.deliver(entry(day(9), "note", string_value="fine"), entry(day(-5), "weight", 82))
     assert caught_up(live, "which_day", "value") == [(0, "82"), (10, "fine")]
