@@ -7,6 +7,7 @@ from courseline.functions.metrics import WEIGHT
 from courseline.functions.values import farther_than
 from courseline.operators.quantiles import exact_quantiles, interpolate, quantile_neighbours
 from courseline.operators.series import last_numbers, positive_entries
+from courseline.operators.skew import salted_join
 from courseline.sources.scratch import stage
 
 _CLIENT_DAY = ["client_id", "date"]
@@ -59,7 +60,7 @@ def stray_weights(
     )
     nearby = Window.partitionBy("client_id").orderBy(F.unix_date("date")).rangeBetween(-days, days)
     low, high, lowest, highest = map(F.col, ("low", "high", "lowest", "highest"))
-    suspect_days = (
+    suspect_days = stage(
         weighings.groupBy(*_CLIENT_DAY)
         .agg(F.expr("count(*) AS n"), F.expr("min(weight) AS low"), F.expr("max(weight) AS high"))
         .withColumn("neighbours", F.sum("n").over(nearby))
@@ -69,14 +70,16 @@ def stray_weights(
             farther_than(high, lowest, lowest, tolerance_kg)
             | farther_than(low, highest, highest, tolerance_kg)
         )
+        .select(*_CLIENT_DAY)
     )
-    neighbourhoods = suspect_days.selectExpr(
+    days_around = suspect_days.selectExpr(
         "client_id", "date AS centre", f"explode(sequence(date - {days}, date + {days})) AS date"
-    ).join(weighings, _CLIENT_DAY)
+    )
+    neighbourhoods = salted_join(weighings, days_around, _CLIENT_DAY)
     medians = quantile_neighbours(neighbourhoods, ["client_id", "centre"], "weight", {"mid": 0.5})
     middle = F.col("mid")
     return (
-        weighings.join(medians.withColumnRenamed("centre", "date"), _CLIENT_DAY)
+        salted_join(weighings, medians.withColumnRenamed("centre", "date"), _CLIENT_DAY)
         .where(farther_than(F.col("weight"), middle["low"], middle["high"], tolerance_kg))
         .select(
             *weighings.columns,

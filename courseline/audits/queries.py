@@ -8,7 +8,7 @@ from courseline.operators.documents import as_documents
 from courseline.operators.queries import enrolment_windows
 from courseline.plans.class_log import build_class_logs
 from courseline.plans.inputs import history_inputs
-from courseline.sources.tables import ParquetSource, scan_source, scan_sources
+from courseline.sources.tables import TableSource, scan_source, scan_sources
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the source tables point at a class, order or document that is not there."""
-    return integrity_report(ParquetSource(spark, data_dir))
+    return integrity_report(TableSource(spark, data_dir))
 
 
 def entry_fate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,6 @@ def log_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log against one rebuilt from the sources: a dry run of a load, class by class."""
-    source = ParquetSource(spark, data_dir)
+    source = TableSource(spark, data_dir)
     rebuilt = build_class_logs(history_inputs(source))
     return stored_log.compare_logs(source.table("class_logs"), rebuilt)

@@ -15,7 +15,7 @@ from courseline.plans import class_log, log_upkeep, snapshot, weekly_results
 from courseline.schemas import BACKFILL_REQUESTS
 from courseline.session import build_session
 from courseline.sources.database import Database, DatabaseLog, DatabaseSource
-from courseline.sources.tables import ParquetSource, SchemaError, Source, conform
+from courseline.sources.tables import SchemaError, Source, TableSource, conform
 from courseline.sources.warehouse import AppendTarget, Warehouse
 from courseline.streaming import class_log as live_log
 from courseline.streaming import clients, monitors
@@ -23,6 +23,8 @@ from courseline.streaming.live import stream_table
 
 Arguments = argparse.Namespace
 
+_DATA_HELP = "folder that holds the tables as NAME.parquet, or catalog:DATABASE"
+
 # Each streaming job with the tables that it reads as streams.
 _STREAMS = {
     "class-log": (live_log.live_class_log, ["client_entries"]),
@@ -42,7 +44,7 @@ def _source(spark: SparkSession, args: Arguments) -> Source:
         return DatabaseSource(Database(spark, settings["options"]), settings.get("tables"))
     if not args.data:
         raise SystemExit("this job needs --data or --source-db")
-    return ParquetSource(spark, args.data)
+    return TableSource(spark, args.data)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -109,7 +111,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables into a new data folder and show what was copied."""
     snapshot.take_snapshot(_source(spark, args), args.output)
-    snapshot.profile_sources(ParquetSource(spark, args.output)).show(100, truncate=False)
+    snapshot.profile_sources(TableSource(spark, args.output)).show(100, truncate=False)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -150,7 +152,7 @@ def _query_listing() -> str:
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source, warehouse, log_db, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     either = source.add_mutually_exclusive_group()
-    either.add_argument("--data", help="folder that holds the input tables as NAME.parquet")
+    either.add_argument("--data", help=_DATA_HELP)
     either.add_argument("--source-db", type=Path, help="JSON settings of the source database")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     warehouse.add_argument("--database", help="catalog database in which to name those tables")
@@ -205,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.epilog = _query_listing()
     query.add_argument("name", choices=catalog.named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
+    query.add_argument("--data", required=True, help=_DATA_HELP)
     query.add_argument("--output", help="a new folder for the result; else a few rows are shown")
     return parser
 

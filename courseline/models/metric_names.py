@@ -49,7 +49,7 @@ def match_names(entries: DataFrame, documents: DataFrame) -> DataFrame:
     uses = scratch.stage(_name_uses(entries, documents))
     names = scratch.stage(_profiles(uses))
     candidates = scratch.stage(_similar_in_size(names))
-    alike = scratch.stage(_alike_in_value(candidates, uses))
+    alike = scratch.stage(_alike_in_value(candidates, scratch.stage(_monthly_levels(uses))))
     by_value = alike.join(_sent_together(alike, uses), ["name", "matched_name"], "left_anti")
     links = scratch.stage(
         greatest_per_group(
@@ -141,13 +141,16 @@ def _similar_in_size(names: DataFrame) -> DataFrame:
     )
 
 
-def _alike_in_value(candidates: DataFrame, uses: DataFrame) -> DataFrame:
-    """The candidates whose numbers agree client by client, or else in their distribution."""
-    monthly = (
+def _monthly_levels(uses: DataFrame) -> DataFrame:
+    return (
         uses.where("client_id IS NOT NULL AND date IS NOT NULL AND number IS NOT NULL")
         .groupBy("name", "client_id", F.expr("trunc(date, 'month') AS month"))
         .agg(F.expr("avg(number) AS level"))
     )
+
+
+def _alike_in_value(candidates: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The candidates whose numbers agree client by client, or else in their distribution."""
     partner = monthly.toDF("matched_name", "client_id", "month", "matched_level")
     paired = (
         salted_join(monthly, candidates.select("name", "matched_name"), ["name"])

@@ -17,6 +17,7 @@ from courseline.operators.documents import explode_measurement, without_entries
 from courseline.operators.periods import number_spans
 from courseline.operators.readings import is_placed
 from courseline.operators.series import metrics_as_columns
+from courseline.operators.skew import salted_join
 from courseline.sources.scratch import Scratch
 
 # What one person can show: a step between weighings, more per day away, and a spread in one week.
@@ -47,7 +48,7 @@ def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
     plausible = weighings.where("kg IS NOT NULL")
     sightings = scratch.stage(plausible.groupBy(*_CELL, "date").count())
     banded = scratch.stage(sightings.join(_weight_bands(sightings), ["client_id", "kg"]))
-    return weighings.join(_people(_builds(banded)), _CELL, "left").select(
+    return salted_join(weighings, _people(_builds(banded)), _CELL, "left").select(
         *_WEIGHING,
         "weight",
         "height",

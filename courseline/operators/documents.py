@@ -129,7 +129,8 @@ def explode_measurement(documents: DataFrame) -> DataFrame:
 def backfill_rows(class_documents: DataFrame) -> DataFrame:
     """Log rows for every field of documents that carry their class's details.
 
-    Unlike entries, fields keep range bounds and do not compete for the day.
+    Unlike entries, fields keep range bounds and do not compete for the day. The joins before this
+    gather documents by client or class, so they are spread out again for the costly parsing.
     """
-    readings = explode_measurement(class_documents)
+    readings = explode_measurement(class_documents.repartition("class_id", "measurement_id"))
     return to_log_rows(readings.withColumnRenamed("measurement_id", "by_measurements"))

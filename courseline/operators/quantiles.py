@@ -31,21 +31,21 @@ def quantile_neighbours(
     The quantile of fraction p lies at the zero-based position p * (n - 1). Each name in `fractions`
     becomes a struct of the values `low` and `high` around that position, in their own type, and the
     `share` of the way from one to the other. Null values are skipped; null keys form groups.
+    The rows are read twice.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_copies"))
-        .select(F.struct(*keys).alias("_group"), "_value", "_copies")
+    values = (
+        rows.select(F.struct(*keys).alias("_group"), F.col(value).alias("_value"))
+        .where("_value IS NOT NULL")
         .withColumn("_bucket", _bucket(F.col("_value")))
     )
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("_copies"))
     positions = {name: (F.col("value_count") - 1) * share for name, share in fractions.items()}
     wanted_ranks = F.array(
         *(side(position) for position in positions.values() for side in (F.floor, F.ceil))
     )
     offset = F.col("block_offset")
     wanted_buckets = (
-        block_offsets(counts, ["_group"], "_bucket", F.col("_copies"))
+        block_offsets(values, ["_group"], "_bucket")
         .withColumn("value_count", F.sum("block_size").over(Window.partitionBy("_group")))
         .where(F.exists(wanted_ranks, lambda at: (at - offset).between(0, F.col("block_size") - 1)))
     )

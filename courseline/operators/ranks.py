@@ -18,9 +18,9 @@ def id_block(identifier: str) -> Column:
     return F.shiftright(identifier, _ID_BLOCK_BITS)
 
 
-def block_offsets(rows: DataFrame, keys: Sequence[str], block: str, weight: Column) -> DataFrame:
-    """Per group and block, the weight in it (`block_size`) and before it (`block_offset`)."""
-    sizes = rows.groupBy(*keys, block).agg(F.sum(weight).alias("block_size"))
+def block_offsets(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Per group and block, the rows in it (`block_size`) and before it (`block_offset`)."""
+    sizes = rows.groupBy(*keys, block).agg(F.count("*").alias("block_size"))
     through_block = F.sum("block_size").over(Window.partitionBy(*keys).orderBy(block))
     return sizes.withColumn("block_offset", through_block - F.col("block_size"))
 
@@ -30,7 +30,7 @@ def with_rank(
 ) -> DataFrame:
     """Add the rank of each row in its group, from 1. Ties share a rank; keys must not be null."""
     blocked = rows.withColumn("_block", block)
-    offsets = block_offsets(blocked, keys, "_block", F.lit(1))
+    offsets = block_offsets(blocked, keys, "_block")
     in_block = F.rank().over(Window.partitionBy(*keys, "_block").orderBy(order))
     rank = (F.col("block_offset") + in_block).cast("int")
     return blocked.join(offsets, [*keys, "_block"]).select(*rows.columns, rank.alias(name))

@@ -20,7 +20,7 @@ from courseline.schemas import LOG_COLUMNS
 from courseline.sources.database import DatabaseLog
 from courseline.sources.embedded import EmbeddedSource, embedded_database
 from courseline.sources.scratch import Scratch, new_location, stage
-from courseline.sources.tables import ParquetSource, Source
+from courseline.sources.tables import Source, TableSource
 from courseline.sources.warehouse import Warehouse
 
 # A run date on which eight-week classes end after crossing New Year.
@@ -28,7 +28,7 @@ REHEARSAL_DATE = "20250113"
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Source, Warehouse]:
-    return ParquetSource(spark, data_dir), Warehouse(spark, new_location(spark, "warehouse"))
+    return TableSource(spark, data_dir), Warehouse(spark, new_location(spark, "warehouse"))
 
 
 def _open_with_log(spark: SparkSession, data_dir: str) -> tuple[Source, Warehouse]:
@@ -115,8 +115,8 @@ def log_class_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, null, value and repeat counts for every column of a staged copy of the sources."""
     staging_dir = new_location(spark, "snapshot")
-    snapshot.take_snapshot(ParquetSource(spark, data_dir), staging_dir)
-    return snapshot.profile_sources(ParquetSource(spark, staging_dir))
+    snapshot.take_snapshot(TableSource(spark, data_dir), staging_dir)
+    return snapshot.profile_sources(TableSource(spark, staging_dir))
 
 
 def database_daily_run(

@@ -1,5 +1,6 @@
 """Read the input tables under their declared schemas."""
 
+import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -12,6 +13,8 @@ from courseline.schemas import TABLE_SCHEMAS
 # One end of a range: an id, a date as YYYY-MM-DD, or None where there was nothing to bound.
 Bound = int | str | None
 
+_CATALOG_PREFIX = "catalog:"
+
 # For each declared type, the stored types that mean the same and may be cast to it.
 _CONVERTIBLE = {
     T.LongType: (T.IntegralType,),
@@ -58,7 +61,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder under its declared schema."""
+    """Read one table of a data folder under its declared schema.
+
+    In place of a folder, `catalog:DATABASE` stands for the tables of a catalog database, in
+    whichever format they are stored.
+    """
+    if str(data_dir).startswith(_CATALOG_PREFIX):
+        return conform(spark.table(f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{name}"), name)
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
@@ -81,13 +90,17 @@ class Source(ABC):
         """
         return self.table(name).where(F.col(column).between(low, high))
 
+    def for_run_dates(self, first: datetime.date, last: datetime.date) -> "Source":
+        """A source that may skip the clients of classes that do not end on these dates."""
+        return self
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several whole tables, in the order asked for."""
         return [self.table(name) for name in names]
 
 
-class ParquetSource(Source):
-    """Input tables kept as NAME.parquet in one data folder."""
+class TableSource(Source):
+    """Input tables in one data folder or catalog database, read with `scan_source`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -102,7 +115,7 @@ class ParquetSource(Source):
 
 
 class FrameSource(Source):
-    """Input tables that the caller already has as DataFrames, such as catalog tables."""
+    """Input tables that the caller already has as DataFrames."""
 
     def __init__(self, frames: Mapping[str, DataFrame]):
         self._frames = frames

@@ -21,7 +21,8 @@ PARTITION_COLUMN = "finished_at"
 # Files are sorted, so that Parquet statistics let a lookup skip the other classes and clients.
 _FILE_ORDER = (PARTITION_COLUMN, "class_id", "client_id", "key", "date")
 
-# The table property that holds the number of the last rewrite known to the catalog.
+# Table properties: a digest of the table's folder, and the last rewrite that the catalog knows.
+_HOME = "courseline.folder"
 _ANNOUNCED = "courseline.announced_rewrite"
 
 # Finish dates as YYYY-MM-DD. None stands for refused rows whose class has no end.
@@ -56,6 +57,10 @@ def _literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def _digest(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:12]
+
+
 def _partition(date: str) -> str:
     return f"PARTITION ({PARTITION_COLUMN} = {_literal(date)})"
 
@@ -138,6 +143,7 @@ class WarehouseTable:
         return sorted(written - set(_partition_paths(*folders).values()))
 
     def _create_if_missing(self, comment: str) -> None:
+        home = self._folder.create().uri
         columns = ", ".join(
             f"`{column.name}` {column.dataType.simpleString()}"
             f" COMMENT {_literal(column.metadata['comment'])}"
@@ -146,13 +152,17 @@ class WarehouseTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
             f" PARTITIONED BY ({PARTITION_COLUMN}) COMMENT {_literal(comment)}"
-            f" LOCATION {_literal(self._folder.create().uri)}"
+            f" LOCATION {_literal(home)} TBLPROPERTIES ('{_HOME}' = '{_digest(home)}')"
         )
+        if self._property(_HOME) not in ("", _digest(home)):
+            raise ValueError(f"table {self.name} already exists in a folder other than {home}")
+
+    def _property(self, key: str) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key, "")
 
     def _announce_rewrites(self) -> None:
         """Point the catalog at the complete rewrites that it has not heard of yet."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        rewrites = self._complete_rewrites(after=properties.get(_ANNOUNCED, ""))
+        rewrites = self._complete_rewrites(after=self._property(_ANNOUNCED))
         if not rewrites:
             return
         paths = _partition_paths(*rewrites.values())
@@ -215,5 +225,5 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}`")
             name = f"`{self._database}`.{table}"
         else:
-            name = f"{table}_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:12]}"
+            name = f"{table}_{_digest(self._folder.uri)}"
         return WarehouseTable(self._folder / table, name, schema, comment)

@@ -11,7 +11,7 @@ from courseline.operators.log_rows import split_rejects
 from courseline.operators.scores import so_score
 from courseline.plans.class_log import backfill_measurements, build_class_logs
 from courseline.plans.inputs import history_inputs, run_date_inputs
-from courseline.sources.tables import ParquetSource
+from courseline.sources.tables import TableSource
 from tests import worked_example
 from tests.awkward_tables import awkward_tables
 from tests.building import (
@@ -61,7 +61,7 @@ def test_row_order_and_repeats_do_not_matter_and_daily_runs_add_up_to_the_histor
 
 
 def test_a_daily_run_pushes_its_dates_into_the_scan_of_the_entries(spark, tmp_path):
-    tables = ParquetSource(spark, write_tables(tmp_path, **worked_example.TABLES))
+    tables = TableSource(spark, write_tables(tmp_path, **worked_example.TABLES))
     plan = plan_of(run_date_inputs(tables, FINISH, FINISH).entries)
     assert "GreaterThanOrEqual(date,2024-11-11), LessThanOrEqual(date,2025-01-19)" in plan
 

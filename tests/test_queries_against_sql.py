@@ -50,3 +50,19 @@ def test_query_returns_the_rows_of_its_statement(spark, data_dir, staged_plans,
     assert_same_table(result.toArrow(), expected)
     for plan in [*staged_plans, plan_of(result)]:
         assert not UNSCALABLE.search(plan), plan
+
+
+def test_a_late_rerun_leaves_the_union_of_both_runs(spark, data_dir):
+    connection, daily_run = connect(data_dir), duckdb_sql.statement("class_log_daily_run")
+    connection.execute(
+        f"""CREATE TABLE rerun AS {daily_run};
+        CREATE TABLE all_entries AS FROM client_entries;
+        CREATE OR REPLACE VIEW client_entries AS
+            FROM all_entries WHERE created_at IS NULL OR created_at < '2025-01-14';
+        CREATE TABLE night AS {daily_run}"""
+    )
+    expected = connection.sql(
+        "SELECT *, 1 AS first_run FROM night UNION SELECT *, 2 FROM (FROM rerun EXCEPT FROM night)"
+    )
+    result = named_queries()["class_log_late_rerun"](spark, data_dir)
+    assert_same_table(result.toArrow(), expected.to_arrow_table())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courseline import schemas
 from courseline.sources.folders import Folder
 from courseline.sources.scratch import Scratch, shared_root
-from courseline.sources.tables import SchemaError, conform
+from courseline.sources.tables import SchemaError, conform, scan_source
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from tests.building import FINISH, a_class, arrow_table, day, frame, log_row
 from tests.comparing import plan_of, rows_of
@@ -67,6 +67,13 @@ def test_the_log_table_is_created_with_its_comments(spark, tmp_path):
     assert comments == {column.name: column.metadata["comment"] for column in schemas.CLASS_LOGS}
 
 
+def test_a_name_stands_for_one_folder_and_queries_can_read_it(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "here"), "branch").log.append(logs(spark, log_row(1)))
+    assert scan_source(spark, "catalog:branch", "class_logs").count() == 1
+    with pytest.raises(ValueError, match="already exists in a folder other than"):
+        Warehouse(spark, str(tmp_path / "there"), "branch").log.read()
+
+
 def test_rows_are_appended_once_and_only_their_dates_are_compared(spark, tmp_path):
     log = Warehouse(spark, str(tmp_path / "it's here")).log
     log.append_new(logs(spark, log_row(1), log_row(1), log_row(2, finished_at=EARLIER)))

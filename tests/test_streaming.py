@@ -71,6 +71,10 @@ def crash_after_storing(live):
         dataclasses.replace(live, store_batch=store_and_fail).catch_up()
 
 
+def test_the_session_keeps_streaming_state_on_disk(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_keyed_table_follows_upserts_deletes_replays_and_snapshots(spark, tmp_path):
     def changes(values):
         return frame_of(spark, "k string, v long", values.items())
