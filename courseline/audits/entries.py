@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from courseline.functions.dates import run_date_text
 from courseline.functions.metrics import is_range_bound, source_or_unknown
 from courseline.operators import readings
-
-# Where a reading can stand on a client's timelines. Among several classes the first that applies.
-_TIMELINE_FATES = ("in_course", "in_extension", "baseline_only")
+from courseline.operators.periods import join_within
+from courseline.sources.scratch import stage
 
 LAG_PERCENTILES = (50, 95, 99)
 
@@ -16,21 +15,32 @@ LAG_PERCENTILES = (50, 95, 99)
 def entry_fates(windows: DataFrame, entries: DataFrame) -> DataFrame:
     """Count the entries and clients of each source by whether they can reach the log, or why not.
 
-    Entries are counted per client and day first. Each distinct course period is spelled out day by
-    day, so the two meet in an equi-join that neither busy clients nor overlapping classes inflate.
+    Entries are counted per client and day before they meet the courses. A day that lies on the
+    timelines of several classes takes the best fate among them, so every entry is counted once.
     """
     flaw = (
         F.when(~readings.has_value(), "no_value")
         .when(F.col("key").isNull() | is_range_bound(F.col("key")), "dropped_key")
         .when(~readings.is_placed(), "unplaced")
     )
+    best_on_a_timeline = F.expr(
+        """CASE WHEN bool_or(in_period AND date < finished_at) THEN 'in_course'
+                WHEN bool_or(in_period) THEN 'in_extension'
+                WHEN count(started_at) > 0 THEN 'baseline_only' END"""
+    )
     counted = entries.groupBy(
         "client_id", "date", source_or_unknown().alias("source"), flaw.alias("flaw")
     ).count()
-    enrolled = windows.select("client_id").distinct().withColumn("otherwise", F.lit("outside"))
+    courses = stage(
+        windows.select("client_id", "started_at", "finished_at", "course_end").distinct()
+    )
+    enrolled = courses.select("client_id").distinct().withColumn("otherwise", F.lit("outside"))
     return (
-        counted.join(_timeline_days(windows), ["client_id", "date"], "left")
-        .groupBy("client_id", "source", F.expr("coalesce(flaw, timeline_fate) AS known_fate"))
+        join_within(counted, courses, ["client_id"], *readings.timeline_period(), how="left")
+        .withColumn("in_period", F.expr("started_at <= date AND date < course_end"))
+        .groupBy(*counted.columns)
+        .agg(F.coalesce("flaw", best_on_a_timeline).alias("known_fate"))
+        .groupBy("client_id", "source", "known_fate")
         .agg(F.sum("count").alias("count"))
         .join(enrolled, "client_id", "left")
         .groupBy("source", F.expr("coalesce(known_fate, otherwise, 'not_enrolled') AS fate"))
@@ -38,24 +48,6 @@ def entry_fates(windows: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _timeline_days(windows: DataFrame) -> DataFrame:
-    """Per client and day on one of their timelines, the best fate that a reading can have."""
-    start, end = readings.timeline_period()
-    rank = F.expr(
-        """CASE WHEN date < started_at OR date >= course_end THEN 2
-                WHEN date >= finished_at THEN 1
-                ELSE 0 END"""
-    )
-    return (
-        windows.where("started_at IS NOT NULL")
-        .select("client_id", "started_at", "finished_at", "course_end")
-        .distinct()
-        .withColumn("date", F.explode(F.sequence(start, F.date_sub(end, 1))))
-        .groupBy("client_id", "date")
-        .agg(F.get(F.lit(list(_TIMELINE_FATES)), F.min(rank)).alias("timeline_fate"))
-    )
-
-
 def arrival_lag(entries: DataFrame) -> DataFrame:
     """Exact percentiles of the days from measuring to arriving, per source and month of arrival.
 

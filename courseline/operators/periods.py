@@ -1,6 +1,7 @@
 """Joins and merges over half-open date periods, [start, end)."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # A calendar block has 2^4 days, so an eight-week course touches four or five.
 _BLOCK_BITS = 4
 
+# Block numbers repeat after about three years, so even an endless period has only this many.
+_BLOCK_CYCLE = 64
+
 
 def _calendar_block(date: Column) -> Column:
     return F.shiftright(F.unix_date(date), _BLOCK_BITS)
@@ -20,6 +24,7 @@ def join_within(
     start: Column,
     end: Column,
     date: str = "date",
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
     """Join each dated row to the periods of the same key that hold its date.
 
@@ -27,15 +32,18 @@ def join_within(
     key. A row thus meets only the periods near its date instead of its key's whole history, and a
     busy key is spread over many tasks. Empty, reversed and open periods match nothing.
     """
-    day = F.col(date)
-    blocks = F.sequence(_calendar_block(start), _calendar_block(F.date_sub(end, 1)))
+    day, period_keys = F.col(date), {key: f"_period_{key}" for key in on}
+    first, last = _calendar_block(start), _calendar_block(F.date_sub(end, 1))
+    blocks = F.sequence(first, F.least(last, first + (_BLOCK_CYCLE - 1)))
     listed = periods.where(start < end).withColumn("_block", F.explode(blocks))
-    return (
-        dated.withColumn("_block", _calendar_block(day))
-        .join(listed, [*on, "_block"])
-        .where((day >= start) & (day < end))
-        .drop("_block")
-    )
+    matches = [
+        *(F.expr(f"{key} = {period_key}") for key, period_key in period_keys.items()),
+        F.pmod(_calendar_block(day), _BLOCK_CYCLE) == F.pmod("_block", _BLOCK_CYCLE),
+        day >= start,
+        day < end,
+    ]
+    joined = dated.join(listed.withColumnsRenamed(period_keys), matches, how)
+    return joined.drop("_block", *period_keys.values())
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:

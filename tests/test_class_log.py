@@ -157,6 +157,13 @@ def test_a_requested_backfill_needs_nothing_but_an_order(spark):
     assert found == Counter([("glucose", "90", 3, -1)])
 
 
+def test_a_single_request_pushes_its_id_into_the_scan_of_the_documents(spark, tmp_path):
+    tables = TableSource(spark, write_tables(tmp_path, **worked_example.TABLES))
+    request = frame(spark, "backfill_requests", [dict(class_id=1, measurement_id=502)])
+    plan = plan_of(backfill_measurements(tables, request))
+    assert "GreaterThanOrEqual(id,502), LessThanOrEqual(id,502)" in plan
+
+
 def test_every_row_is_either_accepted_or_refused_with_its_reasons(spark):
     valid = [log_row(1, "🥦" * 64, "🥦" * 32), log_row(2, "", "")]
     invalid = [log_row(3, "k" * 65), log_row(4, value="x" * 32 + " ", user_id=None)]

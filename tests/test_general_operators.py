@@ -1,5 +1,6 @@
 """The operators that spread hot groups over many tasks agree with plain Python."""
 
+import datetime
 import random
 from collections import Counter
 
@@ -66,7 +67,8 @@ def test_ranks_and_neighbours_cross_block_borders(spark, rng):
 
 def test_a_period_join_equals_the_nested_loop(spark, rng):
     def some_day():
-        return rng.choice([None, day(-20_060), *(day(rng.randrange(70)) for _ in range(12))])
+        far_off = [day(-20_060), day(1024 + rng.randrange(70)), datetime.date.max]
+        return rng.choice([None, *far_off, *(day(rng.randrange(70)) for _ in range(12))])
 
     dated = [(rng.choice([1, 1, 2, None]), some_day()) for _ in range(200)]
     periods = [(rng.choice([1, 2, None]), some_day(), some_day()) for _ in range(60)]
