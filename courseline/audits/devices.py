@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseline.functions.metrics import WEIGHT
 from courseline.functions.values import farther_than
 from courseline.operators.quantiles import exact_quantiles, interpolate, quantile_neighbours
-from courseline.operators.series import last_numbers, positive_entries
+from courseline.operators.series import last_number, positive_entries
 from courseline.operators.skew import salted_join
 from courseline.sources.scratch import stage
 
@@ -22,7 +22,8 @@ def source_differences(entries: DataFrame) -> DataFrame:
     occasion, pair = [*_CLIENT_DAY, "key"], ["key", "source_a", "source_b"]
     usable = positive_entries(entries).where("source IS NOT NULL")
     differences = stage(
-        last_numbers(usable, [*occasion, "source"])
+        usable.groupBy(*occasion, "source")
+        .agg(last_number().alias("number_value"))
         .groupBy(*occasion)
         .agg(F.expr("sort_array(collect_list(struct(source, number_value))) AS readings"))
         .where("size(readings) > 1")

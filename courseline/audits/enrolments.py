@@ -64,6 +64,7 @@ def doubly_logged_entries(windows: DataFrame, entries: DataFrame) -> DataFrame:
         entries.where(is_placed())
         .groupBy("client_id", F.expr("date_add(date, 1) AS date"))
         .count()
+        .join(overlaps.select("client_id").distinct(), "client_id", "left_semi")
         .select("client_id", "date", F.sum("count").over(by_date).alias("entries"))
     )
     borders = overlaps.selectExpr("client_id", "explode(array(overlap_start, overlap_end)) AS date")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courseline import catalog
 from courseline.functions.dates import parse_run_date
@@ -24,6 +24,7 @@ from courseline.streaming.live import stream_table
 Arguments = argparse.Namespace
 
 _DATA_HELP = "folder that holds the tables as NAME.parquet, or catalog:DATABASE"
+_OUTPUT_HELP = "a new folder for the result as Parquet; else a few rows are shown"
 
 # Each streaming job with the tables that it reads as streams.
 _STREAMS = {
@@ -60,6 +61,13 @@ def _log_and_rejects(spark: SparkSession, args: Arguments) -> tuple[AppendTarget
     return DatabaseLog(Database(spark, settings["options"]), table), warehouse.rejects
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Log the classes that finished on one run date."""
     targets = _log_and_rejects(spark, args)
@@ -129,16 +137,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         live.start(processingTime=args.every).awaitTermination()
     else:
         live.catch_up()
-        live.read().show(truncate=False)
+        _deliver(live.read(), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a data folder."""
-    rows = catalog.named_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(catalog.named_queries()[args.name](spark, args.data), args)
 
 
 def _query_listing() -> str:
@@ -201,14 +205,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder with one subfolder per table")
     stream.add_argument("--location", required=True, help="folder of the job's tables and progress")
-    stream.add_argument("--every", help="keep running, such as '1 minute'; else catch up and stop")
     stream.add_argument("--files", type=int, help="most files to take in one batch")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, such as '1 minute'; else catch up and stop")
+    ending.add_argument("--output", help=_OUTPUT_HELP)
 
     query = add("query", _query)
     query.epilog = _query_listing()
     query.add_argument("name", choices=catalog.named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help=_DATA_HELP)
-    query.add_argument("--output", help="a new folder for the result; else a few rows are shown")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 

@@ -1,7 +1,7 @@
 """Numeric series, one value per day, on which the reports and models are built.
 
-Each operator here starts with an aggregation to days. Whatever follows it works on groups no larger
-than a course is long, however many rows one client or class has in the log.
+Rows are aggregated to days or whole series before they are shuffled. Whatever follows works on
+groups no larger than a course is long, however many rows one client or class has in the log.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,6 @@ from courseline.functions.recency import write_order
 from courseline.functions.values import numeric_value
 from courseline.operators.enrolments import ENROLMENT_KEY, class_details
 from courseline.operators.readings import is_placed
-from courseline.operators.winners import greatest_per_group
 
 SERIES_KEY = [*ENROLMENT_KEY, "key"]
 
@@ -22,46 +21,48 @@ SERIES_KEY = [*ENROLMENT_KEY, "key"]
 GOAL_PERCENT = 95
 
 
-def day_values(logs: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """The largest numeric value (`number`) of each series on each course day from 0 on."""
-    return (
-        logs.where("which_day >= 0")
-        .groupBy(*series_key, "which_day")
-        .agg(F.max(numeric_value(F.col("value"))).alias("number"))
-        .where("number IS NOT NULL")
-    )
+def log_numbers(logs: DataFrame) -> DataFrame:
+    """The log rows from day 0 on, with their value as a `number`, which is null for remarks."""
+    return logs.where("which_day >= 0").withColumn("number", numeric_value(F.col("value")))
+
+
+def _weighings(logs: DataFrame) -> DataFrame:
+    plausible = F.when(F.col("number").between(*PLAUSIBLE_WEIGHT), F.col("number"))
+    return log_numbers(logs.where(F.col("key") == WEIGHT)).withColumn("number", plausible)
 
 
 def day_weights(logs: DataFrame) -> DataFrame:
     """The largest plausible `weight` of each enrolment on each course day from 0 on."""
-    plausible = F.when(F.col("number").between(*PLAUSIBLE_WEIGHT), F.col("number"))
     return (
-        logs.where(f"key = '{WEIGHT}' AND which_day >= 0")
-        .withColumn("number", numeric_value(F.col("value")))
+        _weighings(logs)
         .groupBy(*ENROLMENT_KEY, "which_day")
-        .agg(F.max(plausible).alias("weight"))
+        .agg(F.max("number").alias("weight"))
         .where("weight IS NOT NULL")
     )
 
 
-def series_ends(days: DataFrame, series_key: Sequence[str], value: str) -> DataFrame:
-    """Per series that goes beyond day 0: `baseline`, `final`, `last_day` and `measured_days`."""
+def series_ends(numbers: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    """Per series that goes beyond day 0: `baseline`, `final`, `last_day` and `measured_days`.
+
+    Of several numbers on one day the largest counts.
+    """
+    in_course = "FILTER (WHERE which_day > 0 AND number IS NOT NULL)"
     return (
-        days.groupBy(*series_key)
+        numbers.groupBy(*series_key)
         .agg(
-            F.expr(f"max({value}) FILTER (WHERE which_day = 0) AS baseline"),
-            F.expr(f"max_by({value}, which_day) AS final"),
-            F.expr("max(which_day) AS last_day"),
-            F.expr("count_if(which_day > 0) AS measured_days"),
+            F.expr("max(number) FILTER (WHERE which_day = 0) AS baseline"),
+            F.expr(f"max(struct(which_day AS last_day, number AS final)) {in_course} AS last"),
+            F.expr(f"bigint(size(collect_set(which_day) {in_course})) AS measured_days"),
         )
-        .where("measured_days > 0")
+        .where("last IS NOT NULL")
+        .select(*series_key, "baseline", "last.*", "measured_days")
     )
 
 
 def course_weights(logs: DataFrame, classes: DataFrame) -> DataFrame:
     """The enrolments with a `baseline` and a `final` weight, with their class's current details."""
-    ends = series_ends(day_weights(logs), ENROLMENT_KEY, "weight").where("baseline IS NOT NULL")
-    return ends.join(class_details(classes), "class_id")
+    ends = series_ends(_weighings(logs), ENROLMENT_KEY).where("baseline IS NOT NULL")
+    return ends.drop("measured_days").join(class_details(classes), "class_id")
 
 
 def meets_goal(weight: str) -> Column:
@@ -94,11 +95,12 @@ def positive_entries(entries: DataFrame) -> DataFrame:
     return entries.where(is_placed()).where("key IS NOT NULL AND number_value > 0")
 
 
-def last_numbers(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `number_value` of the last-written entry per group; the greatest if several tie."""
-    numbers = entries.select(*keys, "created_at", "updated_at", "number_value")
-    winners = greatest_per_group(numbers, keys, [*write_order(), "number_value"])
-    return winners.select(*keys, "number_value")
+def last_number(metric: str | None = None) -> Column:
+    """Aggregate entries, or those of one metric, to the greatest of the last-written numbers."""
+    ranked = F.struct(*write_order(), "number_value")
+    if metric is not None:
+        ranked = F.when(F.col("key") == metric, ranked)
+    return F.max(ranked)["number_value"]
 
 
 def metrics_as_columns(

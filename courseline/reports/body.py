@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseline.functions.metrics import LIMB_MUSCLES, WEIGHT
 from courseline.functions.values import numeric_value
 from courseline.operators.enrolments import ENROLMENT_KEY
-from courseline.operators.series import last_numbers, metrics_as_columns, positive_entries
+from courseline.operators.series import last_number, metrics_as_columns, positive_entries
 from courseline.operators.winners import greatest_per_group
 
 _SCAN_METRICS = (WEIGHT, *LIMB_MUSCLES)
@@ -69,11 +69,13 @@ def muscle_progress(logs: DataFrame) -> DataFrame:
 def scores_as_of(entries: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Score each day with four limbs against the client's latest weight, if that is recent."""
     day = ["client_id", "date"]
-    kept = last_numbers(positive_entries(entries), [*day, "key"])
     recent = Window.partitionBy("client_id").orderBy(F.unix_date("date"))
     weighing = F.expr("max(if(weight IS NULL, NULL, struct(date, weight)))")
     return (
-        metrics_as_columns(kept, day, _SCAN_METRICS, "double(number_value)")
+        positive_entries(entries)
+        .where(F.col("key").isin(*_SCAN_METRICS))
+        .groupBy(*day)
+        .agg(*(last_number(name).cast("double").alias(name) for name in _SCAN_METRICS))
         .withColumn("weighing", weighing.over(recent.rangeBetween(-max_age_days, 0)))
         .selectExpr(
             *day, f"{_ALL_LIMBS} AS limb_muscle", "weighing.date AS weight_date", "weighing.weight"

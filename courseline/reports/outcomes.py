@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from courseline.operators.enrolments import ENROLMENT_KEY
 from courseline.operators.ranks import id_block, with_previous
-from courseline.operators.series import SERIES_KEY, course_weights, day_values, series_ends
+from courseline.operators.series import SERIES_KEY, course_weights, log_numbers, series_ends
 from courseline.operators.skew import salted_join
 from courseline.sources.scratch import stage
 
 
 def metric_changes(logs: DataFrame) -> DataFrame:
     """Each enrolment's change in every numeric metric, from the baseline to its last reading."""
-    return series_ends(day_values(logs), SERIES_KEY, "number").selectExpr(
+    return series_ends(log_numbers(logs), SERIES_KEY).selectExpr(
         *SERIES_KEY,
         "baseline AS baseline_value",
         "final AS final_value",

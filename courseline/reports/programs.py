@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.functions.dates import course_week
-from courseline.functions.values import numeric_value
 from courseline.operators import series
 from courseline.operators.enrolments import ENROLMENT_KEY, class_details
 from courseline.operators.quantiles import exact_quantiles
@@ -63,8 +62,7 @@ def progress_curves(logs: DataFrame) -> DataFrame:
     day_and_number = "if(number IS NULL, NULL, struct(which_day, number))"
     baseline = F.expr("max(if(course_week = 0, number, NULL))")
     changes = stage(
-        logs.where("which_day >= 0")
-        .withColumn("number", numeric_value(F.col("value")))
+        series.log_numbers(logs)
         .groupBy(*series_key, course_week(F.col("which_day")).alias("course_week"))
         .agg(F.expr(f"max({day_and_number}).number AS number"))
         .withColumn("baseline", baseline.over(Window.partitionBy(*series_key)))

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from courseline.schemas import TABLE_SCHEMAS
 
-# One end of a range: an id, a date as YYYY-MM-DD, or None where there was nothing to bound.
-Bound = int | str | None
+# One end of a range: an id, a date or its text, or None where there was nothing to bound.
+Bound = int | datetime.date | str | None
 
 _CATALOG_PREFIX = "catalog:"
 

@@ -90,9 +90,7 @@ class WarehouseTable:
         self._rewrites = folder / "_rewrites"
         self._create_if_missing(comment)
         if folder.names():
-            # The files may come from another catalog, or from a job that stopped before telling it.
-            self.spark.catalog.recoverPartitions(name)
-            self._announce_rewrites()
+            self._catch_up_with_files()
 
     def read(self, dates: FinishDates | None = None) -> DataFrame:
         """The stored rows, or only those of some finish dates."""
@@ -134,7 +132,7 @@ class WarehouseTable:
         for emptied in set(dates) - set(_partition_paths(rewrite)):
             (rewrite / f"{PARTITION_COLUMN}={emptied}").create()
         rewrite.mark_complete()
-        self._announce_rewrites()
+        self._announce_rewrites(after=self._property(_ANNOUNCED))
 
     def superseded_paths(self) -> list[str]:
         """Partition folders that rewrites have replaced, for a retention policy to clear away."""
@@ -160,9 +158,20 @@ class WarehouseTable:
     def _property(self, key: str) -> str:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key, "")
 
-    def _announce_rewrites(self) -> None:
-        """Point the catalog at the complete rewrites that it has not heard of yet."""
-        rewrites = self._complete_rewrites(after=self._property(_ANNOUNCED))
+    def _catch_up_with_files(self) -> None:
+        """Register what was written under another catalog, or by a job that stopped too soon."""
+        self.spark.catalog.refreshTable(self.name)
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if all(f"{PARTITION_COLUMN}={date}" in known for date in _partition_paths(self._folder)):
+            self._announce_rewrites(after=self._property(_ANNOUNCED))
+        else:
+            # Some catalogs point known partitions back at their first folders as they recover.
+            self.spark.catalog.recoverPartitions(self.name)
+            self._announce_rewrites(after="")
+
+    def _announce_rewrites(self, after: str) -> None:
+        """Point the catalog at the complete rewrites that follow the one numbered `after`."""
+        rewrites = self._complete_rewrites(after)
         if not rewrites:
             return
         paths = _partition_paths(*rewrites.values())

@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from courseline.cli import main
@@ -17,6 +18,7 @@ from tests import worked_example
 from tests.building import (
     RUN_DATE,
     a_class,
+    arrow_table,
     at,
     day,
     document,
@@ -77,6 +79,29 @@ def test_a_named_query_is_written_to_a_folder(spark, tmp_path, example_dir):
     assert found == Counter([("20250113", 1), ("20250120", 4)])
 
 
+def test_a_snapshot_feeds_the_history_and_the_upkeep_commands(spark, tmp_path, example_dir):
+    staged, location = str(tmp_path / "staged"), str(tmp_path / "warehouse")
+    main(["snapshot", "--data", example_dir, "--output", staged])
+    main(["history", "--data", staged, "--warehouse", location])
+    main(["weekly", "--warehouse", location])
+    refunds = [order(1, 12, "refunded"), order(4, 13, "refunded")]
+    later = write_tables(tmp_path / "later", class_orders=refunds)
+    main(["refresh", "--data", later, "--warehouse", location])
+    main(["weekly", "--warehouse", location])
+
+    remaining = Counter(row for row in worked_example.WEEKLY_RESULTS if "11" in row)
+    assert rows_of(Warehouse(spark, location).results.read()) == remaining
+
+
+def test_a_source_with_a_missing_column_stops_a_snapshot_before_it_writes(spark, tmp_path):
+    data_dir, staged = write_tables(tmp_path / "data"), tmp_path / "staged"
+    documents = arrow_table("measurements", []).drop_columns("provider")
+    pq.write_table(documents, f"{data_dir}/measurements.parquet")
+    with pytest.raises(SystemExit, match="table measurements: column provider is missing"):
+        main(["snapshot", "--data", data_dir, "--output", str(staged)])
+    assert not staged.exists()
+
+
 def test_a_date_without_due_classes_leaves_an_empty_table(spark, example_dir):
     assert queries.class_log_daily_run(spark, example_dir, "20250114").isEmpty()
 

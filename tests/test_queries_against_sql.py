@@ -41,6 +41,13 @@ def staged_plans(monkeypatch):
     return plans
 
 
+def test_the_plan_check_notices_what_it_is_meant_to(spark):
+    rows = spark.range(3)
+    numbered = rows.selectExpr("row_number() OVER (ORDER BY id)")
+    for frame in (numbered, rows.selectExpr("sum(id) OVER ()"), rows.join(rows.toDF("other"))):
+        assert UNSCALABLE.search(plan_of(frame))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_the_rows_of_its_statement(spark, data_dir, staged_plans, name):
     result = named_queries()[name](spark, data_dir)

@@ -28,7 +28,7 @@ def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -119,6 +119,20 @@ def test_rewrites_and_later_appends_are_found_by_a_new_catalog(spark, tmp_path):
     assert superseded == {file.parent for file in originals}
 
 
+def test_opening_a_table_again_never_brings_replaced_rows_back(spark, tmp_path):
+    log = Warehouse(spark, str(tmp_path)).log
+    log.append(logs(spark, log_row(1)))
+    log.replace_partitions(logs(spark, log_row(2)), [str(FINISH)])
+    assert rows_of(Warehouse(spark, str(tmp_path)).log.read(), "which_day") == Counter([(2,)])
+
+    under_another_name = Warehouse(spark, str(tmp_path), "mirror").log
+    under_another_name.append(logs(spark, log_row(3, finished_at=EARLIER)))
+    assert rows_of(Warehouse(spark, str(tmp_path)).log.read(), "which_day") == Counter([(2,), (3,)])
+
+    under_another_name.append(logs(spark, log_row(4)))
+    assert Warehouse(spark, str(tmp_path)).log.read().count() == 3
+
+
 @pytest.mark.parametrize(
     "owner, step, surviving_day",
     [(Folder, "mark_complete", 1), (WarehouseTable, "_announce_rewrites", 2)],
