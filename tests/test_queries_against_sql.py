@@ -14,6 +14,15 @@ from tests.comparing import assert_same_table, connect, plan_of
 
 STATED = [name for name in named_queries() if name in duckdb_sql.statement_names()]
 
+# SQL cannot state a prediction, but it can state the cases that a model is asked about.
+CASES = {
+    "final_weight_forecast": "forecast_cases",
+    "dropout_risk": "dropout_cases",
+    "weight_trajectory_clusters": "weight_curves",
+    "limb_muscle_estimate": "muscle_cases",
+    "provider_inference": "provider_cases",
+}
+
 # Rows passing through Python, joins without a key, and windows without a partition.
 UNSCALABLE = re.compile(
     r"Python|Pandas|CartesianProduct|NestedLoopJoin|windowspecdefinition\((spec|\S+ (ASC|DESC))"
@@ -59,6 +68,16 @@ def test_query_returns_the_rows_of_its_statement(spark, data_dir, staged_plans,
         assert not UNSCALABLE.search(plan), plan
 
 
+@pytest.mark.parametrize("name, cases", CASES.items())
+def test_model_predicts_for_exactly_its_cases(spark, data_dir, name, cases):
+    result = named_queries()[name](spark, data_dir).toArrow()
+    expected = connect(data_dir).sql(duckdb_sql.statement(cases)).to_arrow_table()
+
+    assert expected.num_rows > 0
+    assert_same_table(result.select(expected.column_names), expected)
+    assert not any(column.null_count for column in result.drop_columns(expected.column_names))
+
+
 def test_a_late_rerun_leaves_the_union_of_both_runs(spark, data_dir):
     connection, daily_run = connect(data_dir), duckdb_sql.statement("class_log_daily_run")
     connection.execute(
