@@ -3,9 +3,9 @@
 One person's weight moves in small steps, so their weighings fill an unbroken band of kilograms.
 Bands that lie apart are different people, and so are heights that lie apart within one band. Where
 a band is wide within single weeks, as on a walk-in account, it holds a crowd; its weighings are
-grouped by build, which is as far as body measurements can identify anybody.
+grouped by weight, height and body fat, which is as far as such readings can identify anybody.
 
-All windows run over whole kilograms, centimetres or days, never over an account's weighings.
+All windows run over days or over the cells of a fixed grid, never over an account's weighings.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -25,14 +25,18 @@ _STEP_KG = 4
 _DRIFT_KG_PER_DAY = 0.15
 _WEEKLY_SPREAD_KG = 8
 _STEP_CM = 4
+_STEP_FAT_PERCENT = 5
 _PLAUSIBLE_HEIGHT = (100, 220)
 
 # A band holds a crowd once this many of its weeks are too wide for one person.
 _CROWDED_WEEKS = 3
 
 _WEIGHING = ["client_id", "date", "source", "measurement_id"]
-_CELL = ["client_id", "kg", "cm"]
-_UNKNOWN_CM = 0
+_METRICS = [WEIGHT, "height", "bmi", "body_fat", "fat_rate"]
+
+# A cell of the grid: a kilogram, a centimetre and a step of body fat.
+_CELL = ["client_id", "kg", "cm", "fat"]
+_UNKNOWN = -1
 
 
 def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -52,6 +56,7 @@ def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
         *_WEIGHING,
         "weight",
         "height",
+        "body_fat",
         "person",
         F.expr("coalesce(role, 'misread') AS role"),
         "account_people",
@@ -59,7 +64,7 @@ def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """The weight of each document or typed entry, with the height that is stated or implied."""
+    """Each document's or typed entry's weight, its body fat, and its stated or implied height."""
     from_entries = entries.withColumns(
         {"source": source_or_unknown(), "number": F.expr("double(number_value)")}
     )
@@ -73,14 +78,17 @@ def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
         .where(is_placed())
         .withColumn("typed", F.expr("if(measurement_id IS NULL, struct(key, number), NULL)"))
     )
+    fat = F.coalesce("body_fat", "fat_rate")
     height = F.expr("coalesce(height, if(bmi > 0 AND weight > 0, 100 * sqrt(weight / bmi), NULL))")
     return (
-        metrics_as_columns(readings, [*_WEIGHING, "typed"], [WEIGHT, "height", "bmi"], "number")
+        metrics_as_columns(readings, [*_WEIGHING, "typed"], _METRICS, "number")
         .where("weight IS NOT NULL")
         .withColumn("height", F.when(height.between(*_PLAUSIBLE_HEIGHT), height))
-        .select(*_WEIGHING, "weight", "height")
+        .withColumn("body_fat", F.when(fat.between(0, 100), fat))
+        .select(*_WEIGHING, "weight", "height", "body_fat")
+        .withColumn("fat", F.expr(f"coalesce(floor(body_fat / {_STEP_FAT_PERCENT}), {_UNKNOWN})"))
         .withColumn("kg", F.when(F.col("weight").between(*PLAUSIBLE_WEIGHT), F.floor("weight")))
-        .withColumn("cm", F.expr(f"coalesce(floor(height), {_UNKNOWN_CM})"))
+        .withColumn("cm", F.expr(f"coalesce(floor(height), {_UNKNOWN})"))
     )
 
 
@@ -110,7 +118,7 @@ def _weight_bands(sightings: DataFrame) -> DataFrame:
 
 
 def _builds(banded: DataFrame) -> DataFrame:
-    """Each kilogram and centimetre on an account, with the `build` that identifies its person."""
+    """Each cell that an account uses, with the `build` that identifies its person."""
     band = ["client_id", "band"]
     crowding = (
         banded.groupBy(*band, F.expr("trunc(date, 'week')"))
@@ -122,10 +130,10 @@ def _builds(banded: DataFrame) -> DataFrame:
         F.expr("sum(count) AS n"), F.expr("min(date) AS first"), F.expr("max(date) AS last")
     )
     # A weighing without a height goes to the span of heights that is most common in its band.
-    measured = F.expr(f"sum(if(cm = {_UNKNOWN_CM}, 0, n))").over(Window.partitionBy(*band, "span"))
+    measured = F.expr(f"sum(if(cm = {_UNKNOWN}, 0, n))").over(Window.partitionBy(*band, "span"))
     usual = F.expr("max(struct(measured, span))").over(Window.partitionBy(*band))
-    by_stature = f"array(band, if(cm = {_UNKNOWN_CM}, usual.span, span))"
-    by_grid = f"array(band, kg DIV {_STEP_KG}, cm DIV {_STEP_CM})"
+    by_stature = f"array(band, if(cm = {_UNKNOWN}, usual.span, span))"
+    by_grid = f"array(band, kg DIV {_STEP_KG}, cm DIV {_STEP_CM}, fat)"
     return (
         number_spans(cells.join(crowding, band), band, F.col("cm"), F.col("cm") + _STEP_CM)
         .withColumn("measured", measured)
@@ -135,7 +143,7 @@ def _builds(banded: DataFrame) -> DataFrame:
 
 
 def _people(builds: DataFrame) -> DataFrame:
-    """The person, their role and the number of people for each kilogram and centimetre."""
+    """The person, their role and the number of people on the account, for each cell."""
     account, build = Window.partitionBy("client_id"), Window.partitionBy("client_id", "build")
     role = (
         F.when(F.col("is_crowd"), "crowd")
