@@ -1,9 +1,21 @@
 """Each corpus operator applied to the whole tables of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseline.llm import licenses, mixing, packing, simhash, toxicity
+from courseline.llm import (
+    embedding_dedup,
+    language_model,
+    licenses,
+    mixing,
+    nearest,
+    packing,
+    pii,
+    simhash,
+    substrings,
+    toxicity,
+)
+from courseline.llm.pii_labelers import KINDS
 from courseline.llm.tokens import read_tokenizer
 from courseline.sources.tables import table_path
 
@@ -48,12 +60,25 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when runs of 13 words that earlier documents have are removed."""
+    return substrings.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training stream as large as the corpus with more even sources, one row per copy drawn."""
     mixture = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixture.select("document.doc_id", "document.source", *mixture.drop("document").columns)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a language model of four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and the probability behind that."""
     documents = read_table(spark, data_dir, "documents")
@@ -70,6 +95,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the certain spans."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = (
+        F.expr(f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return found.withColumn("certain", F.filter("spans", lambda span: span["by_rule"])).select(
+        "doc_id",
+        *counts,
+        F.sha2(_span_list("certain"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the one that is kept of them."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
@@ -82,3 +127,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(labels, ',') AS labels",
         "score",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten of all others with the highest inner product."""
+    vectors = nearest.quantized(read_table(spark, data_dir, "embeddings"))
+    return nearest.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def _span_list(spans: str) -> Column:
+    """Spans as kind:start:end with commas between, in the order of their kinds and starts."""
+
+    def sortable(span: Column) -> Column:
+        text = F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"])
+        kind = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(kind, span["start"], text.alias("text"))
+
+    return F.array_join(F.sort_array(F.transform(spans, sortable))["text"], ",")
