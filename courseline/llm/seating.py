@@ -35,7 +35,7 @@ class PitmanYor(NamedTuple):
         """
         tables = np.minimum(customers, 1)
         free = np.flatnonzero(customers > 1)
-        log_pull = np.log(np.maximum(pull[free], 1e-300))
+        log_pull = np.log(np.maximum(pull[free], 1e-30))
         stirling = log_stirling(self.discount, EXACT_CUSTOMERS)
         for size, dishes in groups_of(np.minimum(customers[free], EXACT_CUSTOMERS + 1)):
             if size > EXACT_CUSTOMERS:
@@ -64,21 +64,26 @@ class PitmanYor(NamedTuple):
     ) -> np.ndarray:
         """The tables that the customers after the first open, as a binomial of the same moments.
 
-        Tables arrive as a Poisson process whose sizes are tilted by z. The bisection finds the
-        logit of the z at which they are expected to seat exactly these customers.
+        Further tables arrive as a Poisson process, and the sizes of all tables are tilted by z. The
+        bisection finds the odds of z at which they are expected to seat exactly these customers.
+        The moments are those given that total, the mean with its correction for skewness.
         """
         rest = 1 - self.discount
-        low, high = np.full(len(others), -100.0), np.full(len(others), 600.0)
+        low, high = np.full(len(others), -60.0), np.log(others / rest)
         for _ in range(40):
-            tilt = (low + high) / 2
-            seated = log_pull - np.logaddexp(0, -tilt) + rest * np.logaddexp(0, tilt)
-            too_many = seated > np.log(others)
-            low, high = np.where(too_many, low, tilt), np.where(too_many, tilt, high)
-        opened = -np.expm1(-self.discount * np.logaddexp(0, tilt)) / self.discount
-        mean = np.clip(np.exp(log_pull) * opened, 1e-100, others)
-        narrowing = others / (1 + rest * np.exp(tilt))
-        trials = np.clip(np.round(mean**2 / narrowing), np.ceil(mean), others)
-        return rng.binomial(trials.astype(np.int64), mean / trials)
+            middle = (low + high) / 2
+            odds = np.exp(middle)
+            elsewhere = np.exp(log_pull) * odds / (1 + odds) ** self.discount
+            too_many = elsewhere + rest * odds > others
+            low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
+        size, first = 1 + rest * odds, rest * odds * (1 + odds)
+        variance = elsewhere * size + first
+        skew = elsewhere * (size**2 + first) + first * (1 + 2 * odds)
+        mean = np.exp(log_pull) * -np.expm1(-self.discount * np.log1p(odds)) / self.discount
+        mean += elsewhere * (skew / variance - size) / (2 * variance)
+        mean = np.clip(mean, 1e-9, others)
+        trials = np.clip(np.round(variance * (mean / elsewhere) ** 2), np.ceil(mean), 1e15)
+        return np.minimum(rng.binomial(trials.astype(np.int64), mean / trials), others)
 
 
 def log_stirling(discount: float, size: int) -> np.ndarray:
