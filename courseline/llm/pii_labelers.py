@@ -82,13 +82,13 @@ KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 
 # Layouts of North American phone and social security numbers, grouped card numbers, spelled-out
 # mail addresses and random keys; and of dates, versions, decimals, and one thing said repeatedly.
-_PERSONAL_LAYOUTS = (
-    r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
-    r"\d{3}-\d\d-\d{4}",
-    r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-    r"[\w.]++ ?[\[(]at[\])].+",
-    r"(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*+\d){3})[A-Za-z0-9]{24,}",
-)
+_PERSONAL_LAYOUTS = {
+    "phone": r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
+    "national_id": r"\d{3}-\d\d-\d{4}",
+    "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "email": r"[\w.]++ ?[\[(]at[\])].+",
+    "secret": r"(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*+\d){3})[A-Za-z0-9]{24,}",
+}
 _HARMLESS_LAYOUTS = (
     r"\d{4}-\d\d-\d\d(?: \d\d)?|(?:19|20)\d\d[ -](?:19|20)\d\d.*",
     r"[\d.]{1,6}",
@@ -161,9 +161,10 @@ LABELERS = (
 
 def votes(finder: Finder, value: Column, before: Column) -> Column:
     """One vote per labeler on a candidate: 1 for personal data, -1 against, 0 to abstain."""
+    layout = _PERSONAL_LAYOUTS.get(finder.kind)
     opinions = (
         (1, finder.check(value) if finder.check else F.lit(False)),
-        (1, _is_one_of(value, _PERSONAL_LAYOUTS)),
+        (1, _is_one_of(value, (layout,)) if layout else F.lit(False)),
         (-1, _is_one_of(value, _HARMLESS_LAYOUTS)),
         (1, _listed_as_personal(finder.kind, value)),
         (-1, _listed_as_impersonal(value)),
