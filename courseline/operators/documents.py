@@ -1,6 +1,6 @@
 """Device documents: find those that never became entries and turn their fields into rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseline.functions import json_fields
@@ -12,6 +12,9 @@ from courseline.operators.readings import enrolled_entries, is_placed
 # An entry belongs to a document only if it agrees on all three.
 DOCUMENT_LINK = ["measurement_id", "client_id", "date"]
 
+# However many documents are requested, the list of their hash slots stays small enough to broadcast.
+_REQUEST_SLOTS = 1 << 21
+
 
 def as_documents(measurements: DataFrame) -> DataFrame:
     """Name a document's id and client as entries do. The other operators here expect that."""
@@ -46,12 +49,17 @@ def without_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
 
 def course_measurements(enrolments: DataFrame, documents: DataFrame) -> DataFrame:
     """Each enrolment's documents dated within its class. Leave does not extend this period."""
-    return enrolled_entries(enrolments, documents, F.col("started_at"), F.col("finished_at"))
+    return enrolled_entries(enrolments, documents, *_class_period(), salt_like=documents)
 
 
 def course_orphans(enrolments: DataFrame, documents: DataFrame, entries: DataFrame) -> DataFrame:
     """The device documents from each enrolment's class that never reached the entries table."""
-    return course_measurements(enrolments, without_entries(drop_file_uploads(documents), entries))
+    orphans = without_entries(drop_file_uploads(documents), entries)
+    return enrolled_entries(enrolments, orphans, *_class_period(), salt_like=documents)
+
+
+def _class_period() -> tuple[Column, Column]:
+    return F.col("started_at"), F.col("finished_at")
 
 
 def measurement_context(
@@ -63,10 +71,13 @@ def measurement_context(
     because staff ask for exactly the documents that the daily job passes over.
     """
     ordered = by_enrolment(orders).select(*ENROLMENT_KEY).distinct()
+    slot = F.pmod(F.xxhash64("measurement_id"), _REQUEST_SLOTS)
+    requested_slots = F.broadcast(requests.select(slot.alias("slot")).distinct())
+    maybe_requested = documents.join(requested_slots, slot == F.col("slot"), "left_semi")
     return (
         requests.select("class_id", "measurement_id")
         .distinct()
-        .join(documents, "measurement_id")
+        .join(maybe_requested, "measurement_id")
         .join(ordered, ENROLMENT_KEY, "left_semi")
         .join(class_details(classes), "class_id")
     )

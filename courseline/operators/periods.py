@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courseline.operators.skew import with_salts
+
 # A calendar block has 2^4 days, so an eight-week course touches four or five.
 _BLOCK_BITS = 4
 
@@ -25,25 +27,36 @@ def join_within(
     end: Column,
     date: str = "date",
     how: Literal["inner", "left"] = "inner",
+    salt_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each dated row to the periods of the same key that hold its date.
 
     A period is listed under every calendar block that it touches, and the block is part of the join
     key. A row thus meets only the periods near its date instead of its key's whole history, and a
     busy key is spread over many tasks. Empty, reversed and open periods match nothing.
+
+    That is enough for rows already reduced to days. Raw rows can crowd a single block, so for those
+    pass `salt_like`: the rows themselves, or a superset that is cheaper to count. Its busiest
+    blocks are then salted.
     """
-    day, period_keys = F.col(date), {key: f"_period_{key}" for key in on}
+    day, keys = F.col(date), [*on, "_block"]
     first, last = _calendar_block(start), _calendar_block(F.date_sub(end, 1))
     blocks = F.sequence(first, F.least(last, first + (_BLOCK_CYCLE - 1)))
-    listed = periods.where(start < end).withColumn("_block", F.explode(blocks))
-    matches = [
-        *(F.expr(f"{key} = {period_key}") for key, period_key in period_keys.items()),
-        F.pmod(_calendar_block(day), _BLOCK_CYCLE) == F.pmod("_block", _BLOCK_CYCLE),
-        day >= start,
-        day < end,
-    ]
+    listed = (
+        periods.where(start < end)
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_block", F.pmod("_block", _BLOCK_CYCLE))
+    )
+    own_block = F.pmod(_calendar_block(day), _BLOCK_CYCLE)
+    dated = dated.withColumn("_block", own_block)
+    if salt_like is not None:
+        dated, listed = with_salts(dated, listed, keys, salt_like.withColumn("_block", own_block))
+        keys.append("_salt")
+    period_keys = {key: f"_period_{key}" for key in keys}
+    same_keys = [F.expr(f"{key} = {period_key}") for key, period_key in period_keys.items()]
+    matches = [*same_keys, day >= start, day < end]
     joined = dated.join(listed.withColumnsRenamed(period_keys), matches, how)
-    return joined.drop("_block", *period_keys.values())
+    return joined.drop("_block", "_salt", *period_keys.values())
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:

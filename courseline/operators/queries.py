@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courseline.functions.recency import reading_order
 from courseline.operators import documents, enrolments, readings, scores
 from courseline.operators.log_rows import scan_logs, to_log_rows
 from courseline.sources.tables import scan_source, scan_sources
@@ -57,9 +58,8 @@ def baseline_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrolment's baseline per metric: the reading nearest the class start."""
-    last_readings = readings.daily_last(usable_readings(spark, data_dir))
-    enrolled = due_enrolments(spark, data_dir)
-    return readings.baseline(readings.baseline_candidates(enrolled, last_readings))
+    enrolled, usable = due_enrolments(spark, data_dir), usable_readings(spark, data_dir)
+    return readings.baseline(readings.baseline_candidates(enrolled, usable), reading_order())
 
 
 def course_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def daily_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-written reading per enrolment, metric and day of the leave-extended course."""
     last_readings = readings.daily_last(usable_readings(spark, data_dir))
     windows = enrolment_windows(spark, data_dir)
-    return to_log_rows(readings.course_candidates(windows, last_readings))
+    return to_log_rows(readings.enrolled_entries(windows, last_readings, *readings.course_period()))
 
 
 def course_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ of a day is the same for every class, and after that step even an account that s
 entries has only as many rows as it has days and metrics.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +72,14 @@ def daily_last(readings: DataFrame) -> DataFrame:
 
 
 def enrolled_entries(
-    enrolments: DataFrame, readings: DataFrame, start: Column, end: Column
+    enrolments: DataFrame,
+    readings: DataFrame,
+    start: Column,
+    end: Column,
+    salt_like: DataFrame | None = None,
 ) -> DataFrame:
     """Each reading under every enrolment of its client whose [start, end) holds its date."""
-    return join_within(readings, enrolments, ["client_id"], start, end)
+    return join_within(readings, enrolments, ["client_id"], start, end, salt_like=salt_like)
 
 
 def baseline_candidates(
@@ -83,12 +89,17 @@ def baseline_candidates(
     after: int = BASELINE_DAYS_AFTER,
 ) -> DataFrame:
     """The readings taken around the start of each enrolment's class."""
-    return enrolled_entries(enrolments, readings, *baseline_band(before, after))
+    return enrolled_entries(enrolments, readings, *baseline_band(before, after), salt_like=readings)
+
+
+def course_period() -> tuple[Column, Column]:
+    """The first day and the exclusive end of a leave-extended course."""
+    return F.col("started_at"), F.col("course_end")
 
 
 def course_candidates(windows: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings taken during each leave-extended course, days on leave included."""
-    return enrolled_entries(windows, readings, F.col("started_at"), F.col("course_end"))
+    return enrolled_entries(windows, readings, *course_period(), salt_like=readings)
 
 
 def timeline_period() -> tuple[Column, Column]:
@@ -120,7 +131,7 @@ def baseline_position() -> dict[str, Column]:
     return {"week": baseline_week("started_at"), "which_day": F.lit(BASELINE_DAY)}
 
 
-def baseline(candidates: DataFrame) -> DataFrame:
-    """Log rows for the candidate nearest the class start, given one per metric and day."""
-    rows = candidates.withColumns(baseline_position()).selectExpr(*LOG_COLUMNS)
-    return greatest_per_group(rows, [*ENROLMENT_KEY, "key"], [nearness()])
+def baseline(candidates: DataFrame, then_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Log rows for the candidate nearest the class start; `then_by` decides within a day."""
+    nearest = greatest_per_group(candidates, [*ENROLMENT_KEY, "key"], [nearness(), *then_by])
+    return nearest.withColumns(baseline_position()).selectExpr(*LOG_COLUMNS)

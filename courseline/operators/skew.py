@@ -22,18 +22,30 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """The same rows as `rows.join(lookup, keys, how)`, for an inner, left, semi or anti join.
+    """The same rows as `rows.join(lookup, keys, how)`, for an inner, left, semi or anti join."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted: it would repeat unmatched lookup rows")
+    dealt, copied = with_salts(rows, lookup, keys, rows, rows_per_salt)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_salts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    counted: DataFrame,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, each with a `_salt` to join on besides the keys.
 
-    One extra pass over the key columns finds the busiest keys. Their rows are dealt out by a hash
-    of the whole row, which is the same when a task is retried, and only their lookup rows are
+    One pass over the key columns of `counted` finds the busiest keys. Their rows are dealt out by a
+    hash of the whole row, which is the same when a task is retried, and only their lookup rows are
     copied. The list of busy keys is all that is broadcast, and it has at most MAX_SALTED_KEYS rows.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted: it would repeat unmatched lookup rows")
     keys = list(keys)
     salts_needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     busy_keys = F.broadcast(
-        rows.groupBy(*keys)
+        counted.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)
@@ -47,4 +59,4 @@ def salted_join(
     copied = lookup.join(busy_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt, copied
