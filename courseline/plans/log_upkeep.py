@@ -19,7 +19,8 @@ _HEADER = [*ENROLMENT_KEY, "program_id", "user_id", "finished_at"]
 def score_stored_log(log: WarehouseTable, dates: FinishDates | None = None) -> DataFrame:
     """Append the missing scores of a log, or of some finish dates, and return all their scores."""
     scores = stage(so_score(log.read(dates)))
-    log.append_new(scores, dates)
+    # Spark carries this filter over to the stored side, whose other rows cannot match.
+    log.append_new(scores.where(F.col("key") == SCORE), dates)
     return scores
 
 

@@ -18,6 +18,7 @@ from courseline.operators.weekly import (
     weekly_last,
 )
 from courseline.plans.class_log import run_daily
+from courseline.sources.class_index import ClassIndex
 from courseline.sources.scratch import Scratch, stage
 from courseline.sources.tables import Source
 from courseline.sources.warehouse import Warehouse, WarehouseTable, finish_dates
@@ -34,20 +35,28 @@ def rebuild_results(logs: DataFrame, results: WarehouseTable) -> None:
 def refresh_results(log: WarehouseTable, results: WarehouseTable, run_date: RunDate = None) -> None:
     """Recompute the results of the classes that have log rows under the run date.
 
-    A class whose end was moved has rows under other finish dates too, and those count. Files are
-    sorted by class, so the range of class ids lets the scans skip nearly all of them.
+    A class whose end was moved has rows under other finish dates too, and those count. An index of
+    each table tells which, so no other partition is read.
     """
-    logged = log.read([parse_run_date(run_date).isoformat()])
-    class_ids = _class_id_range(logged)
-    classes = logged.select("class_id").distinct()
+    classes = log.read([parse_run_date(run_date).isoformat()]).select("class_id").distinct()
     stored, logs = (
         salted_join(rows, classes, ["class_id"], "left_semi")
         for rows in (
-            _stored_between(results, *class_ids),
-            log.read().where(F.col("class_id").between(*class_ids)),
+            as_log_types(results.read(ClassIndex(results).finish_dates(classes))),
+            log.read(ClassIndex(log).finish_dates(classes)),
         )
     )
     _replace_records(results, stored, logs)
+    ClassIndex(results).catch_up()
+
+
+def restate_results(logs: DataFrame, results: WarehouseTable) -> DataFrame:
+    """`rebuild_results`, returning as text each record that was 'added', 'removed' or 'revised'."""
+    changes = stage(_differences(as_log_types(results.read()), logs))
+    _apply(results, changes)
+    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END"
+    sides = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in ("date", "value"))
+    return all_as_text(changes.selectExpr(*WEEKLY_KEY, f"{outcome} AS outcome", *sides))
 
 
 def merge_late_rows(results: WarehouseTable, late_rows: DataFrame) -> DataFrame:
@@ -93,11 +102,14 @@ def _compare(stored: DataFrame, logs: DataFrame, how: str) -> DataFrame:
     return old.join(weekly_last(logs).select(*WEEKLY_KEY, record.alias("new")), WEEKLY_KEY, how)
 
 
+def _differences(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    return _compare(stored, logs, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
 def _replace_records(results: WarehouseTable, stored: DataFrame, logs: DataFrame) -> None:
     """Put the results of `logs` in the place of the `stored` part of the table."""
-    differing = _compare(stored, logs, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     with Scratch(results.spark) as scratch:
-        _apply(results, scratch.stage(differing))
+        _apply(results, scratch.stage(_differences(stored, logs)))
 
 
 def _apply(results: WarehouseTable, changes: DataFrame) -> None:

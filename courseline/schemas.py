@@ -105,6 +105,11 @@ WEEKLY_RESULTS = StructType(
 )
 RESULTS_COMMENT = "Last record of each client per class, metric and week, stored as text"
 
+WITHDRAWN_LOGS = StructType(
+    [*CLASS_LOGS, _log_column("status", StringType(), "Why the row left: outdated or unsupported")]
+)
+WITHDRAWN_COMMENT = "Rows that a restatement took out of the class log"
+
 # The five tables of the operational database from which the log is built.
 SOURCE_SCHEMAS = {
     "classes": CLASSES,
@@ -118,4 +123,5 @@ TABLE_SCHEMAS = {
     **SOURCE_SCHEMAS,
     "backfill_requests": BACKFILL_REQUESTS,
     "class_logs": CLASS_LOGS,
+    "recent_logs": CLASS_LOGS,
 }

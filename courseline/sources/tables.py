@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courseline.schemas import TABLE_SCHEMAS
+from courseline.sources.scratch import Scratch
 
 # One end of a range: an id, a date or its text, or None where there was nothing to bound.
 Bound = int | datetime.date | str | None
@@ -94,6 +95,10 @@ class Source(ABC):
         """A source that may skip the clients of classes that do not end on these dates."""
         return self
 
+    def staged_in(self, scratch: Scratch) -> "Source":
+        """A source that keeps any copies it has to make in a job's own scratch folder."""
+        return self
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several whole tables, in the order asked for."""
         return [self.table(name) for name in names]

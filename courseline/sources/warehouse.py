@@ -5,7 +5,7 @@ One daily run is one partition, so a load compares and writes only that day's sh
 
 import hashlib
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -32,6 +32,8 @@ FinishDates = Collection[str | None]
 class AppendTarget(Protocol):
     """A table that takes rows and holds each of them once."""
 
+    spark: SparkSession
+
     def append_new(self, rows: DataFrame, dates: FinishDates | None = None) -> None:
         """Append the rows that are not stored yet; `dates` are their finish dates, if known."""
 
@@ -61,32 +63,28 @@ def _digest(path: str) -> str:
     return hashlib.sha256(path.encode()).hexdigest()[:12]
 
 
-def _partition(date: str) -> str:
-    return f"PARTITION ({PARTITION_COLUMN} = {_literal(date)})"
-
-
-def _partition_paths(*folders: Folder) -> dict[str, str]:
-    """The path of each finish date in the last of the folders that has it."""
-    prefix, paths = f"{PARTITION_COLUMN}=", {}
-    for folder in folders:
-        root, names = folder.uri, (name for name in folder.names() if name.startswith(prefix))
-        paths |= {name.removeprefix(prefix): f"{root}/{name}" for name in names}
-    return paths
-
-
 class WarehouseTable:
     """An external table that is created on first use and whose files are never overwritten.
 
     New rows are appended. To change stored rows, their partitions are written anew under
     `_rewrites` and the catalog is pointed there, so read the table by its name and not by its path.
-    A table takes one writer at a time.
+    A table takes one writer at a time. It is partitioned by the first column of `file_order`, a date.
     """
 
-    def __init__(self, folder: Folder, name: str, schema: StructType, comment: str):
+    def __init__(
+        self,
+        folder: Folder,
+        name: str,
+        schema: StructType,
+        comment: str,
+        file_order: Sequence[str] = _FILE_ORDER,
+    ):
         self.spark = folder.spark
         self.name = name
         self.schema = schema
-        self._folder = folder
+        self.folder = folder
+        self._file_order = file_order
+        self._dated_by = file_order[0]
         self._rewrites = folder / "_rewrites"
         self._create_if_missing(comment)
         if folder.names():
@@ -97,25 +95,29 @@ class WarehouseTable:
         rows = self.spark.table(self.name).selectExpr(*self.schema.names)
         if dates is None:
             return rows
-        typed = self.schema[PARTITION_COLUMN].dataType.simpleString()
+        typed = self.schema[self._dated_by].dataType.simpleString()
         listed = ", ".join(f"{typed}({_literal(date)})" for date in dates if date) or "NULL"
-        or_undated = f" OR {PARTITION_COLUMN} IS NULL" if None in dates else ""
-        return rows.where(f"{PARTITION_COLUMN} IN ({listed}){or_undated}")
+        or_undated = f" OR {self._dated_by} IS NULL" if None in dates else ""
+        return rows.where(f"{self._dated_by} IN ({listed}){or_undated}")
+
+    def files(self) -> list[str]:
+        """The paths of the current data files, found without reading any."""
+        return self.spark.table(self.name).inputFiles()
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are, for a caller who knows that they are new."""
-        self._insert(self._ranged(rows))
+        self._insert(rows)
 
     def append_new(self, rows: DataFrame, dates: FinishDates | None = None) -> None:
         """Append each row that is not stored yet, once; `dates` are their finish dates, if known.
 
-        This is what makes every load safe to repeat and to restart, wherever it stopped. Equal rows
-        fall into the same range, so dropping repeats takes no shuffle of its own.
+        This is what makes every load safe to repeat and to restart, wherever it stopped.
         """
         dates = finish_dates(rows) if dates is None else dates
+        if None in dates or not self._known_dates().isdisjoint(dates):
+            rows = not_yet_stored(rows, self.read(dates), self.schema)
         if dates:
-            new_rows = not_yet_stored(rows, self.read(dates), self.schema)
-            self._insert(self._ranged(new_rows).distinct())
+            self._insert(rows.selectExpr(*self.schema.names).distinct())
 
     def replace_partitions(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make `rows`, which may be derived from the table, the whole content of `dates`.
@@ -127,29 +129,28 @@ class WarehouseTable:
             return
         number = max(map(int, self._rewrites.names()), default=0) + 1
         rewrite = self._rewrites / f"{number:08d}"
-        in_order = self._ranged(rows).sortWithinPartitions(*_FILE_ORDER)
-        in_order.write.partitionBy(PARTITION_COLUMN).parquet(rewrite.path)
-        for emptied in set(dates) - set(_partition_paths(rewrite)):
-            (rewrite / f"{PARTITION_COLUMN}={emptied}").create()
+        self._arranged(rows).write.partitionBy(self._dated_by).parquet(rewrite.path)
+        for emptied in set(dates) - set(self._partition_paths(rewrite)):
+            (rewrite / f"{self._dated_by}={emptied}").create()
         rewrite.mark_complete()
         self._announce_rewrites(after=self._property(_ANNOUNCED))
 
     def superseded_paths(self) -> list[str]:
         """Partition folders that rewrites have replaced, for a retention policy to clear away."""
-        folders = [self._folder, *self._complete_rewrites().values()]
-        written = {path for folder in folders for path in _partition_paths(folder).values()}
-        return sorted(written - set(_partition_paths(*folders).values()))
+        folders = [self.folder, *self._complete_rewrites().values()]
+        written = {path for folder in folders for path in self._partition_paths(folder).values()}
+        return sorted(written - set(self._partition_paths(*folders).values()))
 
     def _create_if_missing(self, comment: str) -> None:
-        home = self._folder.create().uri
+        home = self.folder.create().uri
         columns = ", ".join(
             f"`{column.name}` {column.dataType.simpleString()}"
-            f" COMMENT {_literal(column.metadata['comment'])}"
+            f" COMMENT {_literal(column.metadata.get('comment', ''))}"
             for column in self.schema
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            f" PARTITIONED BY ({PARTITION_COLUMN}) COMMENT {_literal(comment)}"
+            f" PARTITIONED BY ({self._dated_by}) COMMENT {_literal(comment)}"
             f" LOCATION {_literal(home)} TBLPROPERTIES ('{_HOME}' = '{_digest(home)}')"
         )
         if self._property(_HOME) not in ("", _digest(home)):
@@ -158,11 +159,14 @@ class WarehouseTable:
     def _property(self, key: str) -> str:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key, "")
 
+    def _known_dates(self) -> set[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name.partition("=")[2] for (name,) in listed}
+
     def _catch_up_with_files(self) -> None:
         """Register what was written under another catalog, or by a job that stopped too soon."""
         self.spark.catalog.refreshTable(self.name)
-        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        if all(f"{PARTITION_COLUMN}={date}" in known for date in _partition_paths(self._folder)):
+        if self._known_dates() >= self._partition_paths(self.folder).keys():
             self._announce_rewrites(after=self._property(_ANNOUNCED))
         else:
             # Some catalogs point known partitions back at their first folders as they recover.
@@ -174,8 +178,8 @@ class WarehouseTable:
         rewrites = self._complete_rewrites(after)
         if not rewrites:
             return
-        paths = _partition_paths(*rewrites.values())
-        places = {_partition(date): f"LOCATION {_literal(path)}" for date, path in paths.items()}
+        paths = self._partition_paths(*rewrites.values())
+        places = {self._partition(day): f"LOCATION {_literal(path)}" for day, path in paths.items()}
         listed = " ".join(f"{partition} {place}" for partition, place in places.items())
         for change in (
             f"ADD IF NOT EXISTS {listed}",
@@ -189,17 +193,29 @@ class WarehouseTable:
         later = {name: self._rewrites / name for name in self._rewrites.names() if name > after}
         return {name: folder for name, folder in later.items() if folder.is_complete()}
 
-    def _ranged(self, rows: DataFrame) -> DataFrame:
-        """Even ranges of the file order: a quiet date gets one file, and a crowded one many."""
-        return rows.selectExpr(*self.schema.names).repartitionByRange(*_FILE_ORDER)
+    def _partition(self, date: str) -> str:
+        return f"PARTITION ({self._dated_by} = {_literal(date)})"
+
+    def _partition_paths(self, *folders: Folder) -> dict[str, str]:
+        """The path of each date in the last of the folders that has it."""
+        prefix, paths = f"{self._dated_by}=", {}
+        for folder in folders:
+            root, names = folder.uri, (name for name in folder.names() if name.startswith(prefix))
+            paths |= {name.removeprefix(prefix): f"{root}/{name}" for name in names}
+        return paths
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """A quiet date gets one sorted file, and adaptive execution splits a crowded one."""
+        by_date = rows.selectExpr(*self.schema.names).hint("rebalance", self._dated_by)
+        return by_date.sortWithinPartitions(*self._file_order)
 
-    def _insert(self, ranged: DataFrame) -> None:
+    def _insert(self, rows: DataFrame) -> None:
         # Hadoop publishes whatever lies in the attempt's work folder. Under a number of its own,
         # this write cannot publish files that a killed one left behind.
         attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
-        ranged.sparkSession.sql(
+        rows.sparkSession.sql(
             f"INSERT INTO {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
-            rows=ranged.sortWithinPartitions(*_FILE_ORDER),
+            rows=self._arranged(rows),
         )
         # A micro-batch writes through a session of its own, which leaves ours with a stale listing.
         self.spark.catalog.refreshTable(self.name)
@@ -219,20 +235,27 @@ class Warehouse:
 
     @cached_property
     def log(self) -> WarehouseTable:
-        return self._table("class_logs", schemas.CLASS_LOGS, schemas.LOG_COMMENT)
+        return self.table("class_logs", schemas.CLASS_LOGS, schemas.LOG_COMMENT)
 
     @cached_property
     def rejects(self) -> WarehouseTable:
-        return self._table("class_log_rejects", schemas.LOG_REJECTS, schemas.REJECTS_COMMENT)
+        return self.table("class_log_rejects", schemas.LOG_REJECTS, schemas.REJECTS_COMMENT)
 
     @cached_property
     def results(self) -> WarehouseTable:
-        return self._table("weekly_results", schemas.WEEKLY_RESULTS, schemas.RESULTS_COMMENT)
+        return self.table("weekly_results", schemas.WEEKLY_RESULTS, schemas.RESULTS_COMMENT)
+
+    @cached_property
+    def withdrawn(self) -> WarehouseTable:
+        return self.table("class_log_archive", schemas.WITHDRAWN_LOGS, schemas.WITHDRAWN_COMMENT)
 
-    def _table(self, table: str, schema: StructType, comment: str) -> WarehouseTable:
+    def table(
+        self, table: str, schema: StructType, comment: str, file_order: Sequence[str] = _FILE_ORDER
+    ) -> WarehouseTable:
+        """Open any table of this warehouse, creating it if it is missing."""
         if self._database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}`")
             name = f"`{self._database}`.{table}"
         else:
             name = f"{table}_{_digest(self._folder.uri)}"
-        return WarehouseTable(self._folder / table, name, schema, comment)
+        return WarehouseTable(self._folder / table, name, schema, comment, file_order)

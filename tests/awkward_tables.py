@@ -104,4 +104,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for _ in range(200)
         ],
         class_logs=list(logs.values()),
+        recent_logs=list(logs.values())[:50] * 2,
     )

@@ -66,6 +66,26 @@ def test_a_daily_run_pushes_its_dates_into_the_scan_of_the_entries(spark, tmp_pa
     assert "GreaterThanOrEqual(date,2024-11-11), LessThanOrEqual(date,2025-01-19)" in plan
 
 
+def test_a_due_class_without_a_start_does_not_widen_the_scans(spark, tmp_path):
+    due = dict(classes=[a_class(1), a_class(2, started_at=None)], class_orders=[order(1), order(2)])
+    inputs = run_date_inputs(TableSource(spark, write_tables(tmp_path, **due)), FINISH, FINISH)
+    for plan in map(plan_of, (inputs.entries, inputs.documents)):
+        assert "GreaterThanOrEqual(date,2024-11-11), LessThanOrEqual(date,2025-01-12)" in plan
+
+
+def test_one_busy_day_of_one_client_is_joined_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    busy = session.range(80_000).selectExpr("id", "11L AS client_id", f"DATE'{START}' AS date")
+    windows = history_inputs(source(session)).windows
+    joins = (readings.baseline_candidates, readings.course_candidates, documents.course_measurements)
+    for join in joins:
+        found = join(windows, busy).selectExpr("id", "spark_partition_id() AS task").toArrow()
+        assert sorted(found["id"].to_pylist()) == list(range(80_000))
+        assert max(Counter(found["task"].to_pylist()).values()) < 40_000
+
+
 def test_a_leave_until_the_end_of_the_calendar_does_not_stop_a_daily_run(spark):
     endless = [leave(START, datetime.date.max)]
     tables = source(spark, service_leaves=endless, client_entries=[entry(day(999), "weight", 70)])

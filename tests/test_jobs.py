@@ -9,13 +9,18 @@ import pytest
 from courseline.cli import main
 from courseline.operators.weekly import build_class_results
 from courseline.plans import queries
+from courseline.plans.class_log import run_daily
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.snapshot import profile_table
 from courseline.plans.weekly_results import merge_late_rows, rebuild_results, refresh_results
 from courseline.reports.queries import eight_week_sheet
-from courseline.sources.warehouse import Warehouse
+from courseline.sources.folders import Folder
+from courseline.sources.scratch import shared_root
+from courseline.sources.tables import TableSource
+from courseline.sources.warehouse import Warehouse, WarehouseTable
 from tests import worked_example
 from tests.building import (
+    FINISH,
     RUN_DATE,
     a_class,
     arrow_table,
@@ -172,6 +177,35 @@ def test_results_follow_a_class_whose_end_was_moved_and_leave_others_alone(spark
     assert found == Counter([("1", "2"), ("2", "1")])
 
 
+def test_a_daily_run_takes_few_jobs_and_leaves_nothing_staged(spark, tmp_path, example_dir):
+    warehouse, tables = Warehouse(spark, str(tmp_path)), TableSource(spark, example_dir)
+    tables.tables(*worked_example.TABLES)
+    staged = Folder(spark, shared_root(spark)).names()
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "daily")
+    run_daily(tables, warehouse.log, warehouse.rejects, RUN_DATE)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("daily")) <= 28
+    assert Folder(spark, shared_root(spark)).names() == staged
+
+
+def test_a_refresh_of_results_reads_only_the_partitions_of_its_classes(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    others = [log_row(1, class_id=n, finished_at=day(n)) for n in range(2, 9)]
+    warehouse.log.append(logs(spark, *others, log_row(1, finished_at=EARLIER)))
+    rebuild_results(warehouse.log.read(), warehouse.results)
+    refresh_results(warehouse.log, warehouse.results, EARLIER)
+    warehouse.log.append(logs(spark, log_row(2), log_row(2, class_id=10)))
+    asked, read = set(), WarehouseTable.read
+    with monkeypatch.context() as patch:
+        patch.setattr(WarehouseTable, "read", lambda table, dates: asked.update(dates) or read(table, dates))
+        refresh_results(warehouse.log, warehouse.results, RUN_DATE)
+
+    assert asked == {str(EARLIER), str(FINISH)}
+    assert rows_of(warehouse.results.read()) == rows_of(build_class_results(warehouse.log.read()))
+
+
 def test_an_empty_table_is_profiled_with_zeros(spark):
     orders = frame(spark, "class_orders", [])
     expected = Counter(("class_orders", column, 0, 0, 0, 0) for column in orders.columns)
