@@ -13,11 +13,14 @@ from courseline.schemas import CLASS_LOGS, LOG_COLUMNS
 from courseline.sources.scratch import Scratch, stage
 from courseline.sources.warehouse import Warehouse
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, within_range_of
+from courseline.streaming.live import LiveTable, on_dates
 
 # Readings compete for one place per enrolment, metric and day, where day 0 is the baseline.
 _PLACE = [*ENROLMENT_KEY, "key", "which_day"]
 
+# Partitions are shared beyond this many, in case class ids lie far apart.
+_MAX_PARTITIONS = 4096
+
 
 def _contenders(timeline: DataFrame) -> DataFrame:
     """Timeline readings as log rows that keep their timestamps, once per place they compete for."""
@@ -29,11 +32,14 @@ def _contenders(timeline: DataFrame) -> DataFrame:
     )
 
 
-def live_class_log(entries: DataFrame, windows: DataFrame, location: str) -> LiveTable:
+def live_class_log(
+    entries: DataFrame, windows: DataFrame, location: str, classes_per_partition: int = 256
+) -> LiveTable:
     """Keep the baseline and daily rows of the enrolments in `windows` current as entries arrive.
 
     A reading that beats the stored one replaces it. All winners are remembered in a table of their
-    own, because one that the log refuses must still keep lesser readings out of its place.
+    own, because one that the log refuses must still keep lesser readings out of its place. Both
+    tables are partitioned by runs of class ids, and a batch reads only those of its own classes.
     """
     spark, windows = entries.sparkSession, stage(windows)
 
@@ -42,8 +48,9 @@ def live_class_log(entries: DataFrame, windows: DataFrame, location: str) -> Liv
         return readings.timeline_candidates(windows, last_readings)
 
     contender_schema = _contenders(timeline_of(entries)).schema
-    winners = KeyedTable(spark, f"{location}/winners", contender_schema, _PLACE)
-    log = KeyedTable(spark, f"{location}/log", CLASS_LOGS, _PLACE)
+    part = F.expr(f"pmod(class_id DIV {classes_per_partition}, {_MAX_PARTITIONS})")
+    winners = KeyedTable(spark, f"{location}/winners", contender_schema, _PLACE, partition=part)
+    log = KeyedTable(spark, f"{location}/log", CLASS_LOGS, _PLACE, partition=part)
     order = [readings.nearness(), *reading_order(), "is_stored"]
     storable = is_storable()
 
@@ -52,7 +59,7 @@ def live_class_log(entries: DataFrame, windows: DataFrame, location: str) -> Liv
             timeline = scratch.stage(timeline_of(batch))
             arrived = _contenders(timeline).withColumn("is_stored", F.lit(False))
             challenged = (
-                within_range_of(winners.read(before=batch_id), timeline, "class_id")
+                winners.read(batch_id, winners.partitions_of(timeline))
                 .join(arrived.select(*_PLACE), _PLACE, "left_semi")
                 .withColumn("is_stored", F.lit(True))
             )
@@ -76,7 +83,10 @@ def live_backfill(
     log, rejects = warehouse.log, warehouse.rejects
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        nearby_entries = within_range_of(entries, batch, "date", "measurement_id")
+        dates, *ids = batch.selectExpr(
+            "collect_set(date)", "min(measurement_id)", "max(measurement_id)"
+        ).first()
+        nearby_entries = entries.where(on_dates("date", dates) & F.col("measurement_id").between(*ids))
         orphans = documents.course_orphans(enrolments, batch, nearby_entries)
         with Scratch(spark) as scratch:
             append_logs(scratch.stage(documents.backfill_rows(orphans)), log, rejects)

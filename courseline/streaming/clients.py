@@ -11,7 +11,7 @@ from courseline.operators.readings import clean_readings, is_placed
 from courseline.operators.series import positive_entries
 from courseline.sources.scratch import Scratch
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable
+from courseline.streaming.live import LiveTable, week_of
 
 _SESSION_KEY = ["client_id", "session_start", "session_end"]
 _SESSION_COUNTS = ["entry_count", "weight_count", "linked_count"]
@@ -86,30 +86,33 @@ def live_sessions(entries: DataFrame, location: str, gap_minutes: int = 10) -> L
     """Group each client's entries into sessions that end at a pause of more than `gap_minutes`.
 
     Spark's session windows need a watermark and would drop late rows. Here each batch is merged
-    with the stored sessions around it instead, so a late row can extend one or join two.
+    with the stored sessions around it instead, so a late row can extend one or join two. Sessions
+    are partitioned by their first and last week, and a batch reads only those that it can reach.
     """
     spark, gap = entries.sparkSession, f"INTERVAL {gap_minutes} MINUTES"
     schema = _session_pieces(entries, gap_minutes).schema
-    table = KeyedTable(spark, f"{location}/sessions", schema, _SESSION_KEY)
+    part = F.concat_ws("_", week_of("session_start"), week_of("session_end"))
+    table = KeyedTable(spark, f"{location}/sessions", schema, _SESSION_KEY, partition=part)
+    reach = F.sequence(week_of(f"session_start - {gap}"), week_of(f"session_end + {gap}"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             pieces = scratch.stage(_session_pieces(batch, gap_minutes))
-            reach = pieces.selectExpr(
-                f"string(min(session_start) - {gap})", f"string(max(session_end) + {gap})"
-            )
-            earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in reach.first())
-            nearby = (
-                table.read(before=batch_id)
-                .where((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
-                .join(pieces.select("client_id").distinct(), "client_id", "left_semi")
-            )
+            weeks = {week for (week,) in pieces.select(F.explode(reach)).distinct().collect()}
+            reached = [name for name in table.partitions() if _spans_any(name, weeks)]
+            clients = pieces.select("client_id").distinct()
+            nearby = table.read(batch_id, reached).join(clients, "client_id", "left_semi")
             changes = _merge_sessions(nearby, pieces, gap)
             table.upsert(changes, batch_id, present=F.col("is_merged"))
 
     return LiveTable(entries, store_batch, table.read, location)
 
 
+def _spans_any(partition: str, weeks: set[int]) -> bool:
+    first, last = map(int, partition.split("_"))
+    return not weeks.isdisjoint(range(first, last + 1))
+
+
 def _session_pieces(entries: DataFrame, gap_minutes: int) -> DataFrame:
     """Entries summed per client and slot of the clock. A slot is too short to hold a pause."""
     slot = F.expr(f"(60 * hour(created_at) + minute(created_at)) DIV {gap_minutes}")

@@ -1,7 +1,8 @@
 """An upsert sink on plain Parquet."""
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ _SNAPSHOT = "snapshot"
 class KeyedTable:
     """A table with one row per key, to which each micro-batch adds a folder of its changes.
 
-    A batch costs what it changes, not what the table holds. Reading takes each key's latest change,
-    and to keep that cheap every `snapshot_every`-th batch writes the whole table instead. A folder
-    counts only once it is complete, so a batch that is interrupted or replayed does no harm.
+    `partition` is an expression over the keys with few values, such as their week. A batch writes
+    only the partitions that it changes, and can read only those that it needs. Reading takes each
+    key's latest change, and to keep that cheap a partition's `snapshot_every`-th change writes it
+    whole. A folder counts only once it is complete, so an interrupted or replayed batch is harmless.
     """
 
     def __init__(
@@ -29,51 +31,101 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 100,
+        partition: Column | None = None,
     ):
         self._folder = Folder(spark, path)
         self._columns = schema.names
         self._stored_schema = StructType([*schema]).add("_batch", "long").add("_present", "boolean")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._is_partitioned = partition is not None
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
+        # Complete folders never change, so each is listed once.
+        self._contents: dict[str, dict[str, str]] = {}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as the batch with the id `before` found them."""
-        return self._resolve(self._scan(self._live_folders(before))).select(*self._columns)
+    def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those that the batch with the id `before` found, or some of them."""
+        live = self._live_paths(before)
+        wanted = live if partitions is None else partitions
+        return self._resolve([path for name in wanted for path in live[name]]).select(*self._columns)
 
-    def upsert(self, rows: DataFrame, batch_id: int, present: Column | None = None) -> None:
-        """Store a batch's rows, one per key. Keys for which `present` fails are deleted."""
+    def partitions(self) -> list[str]:
+        """The names of the stored partitions."""
+        return list(self._live_paths(None))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that some rows belong to."""
+        return [name for (name,) in rows.select(self._partition).distinct().collect()]
+
+    def upsert(self, rows: DataFrame, batch_id: int, present: Column | None = None) -> list[str]:
+        """Store a batch's rows, one per key, and return their partitions.
+
+        Keys for which `present` fails are deleted.
+        """
         is_present = F.lit(True) if present is None else F.coalesce(present, F.lit(False))
         changes = rows.select(
             *self._columns, F.expr(f"{batch_id}L AS _batch"), is_present.alias("_present")
         )
-        earlier, kind = self._live_folders(batch_id), _CHANGES
-        if len(earlier) >= self._snapshot_every:
-            changes, kind = self._resolve(changes.unionByName(self._scan(earlier))), _SNAPSHOT
-        folder = self._folder / f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        changes.write.parquet(folder.path)
+        folder = self._folder / f"{batch_id:012d}-{uuid.uuid4().hex}"
+        self._write(changes, folder / _CHANGES)
+        touched, earlier = _partitions_in(folder / _CHANGES), self._live_paths(batch_id)
+        to_fold = [
+            path
+            for name in touched
+            if len(earlier[name]) >= self._snapshot_every
+            for path in [*earlier[name], f"{folder.path}/{_CHANGES}/part={name}"]
+        ]
+        if to_fold:
+            self._write(self._resolve(to_fold), folder / _SNAPSHOT)
+            for emptied_or_not in {path.rpartition("/")[2] for path in to_fold}:
+                (folder / f"{_SNAPSHOT}/{emptied_or_not}").create()
         folder.mark_complete()
+        return touched
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a read nor a replay needs, for a retention policy to clear away."""
         names = self._folder.names()
-        needed = self._live_folders(before=int(names[-1].split("-")[0])) if names else []
-        return [f"{self._folder.path}/{name}" for name in names if needed and name < min(needed)]
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """One complete folder per batch, from the latest batch back to the latest snapshot."""
-        live: dict[str, str] = {}
-        for name in reversed(self._folder.names()):
-            batch, kind, _ = name.split("-")
-            is_wanted = batch not in live and (before is None or int(batch) < before)
-            if is_wanted and (self._folder / name).is_complete():
-                live[batch] = name
-                if kind == _SNAPSHOT:
-                    break
-        return list(live.values())
+        latest = max(map(_batch_of, names), default=0)
+        needed = {path.split("/")[-3] for paths in self._live_paths(latest).values() for path in paths}
+        unneeded = (name for name in names if _batch_of(name) < latest and name not in needed)
+        return [f"{self._folder.path}/{name}" for name in unneeded]
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self._folder.spark.read.schema(self._stored_schema).parquet(*paths)
+    def _live_paths(self, before: int | None) -> dict[str, list[str]]:
+        """Per partition, its latest snapshot and later changes, from one complete folder per batch."""
+        complete = {
+            _batch_of(name): name
+            for name in self._folder.names()
+            if (before is None or _batch_of(name) < before)
+            and (name in self._contents or (self._folder / name).is_complete())
+        }
+        live = defaultdict(list)
+        for name in complete.values():
+            if name not in self._contents:
+                self._contents[name] = {
+                    partition: kind
+                    for kind in (_CHANGES, _SNAPSHOT)
+                    for partition in _partitions_in(self._folder / f"{name}/{kind}")
+                }
+            for partition, kind in self._contents[name].items():
+                if kind == _SNAPSHOT:
+                    live[partition].clear()
+                live[partition].append(f"{self._folder.path}/{name}/{kind}/part={partition}")
+        return live
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
+    def _resolve(self, paths: list[str]) -> DataFrame:
+        reader = self._folder.spark.read.schema(self._stored_schema)
+        changes = reader.parquet(*paths, recursiveFileLookup=True)
         return greatest_per_group(changes, self._keys, ["_batch"]).where("_present")
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows = rows.withColumn("part", self._partition)
+        gathered = rows.hint("rebalance", "part") if self._is_partitioned else rows
+        gathered.write.partitionBy("part").parquet(folder.path)
+
+
+def _batch_of(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
+
+
+def _partitions_in(folder: Folder) -> list[str]:
+    return [name.removeprefix("part=") for name in folder.names() if name.startswith("part=")]

@@ -1,9 +1,11 @@
 """Read tables as streams, and run the jobs that keep a table current from them."""
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +24,21 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def within_range_of(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """Narrow a large table to a batch's range of ids or times, with bounds that reach the scan."""
-    ranges = batch.selectExpr(*(f"array(string(min({c})), string(max({c})))" for c in columns))
-    for name, bounds in zip(columns, ranges.first()):
-        low, high = (F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds)
-        rows = rows.where(F.col(name).between(low, high))
-    return rows
+def on_dates(column: str, dates: Iterable[datetime.date]) -> Column:
+    """Whether a column holds one of some dates, stated as their unbroken runs.
+
+    A long list would reach Parquet only as its least and greatest date, and one late row would then
+    open the scan to all the months in between.
+    """
+    runs = groupby(enumerate(sorted(dates)), lambda numbered: numbered[1].toordinal() - numbered[0])
+    spans = ([day for _, day in run] for _, run in runs)
+    ranges = [f"{column} BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'" for days in spans]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def week_of(time: str) -> Column:
+    """The number of the week of a local timestamp, counted from Monday, 1969-12-29."""
+    return F.expr(f"floor((unix_date(date({time})) + 3) / 7)")
 
 
 @dataclass(frozen=True)

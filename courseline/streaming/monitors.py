@@ -8,7 +8,7 @@ from courseline.operators import documents
 from courseline.operators.documents import DOCUMENT_LINK
 from courseline.schemas import CLIENT_ENTRIES
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, within_range_of
+from courseline.streaming.live import LiveTable, week_of
 
 _SOURCE_HOUR = ["source", "hour_start"]
 
@@ -43,16 +43,21 @@ def live_source_volume(entries: DataFrame, location: str) -> LiveTable:
     """Count each source's entries per hour of arrival, taking repeated deliveries once.
 
     A digest of every entry is kept in a table and not in streaming state, which could never be
-    trimmed. A repeat falls into the same hour as its original, so a batch recounts only its hours.
+    trimmed. A repeat falls into the same hour as its original, so a batch recounts only its hours,
+    and reads only the partitions of their weeks.
     """
     spark, digests = entries.sparkSession, _entry_digests(entries)
-    seen = KeyedTable(spark, f"{location}/seen", digests.schema, [*_SOURCE_HOUR, "digest"])
-    volume = KeyedTable(spark, f"{location}/volume", _hourly_counts(digests).schema, _SOURCE_HOUR)
+    week, identity = week_of("hour_start"), [*_SOURCE_HOUR, "digest"]
+    seen = KeyedTable(spark, f"{location}/seen", digests.schema, identity, partition=week)
+    counts = _hourly_counts(digests).schema
+    volume = KeyedTable(spark, f"{location}/volume", counts, _SOURCE_HOUR, partition=week)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = _entry_digests(batch)
-        seen.upsert(arrived.distinct(), batch_id)
-        volume.upsert(_hourly_counts(within_range_of(seen.read(), arrived, "hour_start")), batch_id)
+        weeks = seen.upsert(arrived.distinct(), batch_id)
+        hours = arrived.select(*_SOURCE_HOUR).distinct()
+        revisited = seen.read(partitions=weeks).join(hours, _SOURCE_HOUR, "left_semi")
+        volume.upsert(_hourly_counts(revisited), batch_id)
 
     return LiveTable(entries, store_batch, volume.read, location)
 

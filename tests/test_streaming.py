@@ -1,16 +1,20 @@
 """What each stream shows between deliveries, and how it gets over a crash."""
 
 import dataclasses
+import re
 import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from courseline.cli import main
 from courseline.plans.inputs import history_inputs
+from courseline.sources.scratch import Scratch
+from courseline.sources.tables import TableSource
 from courseline.sources.warehouse import Warehouse
 from courseline.streaming import class_log, clients, monitors
 from courseline.streaming.keyed_table import KeyedTable
@@ -29,7 +33,7 @@ from tests.building import (
     source,
     write_tables,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 class Landing:
@@ -183,3 +187,65 @@ def test_a_repeated_delivery_counts_once(entries, location):
     crash_after_storing(live)
     entries.deliver(entry(START, source=None), entry(START, source=-1))
     assert caught_up(live) == [(-1, at(START, "08:00"), 2, 0, 2)]
+
+
+def test_a_partition_is_folded_on_its_own_and_may_end_up_empty(spark, tmp_path):
+    def changes(**values):
+        return frame_of(spark, "k string, v long", values.items())
+
+    table = KeyedTable(spark, str(tmp_path), changes().schema, ["k"], 1, partition=F.col("k"))
+    table.upsert(changes(a=1, b=1, c=1), 0)
+    assert table.upsert(changes(a=2, b=0), 1, present=F.col("v") > 0) == ["a", "b"]
+
+    assert {path.name for path in tmp_path.glob("*/snapshot/part=*")} == {"part=a", "part=b"}
+    assert rows_of(table.read()) == Counter(dict(a=2, c=1).items())
+    assert rows_of(table.read(partitions=["c", "unused"])) == Counter([("c", 1)])
+
+
+@pytest.mark.parametrize("job", ["class_log", "sessions", "source_volume"])
+def test_a_current_and_a_months_old_row_touch_only_their_own_partitions(
+    spark, tmp_path, entries, location, monkeypatch, job
+):
+    weeks = range(20)
+    if job == "class_log":
+        classes = [a_class(n, started_at=day(7 * n - 3), finished_at=day(7 * n + 4)) for n in weeks]
+        tables = source(spark, classes=classes, class_orders=[order(n, n) for n in weeks])
+        live = class_log.live_class_log(entries.stream, history_inputs(tables).windows, location, 1)
+    else:
+        start = clients.live_sessions if job == "sessions" else monitors.live_source_volume
+        live = start(entries.stream, location)
+    entries.deliver(*(entry(day(7 * n), "weight", 1, client_id=n) for n in weeks))
+    live.catch_up()
+
+    opened, read = [], DataFrameReader.parquet
+
+    def recording_read(reader, *paths, **options):
+        opened.extend(paths)
+        return read(reader, *paths, **options)
+
+    entries.deliver(*(entry(day(7 * n), "weight", 2, client_id=n) for n in (1, 19)))
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording_read)
+        live.catch_up()
+
+    written = {path.name for path in tmp_path.glob("live/*/000000000001-*/*/part=*")}
+    assert len(written) == 2 and set(re.findall(r"part=\w+", " ".join(opened))) == written
+    counts = rows_of(live.read(), "value" if job == "class_log" else "entry_count")
+    assert {int(value): n for (value,), n in counts.items()} == {1: 18, 2: 2}
+
+
+def test_the_backfill_stream_scans_only_the_days_of_its_batch(spark, tmp_path, location, monkeypatch):
+    plans, stage = [], Scratch.stage
+    monkeypatch.setattr(
+        Scratch, "stage", lambda scratch, rows: plans.append(plan_of(rows)) or stage(scratch, rows)
+    )
+    tables = dict(classes=[a_class()], class_orders=[order()])
+    data_dir = write_tables(tmp_path, client_entries=[entry(START, measurement_id=1)], **tables)
+    inputs, documents = history_inputs(TableSource(spark, data_dir)), Landing(spark, tmp_path, "measurements")
+    documents.deliver(*(document(n + 1, day(n), '{"weight":80}') for n in (0, 1, 50)))
+
+    live = class_log.live_backfill(documents.stream, inputs.windows, inputs.entries, location)
+
+    assert caught_up(live, "by_measurements") == [(2,), (51,)]
+    pushed = re.findall(r"ThanOrEqual\(date,([\d-]+)\)", plans[-1])
+    assert pushed == [str(day(n)) for n in (0, 1, 50, 50)]
