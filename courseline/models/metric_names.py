@@ -1,192 +1,178 @@
 """Find the entry keys and document fields that name the same metric.
 
-Three kinds of evidence link a name to one that is used more. From the strongest:
+Five kinds of evidence link a name to one that is used more. From the strongest:
 
 - spelling: the names differ only in case, spaces and punctuation, as `Weight` and `weight `;
-- paired values: the same clients have nearly the same numbers under both in the same months, which
-  finds translations and vendor terms without a dictionary;
+- equal text: the same clients have the same text under both in the same months;
+- paired values: they have nearly the same numbers, which finds translations and vendor terms;
+- constant ratio: their numbers differ by one factor, as pounds and kilograms do;
 - distribution: over many readings their percentiles coincide. This finds metrics such as the pulse,
   which varies more from minute to minute than from person to person.
 
-Names that arrive together in one document are different metrics however alike their numbers are.
-That keeps the left arm apart from the right.
+Names that arrive together, in one document or in the entries made from one, are different metrics
+however alike their values are. So are names of opposite sides. No group holds two such names.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseline.functions.values import numeric_value
+from courseline.functions.values import numeric_value, value_text
+from courseline.models import name_evidence
+from courseline.models.name_evidence import PAIR
 from courseline.operators.chains import chain_roots
 from courseline.operators.documents import DOCUMENT_LINK, explode_fields
 from courseline.operators.skew import salted_join
 from courseline.operators.winners import greatest_per_group
 from courseline.sources.scratch import Scratch
 
-# Names are compared if the logarithms of their medians lie at most this far apart.
-_MEDIAN_BAND = 0.25
+EVIDENCE = ["distribution", "constant ratio", "paired values", "equal text", "spelling"]
 
-# Gaps are measured in the narrower of the two interquartile ranges, so they suit any unit.
-_MAX_PAIRED_GAP = 0.2
-_MIN_PAIRED_CLIENTS = 5
-
-# Percentiles may differ by a device's bias plus the sampling error of the rarer name.
-_MAX_DISTRIBUTION_GAP = "(0.05 + 2 / sqrt(numbers))"
-_MIN_DISTRIBUTION_NUMBERS = 500
+# Words for the sides of the body and the ends of a range.
+_SIDES = {
+    "left": "left|左|(?<![a-z])l(?![a-z])",
+    "right": "right|右|(?<![a-z])r(?![a-z])",
+    "least": "(?<![a-z])min(?![a-z])",
+    "greatest": "(?<![a-z])max(?![a-z])",
+}
 
 # A few stray documents do not prove that two names are different metrics.
 _MAX_SHARE_SENT_TOGETHER = 0.05
 
-_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+_DELIVERY = ["is_field", "measurement_id"]
 
 
 def match_names(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per name, with the `proposed_name` of its metric: the most used of those that match.
 
-    `matched_name`, `evidence` and `value_gap` say why, so that a person can confirm the proposal.
-    They are null where a name stands for itself.
+    `matched_name`, `evidence`, `value_gap` and `factor` (this name's numbers over the other's) give
+    the best lead, so that a person can confirm it. `status` says what came of it: 'matched', 'thin
+    evidence' (too few clients or numbers to be sure), 'kept apart' (alike, but a different metric),
+    'no match' (no more used name is like it), or 'no values' (only the spelling could be compared).
     """
     scratch = Scratch(entries.sparkSession)
     uses = scratch.stage(_name_uses(entries, documents))
-    names = scratch.stage(_profiles(uses))
-    candidates = scratch.stage(_similar_in_size(names))
-    alike = scratch.stage(_alike_in_value(candidates, scratch.stage(_monthly_levels(uses))))
-    by_value = alike.join(_sent_together(alike, uses), ["name", "matched_name"], "left_anti")
-    links = scratch.stage(
-        greatest_per_group(
-            _alike_in_spelling(names).unionByName(by_value, allowMissingColumns=True),
-            ["name"],
-            ["strength", "matched_uses", "matched_name"],
-        )
+    names = scratch.stage(_with_spelling(name_evidence.profiles(uses)))
+    monthly = scratch.stage(name_evidence.monthly_values(uses, names))
+    pairs = scratch.stage(name_evidence.candidate_pairs(monthly, names))
+    alike = scratch.stage(name_evidence.value_evidence(pairs, monthly, names))
+    delivered = uses.where("measurement_id IS NOT NULL").select("name", *_DELIVERY).distinct()
+    delivered = scratch.stage(delivered)
+
+    leads = _alike_in_spelling(names).unionByName(
+        _with_vetoes(alike, names, delivered), allowMissingColumns=True
     )
-    roots = chain_roots(links.selectExpr("name AS node", "matched_name AS parent"), [], scratch)
-    return (
-        names.join(links, "name", "left")
-        .join(roots.withColumnRenamed("node", "name"), "name", "left")
-        .selectExpr(
-            "name",
-            "coalesce(root, name) AS proposed_name",
-            "matched_name",
-            "evidence",
-            "value_gap",
-            "entry_count",
-            "field_count",
-        )
+    strength = F.array_position(F.lit(EVIDENCE), F.col("evidence"))
+    preference = [~F.col("is_apart"), F.col("is_firm"), strength, -F.col("value_gap")]
+    best = scratch.stage(greatest_per_group(leads, ["name"], preference))
+    groups = _groups(best.where("is_firm AND NOT is_apart"), names, delivered, scratch)
+    status = """CASE
+        WHEN name != proposed_name THEN 'matched'
+        WHEN is_apart OR is_firm THEN 'kept apart'
+        WHEN evidence IS NOT NULL THEN 'thin evidence'
+        WHEN numbers + texts > 0 THEN 'no match'
+        ELSE 'no values' END AS status"""
+    return groups.join(best, "name", "left").selectExpr(
+        "name",
+        "proposed_name",
+        status,
+        "matched_name",
+        "evidence",
+        "value_gap",
+        "factor",
+        "entry_count",
+        "field_count",
     )
 
 
 def _name_uses(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    keys = entries.selectExpr(
-        *DOCUMENT_LINK, "key AS name", "double(number_value) AS number", "false AS is_field"
-    )
-    fields = explode_fields(documents).select(
-        *DOCUMENT_LINK,
-        F.expr("key AS name"),
-        numeric_value(F.col("value")).cast("double").alias("number"),
-        F.expr("true AS is_field"),
+    """Every use of a name, with its value as a `number` or else as the hash of its `text`."""
+    value = value_text(F.col("number_value"), F.col("string_value")).alias("value")
+    keys = entries.select(*DOCUMENT_LINK, "key", value, F.lit(False).alias("is_field"))
+    fields = explode_fields(documents).selectExpr(*DOCUMENT_LINK, "key", "value", "true AS is_field")
+    words = F.lower(F.trim(F.replace("value", F.lit("'"))))
+    return (
+        keys.unionByName(fields)
+        .where("key IS NOT NULL")
+        .withColumn("number", numeric_value(F.col("value")).cast("double"))
+        .withColumn("text", F.when(F.isnull("number") & ~words.isin("", "null"), F.xxhash64(words)))
+        .withColumnRenamed("key", "name")
+        .drop("value")
     )
-    return keys.unionByName(fields).where("name IS NOT NULL")
 
 
-def _profiles(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("name").agg(
-        F.expr("count(*) AS uses"),
-        F.expr("count_if(NOT is_field) AS entry_count"),
-        F.expr("count_if(is_field) AS field_count"),
-        F.expr("count(number) AS numbers"),
-        F.percentile_approx("number", list(_PERCENTILES), 1_000).alias("percentiles"),
+def _with_spelling(names: DataFrame) -> DataFrame:
+    name = F.lower("name")
+    letters = F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}%]", "")
+    sides = (F.when(name.rlike(words), side) for side, words in _SIDES.items())
+    return names.withColumns(
+        {
+            "letters": F.coalesce(F.nullif(letters, F.lit("")), "name"),
+            "side": F.nullif(F.concat_ws(" ", *sides), F.lit("")),
+        }
     )
 
 
 def _alike_in_spelling(names: DataFrame) -> DataFrame:
-    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}%]", "")
-    spelled = names.select("name", "uses", letters.alias("letters")).where("letters != ''")
-    usual = spelled.groupBy("letters").agg(F.expr("max(struct(uses, name)) AS usual"))
+    usual = names.groupBy("letters").agg(F.expr("max(struct(uses, name)).name AS matched_name"))
     return (
-        spelled.join(usual, "letters")
-        .where("name != usual.name")
-        .selectExpr(
-            "name",
-            "usual.name AS matched_name",
-            "usual.uses AS matched_uses",
-            "'spelling' AS evidence",
-            "3 AS strength",
-        )
+        names.join(usual, "letters")
+        .where("name != matched_name")
+        .selectExpr(*PAIR, "'spelling' AS evidence", "true AS is_firm", "false AS is_apart")
     )
 
 
-def _similar_in_size(names: DataFrame) -> DataFrame:
-    """Each name with the more used ones of a similar median, found by a join on bands of it."""
-    sized = names.where("percentiles[2] > 0").selectExpr(
-        "struct(*, percentiles[3] - percentiles[1] AS spread) AS profile",
-        f"ln(percentiles[2]) / {_MEDIAN_BAND} AS size",
-    )
-    commoner = sized.selectExpr("profile AS b", "size AS size_b", "floor(size) AS band")
-    rarer = commoner.selectExpr(
-        "b AS a", "size_b AS size_a", "explode(sequence(band - 1, band + 1)) AS band"
+def _with_vetoes(pairs: DataFrame, names: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add `is_apart` to pairs of names that arrive side by side or name opposite sides."""
+    partner = delivered.selectExpr("name AS matched_name", *_DELIVERY, "1 AS together")
+    shares = (
+        salted_join(delivered, pairs.select(*PAIR), ["name"])
+        .join(partner, ["matched_name", *_DELIVERY], "left")
+        .groupBy(*PAIR)
+        .agg(F.expr("count(together) / count(*) AS share"))
     )
-    positions = range(len(_PERCENTILES))
-    gaps = " + ".join(f"abs(a.percentiles[{at}] - b.percentiles[{at}])" for at in positions)
+    is_apart = f"(share > {_MAX_SHARE_SENT_TOGETHER} OR side != matched_side) IS TRUE AS is_apart"
     return (
-        rarer.join(commoner, "band")
-        .where("abs(size_a - size_b) <= 1 AND (a.uses, a.name) < (b.uses, b.name)")
-        .selectExpr(
-            "a.name",
-            "b.name AS matched_name",
-            "b.uses AS matched_uses",
-            "least(a.spread, b.spread) AS spread",
-            f"({gaps}) / {len(_PERCENTILES)} AS percentile_gap",
-            "least(a.numbers, b.numbers) AS numbers",
-        )
-        .where("spread > 0")
+        pairs.join(shares, PAIR, "left")
+        .join(names.select("name", "side"), "name")
+        .join(names.selectExpr("name AS matched_name", "side AS matched_side"), "matched_name")
+        .selectExpr(*pairs.columns, is_apart)
     )
 
 
-def _monthly_levels(uses: DataFrame) -> DataFrame:
-    return (
-        uses.where("client_id IS NOT NULL AND date IS NOT NULL AND number IS NOT NULL")
-        .groupBy("name", "client_id", F.expr("trunc(date, 'month') AS month"))
-        .agg(F.expr("avg(number) AS level"))
-    )
-
+def _groups(links: DataFrame, names: DataFrame, delivered: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each name's `proposed_name`, the end of its chain of links.
 
-def _alike_in_value(candidates: DataFrame, monthly: DataFrame) -> DataFrame:
-    """The candidates whose numbers agree client by client, or else in their distribution."""
-    partner = monthly.toDF("matched_name", "client_id", "month", "matched_level")
-    paired = (
-        salted_join(monthly, candidates.select("name", "matched_name"), ["name"])
-        .join(partner, ["matched_name", "client_id", "month"])
-        .groupBy("name", "matched_name", "client_id")
-        .agg(F.expr("avg(abs(level - matched_level)) AS gap"))
-        .groupBy("name", "matched_name")
-        .agg(F.expr("count(*) AS clients"), F.expr("percentile_approx(gap, 0.5) AS paired_gap"))
-    )
-    in_pairs = f"clients >= {_MIN_PAIRED_CLIENTS} AND paired_gap <= {_MAX_PAIRED_GAP} * spread"
-    overall = (
-        f"numbers >= {_MIN_DISTRIBUTION_NUMBERS}"
-        f" AND percentile_gap <= {_MAX_DISTRIBUTION_GAP} * spread"
-    )
-    return (
-        candidates.join(paired, ["name", "matched_name"], "left")
-        .where(f"({in_pairs}) OR ({overall})")
-        .selectExpr(
-            "name",
-            "matched_name",
-            "matched_uses",
-            f"if({in_pairs}, 'paired values', 'distribution') AS evidence",
-            f"if({in_pairs}, 2, 1) AS strength",
-            f"if({in_pairs}, paired_gap, percentile_gap) / spread AS value_gap",
+    Two names that must stay apart can still meet through a third. Then the link of the one that
+    hangs on more loosely is cut, until no group has such a pair.
+    """
+    while True:
+        roots = chain_roots(links.selectExpr("name AS node", "matched_name AS parent"), [], scratch)
+        groups = scratch.stage(
+            names.join(roots.withColumnRenamed("node", "name"), "name", "left")
+            .join(links.select("name", "value_gap"), "name", "left")
+            .selectExpr(
+                *names.columns,
+                "coalesce(root, name) AS proposed_name",
+                "struct(depth, value_gap, letters, side) AS hold",
+            )
         )
-    )
-
-
-def _sent_together(pairs: DataFrame, uses: DataFrame) -> DataFrame:
-    """The pairs of names that documents carry side by side."""
-    carried = uses.where("is_field").select("name", "measurement_id")
-    partner = carried.selectExpr("name AS matched_name", "measurement_id", "1 AS together")
-    return (
-        salted_join(carried, pairs.select("name", "matched_name"), ["name"])
-        .join(partner, ["matched_name", "measurement_id"], "left")
-        .groupBy("name", "matched_name")
-        .agg(F.expr("count(together) / count(*) AS share"))
+        intruders = scratch.stage(_intruders(groups, delivered))
+        if intruders.isEmpty():
+            return groups
+        links = scratch.stage(links.join(intruders, "name", "left_anti"))
+
+
+def _intruders(groups: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The names that clash with one that lies nearer the root of their group."""
+    firmest = F.min("hold").over(Window.partitionBy("proposed_name", *_DELIVERY))
+    sent_together = (
+        salted_join(delivered, groups.select("name", "proposed_name", "hold"), ["name"])
+        .withColumn("clashes", firmest["letters"] != F.col("hold.letters"))
+        .groupBy("name")
+        .agg(F.expr("avg(int(clashes)) AS share"))
         .where(F.col("share") > _MAX_SHARE_SENT_TOGETHER)
     )
+    sided = groups.where("side IS NOT NULL")
+    usual = sided.groupBy("proposed_name").agg(F.expr("min(hold).side AS usual_side"))
+    opposite = sided.join(usual, "proposed_name").where("side != usual_side")
+    return sent_together.select("name").union(opposite.select("name"))

@@ -58,6 +58,6 @@ def metric_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_account_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weighing assigned to one of the people who use its account."""
+    """Every reading with the person behind it on its account, or the reason why none is known."""
     entries, measurements = scan_sources(spark, data_dir, "client_entries", "measurements")
     return split_accounts(entries, as_documents(measurements))

@@ -1,160 +1,217 @@
-"""Tell apart the people who weigh themselves on one account.
+"""Tell apart the people who use one account, and say whose each reading is.
 
-One person's weight moves in small steps, so their weighings fill an unbroken band of kilograms.
-Bands that lie apart are different people, and so are heights that lie apart within one band. Where
-a band is wide within single weeks, as on a walk-in account, it holds a crowd; its weighings are
-grouped by weight, height and body fat, which is as far as such readings can identify anybody.
+A *build* is a weight with the body fat and height that came with it. An account's builds are
+followed through time: each continues the person who is most likely to have it, given how long ago
+they were last seen, or else starts a new person. Within one day a person hardly changes, so two
+series that run side by side are told apart even if they lie close together.
 
-All windows run over days or over the cells of a fixed grid, never over an account's weighings.
+An account or day with more people than a household, such as a walk-in scale's, is a *crowd*. Builds
+cannot identify anybody there, and its readings say so. Crowded days are found by counting, so what
+is followed in one task is a few builds per calendar day, however many readings the account has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.functions.metrics import PLAUSIBLE_WEIGHT, WEIGHT, source_or_unknown
-from courseline.functions.values import numeric_value
-from courseline.operators.documents import explode_measurement, without_entries
-from courseline.operators.periods import number_spans
+from courseline.functions.values import numeric_value, value_text
+from courseline.operators.documents import DOCUMENT_LINK, explode_measurement, without_entries
 from courseline.operators.readings import is_placed
-from courseline.operators.series import metrics_as_columns
 from courseline.operators.skew import salted_join
 from courseline.sources.scratch import Scratch
 
-# What one person can show: a step between weighings, more per day away, and a spread in one week.
-_STEP_KG = 4
-_DRIFT_KG_PER_DAY = 0.15
-_WEEKLY_SPREAD_KG = 8
-_STEP_CM = 4
-_STEP_FAT_PERCENT = 5
+# How far one person's measures may lie apart: on one day, from day to day, and more per day away.
+_TOLERANCES = {"kg": (2.5, 4.0, 0.15), "fat": (8.0, 8.0, 0.05), "cm": (4.0, 4.0, 0.0)}
 _PLAUSIBLE_HEIGHT = (100, 220)
+_PLAUSIBLE_FAT = (2, 75)
 
-# A band holds a crowd once this many of its weeks are too wide for one person.
-_CROWDED_WEEKS = 3
+_DAY = ["client_id", "date"]
+_READING = ["client_id", "date", "key", "value", "source", "measurement_id", "origin"]
+_BUILD = "struct<kg: double, fat: double, cm: double>"
+_PEOPLE = f"array<struct<date: date, build: {_BUILD}, sightings: int>>"
 
-_WEIGHING = ["client_id", "date", "source", "measurement_id"]
-_METRICS = [WEIGHT, "height", "bmi", "body_fat", "fat_rate"]
 
-# A cell of the grid: a kilogram, a centimetre and a step of body fat.
-_CELL = ["client_id", "kg", "cm", "fat"]
-_UNKNOWN = -1
+def split_accounts(
+    entries: DataFrame, documents: DataFrame, max_people: int = 8, max_daily_builds: int = 24
+) -> DataFrame:
+    """One row per entry and per field of a document without entries, with its `person` and `basis`.
 
+    People are numbered per account from 1, by how many days they weigh on. `role` is 'holder' for
+    the first, 'guest' for others seen on several days and 'stray' for those seen on one;
+    `account_people` counts holder and guests. `basis` says how the person was found:
 
-def split_accounts(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per weighing, with the `person` behind it and the `account_people` in all.
+    - 'weighing': the reading is a weight, or came in one document with a single weight;
+    - 'only user': nobody else uses the account on more than one day;
+    - 'same day': one person alone weighed on that day;
 
-    People are numbered per account from 1, by how often they weigh. `role` is 'holder' for the
-    first, 'guest' for others seen on several days, 'stray' for those seen on one, 'crowd' for a
-    build among many, and 'misread', without a person, for a weight that nobody has. The other
-    readings of a document follow its weighing through `measurement_id`.
+    or why there is none: 'no account', 'misread' for a weight that nobody has, 'ambiguous' between
+    several people, or 'crowd' on an account with over `max_people` or a day with over
+    `max_daily_builds` different builds.
     """
     scratch = Scratch(entries.sparkSession)
-    weighings = scratch.stage(_weighings(entries, documents))
-    plausible = weighings.where("kg IS NOT NULL")
-    sightings = scratch.stage(plausible.groupBy(*_CELL, "date").count())
-    banded = scratch.stage(sightings.join(_weight_bands(sightings), ["client_id", "kg"]))
-    return salted_join(weighings, _people(_builds(banded)), _CELL, "left").select(
-        *_WEIGHING,
-        "weight",
-        "height",
-        "body_fat",
-        "person",
-        F.expr("coalesce(role, 'misread') AS role"),
-        "account_people",
+    readings = scratch.stage(_with_builds(scratch.stage(_readings(entries, documents))))
+    weighed = readings.where(is_placed() & F.isnotnull("build"))
+    builds = scratch.stage(weighed.select(*_DAY, "build").distinct())
+    days = scratch.stage(
+        builds.groupBy(*_DAY).agg((F.count("*") > max_daily_builds).alias("is_crowded"))
     )
+    followed = salted_join(builds, days.where("is_crowded"), _DAY, "left_anti")
+    people = scratch.stage(_number_people(_follow(followed)))
+
+    seen = people.groupBy(*_DAY).agg(F.expr("collect_list(struct(build, person, role)) AS seen"))
+    regulars = people.groupBy("client_id").agg(F.expr("max(if(role = 'stray', 1, person)) AS regulars"))
+    accounts = (
+        days.groupBy("client_id")
+        .agg(F.expr("avg(int(is_crowded)) >= 0.5 AS is_crowd"))
+        .join(regulars, "client_id", "left")
+        .withColumn("is_crowd", F.col("is_crowd") | (F.col("regulars") > max_people))
+    )
+    on_their_day = salted_join(readings, days.join(seen, _DAY, "left"), _DAY, "left")
+    return _assign(salted_join(on_their_day, accounts, ["client_id"], "left"))
 
 
-def _weighings(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each document's or typed entry's weight, its body fat, and its stated or implied height."""
+def _readings(entries: DataFrame, documents: DataFrame) -> DataFrame:
     from_entries = entries.withColumns(
-        {"source": source_or_unknown(), "number": F.expr("double(number_value)")}
+        {
+            "value": value_text(F.col("number_value"), F.col("string_value")),
+            "source": source_or_unknown(),
+            "origin": F.lit("entry"),
+        }
     )
     from_documents = explode_measurement(without_entries(documents, entries)).withColumn(
-        "number", numeric_value(F.col("value")).cast("double")
-    )
-    columns = [*_WEIGHING, "key", "number"]
-    readings = (
-        from_entries.select(*columns)
-        .unionByName(from_documents.select(*columns))
-        .where(is_placed())
-        .withColumn("typed", F.expr("if(measurement_id IS NULL, struct(key, number), NULL)"))
+        "origin", F.lit("document")
     )
-    fat = F.coalesce("body_fat", "fat_rate")
-    height = F.expr("coalesce(height, if(bmi > 0 AND weight > 0, 100 * sqrt(weight / bmi), NULL))")
     return (
-        metrics_as_columns(readings, [*_WEIGHING, "typed"], _METRICS, "number")
-        .where("weight IS NOT NULL")
-        .withColumn("height", F.when(height.between(*_PLAUSIBLE_HEIGHT), height))
-        .withColumn("body_fat", F.when(fat.between(0, 100), fat))
-        .select(*_WEIGHING, "weight", "height", "body_fat")
-        .withColumn("fat", F.expr(f"coalesce(floor(body_fat / {_STEP_FAT_PERCENT}), {_UNKNOWN})"))
-        .withColumn("kg", F.when(F.col("weight").between(*PLAUSIBLE_WEIGHT), F.floor("weight")))
-        .withColumn("cm", F.expr(f"coalesce(floor(height), {_UNKNOWN})"))
+        from_entries.select(*_READING)
+        .unionByName(from_documents.select(*_READING))
+        .withColumn("metric", F.lower(F.trim("key")))
+        .withColumn("number", numeric_value(F.col("value")).cast("double"))
     )
 
 
-def _weight_bands(sightings: DataFrame) -> DataFrame:
-    """The `band` of each kilogram on an account.
-
-    A client who comes back heavier after a pause would open a new band. So the step from one
-    weighed day to the next bridges the kilograms in between, if the time away can explain it.
-    """
-    by_date = Window.partitionBy("client_id").orderBy("date")
-    bridges = (
-        sightings.groupBy("client_id", "date")
-        .agg(F.expr("min(kg) AS kg"), F.expr("max(kg) - min(kg) AS spread"))
-        .where(f"spread <= {_STEP_KG}")
-        .withColumn("last", F.lag(F.struct("date", "kg")).over(by_date))
-        .where(f"abs(kg - last.kg) <= {_STEP_KG} + {_DRIFT_KG_PER_DAY} * datediff(date, last.date)")
-        .selectExpr("client_id", "least(kg, last.kg) AS kg", "greatest(kg, last.kg) AS reach")
-    )
-    reaches = (
-        sightings.selectExpr("client_id", "kg", f"kg + {_STEP_KG} AS reach")
-        .unionByName(bridges)
-        .groupBy("client_id", "kg")
-        .agg(F.expr("max(reach) AS reach"))
+def _with_builds(readings: DataFrame) -> DataFrame:
+    """Add the `build` that each reading was taken with, if it is a weight or came with just one."""
+
+    def plausible(metrics: list[str], bounds: tuple[int, int]) -> Column:
+        return F.when(F.col("metric").isin(metrics) & F.col("number").between(*bounds), F.col("number"))
+
+    own_kg, is_weight = plausible([WEIGHT], PLAUSIBLE_WEIGHT), F.col("metric") == WEIGHT
+    implied_cm = 100 * F.sqrt(F.col("kg") / F.col("bmi"))
+    weighings = (
+        readings.groupBy(*DOCUMENT_LINK)
+        .agg(
+            F.min(own_kg).alias("least_kg"),
+            F.max(own_kg).alias("kg"),
+            F.max(plausible(["body_fat", "fat_rate"], _PLAUSIBLE_FAT)).alias("fat"),
+            F.max(plausible(["height"], _PLAUSIBLE_HEIGHT)).alias("cm"),
+            F.max(plausible(["bmi"], (1, 200))).alias("bmi"),
+        )
+        .where("least_kg = kg")
+        .withColumn("cm", F.coalesce("cm", F.when(implied_cm.between(*_PLAUSIBLE_HEIGHT), implied_cm)))
     )
-    bands = number_spans(reaches, ["client_id"], F.col("kg"), F.col("reach"))
-    return bands.selectExpr("client_id", "kg", "span AS band")
-
-
-def _builds(banded: DataFrame) -> DataFrame:
-    """Each cell that an account uses, with the `build` that identifies its person."""
-    band = ["client_id", "band"]
-    crowding = (
-        banded.groupBy(*band, F.expr("trunc(date, 'week')"))
-        .agg(F.expr("max(kg) - min(kg) AS spread"))
-        .groupBy(*band)
-        .agg(F.expr(f"count_if(spread > {_WEEKLY_SPREAD_KG}) >= {_CROWDED_WEEKS} AS is_crowd"))
+    kg = F.when(is_weight, own_kg).otherwise(F.col("kg"))
+    build = F.struct(F.round(kg, 1), F.round("fat"), F.round("cm")).cast(_BUILD)
+    return salted_join(readings, weighings, DOCUMENT_LINK, "left").select(
+        *_READING,
+        F.when(kg.isNotNull(), build).alias("build"),
+        (is_weight & F.isnotnull("number") & own_kg.isNull()).alias("is_misread"),
     )
-    cells = banded.groupBy(*_CELL, "band").agg(
-        F.expr("sum(count) AS n"), F.expr("min(date) AS first"), F.expr("max(date) AS last")
-    )
-    # A weighing without a height goes to the span of heights that is most common in its band.
-    measured = F.expr(f"sum(if(cm = {_UNKNOWN}, 0, n))").over(Window.partitionBy(*band, "span"))
-    usual = F.expr("max(struct(measured, span))").over(Window.partitionBy(*band))
-    by_stature = f"array(band, if(cm = {_UNKNOWN}, usual.span, span))"
-    by_grid = f"array(band, kg DIV {_STEP_KG}, cm DIV {_STEP_CM}, fat)"
+
+
+def _follow(builds: DataFrame) -> DataFrame:
+    """Add the `track` of each build, from a fold over its account's builds in order of time."""
+    nobody = F.struct(F.array(), F.array()).cast(f"struct<people: {_PEOPLE}, tracks: array<int>>")
+
+    def take(state: Column, sighting: Column) -> Column:
+        people = state["people"]
+        fits = F.transform(people, lambda person, track: _fit(person, sighting, track))
+        likeliest = F.coalesce(F.array_min(fits)["track"], F.size(people))
+
+        def continuing(track: Column) -> Column:
+            moved_on = F.array(_updated(F.get(people, track), sighting))
+            later = F.slice(people, track + 2, F.size(people))
+            return F.struct(
+                F.concat(F.slice(people, 1, track), moved_on, later).alias("people"),
+                F.concat(state["tracks"], F.array(track)).alias("tracks"),
+            )
+
+        return F.transform(F.array(likeliest), continuing)[0]
+
     return (
-        number_spans(cells.join(crowding, band), band, F.col("cm"), F.col("cm") + _STEP_CM)
-        .withColumn("measured", measured)
-        .withColumn("usual", usual)
-        .withColumn("build", F.expr(f"if(is_crowd, {by_grid}, {by_stature})"))
+        builds.groupBy("client_id")
+        .agg(F.expr("sort_array(collect_list(struct(date, build))) AS sighting"))
+        .withColumn("track", F.aggregate("sighting", nobody, take)["tracks"])
+        .selectExpr("client_id", "inline(arrays_zip(sighting, track))")
+        .select("client_id", "sighting.*", "track")
+    )
+
+
+def _fit(person: Column, sighting: Column, track: Column) -> Column:
+    """How unlikely a person is to have a build, or null if it is beyond them.
+
+    The cost is twice the negative log of a normal likelihood times the person's earlier sightings.
+    """
+    days = F.datediff(sighting["date"], person["date"])
+    allowed = {
+        measure: F.when(days == 0, same_day).otherwise(step + drift * days)
+        for measure, (same_day, step, drift) in _TOLERANCES.items()
+    }
+    strains = [
+        F.coalesce(F.abs(sighting["build"][name] - person["build"][name]) / limit, F.lit(0.0))
+        for name, limit in allowed.items()
+    ]
+    cost = sum((3 * strain) ** 2 for strain in strains) + 2 * F.ln(allowed["kg"] / person["sightings"])
+    return F.when(F.greatest(*strains) <= 1, F.struct(cost.alias("cost"), track.alias("track")))
+
+
+def _updated(person: Column, sighting: Column) -> Column:
+    """A person, or nobody, after a sighting. Half of their old measures stay, to smooth out noise."""
+    recent = F.datediff(sighting["date"], person["date"]) <= 7
+    measures = []
+    for name in _TOLERANCES:
+        new, old = sighting["build"][name], person["build"][name]
+        measures.append(F.coalesce(F.when(recent, (new + old) / 2), new, old).alias(name))
+    return F.struct(
+        sighting["date"].alias("date"),
+        F.struct(*measures).alias("build"),
+        (F.coalesce(person["sightings"], F.lit(0)) + 1).alias("sightings"),
     )
 
 
-def _people(builds: DataFrame) -> DataFrame:
-    """The person, their role and the number of people on the account, for each cell."""
-    account, build = Window.partitionBy("client_id"), Window.partitionBy("client_id", "build")
-    role = (
-        F.when(F.col("is_crowd"), "crowd")
-        .when(F.col("person") == 1, "holder")
-        .when(F.col("returns"), "guest")
-        .otherwise("stray")
+def _number_people(tracked: DataFrame) -> DataFrame:
+    by_use = Window.partitionBy("client_id").orderBy(F.desc("days"), "track")
+    people = (
+        tracked.groupBy("client_id", "track")
+        .agg(F.expr("collect_list(struct(date, build)) AS sightings"))
+        .withColumn("days", F.expr("size(array_distinct(sightings.date))"))
+        .withColumn("person", F.row_number().over(by_use))
     )
+    role = "CASE WHEN person = 1 THEN 'holder' WHEN days > 1 THEN 'guest' ELSE 'stray' END AS role"
+    return people.selectExpr("client_id", "person", role, "inline(sightings)")
+
+
+def _assign(readings: DataFrame) -> DataFrame:
+    """Decide on readings that carry who was `seen` on their day and what their account is like."""
+    basis = """CASE
+        WHEN client_id IS NULL THEN 'no account'
+        WHEN is_misread THEN 'misread'
+        WHEN is_crowd OR is_crowded THEN 'crowd'
+        WHEN array_contains(seen.build, build) THEN 'weighing'
+        WHEN coalesce(regulars, 1) = 1 THEN 'only user'
+        WHEN size(array_distinct(seen.person)) = 1 THEN 'same day'
+        ELSE 'ambiguous' END"""
+    whose = """CASE basis
+        WHEN 'weighing' THEN element_at(seen, int(array_position(seen.build, build)))
+        WHEN 'only user' THEN struct(build, 1 AS person, 'holder' AS role)
+        WHEN 'same day' THEN seen[0] END"""
     return (
-        builds.withColumn("weighings", F.sum("n").over(build))
-        .withColumn("returns", F.min("first").over(build) < F.max("last").over(build))
-        .withColumn("person", F.dense_rank().over(account.orderBy(F.desc("weighings"), "build")))
-        .withColumn("account_people", F.max("person").over(account))
-        .select(*_CELL, "person", role.alias("role"), "account_people")
+        readings.withColumn("basis", F.expr(basis))
+        .withColumn("whose", F.expr(whose))
+        .selectExpr(
+            *_READING,
+            "whose.person",
+            "whose.role",
+            "basis",
+            "if(is_crowd OR client_id IS NULL, NULL, coalesce(regulars, 1)) AS account_people",
+        )
     )

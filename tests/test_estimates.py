@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from courseline.models import name_evidence
 from courseline.models.devices import scale_biases
 from courseline.models.dietitians import adjusted_effects
 from courseline.models.metric_names import match_names
@@ -96,6 +97,10 @@ def test_clipped_ranges_equal_a_plain_loop(spark, rng, max_passes, max_broadcast
         assert by_key[key] == pytest.approx(expected)
 
 
+def matches_in(rows):
+    return {row.name: (row.proposed_name, row.evidence) for row in rows if row.status == "matched"}
+
+
 def test_names_of_one_metric_are_matched_and_lookalikes_kept_apart(spark, rng):
     entries, documents = [entry(None, None, client_id=None)], [document(-1, None, "{bad")]
     for client in range(600):
@@ -113,7 +118,8 @@ def test_names_of_one_metric_are_matched_and_lookalikes_kept_apart(spark, rng):
         as_documents(frame(spark, "measurements", documents)),
     ).collect()
 
-    assert {row.name: (row.proposed_name, row.evidence) for row in found if row.evidence} == {
+    assert [row.name for row in found if row.status == "kept apart"] == ["left_arm"]
+    assert matches_in(found) == {
         "Weight ": ("weight", "spelling"),
         "體重": ("weight", "paired values"),
         "fat_rate": ("body_fat", "paired values"),
@@ -146,17 +152,101 @@ def test_the_people_on_an_account_are_told_apart(spark, rng):
         as_documents(frame(spark, "measurements", documents)),
     ).collect()
 
-    assert sorted(row.measurement_id for row in found) == list(range(len(planted)))
-    verdicts = defaultdict(Counter)
-    for row in found:
-        verdicts[planted[row.measurement_id][1]][row.person, row.role] += 1
-    crowd = verdicts.pop("anyone")
-    assert {who: list(seen) for who, seen in verdicts.items()} == {
-        "dieter": [(1, "holder")],
-        "partner": [(2, "guest")],
-        "taller twin": [(3, "guest")],
-        "visitor": [(4, "stray")],
-        "typo": [(None, "misread")],
-        "single": [(1, "holder")],
+    from_documents = [row for row in found if row.origin == "document"]
+    assert len(found) == len(from_documents) + len(entries)
+    assert Counter(row.measurement_id for row in from_documents) == Counter([*range(len(planted))] * 2)
+    verdicts = defaultdict(set)
+    for row in from_documents:
+        if row.key == "weight":
+            verdicts[planted[row.measurement_id][1]].add((row.person, row.role, row.basis))
+    assert verdicts == {
+        "dieter": {(1, "holder", "weighing")},
+        "partner": {(2, "guest", "weighing")},
+        "taller twin": {(3, "guest", "weighing")},
+        "visitor": {(4, "stray", "weighing")},
+        "typo": {(None, None, "misread")},
+        "single": {(1, "holder", "weighing")},
+        "anyone": {(None, None, "crowd")},
+    }
+
+
+def test_close_weights_side_by_side_are_two_people_and_every_reading_is_accounted_for(spark, rng):
+    people = {1: [(70, 14), (72, 38)], 2: [(60.2, None), (64.9, None)], 3: [(66, None), (69.2, None)]}
+    entries, planted = [], {}
+    for account, builds in people.items():
+        for n in range(40):
+            (kg, fat), link = builds[n % 2], dict(client_id=account, measurement_id=len(planted))
+            planted[len(planted)] = account, n % 2
+            entries.append(entry(day(n // 2), "weight", kg + rng.uniform(-0.2, 0.2), **link))
+            entries.append(entry(day(n // 2), "body_fat", fat, **link))
+    others = {
+        "ambiguous": entry(day(3), "waist", 80, client_id=1),
+        "weighing": entry(day(21), "weight", string_value="60.0", client_id=2),
+        "same day": entry(day(21), "waist", 80, client_id=2),
+        "only user": entry(None, "systolic", 120, client_id=4),
+        "no account": entry(START, "weight", 70, client_id=None),
+    }
+    walk_ins = [entry(START, "weight", 40 + n / 10, client_id=5) for n in range(600)]
+    table = frame(spark, "client_entries", [*entries, *others.values(), *others.values(), *walk_ins])
+
+    found = split_accounts(table, as_documents(frame(spark, "measurements", []))).collect()
+
+    linked = [row for row in found if row.measurement_id is not None]
+    assert len(linked) == len(entries) and {row.account_people for row in linked} == {2}
+    identities = {(*planted[row.measurement_id], row.person) for row in linked}
+    assert len(identities) == len({(account, person) for account, _, person in identities}) == 6
+    unlinked = Counter(row.basis for row in found if row.measurement_id is None)
+    assert unlinked == dict.fromkeys(others, 2) | {"crowd": len(walk_ins)}
+    without = {"ambiguous", "no account", "crowd"}
+    assert all((row.person is None) == (row.basis in without) for row in found)
+
+
+def test_texts_units_and_negative_values_match_and_sides_never_do(spark, rng):
+    entries = []
+    for client in range(100):
+        weight, arm, offset = rng.gauss(72, 12), rng.gauss(2.5, 0.4), rng.gauss(-3, 1)
+        scanned = dict(weight=weight, limb_a=arm, limb_c=arm * 1.002, t_score=offset)
+        typed = dict(weight_lb=weight * 2.2046, limb_b=arm * 1.001, bone=offset)
+        calf = rng.gauss(36, 3)
+        typed |= dict(left_calf=calf, right_calf=calf, calf=calf) | ({"kilos": weight} if client < 2 else {})
+        for values, link in ((scanned, client), (typed, None)):
+            entries += [entry(START, *item, client_id=client, measurement_id=link) for item in values.items()]
+        for key in ("note", "備註"):
+            entries.append(entry(START, key, string_value=f"remark {client % 7}", client_id=client))
+    entries += [entry(None, "weight"), entry(None, "note"), entry(START, "unused")]
+
+    found = match_names(
+        frame(spark, "client_entries", entries), as_documents(frame(spark, "measurements", []))
+    ).collect()
+
+    by_name = {row.name: row for row in found}
+    assert matches_in(found) == {
+        "weight_lb": ("weight", "constant ratio"),
+        "備註": ("note", "equal text"),
+        "bone": ("t_score", "paired values"),
+        "limb_b": ("limb_c", "paired values"),
+        "calf": ("right_calf", "paired values"),
     }
-    assert len(crowd) > 30 and sum(n for (_, role), n in crowd.items() if role == "crowd") > 380
+    assert by_name["weight_lb"].factor == pytest.approx(2.2046)
+    # limb_a would reach limb_c through limb_b, but the two come from the same documents.
+    assert (by_name["limb_a"].status, by_name["limb_a"].matched_name) == ("kept apart", "limb_b")
+    assert by_name["left_calf"].status == "kept apart"
+    assert (by_name["kilos"].status, by_name["kilos"].matched_name) == ("thin evidence", "weight")
+    assert (by_name["unused"].status, by_name["weight"].status) == ("no values", "no match")
+
+
+def test_candidates_grow_in_step_with_thousands_of_names_of_like_size(spark):
+    def candidates(count):
+        uses = spark.range(count * 4).selectExpr(
+            "string(id DIV 4) AS name",
+            "id % 4 AS client_id",
+            "DATE'2025-01-01' AS date",
+            "50 + pmod(xxhash64(id), 1000) / 100 AS number",
+            "bigint(NULL) AS text",
+            "false AS is_field",
+        )
+        names = name_evidence.profiles(uses)
+        return name_evidence.candidate_pairs(name_evidence.monthly_values(uses, names), names).count()
+
+    few, many = candidates(1000), candidates(4000)
+    assert many < 4.3 * few and many < 30 * 4000
