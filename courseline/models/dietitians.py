@@ -1,7 +1,5 @@
 """Compare dietitians after allowing for the programs they work in and for small caseloads."""
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +15,8 @@ def adjusted_effects(logs: DataFrame, classes: DataFrame, penalty: float = 10.0)
     """Ridge regression of weight loss on an intercept, a program effect and a dietitian effect.
 
     Given the level of each program (intercept plus effect), a dietitian's effect is a shrunken mean
-    of their own residuals. Substituting that leaves one unknown per program, which conjugate
-    gradients find with one aggregation per step. Dietitians, however many, stay on the cluster.
+    of their own residuals. Substituting that leaves one unknown per program, and one aggregation
+    gives the whole system for those. Dietitians, however many, stay on the cluster.
     """
     caseloads = stage(
         weight_losses(logs, classes)
@@ -33,57 +31,42 @@ def adjusted_effects(logs: DataFrame, classes: DataFrame, penalty: float = 10.0)
             F.expr(f"1 / (sum(n) + {penalty}D) AS shrink"),
         )
     )
-    program_ids, target, diagonal = _sum_per_program(
-        caseloads, "loss - n * shrink * total_loss", "n - n * shrink * n"
-    )
-
-    def with_expected_loss(levels: np.ndarray) -> DataFrame:
-        """Add the total loss that the levels of a dietitian's programs alone would give."""
-        lookup = ", ".join(f"{program}L, {level}D" for program, level in zip(program_ids, levels))
-        step = f"sum + p.n * CAST(map({lookup}) AS MAP<BIGINT, DOUBLE>)[p.program_id]"
-        return caseloads.selectExpr("*", f"aggregate(programs, 0D, (sum, p) -> {step}) AS expected")
-
-    def normal_equations(levels: np.ndarray) -> np.ndarray:
-        expecting = with_expected_loss(levels)
-        _, sizes, absorbed = _sum_per_program(expecting, "n", "n * shrink * expected")
-        return sizes * levels - absorbed + penalty * (levels - levels.mean())
-
-    levels = _conjugate_gradients(normal_equations, target, diagonal + penalty)
+    program_ids, levels = _program_levels(caseloads, penalty)
     # The program effects are penalised and the intercept is not, so they sum to zero.
-    intercept = levels.mean() if len(levels) else 0.0
-    return with_expected_loss(levels).selectExpr(
+    intercept = sum(levels) / max(1, len(levels))
+    level_of = F.map_from_arrays(
+        F.lit(program_ids).cast("array<bigint>"), F.lit(levels).cast("array<double>")
+    )
+    expected = F.aggregate(
+        "programs", F.lit(0.0), lambda total, own: total + own["n"] * level_of[own["program_id"]]
+    )
+    return caseloads.select(
         "user_id",
         "enrolment_count",
-        "total_loss / enrolment_count AS mean_loss_pct",
-        f"{intercept}D + shrink * (total_loss - expected) AS adjusted_loss_pct",
+        F.expr("total_loss / enrolment_count AS mean_loss_pct"),
+        (intercept + F.col("shrink") * (F.col("total_loss") - expected)).alias("adjusted_loss_pct"),
     )
 
 
-def _sum_per_program(caseloads: DataFrame, *terms: str) -> list[np.ndarray]:
-    """The sorted program ids and, for each term, its sum over every program's dietitians."""
-    sums = (
-        caseloads.selectExpr("*", "inline(programs)")
-        .groupBy("program_id")
-        .agg(*(F.expr(f"double(sum({term}))") for term in terms))
+def _program_levels(caseloads: DataFrame, penalty: float) -> tuple[list[int], list[float]]:
+    """Solve the normal equations, which have one term per two programs that share a dietitian."""
+    terms = (
+        caseloads.selectExpr("*", "explode(programs) AS own")
+        .selectExpr("*", "explode(programs) AS other")
+        .groupBy("own.program_id", "other.program_id")
+        .agg(
+            F.expr("sum(own.n * shrink * other.n)"),
+            F.expr("sum(own.n)"),
+            F.expr("sum(own.loss - own.n * shrink * total_loss)"),
+        )
+        .collect()
     )
-    rows = sorted(sums.collect())
-    return [np.array([row[at] for row in rows]) for at in range(1 + len(terms))]
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float = 1e-11,
-) -> np.ndarray:
-    """Solve multiply(x) = target for a positive definite system, preconditioned by its diagonal."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > tolerance**2 * first_error:
-        product = multiply(direction)
-        step = error / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        last_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / last_error * direction
-    return solution
+    place = {program: at for at, program in enumerate(sorted({term[0] for term in terms}))}
+    system = penalty * (np.eye(len(place)) - 1 / max(1, len(place)))
+    target = np.zeros(len(place))
+    for own, other, absorbed, size, loss in terms:
+        system[place[own], place[other]] -= absorbed
+        if own == other:
+            system[place[own], place[own]] += size
+            target[place[own]] = loss
+    return list(place), np.linalg.solve(system, target).tolist()
