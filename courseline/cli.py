@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courseline import catalog
 from courseline.functions.dates import parse_run_date
 from courseline.operators.enrolments import course_windows, due_enrolments
-from courseline.plans import class_log, log_upkeep, snapshot, weekly_results
+from courseline.plans import class_log, export, log_upkeep, restatement, snapshot, weekly_results
+from courseline.plans.reading_archive import ReadingStore
 from courseline.schemas import BACKFILL_REQUESTS
 from courseline.session import build_session
 from courseline.sources.database import Database, DatabaseLog, DatabaseSource
@@ -116,6 +117,26 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     log_upkeep.refresh_log(_warehouse(spark, args).log, classes, orders)
 
 
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Repair the stored log from its sources, and list the weekly results that change."""
+    source, warehouse = _source(spark, args), _warehouse(spark, args)
+    _deliver(restatement.restate_log(source, warehouse, args.kept_from), args)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Release the stored log's numbers under pseudonyms."""
+    logs = _warehouse(spark, args).log.read()
+    export.export_log(logs, args.output, args.secret_file.read_bytes(), args.min_clients)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move old entries and documents from the warehouse's live tables to its archive."""
+    source, store = _source(spark, args), ReadingStore(_warehouse(spark, args))
+    if args.load:
+        store.load(source)
+    store.archive(*source.tables("classes", "class_orders"), args.cutoff)
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables into a new data folder and show what was copied."""
     snapshot.take_snapshot(_source(spark, args), args.output)
@@ -199,6 +220,16 @@ def build_parser() -> argparse.ArgumentParser:
     weekly = add("weekly", _weekly, warehouse)
     weekly.add_argument("--merge", metavar="PATH", help="Parquet files of late log rows")
     add("refresh", _refresh, source, warehouse)
+    restate = add("restate", _restate, source, warehouse)
+    restate.add_argument("kept_from", type=parse_run_date, help="YYYYMMDD since which sources are whole")
+    restate.add_argument("--output", help=_OUTPUT_HELP)
+    release = add("export", _export, warehouse)
+    release.add_argument("--secret-file", type=Path, required=True, help="the key of the pseudonyms")
+    release.add_argument("--min-clients", type=int, default=export.MIN_CLIENTS, help="per cohort")
+    release.add_argument("--output", required=True, help="a new folder")
+    archive = add("archive", _archive, source, warehouse)
+    archive.add_argument("cutoff", type=parse_run_date, help="YYYYMMDD; earlier rows may move")
+    archive.add_argument("--load", action="store_true", help="first append the source's readings")
     add("snapshot", _snapshot, source).add_argument("--output", required=True, help="a new folder")
 
     stream = add("stream", _stream, source)

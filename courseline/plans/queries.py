@@ -5,6 +5,7 @@ or restarted here. For production, call the jobs themselves or use the command l
 """
 
 import datetime
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from courseline.functions.dates import BASELINE_DAY, RunDate, parse_run_date
 from courseline.functions.metrics import HAND_TYPED_SOURCES
 from courseline.operators.log_rows import split_rejects
 from courseline.operators.weekly import WEEKLY_KEY, all_as_text
-from courseline.plans import class_log, log_upkeep, snapshot
+from courseline.plans import class_log, export, log_upkeep, reading_archive, restatement, snapshot
 from courseline.plans.inputs import history_inputs
 from courseline.plans.weekly_results import merge_late_rows, rebuild_results, run_nightly
 from courseline.schemas import LOG_COLUMNS
@@ -25,6 +26,9 @@ from courseline.sources.warehouse import Warehouse
 
 # A run date on which eight-week classes end after crossing New Year.
 REHEARSAL_DATE = "20250113"
+# The first day of which raw readings are still kept, and the day before which they may be archived.
+READINGS_KEPT_FROM = "20240701"
+ARCHIVE_CUTOFF = "20250101"
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Source, Warehouse]:
@@ -162,3 +166,35 @@ def weekly_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(all_as_text(changed), WEEKLY_KEY, "left")
         .select(*LOG_COLUMNS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
     )
+
+
+def class_log_restatement(
+    spark: SparkSession, data_dir: str, kept_from: RunDate = READINGS_KEPT_FROM
+) -> DataFrame:
+    """The weekly results that change when an unreliably loaded log is repaired from its sources."""
+    source, warehouse = _open(spark, data_dir)
+    warehouse.log.append_new(source.table("class_logs").unionByName(source.table("recent_logs")))
+    rebuild_results(warehouse.log.read(), warehouse.results)
+    changed = restatement.restate_log(source, warehouse, kept_from)
+    return changed.unionByName(restatement.restate_log(source, warehouse, kept_from))
+
+
+def pseudonymous_log_export(
+    spark: SparkSession, data_dir: str, secret: bytes | None = None
+) -> DataFrame:
+    """The log's numbers under pseudonyms and without small cohorts, as released to analysts."""
+    location, logs = new_location(spark, "export"), TableSource(spark, data_dir).table("class_logs")
+    export.export_log(logs, location, secret or secrets.token_bytes())
+    return spark.read.parquet(location)
+
+
+def raw_reading_archive(
+    spark: SparkSession, data_dir: str, cutoff: RunDate = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Live and archived rows per month, after old readings that no class needs were moved."""
+    source, warehouse = _open(spark, data_dir)
+    store = reading_archive.ReadingStore(warehouse)
+    store.load(source)
+    for _ in range(2):
+        store.archive(*source.tables("classes", "class_orders"), cutoff)
+    return store.summary()
