@@ -4,23 +4,25 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courseline import duckdb_sql
 from courseline.catalog import named_queries
-from courseline.sources.scratch import Scratch
+from courseline.sources.warehouse import WarehouseTable
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
 from tests.comparing import assert_same_table, connect, plan_of
 
 STATED = [name for name in named_queries() if name in duckdb_sql.statement_names()]
 
-# SQL cannot state a prediction, but it can state the cases that a model is asked about.
+# SQL cannot state a prediction or a pseudonym, but it can state the cases that get one.
 CASES = {
     "final_weight_forecast": "forecast_cases",
     "dropout_risk": "dropout_cases",
     "weight_trajectory_clusters": "weight_curves",
     "limb_muscle_estimate": "muscle_cases",
     "provider_inference": "provider_cases",
+    "pseudonymous_log_export": "released_readings",
 }
 
 # Rows passing through Python, joins without a key, and windows without a partition.
@@ -39,14 +41,20 @@ def data_dir(sample_tables, tmp_path_factory):
 
 
 @pytest.fixture
-def staged_plans(monkeypatch):
-    plans, stage = [], Scratch.stage
+def written_plans(monkeypatch):
+    """The plans of everything that is staged, upserted, rewritten or inserted."""
+    plans, write, arrange = [], DataFrameWriter.parquet, WarehouseTable._arranged
 
-    def recording_stage(scratch, rows):
-        plans.append(plan_of(rows))
-        return stage(scratch, rows)
+    def recording_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
 
-    monkeypatch.setattr(Scratch, "stage", recording_stage)
+    def recording_arrange(table, rows):
+        plans.append(plan_of(arrange(table, rows)))
+        return arrange(table, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(WarehouseTable, "_arranged", recording_arrange)
     return plans
 
 
@@ -58,13 +66,13 @@ def test_the_plan_check_notices_what_it_is_meant_to(spark):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_statement(spark, data_dir, staged_plans, name):
+def test_query_returns_the_rows_of_its_statement(spark, data_dir, written_plans, name):
     result = named_queries()[name](spark, data_dir)
     expected = connect(data_dir).sql(duckdb_sql.statement(name)).to_arrow_table()
 
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
-    for plan in [*staged_plans, plan_of(result)]:
+    for plan in [*written_plans, plan_of(result)]:
         assert not UNSCALABLE.search(plan), plan
 
 
