@@ -35,32 +35,36 @@ _PASSAGES = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, group_size: int = 100_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 13, group_size: int = 100_000, waves: int = 2
+) -> DataFrame:
     """Drop each word inside `window` consecutive words that a document with a smaller id also has.
 
     Returns `doc_id`, `repeats` (word `start`, exclusive `end`, and the `first_doc` that has them),
     `n_words`, `n_removed`, and the kept words as `text` with single spaces. Words are compared
-    exactly, and on the input. A task builds the subtrees of about `group_size` suffixes at a time.
+    exactly, and on the input. A task builds the subtrees of about `group_size` suffixes at a time,
+    and more `waves` of groups need less disk; neither affects the result.
 
     Every input row gives one result row. A null text is empty, and a text shorter than the window
     stays whole. Repeats within one document stay, as do those between rows with the same id. A row
     without an id has no place in the order: it loses no words and causes no removals.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if min(window, group_size, waves) < 1:
+        raise ValueError("window, group_size and waves must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     with workspace(docs.sparkSession) as scratch:
         occurrences = _candidate_passages(texts.where("doc_id IS NOT NULL"), window, scratch)
         passages = scratch.stage(
-            occurrences.groupBy("passage", "n_words", "text").agg(
-                F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-            )
+            occurrences.groupBy("digest", "n_words", "text")
+            .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+            .withColumn("passage", F.monotonically_increasing_id())
         )
-        found = scratch.stage(maximal_repeats(passages, window, group_size, scratch))
+        in_passages = maximal_repeats(passages, window, group_size, waves, scratch)
+        found = scratch.stage(in_passages.join(passages.select("passage", "digest"), "passage"))
         repeat = F.expr("struct(position + start AS start, position + end AS end, first_doc)")
         repeats = stage(
-            lookup_join(occurrences.drop("text"), found, ["passage"])
+            lookup_join(occurrences.drop("text"), found, ["digest"])
             .where("first_doc < doc_id")
             .groupBy("doc_id", "text_key")
             .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
@@ -88,7 +92,7 @@ def _candidate_passages(texts: DataFrame, window: int, scratch: Scratch) -> Data
     return scratch.stage(
         texts.join(suspects, "doc_id")
         .mapInArrow(partial(_passages, window=window), from_arrow_schema(_PASSAGES))
-        .withColumns({"passage": F.unhex(F.md5("text")), "text": F.col("text").cast("string")})
+        .withColumns({"digest": F.unhex(F.md5("text")), "text": F.col("text").cast("string")})
     )
 
 

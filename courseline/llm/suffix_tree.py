@@ -1,35 +1,45 @@
 """A suffix tree over words, built as independent subtrees under variable-length prefixes."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.llm.staging import lookup_join
 from courseline.sources.scratch import Scratch
 
-_LEAF_COLUMNS = "passage binary, offset int, first_doc long"
+_LEAF_COLUMNS = "passage long, offset int, first_doc long"
 
 
-def maximal_repeats(passages: DataFrame, depth: int, group_size: int, scratch: Scratch) -> DataFrame:
+def maximal_repeats(
+    passages: DataFrame, depth: int, group_size: int, waves: int, scratch: Scratch
+) -> DataFrame:
     """The stretches of at least `depth` words that occur in more than one document.
 
-    `passages` has one row per distinct `passage` key: its `text` with single spaces, `n_words`, and
+    `passages` has one row per numbered `passage`: its `text` with single spaces, `n_words`, and
     the `first_doc` and `last_doc` that contain it. Returns `passage`, `start`, `end` (exclusive)
     and the `first_doc` in which the stretch occurs, if that comes before the passage's `last_doc`.
 
     The tree is not grown below `depth`, so a suffix travels with that many words and no task needs
     the corpus. A longer repeat reaches a deep node from each of its positions, and is put together
-    from these consecutive leaves.
+    from these consecutive leaves. Suffixes are still `depth` times as large as their text, so the
+    groups are built in `waves`, and only one wave's suffixes lie on disk at a time.
     """
-    leaves = (
-        _suffix_groups(passages, depth, group_size, scratch)
-        .groupBy("group")
-        .applyInArrow(lambda suffixes: _deep_leaves(suffixes, depth), _LEAF_COLUMNS)
-    )
+    suffixes = _suffix_groups(passages, depth, group_size, scratch)
+    built = [
+        scratch.stage(
+            suffixes.where(F.col("group") % waves == wave)
+            .withColumn("suffix", F.array_join("suffix", " "))
+            .groupBy("group")
+            .applyInArrow(lambda group: _deep_leaves(group, depth), _LEAF_COLUMNS)
+        )
+        for wave in range(waves)
+    ]
+    leaves = reduce(DataFrame.unionByName, built)
     along = Window.partitionBy("passage", "first_doc").orderBy("offset")
     return (
         leaves.withColumn("run", F.col("offset") - F.row_number().over(along))
@@ -44,12 +54,16 @@ def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Sc
 
     A prefix starts as one word, and is lengthened for as long as too many suffixes begin with it.
     """
+
+    def prefix_of(length: int) -> Column:
+        return F.xxhash64(F.slice("suffix", 1, length))
+
     suffixes = (
         passages.withColumn("words", F.split("text", " "))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
-        .withColumn("suffix", F.array_join(F.slice("words", F.col("offset") + 1, depth), " "))
+        .withColumn("suffix", F.slice("words", F.col("offset") + 1, depth))
         .select("passage", "offset", "suffix", "first_doc", "last_doc")
-        .withColumn("prefix", F.xxhash64(F.substring_index("suffix", " ", 1)))
+        .withColumn("prefix", prefix_of(1))
     )
     for length in (2**power for power in range((depth - 1).bit_length() + 1)):
         crowded = scratch.stage(
@@ -61,7 +75,7 @@ def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Sc
         if crowded.isEmpty():
             break
         if length < depth:
-            refined = {"prefix": F.xxhash64(F.substring_index("suffix", " ", 2 * length))}
+            refined = {"prefix": prefix_of(2 * length)}
         else:
             # This is a single deep node. Its leaves take its first document along and spread out.
             refined = {"prefix": F.xxhash64("passage", "offset"), "first_doc": F.col("earliest")}
@@ -88,8 +102,10 @@ def _deep_leaves(suffixes: pa.Table, depth: int) -> pa.Table:
     nodes = np.zeros(len(symbols), np.int64)
     for level in range(depth):
         edges = nodes * len(words.dictionary) + symbols[leaves, level]
-        _, member, nodes = np.unique(edges, return_index=True, return_inverse=True)
-        earliest, latest = first_doc[leaves[member]], last_doc[leaves[member]]
+        nodes = pa.array(edges).dictionary_encode().indices.to_numpy().astype(np.int64)
+        earliest = np.empty(len(leaves), np.int64)
+        earliest[nodes] = first_doc[leaves]
+        latest = earliest.copy()
         np.minimum.at(earliest, nodes, first_doc[leaves])
         np.maximum.at(latest, nodes, last_doc[leaves])
         shared = (earliest < latest)[nodes]
