@@ -102,7 +102,8 @@ def cluster_trajectories(logs: DataFrame, clusters: int = 5, seed: int = 0) -> D
         for name, days in _FORTNIGHTS.items()
     )
     curves = stage(day_weights(logs).groupBy(*ENROLMENT_KEY).agg(*percentages).dropna())
-    if curves.isEmpty():
+    # With no two curves to tell apart there is nothing to fit, and MLlib fails on a single centre.
+    if len(curves.select(*_FORTNIGHTS).distinct().take(2)) < 2:
         return curves.withColumn("cluster", F.lit(0))
     assembler = VectorAssembler(inputCols=list(_FORTNIGHTS), outputCol="features")
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(assembler.transform(curves))
