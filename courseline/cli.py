@@ -221,10 +221,10 @@ def build_parser() -> argparse.ArgumentParser:
     weekly.add_argument("--merge", metavar="PATH", help="Parquet files of late log rows")
     add("refresh", _refresh, source, warehouse)
     restate = add("restate", _restate, source, warehouse)
-    restate.add_argument("kept_from", type=parse_run_date, help="YYYYMMDD since which sources are whole")
+    restate.add_argument("kept_from", type=parse_run_date, help="YYYYMMDD of the first readings")
     restate.add_argument("--output", help=_OUTPUT_HELP)
     release = add("export", _export, warehouse)
-    release.add_argument("--secret-file", type=Path, required=True, help="the key of the pseudonyms")
+    release.add_argument("--secret-file", type=Path, required=True, help="keys the pseudonyms")
     release.add_argument("--min-clients", type=int, default=export.MIN_CLIENTS, help="per cohort")
     release.add_argument("--output", required=True, help="a new folder")
     archive = add("archive", _archive, source, warehouse)

@@ -88,7 +88,7 @@ def _name_uses(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """Every use of a name, with its value as a `number` or else as the hash of its `text`."""
     value = value_text(F.col("number_value"), F.col("string_value")).alias("value")
     keys = entries.select(*DOCUMENT_LINK, "key", value, F.lit(False).alias("is_field"))
-    fields = explode_fields(documents).selectExpr(*DOCUMENT_LINK, "key", "value", "true AS is_field")
+    fields = explode_fields(documents).withColumn("is_field", F.lit(True)).select(*keys.columns)
     words = F.lower(F.trim(F.replace("value", F.lit("'"))))
     return (
         keys.unionByName(fields)
@@ -139,7 +139,9 @@ def _with_vetoes(pairs: DataFrame, names: DataFrame, delivered: DataFrame) -> Da
     )
 
 
-def _groups(links: DataFrame, names: DataFrame, delivered: DataFrame, scratch: Scratch) -> DataFrame:
+def _groups(
+    links: DataFrame, names: DataFrame, delivered: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Add each name's `proposed_name`, the end of its chain of links.
 
     Two names that must stay apart can still meet through a third. Then the link of the one that

@@ -84,7 +84,7 @@ def candidate_pairs(monthly: DataFrame, names: DataFrame) -> DataFrame:
         .join(monthly.groupBy("name").agg(F.expr("count(*) AS months")), "name")
         .where("20 * meetings >= months")
     )
-    # Each name lies in two overlapping bands of size. Well-sampled names also meet among themselves.
+    # Each name lies in two overlapping bands of size. Well-sampled ones also meet on their own.
     banded = (
         names.where("numbers > 0")
         .withColumn("size", F.expr("floor(10 * asinh(median))"))
@@ -95,7 +95,7 @@ def candidate_pairs(monthly: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs whose values agree: the `evidence`, its `value_gap` and `factor`, and if it `is_firm`.
+    """The pairs whose values agree, with `evidence`, `value_gap`, `factor` and `is_firm`.
 
     Agreement is firm if chance would hardly produce it, even with this many names to choose from.
     """
@@ -105,50 +105,11 @@ def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> Da
     limits = described.selectExpr(*PAIR, "least(a.spread, b.spread) AS spread")
     needed_surprise = F.ln(F.lit(100.0 * max(1, names.count())))
 
-    def finding(evidence: str, holds: Column, is_firm: Column, gap: Column, factor: Column) -> Column:
-        parts = dict(is_firm=is_firm, evidence=F.lit(evidence), value_gap=gap, factor=factor)
-        return F.when(holds, F.struct(*(part.alias(name) for name, part in parts.items())))
-
-    def by_clients(evidence: str, agreeing: str, compared: str, gap: Column) -> Column:
-        share = F.try_divide(agreeing, compared)
-        is_firm = F.col(compared) * _surprise(share) >= needed_surprise
-        return finding(evidence, share >= 0.5, is_firm, gap, F.lit(1.0))
-
-    # The ratio is judged by the half of the clients between its quartiles. Two metrics that never
-    # vary always have a constant ratio, which says nothing.
-    factor = F.expr("ratios[1]")
-    narrowness = "greatest(try_divide(abs(a.median), a.spread), try_divide(abs(b.median), b.spread))"
-    ratio_gap = F.expr(f"try_divide(ratios[2] - ratios[0], 2 * ratios[1]) * greatest({narrowness}, 1)")
-    is_exact = ratio_gap <= _MAX_GAP_OF_UNKNOWN_UNIT
-    is_unit = F.exists(
-        F.lit([float(unit) for unit in UNIT_FACTORS]),
-        lambda unit: F.abs(F.abs(F.ln(factor)) - F.abs(F.ln(unit))) <= 0.02,
-    )
-    ratio_surprise = F.col("number_clients") * _surprise(F.when(is_exact, 1.0).otherwise(0.5))
-
-    apart = " + ".join(f"abs(a.percentiles[{n}] - b.percentiles[{n}])" for n in range(len(_PERCENTILES)))
-    percentile_gap = F.expr(f"try_divide({apart}, {len(_PERCENTILES)} * least(a.spread, b.spread))")
-    numbers = F.least("a.numbers", "b.numbers")
-    allowed_gap = _MAX_BIAS + F.least(2 / F.sqrt(numbers), F.lit(_MAX_GAP))
-
     findings = F.array(
-        by_clients("equal text", "equal_texts", "text_clients", F.lit(0.0)),
-        by_clients("paired values", "close_levels", "number_clients", F.col("level_gap")),
-        finding(
-            "constant ratio",
-            F.expr("ratios[0] > 0 AND a.spread * b.spread > 0")
-            & (is_exact | (is_unit & (ratio_gap <= _MAX_GAP))),
-            ratio_surprise >= needed_surprise,
-            ratio_gap,
-            factor,
-        ),
-        finding(
-            "distribution",
-            percentile_gap <= allowed_gap,
-            _is_well_sampled(numbers),
-            percentile_gap,
-            F.lit(1.0),
-        ),
+        _agreeing("equal text", "equal_texts", "text_clients", F.lit(0.0), needed_surprise),
+        _agreeing("paired values", "close_levels", "number_clients", F.col("gap"), needed_surprise),
+        _constant_ratio(needed_surprise),
+        _same_distribution(),
     )
     return (
         described.join(_client_agreement(limits, monthly), PAIR, "left")
@@ -157,6 +118,43 @@ def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> Da
     )
 
 
+def _finding(evidence: str, holds: Column, is_firm: Column, gap: Column, factor: Column) -> Column:
+    parts = dict(is_firm=is_firm, evidence=F.lit(evidence), value_gap=gap, factor=factor)
+    return F.when(holds, F.struct(*(part.alias(name) for name, part in parts.items())))
+
+
+def _agreeing(evidence: str, agreeing: str, compared: str, gap: Column, needed: Column) -> Column:
+    share = F.try_divide(agreeing, compared)
+    is_firm = F.col(compared) * _surprise(share) >= needed
+    return _finding(evidence, share >= 0.5, is_firm, gap, F.lit(1.0))
+
+
+def _constant_ratio(needed: Column) -> Column:
+    """Judge a ratio by the clients between its quartiles. Metrics that never vary prove nothing."""
+    factor, varies = F.expr("ratios[1]"), F.expr("ratios[0] > 0 AND a.spread * b.spread > 0")
+    narrowness = (F.expr(f"try_divide(abs({name}.median), {name}.spread)") for name in "ab")
+    scatter = F.expr("try_divide(ratios[2] - ratios[0], 2 * ratios[1])")
+    gap = scatter * F.greatest(*narrowness, F.lit(1))
+    is_exact = gap <= _MAX_GAP_OF_UNKNOWN_UNIT
+    is_unit = F.exists(
+        F.lit([float(unit) for unit in UNIT_FACTORS]),
+        lambda unit: F.abs(F.abs(F.ln(factor)) - F.abs(F.ln(unit))) <= 0.02,
+    )
+    holds = varies & (is_exact | (is_unit & (gap <= _MAX_GAP)))
+    surprise = F.col("number_clients") * _surprise(F.when(is_exact, 1.0).otherwise(0.5))
+    return _finding("constant ratio", holds, surprise >= needed, gap, factor)
+
+
+def _same_distribution() -> Column:
+    gaps = [
+        F.expr(f"abs(a.percentiles[{n}] - b.percentiles[{n}])") for n in range(len(_PERCENTILES))
+    ]
+    gap = F.try_divide(sum(gaps) / len(gaps), F.least("a.spread", "b.spread"))
+    numbers = F.least("a.numbers", "b.numbers")
+    allowed = _MAX_BIAS + F.least(F.try_divide(F.lit(2), F.sqrt(numbers)), F.lit(_MAX_GAP))
+    return _finding("distribution", gap <= allowed, _is_well_sampled(numbers), gap, F.lit(1.0))
+
+
 def _neighbours(rows: DataFrame, among: Sequence[str], order: str) -> DataFrame:
     """Each name with the next few in an order, the less used of the two first."""
     in_order, own = Window.partitionBy(*among).orderBy(order, "name"), F.struct("uses", "name")
@@ -189,7 +187,7 @@ def _client_agreement(pairs: DataFrame, monthly: DataFrame) -> DataFrame:
             F.expr("count_if(equal_share >= 0.5) AS equal_texts"),
             F.expr("count(gap) AS number_clients"),
             F.expr(f"count_if(gap <= {_MAX_GAP} * spread) AS close_levels"),
-            F.expr("coalesce(try_divide(percentile_approx(gap, 0.5), spread), 0) AS level_gap"),
+            F.expr("coalesce(try_divide(percentile_approx(gap, 0.5), spread), 0) AS gap"),
             F.when(F.count("ratio") > 2, quartiles).alias("ratios"),
         )
     )

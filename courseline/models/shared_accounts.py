@@ -59,7 +59,9 @@ def split_accounts(
     people = scratch.stage(_number_people(_follow(followed)))
 
     seen = people.groupBy(*_DAY).agg(F.expr("collect_list(struct(build, person, role)) AS seen"))
-    regulars = people.groupBy("client_id").agg(F.expr("max(if(role = 'stray', 1, person)) AS regulars"))
+    regulars = people.groupBy("client_id").agg(
+        F.expr("max(if(role = 'stray', 1, person)) AS regulars")
+    )
     accounts = (
         days.groupBy("client_id")
         .agg(F.expr("avg(int(is_crowded)) >= 0.5 AS is_crowd"))
@@ -93,10 +95,12 @@ def _with_builds(readings: DataFrame) -> DataFrame:
     """Add the `build` that each reading was taken with, if it is a weight or came with just one."""
 
     def plausible(metrics: list[str], bounds: tuple[int, int]) -> Column:
-        return F.when(F.col("metric").isin(metrics) & F.col("number").between(*bounds), F.col("number"))
+        number = F.col("number")
+        return F.when(F.col("metric").isin(metrics) & number.between(*bounds), number)
 
     own_kg, is_weight = plausible([WEIGHT], PLAUSIBLE_WEIGHT), F.col("metric") == WEIGHT
     implied_cm = 100 * F.sqrt(F.col("kg") / F.col("bmi"))
+    cm = F.coalesce("cm", F.when(implied_cm.between(*_PLAUSIBLE_HEIGHT), implied_cm))
     weighings = (
         readings.groupBy(*DOCUMENT_LINK)
         .agg(
@@ -107,7 +111,7 @@ def _with_builds(readings: DataFrame) -> DataFrame:
             F.max(plausible(["bmi"], (1, 200))).alias("bmi"),
         )
         .where("least_kg = kg")
-        .withColumn("cm", F.coalesce("cm", F.when(implied_cm.between(*_PLAUSIBLE_HEIGHT), implied_cm)))
+        .withColumn("cm", cm)
     )
     kg = F.when(is_weight, own_kg).otherwise(F.col("kg"))
     build = F.struct(F.round(kg, 1), F.round("fat"), F.round("cm")).cast(_BUILD)
@@ -160,12 +164,13 @@ def _fit(person: Column, sighting: Column, track: Column) -> Column:
         F.coalesce(F.abs(sighting["build"][name] - person["build"][name]) / limit, F.lit(0.0))
         for name, limit in allowed.items()
     ]
-    cost = sum((3 * strain) ** 2 for strain in strains) + 2 * F.ln(allowed["kg"] / person["sightings"])
+    misfit = sum((3 * strain) ** 2 for strain in strains)
+    cost = misfit + 2 * F.ln(allowed["kg"] / person["sightings"])
     return F.when(F.greatest(*strains) <= 1, F.struct(cost.alias("cost"), track.alias("track")))
 
 
 def _updated(person: Column, sighting: Column) -> Column:
-    """A person, or nobody, after a sighting. Half of their old measures stay, to smooth out noise."""
+    """A person, or nobody, after a sighting. Recent measures are averaged, to smooth out noise."""
     recent = F.datediff(sighting["date"], person["date"]) <= 7
     measures = []
     for name in _TOLERANCES:

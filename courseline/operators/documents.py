@@ -12,7 +12,7 @@ from courseline.operators.readings import enrolled_entries, is_placed
 # An entry belongs to a document only if it agrees on all three.
 DOCUMENT_LINK = ["measurement_id", "client_id", "date"]
 
-# However many documents are requested, the list of their hash slots stays small enough to broadcast.
+# However many documents are requested, their hash slots stay few enough to broadcast.
 _REQUEST_SLOTS = 1 << 21
 
 

@@ -33,10 +33,10 @@ def export_log(
 ) -> LeftOut:
     """Write the distinct numeric readings of a log to a new folder, and say what was left out.
 
-    `subject` stands for the client and `enrolment` for the client in one class. Both are the same in
-    every export under one secret, and cannot be worked out from the ids without it. A *cohort* is a
-    program's readings of one metric from the classes that start in one quarter. Cohorts of fewer
-    than `min_clients` are withheld, since their members could be recognised.
+    `subject` stands for the client and `enrolment` for the client in one class. Both are the same
+    in every export under one secret, and cannot be worked out from the ids without it. A *cohort*
+    is a program's readings of one metric from the classes that start in one quarter. Cohorts of
+    fewer than `min_clients` are withheld, since their members could be recognised.
     """
     pads = _key_pads(logs.sparkSession, secret)
     with Scratch(logs.sparkSession) as scratch:
@@ -67,7 +67,7 @@ def export_log(
 
 
 def _key_pads(spark: SparkSession, secret: bytes) -> Column:
-    """The two padded keys of HMAC (RFC 2104). As data and not literals, they show in no plan or log."""
+    """The padded keys of HMAC (RFC 2104), as data: literals would show in plans and event logs."""
     if not secret:
         raise ValueError("the secret must not be empty")
     key = hashlib.sha256(secret).digest() if len(secret) > _HASH_BLOCK_BYTES else secret

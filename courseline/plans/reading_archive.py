@@ -35,8 +35,8 @@ class ReadingStore:
             order = ("month_start", "date", client)
             live = StructType([*TABLE_SCHEMAS[name]]).add("month_start", "date")
             archived = StructType([*live]).add("moved_from", "string")
-            self.live[name] = warehouse.table(name, live, "Readings in use", order)
-            self.archived[name] = warehouse.table(f"{name}_archive", archived, "Old readings", order)
+            self.live[name] = warehouse.table(name, live, "Rows in use", order)
+            self.archived[name] = warehouse.table(f"{name}_archive", archived, "Moved rows", order)
 
     def load(self, source: Source) -> None:
         """Append all readings of a source to the live tables."""
@@ -62,7 +62,9 @@ class ReadingStore:
             reduce(DataFrame.union, parts)
             .toDF("table_name", "place", "month_start", "client_id")
             .groupBy("table_name", "place", "month_start")
-            .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT client_id) AS client_count"))
+            .agg(
+                F.expr("count(*) AS row_count"), F.expr("count(DISTINCT client_id) AS client_count")
+            )
         )
 
     def _move(self, name: str, holds: DataFrame, cutoff: datetime.date, scratch: Scratch) -> None:

@@ -26,14 +26,16 @@ def restate_log(source: Source, warehouse: Warehouse, kept_from: RunDate) -> Dat
 
     The sources hold the readings from the day `kept_from` on. Stored rows of earlier days or of
     classes that ended earlier cannot be checked, and stay. A row is archived before it is removed,
-    and the results are compared with the log as it then is, so a job that stops anywhere is finished
-    by running it again. Only the finish dates that differ are rewritten.
+    and the results are compared with the log as it then is, so a job that stops anywhere is
+    finished by running it again. Only the finish dates that differ are rewritten.
     """
     log = warehouse.log
     with Scratch(warehouse.spark) as scratch:
         accepted, _ = split_rejects(log_candidates(history_inputs(source, scratch), scratch))
         rebuilt = scratch.stage(with_scores(accepted))
-        found = scratch.stage(discrepancies(log.read(), rebuilt, parse_run_date(kept_from), scratch))
+        found = scratch.stage(
+            discrepancies(log.read(), rebuilt, parse_run_date(kept_from), scratch)
+        )
         withdrawn = found.where("status != 'missing'")
         dates = finish_dates(withdrawn)
         warehouse.withdrawn.append_new(withdrawn, dates)

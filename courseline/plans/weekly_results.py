@@ -54,9 +54,15 @@ def restate_results(logs: DataFrame, results: WarehouseTable) -> DataFrame:
     """`rebuild_results`, returning as text each record that was 'added', 'removed' or 'revised'."""
     changes = stage(_differences(as_log_types(results.read()), logs))
     _apply(results, changes)
-    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END"
-    sides = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in ("date", "value"))
-    return all_as_text(changes.selectExpr(*WEEKLY_KEY, f"{outcome} AS outcome", *sides))
+    described = changes.selectExpr(
+        *WEEKLY_KEY,
+        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'revised')) AS outcome",
+        "old.date AS old_date",
+        "old.value AS old_value",
+        "new.date AS new_date",
+        "new.value AS new_value",
+    )
+    return all_as_text(described)
 
 
 def merge_late_rows(results: WarehouseTable, late_rows: DataFrame) -> DataFrame:

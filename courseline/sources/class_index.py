@@ -32,7 +32,9 @@ class ClassIndex:
     def catch_up(self) -> None:
         """Read the class ids of the partitions that were written since the last call."""
         indexed = {version for (version,) in self._read().select("version").distinct().collect()}
-        stale = {day: version for day, version in self._versions().items() if version not in indexed}
+        stale = {
+            day: version for day, version in self._versions().items() if version not in indexed
+        }
         if not stale:
             return
         version_of = F.map_from_arrays(F.lit(list(stale)), F.lit(list(stale.values())))
@@ -51,4 +53,4 @@ class ClassIndex:
         for path in sorted(self._table.files()):
             day, name = _DATED_FILE.search(path).groups()
             files[day].append(name)
-        return {day: hashlib.sha256(f"{day}{names}".encode()).hexdigest() for day, names in files.items()}
+        return {day: hashlib.sha256(f"{day}{files[day]}".encode()).hexdigest() for day in files}

@@ -68,7 +68,7 @@ class WarehouseTable:
 
     New rows are appended. To change stored rows, their partitions are written anew under
     `_rewrites` and the catalog is pointed there, so read the table by its name and not by its path.
-    A table takes one writer at a time. It is partitioned by the first column of `file_order`, a date.
+    A table takes one writer at a time. The first column of `file_order` partitions it by date.
     """
 
     def __init__(

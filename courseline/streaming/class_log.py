@@ -86,8 +86,8 @@ def live_backfill(
         dates, *ids = batch.selectExpr(
             "collect_set(date)", "min(measurement_id)", "max(measurement_id)"
         ).first()
-        nearby_entries = entries.where(on_dates("date", dates) & F.col("measurement_id").between(*ids))
-        orphans = documents.course_orphans(enrolments, batch, nearby_entries)
+        may_match = on_dates("date", dates) & F.col("measurement_id").between(*ids)
+        orphans = documents.course_orphans(enrolments, batch, entries.where(may_match))
         with Scratch(spark) as scratch:
             append_logs(scratch.stage(documents.backfill_rows(orphans)), log, rejects)
 

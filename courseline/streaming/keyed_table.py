@@ -21,7 +21,8 @@ class KeyedTable:
     `partition` is an expression over the keys with few values, such as their week. A batch writes
     only the partitions that it changes, and can read only those that it needs. Reading takes each
     key's latest change, and to keep that cheap a partition's `snapshot_every`-th change writes it
-    whole. A folder counts only once it is complete, so an interrupted or replayed batch is harmless.
+    whole. A folder counts only once it is complete, so an interrupted or replayed batch is
+    harmless.
     """
 
     def __init__(
@@ -43,11 +44,14 @@ class KeyedTable:
         # Complete folders never change, so each is listed once.
         self._contents: dict[str, dict[str, str]] = {}
 
-    def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows, or those that the batch with the id `before` found, or some of them."""
         live = self._live_paths(before)
         wanted = live if partitions is None else partitions
-        return self._resolve([path for name in wanted for path in live[name]]).select(*self._columns)
+        paths = [path for name in wanted for path in live[name]]
+        return self._resolve(paths).select(*self._columns)
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
@@ -69,16 +73,13 @@ class KeyedTable:
         folder = self._folder / f"{batch_id:012d}-{uuid.uuid4().hex}"
         self._write(changes, folder / _CHANGES)
         touched, earlier = _partitions_in(folder / _CHANGES), self._live_paths(batch_id)
-        to_fold = [
-            path
-            for name in touched
-            if len(earlier[name]) >= self._snapshot_every
-            for path in [*earlier[name], f"{folder.path}/{_CHANGES}/part={name}"]
-        ]
-        if to_fold:
-            self._write(self._resolve(to_fold), folder / _SNAPSHOT)
-            for emptied_or_not in {path.rpartition("/")[2] for path in to_fold}:
-                (folder / f"{_SNAPSHOT}/{emptied_or_not}").create()
+        if due := [name for name in touched if len(earlier[name]) >= self._snapshot_every]:
+            paths = [f"{folder.path}/{_CHANGES}/part={name}" for name in due]
+            paths += [path for name in due for path in earlier[name]]
+            self._write(self._resolve(paths), folder / _SNAPSHOT)
+            # A partition whose keys were all deleted gets an empty snapshot.
+            for name in due:
+                (folder / f"{_SNAPSHOT}/part={name}").create()
         folder.mark_complete()
         return touched
 
@@ -86,12 +87,13 @@ class KeyedTable:
         """Folders that neither a read nor a replay needs, for a retention policy to clear away."""
         names = self._folder.names()
         latest = max(map(_batch_of, names), default=0)
-        needed = {path.split("/")[-3] for paths in self._live_paths(latest).values() for path in paths}
+        live = self._live_paths(before=latest).values()
+        needed = {path.split("/")[-3] for paths in live for path in paths}
         unneeded = (name for name in names if _batch_of(name) < latest and name not in needed)
         return [f"{self._folder.path}/{name}" for name in unneeded]
 
     def _live_paths(self, before: int | None) -> dict[str, list[str]]:
-        """Per partition, its latest snapshot and later changes, from one complete folder per batch."""
+        """Per partition, its latest snapshot and later changes. A replayed batch counts once."""
         complete = {
             _batch_of(name): name
             for name in self._folder.names()

@@ -79,7 +79,9 @@ def test_one_busy_day_of_one_client_is_joined_by_several_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     busy = session.range(80_000).selectExpr("id", "11L AS client_id", f"DATE'{START}' AS date")
     windows = history_inputs(source(session)).windows
-    joins = (readings.baseline_candidates, readings.course_candidates, documents.course_measurements)
+    joins = (
+        readings.baseline_candidates, readings.course_candidates, documents.course_measurements
+    )
     for join in joins:
         found = join(windows, busy).selectExpr("id", "spark_partition_id() AS task").toArrow()
         assert sorted(found["id"].to_pylist()) == list(range(80_000))

@@ -154,7 +154,8 @@ def test_the_people_on_an_account_are_told_apart(spark, rng):
 
     from_documents = [row for row in found if row.origin == "document"]
     assert len(found) == len(from_documents) + len(entries)
-    assert Counter(row.measurement_id for row in from_documents) == Counter([*range(len(planted))] * 2)
+    fields = Counter(row.measurement_id for row in from_documents)
+    assert fields == dict.fromkeys(range(len(planted)), 2)
     verdicts = defaultdict(set)
     for row in from_documents:
         if row.key == "weight":
@@ -171,7 +172,9 @@ def test_the_people_on_an_account_are_told_apart(spark, rng):
 
 
 def test_close_weights_side_by_side_are_two_people_and_every_reading_is_accounted_for(spark, rng):
-    people = {1: [(70, 14), (72, 38)], 2: [(60.2, None), (64.9, None)], 3: [(66, None), (69.2, None)]}
+    people = {
+        1: [(70, 14), (72, 38)], 2: [(60.2, None), (64.9, None)], 3: [(66, None), (69.2, None)]
+    }
     entries, planted = [], {}
     for account, builds in people.items():
         for n in range(40):
@@ -187,7 +190,9 @@ def test_close_weights_side_by_side_are_two_people_and_every_reading_is_accounte
         "no account": entry(START, "weight", 70, client_id=None),
     }
     walk_ins = [entry(START, "weight", 40 + n / 10, client_id=5) for n in range(600)]
-    table = frame(spark, "client_entries", [*entries, *others.values(), *others.values(), *walk_ins])
+    table = frame(
+        spark, "client_entries", [*entries, *others.values(), *others.values(), *walk_ins]
+    )
 
     found = split_accounts(table, as_documents(frame(spark, "measurements", []))).collect()
 
@@ -208,9 +213,12 @@ def test_texts_units_and_negative_values_match_and_sides_never_do(spark, rng):
         scanned = dict(weight=weight, limb_a=arm, limb_c=arm * 1.002, t_score=offset)
         typed = dict(weight_lb=weight * 2.2046, limb_b=arm * 1.001, bone=offset)
         calf = rng.gauss(36, 3)
-        typed |= dict(left_calf=calf, right_calf=calf, calf=calf) | ({"kilos": weight} if client < 2 else {})
+        typed |= dict(left_calf=calf, right_calf=calf, calf=calf)
+        if client < 2:
+            typed["kilos"] = weight
         for values, link in ((scanned, client), (typed, None)):
-            entries += [entry(START, *item, client_id=client, measurement_id=link) for item in values.items()]
+            for key, number in values.items():
+                entries.append(entry(START, key, number, client_id=client, measurement_id=link))
         for key in ("note", "備註"):
             entries.append(entry(START, key, string_value=f"remark {client % 7}", client_id=client))
     entries += [entry(None, "weight"), entry(None, "note"), entry(START, "unused")]
@@ -246,7 +254,9 @@ def test_candidates_grow_in_step_with_thousands_of_names_of_like_size(spark):
             "false AS is_field",
         )
         names = name_evidence.profiles(uses)
-        return name_evidence.candidate_pairs(name_evidence.monthly_values(uses, names), names).count()
+        return name_evidence.candidate_pairs(
+            name_evidence.monthly_values(uses, names), names
+        ).count()
 
     few, many = candidates(1000), candidates(4000)
     assert many < 4.3 * few and many < 30 * 4000

@@ -190,7 +190,9 @@ def test_a_daily_run_takes_few_jobs_and_leaves_nothing_staged(spark, tmp_path, e
     assert Folder(spark, shared_root(spark)).names() == staged
 
 
-def test_a_refresh_of_results_reads_only_the_partitions_of_its_classes(spark, tmp_path, monkeypatch):
+def test_a_refresh_of_results_reads_only_the_partitions_of_its_classes(
+    spark, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, str(tmp_path))
     others = [log_row(1, class_id=n, finished_at=day(n)) for n in range(2, 9)]
     warehouse.log.append(logs(spark, *others, log_row(1, finished_at=EARLIER)))
@@ -199,7 +201,9 @@ def test_a_refresh_of_results_reads_only_the_partitions_of_its_classes(spark, tm
     warehouse.log.append(logs(spark, log_row(2), log_row(2, class_id=10)))
     asked, read = set(), WarehouseTable.read
     with monkeypatch.context() as patch:
-        patch.setattr(WarehouseTable, "read", lambda table, dates: asked.update(dates) or read(table, dates))
+        patch.setattr(
+            WarehouseTable, "read", lambda table, dates: asked.update(dates) or read(table, dates)
+        )
         refresh_results(warehouse.log, warehouse.results, RUN_DATE)
 
     assert asked == {str(EARLIER), str(FINISH)}

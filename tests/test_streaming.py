@@ -234,14 +234,17 @@ def test_a_current_and_a_months_old_row_touch_only_their_own_partitions(
     assert {int(value): n for (value,), n in counts.items()} == {1: 18, 2: 2}
 
 
-def test_the_backfill_stream_scans_only_the_days_of_its_batch(spark, tmp_path, location, monkeypatch):
+def test_the_backfill_stream_scans_only_the_days_of_its_batch(
+    spark, tmp_path, location, monkeypatch
+):
     plans, stage = [], Scratch.stage
     monkeypatch.setattr(
         Scratch, "stage", lambda scratch, rows: plans.append(plan_of(rows)) or stage(scratch, rows)
     )
     tables = dict(classes=[a_class()], class_orders=[order()])
     data_dir = write_tables(tmp_path, client_entries=[entry(START, measurement_id=1)], **tables)
-    inputs, documents = history_inputs(TableSource(spark, data_dir)), Landing(spark, tmp_path, "measurements")
+    inputs = history_inputs(TableSource(spark, data_dir))
+    documents = Landing(spark, tmp_path, "measurements")
     documents.deliver(*(document(n + 1, day(n), '{"weight":80}') for n in (0, 1, 50)))
 
     live = class_log.live_backfill(documents.stream, inputs.windows, inputs.entries, location)

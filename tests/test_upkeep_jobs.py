@@ -14,7 +14,17 @@ from courseline.plans.reading_archive import ReadingStore
 from courseline.plans.restatement import restate_log
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
-from tests.building import a_class, day, document, entry, frame, log_row, order, source, write_tables
+from tests.building import (
+    a_class,
+    day,
+    document,
+    entry,
+    frame,
+    log_row,
+    order,
+    source,
+    write_tables,
+)
 from tests.comparing import plan_of, rows_of
 
 
@@ -36,14 +46,18 @@ def test_a_restatement_archives_what_it_removes_and_a_repeat_writes_nothing(spar
 
     changed = restate_log(source(spark, client_entries=entries), warehouse, day(-30))
 
-    assert rows_of(changed, "key", "outcome", "old_value", "new_value") == Counter(
-        [("weight", "revised", "80", "79"), ("hip", "added", None, "99"), ("bmi", "removed", "25", None)]
-    )
+    assert sorted(changed.select("key", "outcome", "old_value", "new_value").collect()) == [
+        ("bmi", "removed", "25", None),
+        ("hip", "added", None, "99"),
+        ("weight", "revised", "80", "79"),
+    ]
     assert rows_of(warehouse.withdrawn.read(), "value", "status") == Counter(
         [("80", "outdated"), ("25", "unsupported")]
     )
     log = warehouse.log.read()
-    assert rows_of(log, "class_id", "value") == Counter([(1, "79"), (1, "90"), (1, "99"), (2, "80")])
+    assert rows_of(log, "class_id", "value") == Counter(
+        [(1, "79"), (1, "90"), (1, "99"), (2, "80")]
+    )
     assert rows_of(warehouse.results.read()) == rows_of(build_class_results(log))
 
     tables = dict(classes=[a_class()], class_orders=[order()], client_entries=entries)
