@@ -167,7 +167,8 @@ def _plant(points: pa.Table) -> pa.Table:
 
 def _traverse(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for row in rows_in(batches):
-        yield _link_cells(row["left_tree"], row["right_tree"], row["left"] == row["right"], threshold)
+        same = row["left"] == row["right"]
+        yield _link_cells(row["left_tree"], row["right_tree"], same, threshold)
 
 
 def _link_cells(left: bytes, right: bytes, same: bool, threshold: float) -> pa.RecordBatch:

@@ -3,8 +3,8 @@
 Every context is a restaurant whose customers are the words that follow it. Each of its tables is a
 customer of the one *root* restaurant, which all contexts share and whose own parent is uniform.
 
-A sweep has two halves. Each *cell* seats its pairs again and reports its tables. Each *desk* keeps a
-slice of the contexts or of the words: it adds up the reports, seats its words in the root, and
+A sweep has two halves. Each *cell* seats its pairs again and reports its tables. Each *desk* keeps
+a slice of the contexts or of the words: it adds up the reports, seats its words in the root, and
 answers the cells with the totals and with the weights that the next sweep depends on. All draws are
 seeded by sweep and place, so a task that runs again draws the same.
 """
@@ -126,7 +126,7 @@ def _by_cell(cells: DataFrame, answers: DataFrame, step: Callable, columns: str)
 
 
 def _read(answers: pa.Table, sweep: int) -> Iterator[Answer]:
-    """A sweep's answers on a cell's contexts and on its words. Desks follow the order of the ids."""
+    """A sweep's answers on a cell's contexts and on its words. Desks follow the ids' order."""
     for role in ROLES:
         rows = answers.filter((pc.field("sweep") == sweep) & (pc.field("role") == role))
         parts = map(unpack, rows.sort_by("desk")["parcel"].to_pylist())

@@ -23,10 +23,12 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that settle a label wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# The customary wording of license notices, by label.
+# The customary wording of license notices, by label. A name stands in a template so short that none
+# of its words may be missing.
 TEMPLATES = (
     ("agpl", "GNU Affero Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Apache License 2.0"),
+    ("apache", "under the Apache License"),
     ("apache", "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0"),
     ("bsd", "BSD 3-Clause License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
@@ -124,10 +126,11 @@ def containment_join(
     )
     # A literal map is searched from its start, so the frequent words come first.
     ranks = F.map_from_arrays(F.lit(rarest_first[::-1]), F.lit(list(range(len(rank)))[::-1]))
+    prefix = f"slice(held, 1, size(held) - {fewest} + 1)"
     probes = (
         blocks.where(F.size("tokens") >= fewest)
         .withColumn("held", F.sort_array(F.transform("tokens", lambda word: ranks[word])))
-        .selectExpr("*", f"posexplode(slice(held, 1, size(held) - {fewest} + 1)) AS (held_at, token)")
+        .selectExpr("*", f"posexplode({prefix}) AS (held_at, token)")
     )
     long_enough = "size(held) >= needed"
     enough_left = "least(size(held) - held_at, size(wanted) - at) >= needed"
@@ -166,6 +169,7 @@ def _phrase_hits(words: Column, phrases: Mapping[str, str]) -> Column:
             return F.struct(F.lit(label).alias("label"), at.cast("long").alias("word"))
 
         starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts_phrase)
-        return F.when(F.array_contains(words, parts[0]), F.transform(starts, hit)).otherwise(nothing)
+        may_occur = F.array_contains(words, parts[0])
+        return F.when(may_occur, F.transform(starts, hit)).otherwise(nothing)
 
     return F.concat(nothing, *(hits(_words_of(text), label) for text, label in phrases.items()))

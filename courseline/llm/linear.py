@@ -61,8 +61,8 @@ def fit_sparse_logistic(
     weights, momentum, energy = np.zeros((3, width + dense.shape[1]))
     weights[-1] = np.log((target == 1).sum() / max(1, (target == 0).sum()))
     for step in range(1, steps + 1):
-        margins = np.bincount(rows, values * weights[columns], len(target)) + dense @ weights[width:]
-        errors = (sigmoid(margins) - target) * known
+        margins = np.bincount(rows, values * weights[columns], len(target))
+        errors = (sigmoid(margins + dense @ weights[width:]) - target) * known
         gradient = np.r_[np.bincount(columns, values * errors[rows], width), errors @ dense]
         gradient += lasso + l2 * weights
         momentum = 0.9 * momentum + 0.1 * gradient

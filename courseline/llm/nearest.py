@@ -61,8 +61,8 @@ def top_inner_products(
     """For `quantized` queries and data: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     A query gets its `k` highest scores, or all if there are fewer, and never the row with its own
-    id. Ties go to the smaller `vec_id`, so a zero query gets the smallest ids. Shorter vectors count
-    as padded with zeros. Without queries or data the result is empty. A task holds about
+    id. Ties go to the smaller `vec_id`, so a zero query gets the smallest ids. Shorter vectors
+    count as padded with zeros. Without queries or data the result is empty. A task holds about
     `tile_queries` by `tile_vectors` vectors at a time, however many share a cell.
     """
     if k < 1:
@@ -75,9 +75,8 @@ def top_inner_products(
     if not count or not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     padding = F.array_repeat(F.lit(0), max(width, query_width, 1) - F.size("vector"))
-    data, queries = (
-        side.select("vec_id", F.concat("vector", padding).alias("vector")) for side in (data, queries)
-    )
+    padded = F.concat("vector", padding).alias("vector")
+    data, queries = data.select("vec_id", padded), queries.select("vec_id", padded)
     sample = data.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(count)))
     radius = max(longest, 1.0)
     pivots = _lifted(matrix_of(sample.toArrow()["vector"]), radius)
@@ -133,9 +132,10 @@ def plan_routes(
 ) -> tuple[pa.Table, pa.Table]:
     """The group of each query cell, and per group the data cells that it needs.
 
-    `between` holds the distances between pivots, and row j of `closest` the k + 1 smallest distances
-    in data cell j. By the triangle inequality every query of cell i has k + 1 vectors within
-    `reach[i]`, and a vector nearer to its own pivot than `least_gap` is beyond all of a group's.
+    `between` holds the distances between pivots, and row j of `closest` the k + 1 smallest
+    distances in data cell j. By the triangle inequality every query of cell i has k + 1 vectors
+    within `reach[i]`, and a vector nearer to its own pivot than `least_gap` is beyond all of a
+    group's.
     """
     wanted = closest.shape[1]
     bounds = (np.partition((row[:, None] + closest).ravel(), wanted - 1) for row in between)

@@ -24,7 +24,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A span has a `kind`, `start` and exclusive `end` in code points, the classifier's `probability`,
     and `by_rule` if it is a well-formed mail or IP address, card number or international phone
-    number. Those are always reported. Other spans need `threshold`, and must not lie within another.
+    number. Those are always reported. Other spans need `threshold`, and must not lie within
+    another.
 
     Every input row gives one result row, also if it is repeated or has no id. A null or empty text
     has no spans, and texts are read whole. With few candidates the model stays near its priors.
@@ -96,7 +97,7 @@ def _traits(kind: str, value: Column) -> Column:
 
 
 def _accepted(candidates: Column, classifier: WeakClassifier, threshold: float) -> Column:
-    """The accepted spans by start; of those that start together the longest, then a rule's, first."""
+    """The accepted spans by start. At one start the longest comes first, and then a rule's."""
 
     def judge(candidate: Column) -> Column:
         by_rule = candidate["votes"][LABELERS.index("passes_rule")] > 0

@@ -2,8 +2,8 @@
 
 The c customers of a dish sit at t tables with probability proportional to S(c, t) * pull ** t,
 where S is a generalised Stirling number. Dishes are tied together only by the restaurant's total
-number of tables, and one auxiliary Gamma variable per restaurant removes that tie (Teh 2006; Buntine
-and Hutter 2012). So all dishes of all restaurants can be seated again in parallel.
+number of tables, and one auxiliary Gamma variable per restaurant removes that tie (Teh 2006;
+Buntine and Hutter 2012). So all dishes of all restaurants can be seated again in parallel.
 """
 
 from typing import NamedTuple
@@ -41,7 +41,8 @@ class PitmanYor(NamedTuple):
             if size > EXACT_CUSTOMERS:
                 more = self._further_tables(customers[free[dishes]] - 1, log_pull[dishes], rng)
             else:
-                logits = stirling[size, 1 : size + 1, None] + np.outer(range(size), log_pull[dishes])
+                logits = np.outer(range(size), log_pull[dishes])
+                logits += stirling[size, 1 : size + 1, None]
                 mass = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
                 more = (mass < rng.random(len(dishes)) * mass[-1]).sum(axis=0)
             tables[free[dishes]] += more

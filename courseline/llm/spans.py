@@ -22,7 +22,8 @@ def running(values: Column, size: Column, combine: Callable[[Column, Column], Co
     def reach_back(totals: Column, power: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0)))
+            totals,
+            lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))),
         )
 
     passes = F.log2(F.greatest(size, F.lit(1))).cast("int")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def one_per_id(embeddings: DataFrame, *others: str) -> DataFrame:
-    """One row per non-null `vec_id` with `embedding` as doubles: the greatest, if there are several."""
+    """One row per non-null `vec_id` with `embedding` as doubles: of several, the greatest."""
     row = F.struct(F.col("embedding").cast("array<double>").alias("embedding"), *others)
     return (
         embeddings.select(F.col("vec_id").cast("long"), row.alias("row"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courseline.llm.linear import fit_logistic, sigmoid
 
-# What is assumed of a labeler before it is seen to agree with others, and how many votes that weighs.
+# What is assumed of a labeler before it has voted, and how many votes that weighs.
 PRIOR_RELIABILITY = 0.9
 PRIOR_VOTES = 20
 # The chance that a candidate is positive although no labeler has an opinion on it.

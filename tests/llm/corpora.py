@@ -12,7 +12,8 @@ from tests.building import frame_of
 # Names that the operators use for their own columns, and that an input may carry as well.
 CLASHING = """
     _salt anchor block candidates carried cell component_id count draw epoch fingerprint found gap
-    held_out n_tokens n_words node parcel row row_id score shard spans toxic unit vector weight words
+    held_out lane n_tokens n_words node parcel partition row row_id score shard spans toxic unit
+    vector weight words
 """.split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "One  TWO", "é 😀 İ \x00 x\x1fy", "z" * 100_000]
@@ -23,7 +24,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of (doc_id, text) or (doc_id, text, source) in several partitions, with extra columns."""
+    """Rows of (doc_id, text) or (doc_id, text, source) in three partitions, with more columns."""
     table = frame_of(spark, "doc_id long, text string, source string", rows)
     return with_clashing_columns(table.repartition(3))
 

@@ -37,7 +37,9 @@ def test_a_notice_is_found_at_any_position_wrapped_or_slightly_changed(spark, rn
 
 
 def test_phrases_are_placed_by_word_and_odd_rows_get_no_labels(spark):
-    rows = [(None, text) for text in ODD_TEXTS] + [(1, "é CC-BY; cc by.All rights\nreserved cc")] * 2
+    rows = [(None, text) for text in ODD_TEXTS] + [
+        (1, "é CC-BY; cc by.All rights\nreserved cc")
+    ] * 2
     found = scan_licenses(documents(spark, rows)).collect()
     assert sorted(row.n_words for row in found) == [0, 0, 0, 1, 1, 2, 4, 9, 9]
     for row in found:

@@ -56,7 +56,8 @@ def test_each_source_is_drawn_to_its_budget_evenly_and_repeatably(spark, rng):
         assert tokens[source] == pytest.approx(weight * budget, abs=21)
         counts = [copies[row] for row in rows[:-2] if row[2] == source]
         assert max(counts) - min(counts) <= 1
-    assert rows_of(mix_sources(docs.coalesce(1), max_epochs=30, block_tokens=500), *columns) == drawn
+    in_one_partition = mix_sources(docs.coalesce(1), max_epochs=30, block_tokens=500)
+    assert rows_of(in_one_partition, *columns) == drawn
 
 
 def test_no_documents_give_no_mixture_and_an_impossible_budget_is_refused(spark):

@@ -39,7 +39,8 @@ def test_license_and_personal_data_reports_run_no_python_in_tasks(spark, tmp_pat
     )
     # The addresses and the password are made up for the test.
     text = "10.0.0.1 é jo@mail.test password=hunter22 CC BY-NC. All rights reserved"
-    spark.sql("SELECT 1L AS doc_id, ? AS text", [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.sql("SELECT 1L AS doc_id, ? AS text", [text])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
 
     spans = queries.personal_data_spans(spark, str(tmp_path))
     labels = queries.license_labels(spark, str(tmp_path))
@@ -47,8 +48,12 @@ def test_license_and_personal_data_reports_run_no_python_in_tasks(spark, tmp_pat
     certain = "email:11:23,ip:0:8"
     digest = hashlib.sha256(certain.encode()).hexdigest()
     assert spans.collect() == [(1, 1, 1, 0, 0, digest, f"{certain},secret:33:41")]
-    assert labels.collect() == [(1, 16, 2, 10, 13, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1.0)]
-    assert not re.search("Python|Pandas|Arrow|RDD", "".join([*plans, plan_of(spans), plan_of(labels)]))
+    assert labels.collect() == [
+        (1, 16, 2, 10, 13, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1.0)
+    ]
+    assert not re.search(
+        "Python|Pandas|Arrow|RDD", "".join([*plans, plan_of(spans), plan_of(labels)])
+    )
 
 
 def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):

@@ -69,13 +69,14 @@ def test_groups_equal_brute_force_when_shards_are_split(spark, rng, monkeypatch,
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     roots = smallest_reachable(prints, close)
     assert len(set(roots.values())) < len(set(prints.values())) - 30
-    assert sorted((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()) == [
-        (doc_id, prints[doc_id], roots[doc_id]) for doc_id in sorted(prints)
-    ]
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()]
+    assert sorted(unsigned) == [(key, prints[key], roots[key]) for key in sorted(prints)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(2, "a b c"), (1, "A b  c"), (1, "A b  c"), (3, None), (4, ""), (None, "a b c"), (5, "d")]
+    rows = [
+        (2, "a b c"), (1, "A b  c"), (1, "A b  c"), (3, None), (4, ""), (None, "a b c"), (5, "d")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -83,7 +83,9 @@ def top_by_brute_force(rows, k):
 def top_by_join(spark, rows, **tiles):
     unusable = [(-5 * n, vector) for n, vector in enumerate([*UNUSABLE, [1e30]], 1)]
     vectors = nearest.quantized(embeddings(spark, [*rows, *rows[:1], *unusable, (None, [9.0])]))
-    return sorted(nearest.top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, **tiles).collect())
+    return sorted(
+        nearest.top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, **tiles).collect()
+    )
 
 
 def test_top_scores_equal_brute_force_although_most_data_is_not_copied(spark, monkeypatch):
@@ -95,7 +97,9 @@ def test_top_scores_equal_brute_force_although_most_data_is_not_copied(spark, mo
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
 
-    assert top_by_join(spark, rows, tile_queries=8, tile_vectors=64) == list(top_by_brute_force(rows, 10))
+    found = top_by_join(spark, rows, tile_queries=8, tile_vectors=64)
+
+    assert found == list(top_by_brute_force(rows, 10))
     groups, cells = (len(planned[1][name].unique()) for name in ("group", "cell"))
     assert len(planned[1]) < groups * cells / 3
 
