@@ -38,13 +38,13 @@ class Cells(NamedTuple):
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """`vec_id` and the integer `vector` of floor(scale * component).
+    """`vec_id` and the integer `vector` of floor(scale * component), staged for searching.
 
     Left out are rows without an id, and vectors that are null, hold a null or non-finite component
     or are longer than MAX_NORM. Of rows that share an id, the greatest stands for all.
     """
     floors = F.transform("embedding", lambda x: F.floor(scale * x))
-    return (
+    return stage(
         one_per_id(embeddings)
         .where(is_finite("embedding") & (scale * norm("embedding") <= MAX_NORM))
         .select("vec_id", floors.alias("vector"))
