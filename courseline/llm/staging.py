@@ -10,6 +10,7 @@ from courseline.operators.skew import salted_join
 from courseline.sources.scratch import Scratch
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_LITERALS = 2_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,3 +46,15 @@ def lookup_join(
     if lookup.count() * row_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
+
+
+def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Set column `name` to whether a row's integer `key` is one of the distinct, staged `members`.
+
+    Few members become a literal set inside the scan's own code, and many are joined.
+    """
+    listed = [f"{value}L" for (value,) in members.select(key).take(MAX_LITERALS + 1)]
+    if 0 < len(listed) <= MAX_LITERALS:
+        return rows.withColumn(name, F.expr(f"{key} IN ({', '.join(listed)})"))
+    marked = members.select(key, F.lit(True).alias(name))
+    return lookup_join(rows.drop(name), marked, [key], "left").fillna({name: False})

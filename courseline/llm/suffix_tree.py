@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseline.llm.staging import lookup_join
+from courseline.llm.staging import lookup_join, with_membership
 from courseline.sources.scratch import Scratch
 
 _LEAF_COLUMNS = "passage long, offset int, first_doc long"
@@ -65,28 +65,30 @@ def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Sc
         .select("passage", "offset", "suffix", "first_doc", "last_doc")
         .withColumn("prefix", prefix_of(1))
     )
-    for length in (2**power for power in range((depth - 1).bit_length() + 1)):
+    suffixes, length = suffixes.withColumn("unsettled", F.lit(True)), 1
+    while True:
         crowded = scratch.stage(
-            suffixes.groupBy("prefix")
+            suffixes.where("unsettled")
+            .groupBy("prefix")
             .agg(F.count("*").alias("size"), F.min("first_doc").alias("earliest"))
             .where(F.col("size") > group_size)
-            .drop("size")
         )
         if crowded.isEmpty():
             break
-        if length < depth:
-            refined = {"prefix": prefix_of(2 * length)}
-        else:
-            # This is a single deep node. Its leaves take its first document along and spread out.
-            refined = {"prefix": F.xxhash64("passage", "offset"), "first_doc": F.col("earliest")}
-        suffixes = (
-            lookup_join(suffixes, crowded, ["prefix"], "left")
-            .withColumns({name: F.nvl2("earliest", new, name) for name, new in refined.items()})
-            .drop("earliest")
-        )
+        if length >= depth:
+            # Each of these is one deep node. Its leaves take its first document along and disperse.
+            dispersed = F.nvl2("earliest", F.xxhash64("passage", "offset"), "prefix")
+            suffixes = lookup_join(suffixes, crowded, ["prefix"], "left").withColumns(
+                {"prefix": dispersed, "first_doc": F.coalesce("earliest", "first_doc")}
+            )
+            break
+        length *= 2
+        longer = F.when(F.col("unsettled"), prefix_of(length)).otherwise(F.col("prefix"))
+        suffixes = with_membership(suffixes, crowded, "prefix", "unsettled")
+        suffixes = suffixes.withColumn("prefix", longer)
     count = passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 1
-    groups = F.lit(math.ceil(2 * count / group_size))
-    return suffixes.withColumn("group", F.pmod("prefix", groups)).drop("prefix")
+    group = F.pmod("prefix", F.lit(math.ceil(2 * count / group_size))).alias("group")
+    return suffixes.select(group, "passage", "offset", "suffix", "first_doc", "last_doc")
 
 
 def _deep_leaves(suffixes: pa.Table, depth: int) -> pa.Table:

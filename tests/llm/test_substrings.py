@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from courseline.llm import suffix_tree
+from courseline.llm import staging, suffix_tree
 from courseline.llm.substrings import remove_repeats
 from courseline.sources.scratch import Scratch
 from tests.building import frame_of
@@ -17,7 +17,8 @@ def brute_force(rows, window):
         return [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
 
     first = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    with_ids = [row for row in rows if row[0] is not None]
+    for doc_id, text in sorted(with_ids, key=lambda row: -row[0]):
         first.update(dict.fromkeys(windows(words_of(text)), doc_id))
     for doc_id, text in rows:
         words, removed = words_of(text), set()
@@ -35,7 +36,9 @@ def test_removals_equal_brute_force(spark, rng, window, group_size):
     texts += [prose(rng, 60, vocabulary=3) for _ in range(15)]
     for _ in range(70):
         middle = rng.choice([common, common, common, nearly, common.replace(" ", "\n\t")])
-        texts.append(f"{prose(rng, rng.randrange(9), 4)} {middle} {prose(rng, rng.randrange(9), 4)}")
+        texts.append(
+            f"{prose(rng, rng.randrange(9), 4)} {middle} {prose(rng, rng.randrange(9), 4)}"
+        )
     rows = list(zip(rng.sample(range(-(2**62), 2**62, 2**50), len(texts)), texts))
     rows += [rows[-1], (rows[-2][0], f"other {common}"), (None, common), (7, prose(rng, 20) * 3)]
 
@@ -52,9 +55,11 @@ def test_a_repeat_is_reported_whole_with_the_document_that_had_it_first(spark, r
     assert found == {4: [], 6: [(2, 57, 4)], 9: [(0, 55, 4)]}
 
 
-def test_groups_stay_small_when_one_word_or_one_window_begins_most_suffixes(spark):
-    rows = [(str(n).encode(), f"the same old words the w{n} the x y z", 10, n, n) for n in range(600)]
-    columns = "passage binary, text string, n_words int, first_doc long, last_doc long"
+@pytest.mark.parametrize("literals", [staging.MAX_LITERALS, 0])
+def test_groups_stay_small_when_a_word_or_window_begins_most_suffixes(spark, monkeypatch, literals):
+    monkeypatch.setattr(staging, "MAX_LITERALS", literals)
+    rows = [(n, f"the same old words the w{n} the x y z", 10, n, n) for n in range(600)]
+    columns = "passage long, text string, n_words int, first_doc long, last_doc long"
     with Scratch(spark) as scratch:
         suffixes = suffix_tree._suffix_groups(frame_of(spark, columns, rows), 4, 50, scratch)
         sizes = Counter(row.group for row in suffixes.collect())
