@@ -4,6 +4,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. Its
 result is written as Parquet and read again, so a lost executor never costs more than one stage.
+Every stage reads texts whole, takes nulls in any column, and turns an empty table into an empty
+one. All but the last hand on any further columns as they are, whatever their names.
 """
 
 import argparse
@@ -21,28 +23,44 @@ TOKEN_BUDGET = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain trained on the folder's labelled documents finds toxic."""
+    """Drop the documents that a chain trained on the folder's labelled documents finds toxic.
+
+    Each row is judged by its own text, so repeated rows share a fate. Null and empty texts stay.
+    """
     chain = queries.labelled_chain(spark, sf_dir)
     return toxicity.drop_toxic(docs, chain, ["toxic"], queries.TOXICITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near copies."""
+    """Keep one document of each group of SimHash near copies: the one with the smallest id.
+
+    A repeated row stays once, null and empty texts are one group, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and measure the texts that changed again."""
+    """Replace personal data by tags, and measure the texts that changed again.
+
+    Every row stays, repeated ones too. Null and empty texts are left as they are.
+    """
     return pii.mask_personal_data(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the token budget from the sources at temperature weights, each document at most once."""
+    """Draw the token budget from the sources at temperature weights, each document at most once.
+
+    A null source is a source of its own, and a null or empty text counts as one token. Repeated
+    rows are drawn or left together.
+    """
     return mixing.mix_sources(docs, TOKEN_BUDGET, max_epochs=1.0).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    Every row is packed, repeated ones too. A null or empty text is the end token alone.
+    """
     return queries.packing_manifest(docs)
 
 

@@ -11,9 +11,11 @@ import pytest
 import corpus_pipeline
 from courseline import duckdb_sql
 from courseline.llm import queries
+from courseline.llm.__main__ import main
 from courseline.llm.simhash import fingerprint
 from courseline.sources.scratch import Scratch
 from tests.comparing import assert_same_table, plan_of
+from tests.llm.corpora import ODD_TEXTS, documents
 
 
 @pytest.fixture
@@ -73,3 +75,24 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, dat
     assert mixed.items() <= masked.items()
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == sorted(mixed)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+
+
+@pytest.mark.parametrize("name, apply_stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, apply_stage):
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(50, "said twice", "web")] * 2 + [(None, "has no id", "web")]
+    odd = documents(spark, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+
+    result = apply_stage(spark, odd, data_dir)
+
+    if name == "packing":
+        assert result.where("start = 0").count() == len(rows)
+    else:
+        expected = {"simhash_near_dedup": [7], "mixing": range(6, 10)}.get(name, [len(rows)])
+        assert result.dtypes == odd.dtypes and len(result.collect()) in expected
+    assert apply_stage(spark, odd.limit(0), data_dir).isEmpty()
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, data_dir, tmp_path):
+    main(["license_labels", "--data", data_dir, "--output", str(tmp_path / "labels")])
+    assert len(pq.read_table(tmp_path / "labels")) == 200
