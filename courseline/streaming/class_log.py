@@ -13,13 +13,12 @@ from courseline.schemas import CLASS_LOGS, LOG_COLUMNS
 from courseline.sources.scratch import Scratch, stage
 from courseline.sources.warehouse import Warehouse
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, on_dates
+from courseline.streaming.live import LiveTable, id_run, on_dates
 
 # Readings compete for one place per enrolment, metric and day, where day 0 is the baseline.
 _PLACE = [*ENROLMENT_KEY, "key", "which_day"]
 
-# Partitions are shared beyond this many, in case class ids lie far apart.
-_MAX_PARTITIONS = 4096
+CLASSES_PER_PARTITION = 256
 
 
 def _contenders(timeline: DataFrame) -> DataFrame:
@@ -33,7 +32,10 @@ def _contenders(timeline: DataFrame) -> DataFrame:
 
 
 def live_class_log(
-    entries: DataFrame, windows: DataFrame, location: str, classes_per_partition: int = 256
+    entries: DataFrame,
+    windows: DataFrame,
+    location: str,
+    classes_per_partition: int = CLASSES_PER_PARTITION,
 ) -> LiveTable:
     """Keep the baseline and daily rows of the enrolments in `windows` current as entries arrive.
 
@@ -48,7 +50,7 @@ def live_class_log(
         return readings.timeline_candidates(windows, last_readings)
 
     contender_schema = _contenders(timeline_of(entries)).schema
-    part = F.expr(f"pmod(class_id DIV {classes_per_partition}, {_MAX_PARTITIONS})")
+    part = id_run("class_id", classes_per_partition)
     winners = KeyedTable(spark, f"{location}/winners", contender_schema, _PLACE, partition=part)
     log = KeyedTable(spark, f"{location}/log", CLASS_LOGS, _PLACE, partition=part)
     order = [readings.nearness(), *reading_order(), "is_stored"]
@@ -96,7 +98,8 @@ def live_backfill(
 
 def live_scores(logs: DataFrame, location: str) -> LiveTable:
     """Keep one current score per scoring group while its limbs and weight arrive one by one."""
-    table = KeyedTable(logs.sparkSession, f"{location}/scores", CLASS_LOGS, scores.SCORE_GROUP)
+    spark, part = logs.sparkSession, id_run("class_id", CLASSES_PER_PARTITION)
+    table = KeyedTable(spark, f"{location}/scores", CLASS_LOGS, scores.SCORE_GROUP, partition=part)
 
     def store_batch(revised: DataFrame, batch_id: int) -> None:
         table.upsert(revised, batch_id, present=F.expr("value IS NOT NULL"))

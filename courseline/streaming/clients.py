@@ -11,7 +11,10 @@ from courseline.operators.readings import clean_readings, is_placed
 from courseline.operators.series import positive_entries
 from courseline.sources.scratch import Scratch
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, week_of
+from courseline.streaming.live import LiveTable, id_run, week_of
+
+_CLIENTS_PER_PARTITION = 1 << 16
+_BLOCKS_PER_PARTITION = 4
 
 _SESSION_KEY = ["client_id", "session_start", "session_end"]
 _SESSION_COUNTS = ["entry_count", "weight_count", "linked_count"]
@@ -31,7 +34,8 @@ def live_latest_readings(entries: DataFrame, location: str) -> LiveTable:
         )
         .select(*key, "last.date", "last.value", "last.source", "reading_count", "first_date")
     )
-    table = KeyedTable(entries.sparkSession, f"{location}/latest", latest.schema, key)
+    spark, part = entries.sparkSession, id_run("client_id", _CLIENTS_PER_PARTITION)
+    table = KeyedTable(spark, f"{location}/latest", latest.schema, key, partition=part)
     return LiveTable(latest, table.upsert, table.read, location)
 
 
@@ -66,7 +70,8 @@ def live_weight_jumps(
         .agg(F.expr(f"array_compact(array({', '.join(days)})) AS days"))
         .select(*key, F.filter(F.expr(steps), is_jump).alias("alerts"))
     )
-    table = KeyedTable(entries.sparkSession, f"{location}/alerts", blocks.schema, key)
+    spark, part = entries.sparkSession, id_run("block", _BLOCKS_PER_PARTITION)
+    table = KeyedTable(spark, f"{location}/alerts", blocks.schema, key, partition=part)
 
     def read() -> DataFrame:
         alerts = table.read().select("client_id", F.inline("alerts"))

@@ -36,6 +36,11 @@ def on_dates(column: str, dates: Iterable[datetime.date]) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def id_run(identifier: str, length: int) -> Column:
+    """The run of `length` consecutive ids that an id lies in. Far-apart ids share 4,096 numbers."""
+    return F.expr(f"pmod({identifier} DIV {length}, 4096)")
+
+
 def week_of(time: str) -> Column:
     """The number of the week of a local timestamp, counted from Monday, 1969-12-29."""
     return F.expr(f"floor((unix_date(date({time})) + 3) / 7)")

@@ -8,7 +8,9 @@ from courseline.operators import documents
 from courseline.operators.documents import DOCUMENT_LINK
 from courseline.schemas import CLIENT_ENTRIES
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, week_of
+from courseline.streaming.live import LiveTable, id_run, week_of
+
+_DOCUMENTS_PER_PARTITION = 1 << 22
 
 _SOURCE_HOUR = ["source", "hour_start"]
 
@@ -31,7 +33,8 @@ def live_orphans(measurements: DataFrame, entries: DataFrame, location: str) ->
         )
         .where("provider IS NOT NULL")
     )
-    table = KeyedTable(sent.sparkSession, f"{location}/orphans", sent.schema, ["measurement_id"])
+    key, part = ["measurement_id"], id_run("measurement_id", _DOCUMENTS_PER_PARTITION)
+    table = KeyedTable(sent.sparkSession, f"{location}/orphans", sent.schema, key, partition=part)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id, present=F.expr("NOT has_entries"))
