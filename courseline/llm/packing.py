@@ -7,11 +7,10 @@ documents as it reads them and nothing is shuffled.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,7 +20,7 @@ from courseline.llm.tokens import ID_BYTES, TextEncoder, id_bytes
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 6 << 20
 _PIECES_PER_BATCH = 2048
 _SEQUENCE_BITS = 33
 
@@ -52,23 +51,27 @@ def pack_documents(
     """
     if capacity < 1 or max_waste < 0:
         raise ValueError("capacity must be positive and max_waste must not be negative")
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker keeps a broadcast value between tasks, and with it the words its encoder has seen.
+    encoders = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     end = id_bytes([end_id])
 
     def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = TextEncoder(definition.value)
+        definition, built = encoders.value
+        if not built:
+            built.append(TextEncoder(definition))
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            encoded = encoder.encode(chunk["text"].to_pylist())
+            encoded = built[0].encode(chunk["text"])
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
                 yield from cut(doc_id, ids + end, capacity, max_waste)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        rows = _placed(harmonic_bins(pieces_of(batches), capacity), first_id)
-        while some := list(islice(rows, _PIECES_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            rows = _placed(harmonic_bins(pieces_of(own), capacity), partition << _SEQUENCE_BITS)
+            while some := list(islice(rows, _PIECES_PER_BATCH)):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    texts = texts.withColumn("partition", F.spark_partition_id())
     return texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
 
 
@@ -92,7 +95,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0, capacity: int = 2048)
 
 
 def cut(doc_id: int | None, ids: bytes, capacity: int, max_waste: float) -> Iterator[Piece]:
-    """Take pieces that fill a slot exactly off a document, until the rest fits its own slot well."""
+    """Take pieces that fill a slot exactly off a document, until the rest fits its slot well."""
     total = len(ids) // ID_BYTES
     start = 0
     while rest := total - start:

@@ -1,17 +1,25 @@
 """Token ids of texts, from a file of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 
+# A plain word consists of the letters of Latin-1, and may be followed by one of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ",."
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
     """The definition of a tokenizer, by default from the folder named in TOKENIZER_DIR."""
@@ -27,35 +35,82 @@ class TextEncoder:
     """Turns UTF-8 texts into `id_bytes`, without special tokens around them.
 
     A tokenizer that drops white space encodes each word by itself. Then only the words that were
-    not seen lately go through it, which in running text are about a tenth.
+    not seen lately go through it, which in running text are about a tenth. If it also prepares
+    plain words letter by letter, those are prepared from a table and go straight to its model.
+    Probe texts tell whether it does either.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = b" It's  12 words,\n\n\t(more or\r\nless)\x0b\x0c. "
-        self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
+        self._split_word = self._tokenizer.model.tokenize
+        self._words = self._ids = pa.array([], pa.binary())
+        spaced = b" It's  12 words,\n\n\t(more or\r\nless)\x0b\x0c. "
+        self._by_word = self._whole(spaced) == b"".join(map(self._whole, spaced.split()))
+        self._symbols = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._symbols |= {ord(mark): f" {self._prepared(mark)}" for mark in _MARKS}
+        stems = ("the", "McCoy", _LETTERS, _LETTERS[::-1])
+        plain = [f"{stem}{mark}".encode() for stem in stems for mark in ("", *_MARKS)]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._keeps_plain_words = self._by_model(plain) == self._by_pipeline(plain) and not any(
+            set(token.content) <= set(_LETTERS + _MARKS) for token in added
+        )
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._by_word:
-            return [self._whole(text) for text in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            return [self._whole(text) for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        if len(self._words) > _CACHED_WORDS:
+            self._words = self._ids = pa.array([], pa.binary())
+        seen = pc.index_in(self._words, distinct)
+        place = np.full(len(distinct), -1)
+        place[seen.drop_null().to_numpy()] = pc.indices_nonzero(seen.is_valid()).to_numpy()
+        new = np.flatnonzero(place < 0)
+        plain = pc.match_substring_regex(distinct.take(new).view(pa.string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False) & self._keeps_plain_words
+        for chosen, learn in ((new[plain], self._by_model), (new[~plain], self._by_pipeline)):
+            place[chosen] = len(self._words) + np.arange(len(chosen))
+            words = distinct.take(chosen)
+            starts = range(0, len(words), _WORDS_PER_CALL)
+            learned = (learn(words.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts)
+            self._words = pa.concat_arrays([self._words, words])
+            self._ids = pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(place)
 
     def _whole(self, text: bytes) -> bytes:
         decoded = text.decode(errors="replace")
         return id_bytes(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = " ".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
+
+    def _by_model(self, words: list[bytes]) -> pa.BinaryArray:
+        tokens, cuts = [], [0]
+        for word in b"\n".join(words).decode().translate(self._symbols).split("\n"):
+            for part in word.split():
+                tokens += self._split_word(part)
+            cuts.append(len(tokens))
+        return _cut_at([token.id for token in tokens], np.array(cuts))
+
+    def _by_pipeline(self, words: list[bytes]) -> pa.BinaryArray:
         decoded = [word.decode(errors="replace") for word in words]
         found = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = id_bytes(found.ids)
-        cuts = (ID_BYTES * np.searchsorted(found.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        return _cut_at(found.ids, np.searchsorted(found.word_ids, np.arange(len(words) + 1)))
+
+
+def _cut_at(ids: list[int], cuts: np.ndarray) -> pa.BinaryArray:
+    """The `id_bytes` between each cut and the next."""
+    buffers = [None, pa.py_buffer((cuts * ID_BYTES).astype(np.int32)), pa.py_buffer(id_bytes(ids))]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
