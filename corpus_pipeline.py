@@ -25,7 +25,7 @@ TOKEN_BUDGET = 0.8
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a chain trained on the folder's labelled documents finds toxic.
 
-    Each row is judged by its own text, so repeated rows share a fate. Null and empty texts stay.
+    Each row is scored by its own text, so repeated rows share a fate. Null and empty texts stay.
     """
     chain = queries.labelled_chain(spark, sf_dir)
     return toxicity.drop_toxic(docs, chain, ["toxic"], queries.TOXICITY_THRESHOLD)

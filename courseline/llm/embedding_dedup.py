@@ -49,13 +49,13 @@ def embedding_groups(
         )
         found = scratch.stage(_traverse_cells(points, threshold, cell_size, scratch))
         reached = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-        verdicts = scratch.stage(
+        outcomes = scratch.stage(
             points.select("direction", "node")
             .join(reached, "node")
             .join(connected_components(found, scratch), "node", "left")
         )
         members = vectors.select("vec_id", "direction")
-        groups = lookup_join(members, verdicts, ["direction"], "left").selectExpr(
+        groups = lookup_join(members, outcomes, ["direction"], "left").selectExpr(
             "vec_id",
             "coalesce(neighbours - 1, 0) AS n_links",
             "coalesce(component_id, node, vec_id) AS component_id",

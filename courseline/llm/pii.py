@@ -99,7 +99,7 @@ def _traits(kind: str, value: Column) -> Column:
 def _accepted(candidates: Column, classifier: WeakClassifier, threshold: float) -> Column:
     """The accepted spans by start. At one start the longest comes first, and then a rule's."""
 
-    def judge(candidate: Column) -> Column:
+    def assess(candidate: Column) -> Column:
         by_rule = candidate["votes"][LABELERS.index("passes_rule")] > 0
         return F.struct(
             F.struct(candidate["start"], -candidate["end"], ~by_rule).alias("order"),
@@ -109,7 +109,7 @@ def _accepted(candidates: Column, classifier: WeakClassifier, threshold: float)
         )
 
     accepted = F.filter(
-        F.transform(candidates, judge),
+        F.transform(candidates, assess),
         lambda span: span["by_rule"] | (span["probability"] >= threshold),
     )
     return F.transform(F.sort_array(accepted), lambda span: span.dropFields("order"))

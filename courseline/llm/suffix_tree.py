@@ -22,7 +22,7 @@ def maximal_repeats(
 
     `passages` has one row per numbered `passage`: its `text` with single spaces, `n_words`, and
     the `first_doc` and `last_doc` that contain it. Returns `passage`, `start`, `end` (exclusive)
-    and the `first_doc` in which the stretch occurs, if that comes before the passage's `last_doc`.
+    and the `first_doc` in which the stretch occurs.
 
     The tree is not grown below `depth`, so a suffix travels with that many words and no task needs
     the corpus. A longer repeat reaches a deep node from each of its positions, and is put together
