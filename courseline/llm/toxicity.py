@@ -16,16 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from courseline.llm.arrays import bounded_slices, matrix_of, pack, unpack
 from courseline.llm.linear import fit_sparse_logistic, sigmoid
 from courseline.llm.staging import workspace
-from courseline.llm.texts import text_or_empty
+from courseline.llm.texts import text_chunks, text_or_empty
 
 # A word also counts under its first bytes, so that unseen inflections share a stem's weight.
 STEM_BYTES = (4, 6)
 
 _PUNCTUATION = string.punctuation.encode()
 _TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
-_TEXTS_AT_ONCE = 256
+_CHUNK_BYTES = 2 << 20
 
 
 class Bags(NamedTuple):
@@ -76,8 +77,7 @@ class ClassifierChain(NamedTuple):
         @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
         def predict(texts: pa.Array) -> pa.Array:
             found = np.empty((len(texts), len(links)))
-            for start in range(0, len(texts), _TEXTS_AT_ONCE):
-                part = slice(start, start + _TEXTS_AT_ONCE)
+            for part in bounded_slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
                 bags = bags_of(texts[part].to_pylist())
                 for position, link in enumerate(links):
                     found[part, position] = link.predict(bags, found[part, :position])
@@ -123,17 +123,22 @@ def train_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
-    bags, targets = _examples(docs, labels, categories, max_examples, max_example_bytes)
-    fold = np.arange(bags.size) % folds
+    bags, targets, draws = _examples(docs, labels, categories, max_examples, max_example_bytes)
+    fold = draws % folds
     out_of_fold = np.zeros(targets.shape)
     links, accuracy = [], {}
     for position, category in enumerate(categories):
         target, earlier = targets[:, position], out_of_fold[:, :position]
-        for held_out in range(folds):
-            hidden = np.where(fold == held_out, -1, target)
-            predicted = _fit_link(category, bags, earlier, hidden, max_terms).predict(bags, earlier)
-            out_of_fold[fold == held_out, position] = predicted[fold == held_out]
-        links.append(_fit_link(category, bags, earlier, target, max_terms))
+        terms, positive, negative = _term_counts(bags, target, fold, folds)
+        # The last pass holds out no fold, and gives the link itself.
+        for held_out in range(folds + 1):
+            unseen, seen = fold == held_out, np.arange(folds) != held_out
+            hidden = np.where(unseen, -1, target)
+            best, ratios = _telling(positive[seen].sum(0), negative[seen].sum(0), hidden, max_terms)
+            reduced = bags.among(terms[best])
+            link = _fit_link(category, reduced, terms[best], ratios, earlier, hidden)
+            out_of_fold[unseen, position] = link.predict(reduced, earlier)[unseen]
+        links.append(link)
         right = (out_of_fold[:, position] >= 0.5) == target
         accuracy[category] = float(right.sum() / max(1, (target >= 0).sum()))
     return ClassifierChain(links, accuracy)
@@ -150,7 +155,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, chain: ClassifierChain, rejected: Sequence[str], threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, that stay under `threshold` in the `rejected` categories."""
+    """The rows, with all columns, that stay under `threshold` in the `rejected` categories."""
     scored = docs.select(F.struct("*").alias("row"), chain.probabilities().alias("found"))
     worst = F.array_max(F.array(*(F.col("found")[category] for category in rejected)))
     return scored.where(worst < threshold).select("row.*")
@@ -158,22 +163,12 @@ def drop_toxic(
 
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_bytes: int
-) -> tuple[Bags, np.ndarray]:
-    """The bounded training sample, and its targets with -1 for an unknown one."""
+) -> tuple[Bags, np.ndarray, np.ndarray]:
+    """The bounded training sample, its targets with -1 for unknown, and its texts' hashes."""
     names = [f"target_{position}" for position in range(len(categories))]
     agreed = [F.max(name).alias(name) for name in names]
     known = (F.coalesce(labels[name].cast("boolean").cast("int"), F.lit(-1)) for name in categories)
 
-    def with_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(start, _TEXTS_AT_ONCE)
-                bags = bags_of(part["text"].to_pylist())
-                cuts = np.searchsorted(bags.rows, np.arange(bags.size + 1))
-                lists = [pa.ListArray.from_arrays(cuts, held) for held in (bags.terms, bags.counts)]
-                columns = [part["draw"], part["bytes"], part["targets"], *lists]
-                yield pa.record_batch(columns, ["draw", "bytes", "targets", "terms", "counts"])
-
     with workspace(docs.sparkSession) as scratch:
         chosen = (
             labels.select("doc_id", *known)
@@ -190,45 +185,68 @@ def _examples(
             .groupBy("text")
             .agg(F.array(*agreed).alias("targets"))
             .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS bytes")
-            .mapInArrow(
-                with_bags,
-                "draw long, bytes int, targets array<int>, terms array<int>, counts array<short>",
-            )
         )
         before = F.sum("bytes").over(Window.orderBy("draw")) - F.col("bytes")
         within = sample.select("draw", before.alias("before")).where(F.col("before") < max_bytes)
-        table = sample.join(F.broadcast(within), "draw", "left_semi").toArrow().sort_by("draw")
+        sample = sample.join(F.broadcast(within), "draw", "left_semi")
+        parcels = scratch.stage(sample.mapInArrow(_packed, "parcel binary"))
+        parts, size = [(np.empty(0, int), np.empty((0, len(names)), int), *bags_of([])[1:])], 0
+        for (parcel,) in parcels.toLocalIterator():
+            draws, targets, rows, terms, counts = unpack(parcel)
+            parts.append((draws, targets, rows + size, terms, counts))
+            size += len(draws)
+    draws, targets, *entries = map(np.concatenate, zip(*parts))
+    return Bags(size, *entries), targets, draws
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        bags = bags_of(chunk["text"].to_pylist())
+        parcel = pack(chunk["draw"].to_numpy(), matrix_of(chunk["targets"]), *bags[1:])
+        yield pa.record_batch({"parcel": [parcel]})
+
+
+def _term_counts(
+    bags: Bags, target: np.ndarray, fold: np.ndarray, folds: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of several positive texts, and per fold the positives and negatives with each."""
+    terms, holders = np.unique(bags.terms[(target == 1)[bags.rows]], return_counts=True)
+    terms = terms[holders > 1]
+
+    def held_by(texts: np.ndarray) -> np.ndarray:
+        places = pc.index_in(bags.terms[texts[bags.rows]], pa.array(terms))
+        return np.bincount(places.drop_null().to_numpy(), minlength=len(terms))
+
+    positive, negative = (
+        np.array([held_by((target == label) & (fold == number)) for number in range(folds)])
+        for label in (1, 0)
+    )
+    return terms, positive, negative
 
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(table[name]).to_numpy()
 
-    lengths = pc.list_value_length(table["terms"]).to_numpy()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), lengths)
-    bags = Bags(len(table), rows, flat("terms"), flat("counts"))
-    return bags, flat("targets").reshape(len(table), len(categories))
+def _telling(
+    positive: np.ndarray, negative: np.ndarray, target: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms most typical of positive texts, and the log of how much commoner they are there."""
+    expected = (negative + 0.5) * max(1, (target == 1).sum()) / max(1, (target == 0).sum())
+    telling = np.flatnonzero(positive > np.maximum(expected, 1))
+    ratios = np.log(positive[telling] / expected[telling])
+    surprise = positive[telling] * (ratios - 1) + expected[telling]
+    best = np.sort(np.argsort(-surprise, kind="stable")[:limit])
+    return telling[best], ratios[best]
 
 
 def _fit_link(
-    category: str, bags: Bags, earlier: np.ndarray, target: np.ndarray, max_terms: int
+    category: str,
+    bags: Bags,
+    terms: np.ndarray,
+    ratios: np.ndarray,
+    earlier: np.ndarray,
+    target: np.ndarray,
 ) -> Link:
-    """Logistic regression on the telling terms, each scaled by its log-count ratio."""
-    terms, ratios = _telling_terms(bags, target, max_terms)
+    """Logistic regression on some terms, scaled by their log-count ratios, and earlier links."""
     rows, columns, values = bags.features(terms)
     weights, earlier_weights, bias = fit_sparse_logistic(
         (rows, columns, values * ratios[columns]), len(terms), earlier, target
     )
     return Link(category, terms, weights * ratios, earlier_weights, bias)
-
-
-def _telling_terms(bags: Bags, target: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most typical of the positive texts, and the log of how much more often they occur."""
-    terms, positive = np.unique(bags.terms[(target == 1)[bags.rows]], return_counts=True)
-    terms, positive = terms[positive > 1], positive[positive > 1]
-    in_negatives = pc.index_in(bags.terms[(target == 0)[bags.rows]], pa.array(terms))
-    negative = np.bincount(in_negatives.drop_null().to_numpy(), minlength=len(terms))
-    odds = max(1, (target == 1).sum()) / max(1, (target == 0).sum())
-    expected = odds * (negative + 0.5)
-    ratios = np.log(positive / expected)
-    surprise = np.where(ratios > 0, positive * ratios - positive + expected, 0)
-    best = np.sort(np.argsort(-surprise, kind="stable")[: min(limit, (ratios > 0).sum())])
-    return terms[best], ratios[best]
