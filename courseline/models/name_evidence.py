@@ -130,7 +130,7 @@ def _agreeing(evidence: str, agreeing: str, compared: str, gap: Column, needed:
 
 
 def _constant_ratio(needed: Column) -> Column:
-    """Judge a ratio by the clients between its quartiles. Metrics that never vary prove nothing."""
+    """Rate a ratio by the clients between its quartiles. Metrics that never vary prove nothing."""
     factor, varies = F.expr("ratios[1]"), F.expr("ratios[0] > 0 AND a.spread * b.spread > 0")
     narrowness = (F.expr(f"try_divide(abs({name}.median), {name}.spread)") for name in "ab")
     scatter = F.expr("try_divide(ratios[2] - ratios[0], 2 * ratios[1])")

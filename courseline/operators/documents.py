@@ -47,19 +47,20 @@ def without_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return documents.join(entry_links(entries), DOCUMENT_LINK, "left_anti")
 
 
+def class_period() -> tuple[Column, Column]:
+    """The first day and the exclusive end of an enrolment's class, without leave."""
+    return F.col("started_at"), F.col("finished_at")
+
+
 def course_measurements(enrolments: DataFrame, documents: DataFrame) -> DataFrame:
     """Each enrolment's documents dated within its class. Leave does not extend this period."""
-    return enrolled_entries(enrolments, documents, *_class_period(), salt_like=documents)
+    return enrolled_entries(enrolments, documents, *class_period(), salt_like=documents)
 
 
 def course_orphans(enrolments: DataFrame, documents: DataFrame, entries: DataFrame) -> DataFrame:
     """The device documents from each enrolment's class that never reached the entries table."""
     orphans = without_entries(drop_file_uploads(documents), entries)
-    return enrolled_entries(enrolments, orphans, *_class_period(), salt_like=documents)
-
-
-def _class_period() -> tuple[Column, Column]:
-    return F.col("started_at"), F.col("finished_at")
+    return enrolled_entries(enrolments, orphans, *class_period(), salt_like=documents)
 
 
 def measurement_context(

@@ -1,5 +1,7 @@
 """The class log as streams: baseline and daily rows, backfilled documents, and scores."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from courseline.operators.log_rows import is_storable, timeline_position
 from courseline.operators.winners import greatest_per_group
 from courseline.plans.class_log import append_logs
 from courseline.schemas import CLASS_LOGS, LOG_COLUMNS
-from courseline.sources.scratch import Scratch, stage
+from courseline.sources.scratch import Scratch
 from courseline.sources.warehouse import Warehouse
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, id_run, on_dates
+from courseline.streaming.live import LiveTable, PeriodLookup, holds_any, id_run
 
 # Readings compete for one place per enrolment, metric and day, where day 0 is the baseline.
 _PLACE = [*ENROLMENT_KEY, "key", "which_day"]
@@ -43,13 +45,13 @@ def live_class_log(
     own, because one that the log refuses must still keep lesser readings out of its place. Both
     tables are partitioned by runs of class ids, and a batch reads only those of its own classes.
     """
-    spark, windows = entries.sparkSession, stage(windows)
+    spark, courses = entries.sparkSession, PeriodLookup(windows, *readings.timeline_period())
 
-    def timeline_of(rows: DataFrame) -> DataFrame:
+    def timeline_of(rows: DataFrame, dates: list[datetime.date]) -> DataFrame:
         last_readings = readings.daily_last(readings.clean_readings(rows))
-        return readings.timeline_candidates(windows, last_readings)
+        return readings.timeline_candidates(courses.holding(dates), last_readings)
 
-    contender_schema = _contenders(timeline_of(entries)).schema
+    contender_schema = _contenders(timeline_of(entries, [])).schema
     part = id_run("class_id", classes_per_partition)
     winners = KeyedTable(spark, f"{location}/winners", contender_schema, _PLACE, partition=part)
     log = KeyedTable(spark, f"{location}/log", CLASS_LOGS, _PLACE, partition=part)
@@ -57,8 +59,9 @@ def live_class_log(
     storable = is_storable()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        (dates,) = batch.selectExpr("collect_set(date)").first()
         with Scratch(spark) as scratch:
-            timeline = scratch.stage(timeline_of(batch))
+            timeline = scratch.stage(timeline_of(batch, dates))
             arrived = _contenders(timeline).withColumn("is_stored", F.lit(False))
             challenged = (
                 winners.read(batch_id, winners.partitions_of(timeline))
@@ -80,7 +83,7 @@ def live_backfill(
 
     Fields that the log refuses, and documents that cannot be read, go to its reject table.
     """
-    spark, enrolments = measurements.sparkSession, stage(enrolments)
+    spark, classes = measurements.sparkSession, PeriodLookup(enrolments, *documents.class_period())
     warehouse = Warehouse(spark, location)
     log, rejects = warehouse.log, warehouse.rejects
 
@@ -88,8 +91,8 @@ def live_backfill(
         dates, *ids = batch.selectExpr(
             "collect_set(date)", "min(measurement_id)", "max(measurement_id)"
         ).first()
-        may_match = on_dates("date", dates) & F.col("measurement_id").between(*ids)
-        orphans = documents.course_orphans(enrolments, batch, entries.where(may_match))
+        may_match = holds_any("date", "date", dates) & F.col("measurement_id").between(*ids)
+        orphans = documents.course_orphans(classes.holding(dates), batch, entries.where(may_match))
         with Scratch(spark) as scratch:
             append_logs(scratch.stage(documents.backfill_rows(orphans)), log, rejects)
 

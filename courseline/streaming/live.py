@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courseline.schemas import TABLE_SCHEMAS
-from courseline.sources.scratch import Scratch, new_location
+from courseline.sources.scratch import Scratch, new_location, stage
 from courseline.sources.tables import scan_source
 
 
@@ -24,18 +24,30 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def on_dates(column: str, dates: Iterable[datetime.date]) -> Column:
-    """Whether a column holds one of some dates, stated as their unbroken runs.
+def holds_any(first: str, last: str, dates: Iterable[datetime.date]) -> Column:
+    """Whether the days from column `first` through `last` hold one of some dates, given as runs.
 
     A long list would reach Parquet only as its least and greatest date, and one late row would then
     open the scan to all the months in between.
     """
     runs = groupby(enumerate(sorted(dates)), lambda numbered: numbered[1].toordinal() - numbered[0])
     spans = ([day for _, day in run] for _, run in runs)
-    ranges = [f"{column} BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'" for days in spans]
+    ranges = [f"{last} >= DATE'{days[0]}' AND {first} <= DATE'{days[-1]}'" for days in spans]
     return F.expr(" OR ".join(ranges) or "false")
 
 
+class PeriodLookup:
+    """Rows with a period [start, end), staged in order of time so that a batch reads its own."""
+
+    def __init__(self, rows: DataFrame, start: Column, end: Column):
+        dated = rows.withColumns({"_first": start, "_last": F.date_sub(end, 1)})
+        self._rows = stage(dated.orderBy("_first"))
+
+    def holding(self, dates: Iterable[datetime.date]) -> DataFrame:
+        """The rows whose period holds one of the dates."""
+        return self._rows.where(holds_any("_first", "_last", dates)).drop("_first", "_last")
+
+
 def id_run(identifier: str, length: int) -> Column:
     """The run of `length` consecutive ids that an id lies in. Far-apart ids share 4,096 numbers."""
     return F.expr(f"pmod({identifier} DIV {length}, 4096)")
