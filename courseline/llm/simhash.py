@@ -21,6 +21,7 @@ from courseline.llm.bk_tree import BKForest
 from courseline.llm.components import connected_components
 from courseline.llm.staging import lookup_join, workspace
 from courseline.llm.texts import text_bytes
+from courseline.operators.skew import salted_join
 from courseline.sources.scratch import Scratch, stage
 
 SHINGLE_SEED = 42
@@ -69,11 +70,11 @@ def simhash_groups(
             .where("doc_id IS NOT NULL")
             .mapInArrow(fingerprints, "doc_id long, order long, fingerprint long")
             .groupBy("doc_id")
-            .agg(F.min_by("fingerprint", "order").alias("fingerprint"), F.count("*").alias("n_rows"))
+            .agg(F.expr("min_by(fingerprint, order) AS fingerprint"), F.expr("count(*) AS n_rows"))
         )
         nodes = scratch.stage(members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
         links = _links(nodes, max_distance, tree_size, scratch)
-        placed = lookup_join(members, nodes, ["fingerprint"])
+        placed = salted_join(members, nodes, ["fingerprint"])
         return stage(
             lookup_join(placed, connected_components(links, scratch), ["node"], "left").selectExpr(
                 "doc_id", "fingerprint", "coalesce(component_id, node) AS component_id", "n_rows"
@@ -147,9 +148,8 @@ def _shard_forests(
         .selectExpr("node", "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket")
         .withColumn("shard", F.pmod("bucket", F.lit(shards)))
     )
-    crowded = scratch.stage(
-        filed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts")).where("parts > 1")
-    )
+    parts = F.ceil(F.count("*") / tree_size).alias("parts")
+    crowded = scratch.stage(filed.groupBy("shard").agg(parts).where("parts > 1"))
     return (
         lookup_join(filed, crowded, ["shard"], "left")
         .fillna({"parts": 1})
