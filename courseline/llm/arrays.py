@@ -1,7 +1,7 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,19 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def gathered(parts: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[np.ndarray]]:
+    """Join small sets of equally long columns into sets of about `rows` rows."""
+    pending, size = [], 0
+    for columns in parts:
+        pending.append(columns)
+        size += len(columns[0])
+        if size >= rows:
+            yield list(map(np.concatenate, zip(*pending)))
+            pending, size = [], 0
+    if pending:
+        yield list(map(np.concatenate, zip(*pending)))
+
+
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find in bulk: each item's smallest connected item, once `left` and `right` link."""
     while True:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseline.llm.arrays import merge_roots
+from courseline.llm.arrays import gathered, merge_roots
 from courseline.llm.staging import lookup_join
 from courseline.sources.scratch import Scratch
 
@@ -19,8 +19,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     A component is named after its smallest id, which itself gets no row. Links point from the
     larger id to the smaller. Each pass merges the parents of every node inside a task, and then
-    replaces each parent by its own smallest parent, until every component is a star. A hub only
-    ever appears on the lookup side of a join, so it may hold any share of the links.
+    replaces each parent by its own smallest parent, until every component is a star. Any share of
+    the nodes may have one parent. A node's parents are gathered in one row, so the tasks that find
+    the links should each report one per node, as every pass here does.
     """
     links = scratch.stage(
         links.where("node != parent").selectExpr(
@@ -43,22 +44,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _merge_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, count = [], 0
-    for batch in batches:
-        parents = batch["parents"]
-        nodes = np.repeat(batch["node"].to_numpy(), parents.value_lengths().to_numpy())
-        pending.append(np.stack([nodes, parents.flatten().to_numpy()]))
-        count += len(nodes)
-        if count >= LINKS_PER_MERGE:
-            yield _stars(np.hstack(pending))
-            pending, count = [], 0
-    if pending:
-        yield _stars(np.hstack(pending))
+    """The same connections with one link per node: to the smallest that it reaches in its chunk."""
+    for ends in gathered(map(_links_of, batches), LINKS_PER_MERGE):
+        ids, at = np.unique(np.concatenate(ends), return_inverse=True)
+        parents = ids[merge_roots(np.arange(len(ids)), *at.reshape(2, -1))]
+        yield pa.record_batch({"node": ids, "parent": parents}).filter(parents != ids)
 
 
-def _stars(ends: np.ndarray) -> pa.RecordBatch:
-    """The same connections as some links, with one link per node: to the smallest it reaches."""
-    ids, at = np.unique(ends.ravel(), return_inverse=True)
-    parents = ids[merge_roots(np.arange(len(ids)), *at.reshape(2, -1))]
-    linked = parents != ids
-    return pa.record_batch({"node": ids[linked], "parent": parents[linked]})
+def _links_of(families: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    parents = families["parents"]
+    nodes = np.repeat(families["node"].to_numpy(), parents.value_lengths().to_numpy())
+    return nodes, parents.flatten().to_numpy()
