@@ -2,7 +2,7 @@
 
 Spark's `percentile` keeps every distinct value of a group in one aggregation buffer. Here values
 are counted into narrow buckets instead. The bucket counts show which buckets hold the wanted ranks,
-and only those are sorted.
+and only those are sorted, in slices of their own range in case all values lie close together.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseline.operators.ranks import block_offsets
-
 # A bucket spans about a thousandth of its values' size, down to values of about a billionth.
 _BUCKETS_PER_E_FOLD = 1024
 _SMALLEST_SCALE = 1e-9
+_SLICES = 4096
+
+_BUCKET = ["_group", "_bucket"]
 
 
 def _bucket(value: Column) -> Column:
@@ -23,6 +24,10 @@ def _bucket(value: Column) -> Column:
     return F.coalesce(F.floor(F.signum(number) * scale * _BUCKETS_PER_E_FOLD), F.lit(0))
 
 
+def _sum_before(size: str, keys: Sequence[str], order: str) -> Column:
+    return F.sum(size).over(Window.partitionBy(*keys).orderBy(order)) - F.col(size)
+
+
 def quantile_neighbours(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
@@ -43,15 +48,26 @@ def quantile_neighbours(
     wanted_ranks = F.array(
         *(side(position) for position in positions.values() for side in (F.floor, F.ceil))
     )
-    offset = F.col("block_offset")
+    offset = F.col("_offset")
     wanted_buckets = (
-        block_offsets(values, ["_group"], "_bucket")
-        .withColumn("value_count", F.sum("block_size").over(Window.partitionBy("_group")))
-        .where(F.exists(wanted_ranks, lambda at: (at - offset).between(0, F.col("block_size") - 1)))
+        values.groupBy(*_BUCKET)
+        .agg(F.expr("count(*) AS _size"), F.expr("array(min(_value), max(_value)) AS _range"))
+        .withColumn("_offset", _sum_before("_size", ["_group"], "_bucket"))
+        .withColumn("value_count", F.sum("_size").over(Window.partitionBy("_group")))
+        .where(F.exists(wanted_ranks, lambda at: (at - offset).between(0, F.col("_size") - 1)))
+    )
+    own_slice = f"width_bucket(double(_value), double(_range[0]), double(_range[1]), {_SLICES})"
+    sliced = counts.join(wanted_buckets, _BUCKET).withColumn(
+        "_slice", F.expr(f"nvl({own_slice}, 0)")
+    )
+    slices = (
+        sliced.groupBy(*_BUCKET, "_slice")
+        .agg(F.expr("sum(_copies) AS _in_slice"))
+        .withColumn("_slice_offset", _sum_before("_in_slice", _BUCKET, "_slice"))
     )
-    in_bucket = Window.partitionBy("_group", "_bucket").orderBy("_value")
-    ranked = counts.join(wanted_buckets, ["_group", "_bucket"]).withColumn(
-        "_values_through", offset + F.sum("_copies").over(in_bucket)
+    in_slice = Window.partitionBy(*_BUCKET, "_slice").orderBy("_value")
+    ranked = sliced.join(slices, [*_BUCKET, "_slice"]).withColumn(
+        "_values_through", offset + F.col("_slice_offset") + F.sum("_copies").over(in_slice)
     )
 
     def value_at(rank: Column) -> Column:

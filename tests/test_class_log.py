@@ -2,15 +2,17 @@
 
 import datetime
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from courseline.operators import documents, enrolments, readings
+from courseline.operators import documents, enrolments, readings, series
 from courseline.operators.log_rows import split_rejects
 from courseline.operators.scores import so_score
 from courseline.plans.class_log import backfill_measurements, build_class_logs
 from courseline.plans.inputs import history_inputs, run_date_inputs
+from courseline.reports import programs
 from courseline.sources.tables import TableSource
 from tests import worked_example
 from tests.awkward_tables import awkward_tables
@@ -95,21 +97,47 @@ def test_a_leave_until_the_end_of_the_calendar_does_not_stop_a_daily_run(spark):
     assert rows_of(log, "which_day") == Counter([(1000,)])
 
 
-def test_adaptive_execution_can_split_a_class_that_holds_most_clients(spark):
+@pytest.mark.parametrize(
+    "join, tables",
+    [
+        (enrolments.due_enrolments, ["classes", "class_orders"]),
+        (series.course_weights, ["class_logs", "classes"]),
+        (programs.goal_survival, ["class_logs", "classes"]),
+        (
+            documents.measurement_context,
+            ["backfill_requests", "classes", "class_orders", "measurements"],
+        ),
+    ],
+)
+def test_a_plain_session_splits_a_class_that_holds_most_clients(spark, join, tables):
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "adaptive.advisoryPartitionSizeInBytes": "1k",
         "adaptive.coalescePartitions.enabled": "false",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    orders = [order(max(1, client - 4950), client) for client in range(5000)]
-    tables = source(session, classes=list(map(a_class, range(50))), class_orders=orders)
-    enrolled = enrolments.due_enrolments(*tables.tables("classes", "class_orders"))
+    members = [dict(class_id=max(1, client - 4950), client_id=client) for client in range(5000)]
+    crowded = source(
+        session,
+        classes=list(map(a_class, range(50))),
+        class_orders=[order(**member) for member in members],
+        class_logs=[
+            log_row(n, **member) for member in members for n in (0, 1 + member["client_id"])
+        ],
+        measurements=[document(client, START, "{}", member_id=client) for client in range(5000)],
+        backfill_requests=[member | {"measurement_id": member["client_id"]} for member in members],
+    )
+    inputs = [crowded.table(name) for name in tables]
+    if join is documents.measurement_context:
+        inputs[-1] = documents.as_documents(inputs[-1])
+
+    joined = join(*inputs)
 
-    assert len(enrolled.collect()) == len(orders)
-    assert "skew=true" in plan_of(enrolled)
+    assert sum(row.asDict().get("censored", 1) for row in joined.collect()) == len(members)
+    assert re.search(r"skew=true\).*\nLeft keys \[1\]: \[class_id", plan_of(joined))
 
 
 def test_leave_is_summed_and_then_rounded_down_to_weeks(spark):
