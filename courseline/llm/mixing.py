@@ -19,7 +19,8 @@ from courseline.sources.scratch import Scratch, stage
 DEFAULT_EVENING = 0.75
 
 _BISECTIONS = 50
-_SOURCE_ROW_BYTES = 256
+# Sources are keyed by a digest of their name, so their rows have a known size.
+_SOURCE_ROW_BYTES = 160
 
 
 class Temperature(NamedTuple):
@@ -90,7 +91,7 @@ def mix_sources(
         raise ValueError("budget_share must be positive and cannot exceed max_epochs")
     rows = docs.select(
         F.struct("*").alias("document"),
-        F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("source"),
+        F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("source"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         (word_count() + 1).alias("n_tokens"),
     )
@@ -155,27 +156,31 @@ def _in_blocks(rows: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
 def _last_drawn(sizes: DataFrame, budgets: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Per source, the (turn, draw) at which its unfinished epoch stops.
 
-    Running totals go over the blocks, and then over the documents of the one block in which the
-    budget ends. No task sees all documents of a source, and the texts are never shuffled.
+    Running totals over ranges of blocks find the range in which the budget ends, then the block,
+    then a range of its documents, then the document. So each window sees a few thousand sums
+    however large the source is, and the texts are never shuffled.
     """
 
     def tokens_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    placed = _in_blocks(sizes, budgets, seed)
-    last_blocks = scratch.stage(
-        placed.groupBy("source", "turn", F.expr("quota % tokens").alias("room"))
-        .agg(F.sum("n_tokens").alias("size"))
-        .withColumn("room", F.col("room") - tokens_before("turn"))
-        .where("room > 0 AND room <= size")
-        .drop("size")
-    )
+    placed = _in_blocks(sizes, budgets, seed).withColumn("room", F.expr("quota % tokens"))
+    for level in ("shiftright(turn, 52)", "turn", "shiftright(draw, 58)"):
+        placed = placed.withColumn("part", F.expr(level))
+        last_parts = scratch.stage(
+            placed.groupBy("source", "part", "room")
+            .agg(F.sum("n_tokens").alias("size"))
+            .withColumn("room", F.col("room") - tokens_before("part"))
+            .where("room > 0 AND room <= size")
+            .drop("size")
+        )
+        keys = ["source", "part"]
+        placed = lookup_join(placed.drop("room"), last_parts, keys, row_bytes=_SOURCE_ROW_BYTES)
     return (
-        lookup_join(placed, last_blocks, ["source", "turn"], row_bytes=_SOURCE_ROW_BYTES)
-        .groupBy("source", "turn", "room", "draw")
+        placed.groupBy("source", "turn", "room", "draw")
         .agg(F.sum("n_tokens").alias("size"))
         .withColumn("drawn", tokens_before("draw") + F.col("size") / 2 <= F.col("room"))
         .groupBy("source", "turn")
-        .agg(F.max(F.when(F.col("drawn"), F.col("draw"))).alias("draw"))
+        .agg(F.expr("coalesce(max(draw) FILTER (WHERE drawn), try_subtract(min(draw), 1)) AS draw"))
         .select("source", F.struct("turn", "draw").alias("last_drawn"))
     )
