@@ -6,8 +6,10 @@ are 64-bit hashes, and pairs travel as compressed parcels instead of one row eac
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,21 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseline.llm.arrays import groups_of, pack, unpack
+from courseline.llm.arrays import gathered, groups_of, pack, rows_in, run_starts, unpack
 from courseline.llm.texts import text_chunks, word_hashes
 
+# A chunk of tokens is cut into at most this many parcels, so that they stay worth compressing.
+MAX_FAN_OUT = 1024
+
 # White space is never part of a word, so it can mark where a text begins and ends.
 _BOUNDARY = b" "
 _CHUNK_BYTES = 10 << 20
+_CHUNK_TOKENS = 1_500_000
 _PAIRS_PER_MERGE = 2_000_000
 
 
 class Tokens(NamedTuple):
-    """Consecutive tokens: the token before, the token itself, and its text's row in a chunk."""
+    """Tokens, each with the token before it, its document, and whether the model learns from it."""
 
     context: np.ndarray
     word: np.ndarray
-    row: np.ndarray
+    doc_id: np.ndarray
+    trains: np.ndarray
+
+    def at(self, positions: np.ndarray) -> "Tokens":
+        return Tokens(*(column[positions] for column in self))
 
     def cells(self, side: int) -> np.ndarray:
         return (self.context % side * side + self.word % side).view(np.int64)
@@ -90,13 +100,23 @@ def grid_side(texts: DataFrame, cell_bytes: int) -> int:
     return math.ceil(math.sqrt(total / cell_bytes))
 
 
-def token_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    """Chunks of rows with their tokens: the words with A-Z in lower case, and one end per text."""
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        hashed = [word_hashes([*text.as_py().lower().split(), _BOUNDARY]) for text in chunk["text"]]
-        row = np.repeat(np.arange(len(hashed), dtype=np.int32), [len(words) for words in hashed])
-        hashed = np.concatenate(hashed)
-        yield chunk, Tokens(np.roll(hashed, 1), hashed, row)
+def map_tokens(
+    texts: DataFrame, side: int, deal: Callable[[Tokens], pa.RecordBatch], columns: str
+) -> DataFrame:
+    """Apply `deal` to chunks of the texts' tokens, each of which touches at most MAX_FAN_OUT cells.
+
+    On a larger grid the tokens first hop to ever smaller *regions* of it. A region has as many
+    *lanes* as cells, so that its tokens stay spread over tasks on the way.
+    """
+    rows, read = texts.withColumn("lane", F.spark_partition_id()), _tokens_of_texts
+    hops = max(1, math.ceil(math.log(side**2, MAX_FAN_OUT)))
+    fan_out = math.ceil(side ** (2 / hops))
+    for remaining in range(hops - 1, 0, -1):
+        forward = partial(_to_regions, read=read, side=side, region_cells=fan_out**remaining)
+        rows = rows.mapInArrow(forward, "region long, lane long, parcel binary")
+        rows = rows.repartition("region", "lane").sortWithinPartitions("region", "lane")
+        read = _tokens_of_parcels
+    return rows.mapInArrow(lambda batches: (deal(tokens) for _, tokens in read(batches)), columns)
 
 
 def count_pairs(texts: DataFrame, side: int) -> DataFrame:
@@ -105,7 +125,7 @@ def count_pairs(texts: DataFrame, side: int) -> DataFrame:
     Pairs that occur only in `held_out` texts are listed too, without customers.
     """
     columns = "cell long, tokens long, parcel binary"
-    dealt = texts.select("held_out", "text").mapInArrow(partial(_deal, side=side), columns)
+    dealt = map_tokens(texts, side, partial(_deal, side=side), columns)
     return dealt.groupBy("cell").applyInArrow(_merge_cell, columns)
 
 
@@ -116,18 +136,44 @@ def _indexed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.r_[True, values[1:] != values[:-1]]]
-
-
-def _deal(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
-    for chunk, tokens in token_chunks(batches):
-        trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)
-        parcels = []
-        for cell, at in groups_of(tokens.cells(side)):
-            found = Counts(Pairs.of(tokens.context[at], tokens.word[at]), trains[tokens.row[at]])
-            parcel = Counts.merged([found]).packed()
-            parcels.append({"cell": cell, "tokens": len(at), "parcel": parcel})
-        yield pa.RecordBatch.from_pylist(parcels)
+    return values[run_starts(values)]
+
+
+def _tokens_of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Tokens]]:
+    """Lanes and chunks of tokens: the words with A-Z in lower case, and one end per text."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        hashed = [word_hashes([*text.as_py().lower().split(), _BOUNDARY]) for text in chunk["text"]]
+        lengths, hashed = list(map(len, hashed)), np.concatenate(hashed)
+        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), lengths)
+        trains = np.repeat(~chunk["held_out"].to_numpy(zero_copy_only=False), lengths)
+        yield chunk["lane"][0].as_py(), Tokens(np.roll(hashed, 1), hashed, doc_ids, trains)
+
+
+def _tokens_of_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Tokens]]:
+    for (_, lane), rows in groupby(rows_in(batches), itemgetter("region", "lane")):
+        for columns in gathered((unpack(row["parcel"]) for row in rows), _CHUNK_TOKENS):
+            yield lane, Tokens(*columns)
+
+
+def _to_regions(
+    batches: Iterable[pa.RecordBatch], read: Callable, side: int, region_cells: int
+) -> Iterator[pa.RecordBatch]:
+    for lane, tokens in read(batches):
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"region": region, "lane": lane % region_cells, "parcel": pack(*tokens.at(rows))}
+                for region, rows in groups_of(tokens.cells(side) // region_cells)
+            ]
+        )
+
+
+def _deal(tokens: Tokens, side: int) -> pa.RecordBatch:
+    parcels = []
+    for cell, rows in groups_of(tokens.cells(side)):
+        found = Counts(Pairs.of(tokens.context[rows], tokens.word[rows]), tokens.trains[rows])
+        parcel = Counts.merged([found]).packed()
+        parcels.append({"cell": cell, "tokens": len(rows), "parcel": parcel})
+    return pa.RecordBatch.from_pylist(parcels)
 
 
 def _merge_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,7 +72,7 @@ class Chain(NamedTuple):
 def sample_seatings(
     cells: DataFrame, chain: Chain, burn_in: int, scratch: Scratch
 ) -> tuple[DataFrame, Chain]:
-    """Run the chain over staged `count_pairs`. Returns the cells with their `seatings`, and it."""
+    """Run the chain over staged `count_pairs`. Returns cells with `seatings`, and the chain."""
     answers = [cells.select("cell").limit(0)]
     for _ in range(1 + burn_in + chain.samples):
         answered = scratch.stage(_sweep(cells, answers[-1], chain))
@@ -121,6 +121,7 @@ def _sweep(cells: DataFrame, last_answers: DataFrame, chain: Chain) -> DataFrame
 
 
 def _by_cell(cells: DataFrame, answers: DataFrame, step: Callable, columns: str) -> DataFrame:
+    # Before the first sweep the answers derive from the cells, and need columns of their own.
     renamed = answers.toDF(*answers.columns)
     return cells.groupBy("cell").cogroup(renamed.groupBy("cell")).applyInArrow(step, columns)
 

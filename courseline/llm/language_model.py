@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseline.llm.arrays import bounded_slices, groups_of, pack, rows_in, run_starts, unpack
-from courseline.llm.bigrams import Counts, Pairs, count_pairs, grid_side, token_chunks
+from courseline.llm.arrays import gathered, groups_of, pack, rows_in, run_starts, unpack
+from courseline.llm.bigrams import Counts, Pairs, Tokens, count_pairs, grid_side, map_tokens
 from courseline.llm.gibbs import Chain, averaged_probabilities, sample_seatings
 from courseline.llm.seating import PitmanYor
 from courseline.llm.staging import workspace
@@ -25,10 +25,8 @@ from courseline.sources.scratch import Scratch, stage
 # A cell outside this many busiest holds too small a share of the tokens to be worth splitting.
 MAX_SPLIT_CELLS = 10_000
 
-_SUMS = np.dtype(
-    [("doc_id", "i8"), ("n_tokens", "i4"), ("n_known", "i4"), ("base_score", "f8"), ("score", "f8")]
-)
-_SUM_COLUMNS = "doc_id long, n_tokens int, n_known int, base_score double, score double"
+_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SUM_BUCKETS = 256
 _SUMS_AT_ONCE = 500_000
 
 
@@ -37,7 +35,7 @@ def score_documents(
     held_out: Column,
     context: PitmanYor = PitmanYor(discount=0.85, strength=10.0),
     root: PitmanYor = PitmanYor(discount=0.6, strength=10.0),
-    burn_in: int = 1,
+    burn_in: int = 3,
     samples: int = 3,
     cell_bytes: int = 16 << 20,
     seed: int = 0,
@@ -97,35 +95,32 @@ def _document_sums(texts: DataFrame, model: DataFrame, chain: Chain) -> DataFram
         "cell", "explode(sequence(0L, coalesce(copies, 1) - 1)) AS copy", "parcel", "seatings"
     )
     deal = partial(_deal_tokens, side=chain.side, copies=dict(crowded.collect()))
+    summed = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
     return (
-        texts.select("doc_id", "text")
-        .mapInArrow(deal, "cell long, copy long, parcel binary")
+        map_tokens(texts, chain.side, deal, "cell long, copy long, parcel binary")
         .unionByName(copied, allowMissingColumns=True)
         .repartition("cell", "copy")
         .sortWithinPartitions("cell", "copy", F.isnull("seatings"))
-        .mapInArrow(partial(_score_cells, chain=chain), "bucket long, sums binary")
-        .repartition("bucket")
+        .mapInArrow(partial(_score_cells, chain=chain), "bucket long, parcel binary")
+        .withColumn("senders", F.expr(f"spark_partition_id() DIV {_SUM_BUCKETS}"))
+        .repartition("bucket", "senders")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_combine, _SUM_COLUMNS)
+        .mapInArrow(_combine, f"doc_id long, {summed}")
         .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS.names[1:]))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
 
-def _deal_tokens(
-    batches: Iterable[pa.RecordBatch], side: int, copies: dict[int, int]
-) -> Iterator[pa.RecordBatch]:
-    for chunk, tokens in token_chunks(batches):
-        doc_ids, parcels = chunk["doc_id"].to_numpy(), []
-        for cell, in_cell in groups_of(tokens.cells(side)):
-            for copy, share in groups_of(_spread(doc_ids[tokens.row[in_cell]], copies.get(cell, 1))):
-                at = in_cell[share]
-                starts = run_starts(tokens.row[at])
-                steps = np.diff(doc_ids[tokens.row[at[starts]]], prepend=0)
-                pairs = Pairs.of(tokens.context[at], tokens.word[at])
-                parcel = pack(steps, np.diff(starts, append=len(at)), *pairs)
-                parcels.append({"cell": cell, "copy": copy, "parcel": parcel})
-        yield pa.RecordBatch.from_pylist(parcels)
+def _deal_tokens(tokens: Tokens, side: int, copies: dict[int, int]) -> pa.RecordBatch:
+    parcels = []
+    for cell, rows in groups_of(tokens.cells(side)):
+        for copy, share in groups_of(_spread(tokens.doc_id[rows], copies.get(cell, 1))):
+            context, word, doc_id, _ = tokens.at(rows[share])
+            starts = run_starts(doc_id)
+            steps, lengths = np.diff(doc_id[starts], prepend=0), np.diff(starts, append=len(word))
+            parcel = pack(steps, lengths, *Pairs.of(context, word))
+            parcels.append({"cell": cell, "copy": copy, "parcel": parcel})
+    return pa.RecordBatch.from_pylist(parcels)
 
 
 def _spread(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -134,20 +129,20 @@ def _spread(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _score_cells(batches: Iterable[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for _, rows in groupby(rows_in(batches), itemgetter("cell", "copy")):
-        for sums in _score_cell(rows, chain):
-            pending.append(sums)
-            size += len(sums)
-            if size >= _SUMS_AT_ONCE:
-                yield _by_bucket(np.concatenate(pending), chain.side**2)
-                pending, size = [], 0
-    if pending:
-        yield _by_bucket(np.concatenate(pending), chain.side**2)
-
-
-def _score_cell(rows: Iterator[dict], chain: Chain) -> Iterator[np.ndarray]:
-    """The sums per document of each parcel of tokens. The first row is the cell's model."""
+    cells = groupby(rows_in(batches), itemgetter("cell", "copy"))
+    partial_sums = (sums for _, rows in cells for sums in _score_cell(rows, chain))
+    for sums in gathered(partial_sums, _SUMS_AT_ONCE):
+        sums = _added_up(*sums)
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"bucket": bucket, "parcel": pack(*(column[rows] for column in sums))}
+                for bucket, rows in groups_of(_spread(sums[0], _SUM_BUCKETS))
+            ]
+        )
+
+
+def _score_cell(rows: Iterator[dict], chain: Chain) -> Iterator[tuple[np.ndarray, ...]]:
+    """The documents of each parcel of tokens and their sums. The first row is the cell's model."""
     model, root = next(rows), chain.roots[-1]
     counts = Counts.unpacked(model["parcel"])
     probabilities, word_counts = averaged_probabilities(counts, model["seatings"], chain)
@@ -158,28 +153,21 @@ def _score_cell(rows: Iterator[dict], chain: Chain) -> Iterator[np.ndarray]:
         pairs = Pairs(*arrays).within(counts.pairs.contexts, counts.pairs.words)
         starts = np.cumsum(lengths) - lengths
         wanted, at = np.unique(pairs.keys(), return_inverse=True)
-        sums = np.empty(len(steps), _SUMS)
-        sums["doc_id"], sums["n_tokens"] = np.cumsum(steps), lengths
-        sums["n_known"] = np.add.reduceat(word_counts[pairs.word_at] > 0, starts, dtype=np.int32)
-        sums["base_score"] = np.add.reduceat(word_scores[pairs.word_at], starts)
-        sums["score"] = np.add.reduceat(pair_scores[np.searchsorted(keys, wanted)][at], starts)
-        yield sums
-
-
-def _by_bucket(sums: np.ndarray, buckets: int) -> pa.RecordBatch:
-    groups = groups_of(_spread(sums["doc_id"], buckets))
-    return pa.RecordBatch.from_pylist(
-        [{"bucket": bucket, "sums": sums[rows].tobytes()} for bucket, rows in groups]
-    )
+        yield (
+            np.cumsum(steps),
+            lengths,
+            np.add.reduceat(word_counts[pairs.word_at] > 0, starts, dtype=np.int64),
+            np.add.reduceat(word_scores[pairs.word_at], starts),
+            np.add.reduceat(pair_scores[np.searchsorted(keys, wanted)][at], starts),
+        )
 
 
 def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack partial sums, adding up at once those of a document that arrive together."""
-    for batch in batches:
-        parts = batch["sums"].to_pylist()
-        sizes = np.array([len(part) for part in parts])
-        for some in bounded_slices(sizes, _SUMS_AT_ONCE * _SUMS.itemsize):
-            sums = np.frombuffer(b"".join(parts[some]), _SUMS)
-            doc_ids, at = np.unique(sums["doc_id"], return_inverse=True)
-            added = [np.bincount(at, sums[name]).astype(_SUMS[name]) for name in _SUMS.names[1:]]
-            yield pa.record_batch([doc_ids, *added], list(_SUMS.names))
+    """Turn parcels of partial sums into rows, adding up first those that arrive together."""
+    for sums in gathered((unpack(row["parcel"]) for row in rows_in(batches)), _SUMS_AT_ONCE):
+        yield pa.record_batch(_added_up(*sums), ["doc_id", *_SUMS])
+
+
+def _added_up(doc_ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    distinct, at = np.unique(doc_ids, return_inverse=True)
+    return [distinct, *(np.bincount(at, column).astype(column.dtype) for column in columns)]

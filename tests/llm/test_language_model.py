@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courseline.llm import bigrams
 from courseline.llm.arrays import pack, unpack
 from courseline.llm.language_model import score_documents
 from courseline.llm.seating import PitmanYor, log_stirling
@@ -21,7 +22,9 @@ def moments(log_weights):
 
 
 def test_parcels_return_what_was_packed():
-    arrays = [np.array([0, 2**64 - 1], "u8"), np.arange(-3, 3), np.arange(0), np.eye(3), np.ones(1, "i4")]
+    arrays = [
+        np.array([0, 2**64 - 1], "u8"), np.arange(-3, 3), np.arange(0), np.eye(3), np.ones(1, "i4")
+    ]
     for found, given in zip(unpack(pack(*arrays)), arrays, strict=True):
         np.testing.assert_array_equal(found, given, strict=True)
 
@@ -73,7 +76,9 @@ def test_counts_are_exact_and_the_model_is_normalised_and_beats_the_unigram(spar
     texts = [*probes, "w3", "unseen", *(chain_text() for _ in range(20))]
     rows = [*enumerate(training, 1000), *enumerate(texts), (-1, "w1"), (-1, "w1"), (None, "lost")]
 
-    scored = score_documents(documents(spark, rows), F.col("doc_id") < 1000, samples=1, cell_bytes=6000)
+    scored = score_documents(
+        documents(spark, rows), F.col("doc_id") < 1000, samples=1, cell_bytes=6000
+    )
 
     found = {row.doc_id: row for row in scored.collect()}
     total = sum(counts.values())
@@ -94,16 +99,19 @@ def test_counts_are_exact_and_the_model_is_normalised_and_beats_the_unigram(spar
     assert all(row.score > row.base_score and 1.3 < row.perplexity < 3.5 for row in unseen)
 
 
-def test_the_probabilities_of_all_texts_add_up_to_one(spark):
+def test_all_texts_add_up_to_probability_one_when_tokens_take_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(bigrams, "MAX_FAN_OUT", 2)
     training = [(-n, text) for n, text in enumerate(["", "", "a", "a a"] * 60, 1)]
     every_text = [" ".join(bin(n)[3:]).replace("0", "a").replace("1", "b") for n in range(1, 4096)]
     rows = documents(spark, [*training, *enumerate(every_text)])
     level = PitmanYor(0.3, 1.0)
-    scored = score_documents(rows, F.col("doc_id") >= 0, level, level, cell_bytes=30_000)
+    scored = score_documents(rows, F.col("doc_id") >= 0, level, level, 0, cell_bytes=10_000)
     assert 0.998 < scored.where("held_out").agg(F.sum(F.pow(10, "score"))).first()[0] <= 1
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
     assert score_documents(documents(spark, []), F.lit(None), burn_in=0, samples=1).isEmpty()
-    alone = score_documents(documents(spark, [(1, "a " * 50_000)]), F.lit(True), burn_in=0, samples=1)
+    alone = score_documents(
+        documents(spark, [(1, "a " * 50_000)]), F.lit(True), burn_in=0, samples=1
+    )
     assert alone.collect() == [(1, True, 50_001, 0, 0, 0.0, 0.0, 1.0)]
