@@ -35,7 +35,8 @@ def labelled_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierCha
         "doc_id", "quality = 0 AS low_quality", "toxic"
     )
     documents = read_table(spark, data_dir, "documents")
-    return toxicity.train_chain(documents, labels, ["low_quality", "toxic"])
+    categories = ["low_quality", "toxic"]
+    return toxicity.train_chain(documents, labels, categories, by_form=["low_quality"])
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ that the earlier links gave. It learns from their out-of-fold probabilities, whi
 as those that it will meet on new texts.
 """
 
-import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,38 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from courseline.llm.arrays import bounded_slices, matrix_of, pack, unpack
+from courseline.llm.bags import Bags
 from courseline.llm.linear import fit_sparse_logistic, sigmoid
 from courseline.llm.staging import workspace
 from courseline.llm.texts import text_chunks, text_or_empty
 
-# A word also counts under its first bytes, so that unseen inflections share a stem's weight.
-STEM_BYTES = (4, 6)
-
-_PUNCTUATION = string.punctuation.encode()
-_TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 _CHUNK_BYTES = 2 << 20
-
-
-class Bags(NamedTuple):
-    """Texts as a sparse matrix: text number `rows[i]` holds `terms[i]`, `counts[i]` times."""
-
-    size: int
-    rows: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-
-    def among(self, vocabulary: np.ndarray) -> "Bags":
-        """Only the entries whose term is in `vocabulary`."""
-        known = pc.is_in(self.terms, pa.array(vocabulary)).to_numpy(zero_copy_only=False)
-        return Bags(self.size, self.rows[known], self.terms[known], self.counts[known])
-
-    def features(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, positions in the sorted `vocabulary`, and dampened counts."""
-        known = self.among(vocabulary)
-        return known.rows, np.searchsorted(vocabulary, known.terms), np.log2(1.0 + known.counts)
+# A measure that hardly varies in training must not get a weight that a new text can blow up.
+_LEAST_FORM_SPREAD = 0.05
 
 
 class Link(NamedTuple):
@@ -55,12 +32,14 @@ class Link(NamedTuple):
     terms: np.ndarray
     term_weights: np.ndarray
     earlier_weights: np.ndarray
+    form_weights: np.ndarray
     bias: float
 
     def predict(self, bags: Bags, earlier: np.ndarray) -> np.ndarray:
         rows, columns, values = bags.features(self.terms)
         evidence = np.bincount(rows, values * self.term_weights[columns], bags.size)
-        return sigmoid(self.bias + evidence + earlier @ self.earlier_weights)
+        context = earlier @ self.earlier_weights + bags.forms @ self.form_weights
+        return sigmoid(self.bias + evidence + context)
 
 
 class ClassifierChain(NamedTuple):
@@ -78,7 +57,7 @@ class ClassifierChain(NamedTuple):
         def predict(texts: pa.Array) -> pa.Array:
             found = np.empty((len(texts), len(links)))
             for part in bounded_slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
-                bags = bags_of(texts[part].to_pylist())
+                bags = Bags.of(texts[part].to_pylist())
                 for position, link in enumerate(links):
                     found[part, position] = link.predict(bags, found[part, :position])
             return pa.StructArray.from_arrays(list(found.T), names)
@@ -86,25 +65,11 @@ class ClassifierChain(NamedTuple):
         return predict(text_or_empty(text))
 
 
-def bags_of(texts: Sequence[str]) -> Bags:
-    """The hashed words and stems of each text, without case and ASCII punctuation."""
-    split = [text.lower().encode().translate(_TO_SPACES).split() for text in texts]
-    words = pa.array(split, pa.list_(pa.binary()))
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    forms = [[xxh32_intdigest(word) for word in distinct]]
-    forms += [[xxh32_intdigest(word[:size], size) for word in distinct] for size in STEM_BYTES]
-    rows = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
-    terms = np.array(forms, np.int64)[:, coded.indices.to_numpy()]
-    entries, counts = np.unique(rows << 32 | terms, return_counts=True)
-    counts = np.minimum(counts, np.iinfo(np.int16).max).astype(np.int16)
-    return Bags(len(texts), (entries >> 32).astype(np.int32), entries.astype(np.int32), counts)
-
-
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
+    by_form: Collection[str] = (),
     folds: int = 4,
     max_terms: int = 1024,
     max_examples: int = 20_000,
@@ -115,7 +80,8 @@ def train_chain(
     Training reads a sample of the labelled documents, drawn by a hash of their ids: at most
     `max_examples` whole texts, with no more begun once `max_example_bytes` are reached. Each link
     weighs the `max_terms` terms that speak most for its category, and terms never speak against
-    it, so no amount of harmless text can hide a toxic passage.
+    it, so no amount of harmless text can hide a toxic passage. The categories named in `by_form`,
+    such as spam or shouting, also weigh the shares of symbols, capitals, digits and repeated words.
 
     A null label is unknown, and is skipped for that category alone. Repeated ids and repeated
     texts count once, as positive if any of their labels is. Labels without a document are ignored.
@@ -136,7 +102,8 @@ def train_chain(
             hidden = np.where(unseen, -1, target)
             best, ratios = _telling(positive[seen].sum(0), negative[seen].sum(0), hidden, max_terms)
             reduced = bags.among(terms[best])
-            link = _fit_link(category, reduced, terms[best], ratios, earlier, hidden)
+            formal = category in by_form
+            link = _fit_link(category, reduced, terms[best], ratios, earlier, hidden, formal)
             out_of_fold[unseen, position] = link.predict(reduced, earlier)[unseen]
         links.append(link)
         right = (out_of_fold[:, position] >= 0.5) == target
@@ -190,19 +157,16 @@ def _examples(
         within = sample.select("draw", before.alias("before")).where(F.col("before") < max_bytes)
         sample = sample.join(F.broadcast(within), "draw", "left_semi")
         parcels = scratch.stage(sample.mapInArrow(_packed, "parcel binary"))
-        parts, size = [(np.empty(0, int), np.empty((0, len(names)), int), *bags_of([])[1:])], 0
-        for (parcel,) in parcels.toLocalIterator():
-            draws, targets, rows, terms, counts = unpack(parcel)
-            parts.append((draws, targets, rows + size, terms, counts))
-            size += len(draws)
-    draws, targets, *entries = map(np.concatenate, zip(*parts))
-    return Bags(size, *entries), targets, draws
+        parts = [unpack(parcel) for (parcel,) in parcels.toLocalIterator()]
+    draws = np.concatenate([np.empty(0, int), *(part[0] for part in parts)])
+    targets = np.concatenate([np.empty((0, len(names)), int), *(part[1] for part in parts)])
+    return Bags.stacked([Bags(*part[2:]) for part in parts]), targets, draws
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        bags = bags_of(chunk["text"].to_pylist())
-        parcel = pack(chunk["draw"].to_numpy(), matrix_of(chunk["targets"]), *bags[1:])
+        bags = Bags.of(chunk["text"].to_pylist())
+        parcel = pack(chunk["draw"].to_numpy(), matrix_of(chunk["targets"]), *bags)
         yield pa.record_batch({"parcel": [parcel]})
 
 
@@ -243,10 +207,22 @@ def _fit_link(
     ratios: np.ndarray,
     earlier: np.ndarray,
     target: np.ndarray,
+    by_form: bool,
 ) -> Link:
-    """Logistic regression on some terms, scaled by their log-count ratios, and earlier links."""
+    """Logistic regression on some terms, scaled by their log-count ratios, and earlier links.
+
+    The measures of form are standardised for the fit, or scaled to nothing if they do not count.
+    """
     rows, columns, values = bags.features(terms)
-    weights, earlier_weights, bias = fit_sparse_logistic(
-        (rows, columns, values * ratios[columns]), len(terms), earlier, target
+    centre, scale = np.zeros((2, bags.forms.shape[1]))
+    if by_form and (target >= 0).any():
+        seen = bags.forms[target >= 0]
+        centre, scale = seen.mean(axis=0), 1 / np.maximum(seen.std(axis=0), _LEAST_FORM_SPREAD)
+    dense = np.hstack([earlier, (bags.forms - centre) * scale])
+    weights, dense_weights, bias = fit_sparse_logistic(
+        (rows, columns, values * ratios[columns]), len(terms), dense, target
     )
-    return Link(category, terms, weights * ratios, earlier_weights, bias)
+    earlier_weights, standardised = np.split(dense_weights, [earlier.shape[1]])
+    form_weights = standardised * scale
+    bias -= float(centre @ form_weights)
+    return Link(category, terms, weights * ratios, earlier_weights, form_weights, bias)

@@ -47,9 +47,31 @@ def test_the_chain_learns_each_category_and_builds_on_the_earlier_ones(spark, rn
     assert rows_of(kept, "doc_id") == Counter((doc_id,) for doc_id, _ in clean)
 
 
+def test_only_the_categories_named_by_form_see_shouting_and_flooding(spark, rng):
+    def example(doc_id):
+        text, spam = prose(rng, rng.randrange(30, 150)), rng.random() < 0.3
+        if spam:
+            text = rng.choice([text.upper(), text.replace(" ", "!! "), f"{prose(rng, 1)} " * 40])
+        return doc_id, text, int(spam)
+
+    known, unseen = [*map(example, range(400))], [*map(example, range(400, 600))]
+    labels = [(doc_id, spam, spam) for doc_id, _, spam in known]
+    chain = train_chain(
+        documents(spark, [row[:2] for row in known]),
+        frame_of(spark, "doc_id long, by_words int, spam int", labels),
+        ["by_words", "spam"],
+        by_form=["spam"],
+    )
+
+    assert chain.accuracy["by_words"] < 0.85 and chain.accuracy["spam"] > 0.98
+    assert not chain.links[0].form_weights.any()
+    scored = score_toxicity(documents(spark, [row[:2] for row in unseen]), chain).collect()
+    assert {row.doc_id: round(row.spam) for row in scored} == {row[0]: row[2] for row in unseen}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0, None, 0)]])
 def test_without_positive_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, None), (2, "blorf")])
-    chain = train_chain(docs, frame_of(spark, LABELS, labels), CATEGORIES)
+    chain = train_chain(docs, frame_of(spark, LABELS, labels), CATEGORIES, by_form=CATEGORIES[:2])
     assert drop_toxic(docs, chain, CATEGORIES).count() == 2
     assert score_toxicity(documents(spark, []), chain).isEmpty()
