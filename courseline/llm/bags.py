@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ from xxhash import xxh32_intdigest
 
 # A word also counts under its first bytes, so that unseen inflections share a stem's weight.
 STEM_BYTES = (4, 6)
+# A task turns about this much text into bags at a time.
+CHUNK_BYTES = 2 << 20
 
 _PUNCTUATION = string.punctuation.encode()
 _TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -33,15 +36,20 @@ class Bags(NamedTuple):
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Bags":
         """Terms are the hashed words and stems of a text, without case and ASCII punctuation."""
-        split = [text.lower().encode().translate(_TO_SPACES).split() for text in texts]
-        words = pa.array(split, pa.list_(pa.binary()))
-        coded = words.flatten().dictionary_encode()
+        plain = pa.array([text.lower().encode().translate(_TO_SPACES) for text in texts], "string")
+        split = pc.ascii_split_whitespace(plain)
+        words = split.flatten().view(pa.binary())
+        is_word = pc.not_equal(words, b"")
+        coded = words.filter(is_word).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        hashes = [[xxh32_intdigest(word) for word in distinct]]
-        hashes += [[xxh32_intdigest(word[:size], size) for word in distinct] for size in STEM_BYTES]
-        owners = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
-        terms = np.array(hashes, np.int64)[:, coded.indices.to_numpy()]
-        entries, counts = np.unique(owners << 32 | terms, return_counts=True)
+        hashes = [np.fromiter(map(xxh32_intdigest, distinct), np.int64)]
+        for size in STEM_BYTES:
+            stems = pc.binary_slice(coded.dictionary, 0, size).dictionary_encode()
+            hashed = map(xxh32_intdigest, stems.dictionary.to_pylist(), repeat(size))
+            hashes.append(np.fromiter(hashed, np.int64)[stems.indices.to_numpy()])
+        terms = np.stack(hashes)[:, coded.indices.to_numpy()]
+        terms |= split.value_parent_indices().filter(is_word).to_numpy() << 32
+        entries, counts = np.unique(terms, return_counts=True)
         rows = (entries >> 32).astype(np.int32)
         counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         return cls(_forms(texts, rows, counts), rows, entries.astype(np.int32), counts)

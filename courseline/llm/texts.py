@@ -29,10 +29,15 @@ def word_count(text: str | Column = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD_PATTERN)).cast("long")
 
 
+def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Cut texts into slices of about `max_bytes` at most, to be worked on one after the other."""
+    return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into chunks of whole rows with about `max_bytes` of `text` at most."""
     for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
+        for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
 
 

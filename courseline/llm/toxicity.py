@@ -5,22 +5,20 @@ that the earlier links gave. It learns from their out-of-fold probabilities, whi
 as those that it will meet on new texts.
 """
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseline.llm.arrays import bounded_slices, matrix_of, pack, unpack
-from courseline.llm.bags import Bags
+from courseline.llm.bags import CHUNK_BYTES, Bags
+from courseline.llm.examples import UNKNOWN, Terms, draw_examples
 from courseline.llm.linear import fit_sparse_logistic, sigmoid
 from courseline.llm.staging import workspace
-from courseline.llm.texts import text_chunks, text_or_empty
+from courseline.llm.texts import text_or_empty, text_slices
 
-_CHUNK_BYTES = 2 << 20
 # A measure that hardly varies in training must not get a weight that a new text can blow up.
 _LEAST_FORM_SPREAD = 0.05
 
@@ -56,7 +54,7 @@ class ClassifierChain(NamedTuple):
         @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
         def predict(texts: pa.Array) -> pa.Array:
             found = np.empty((len(texts), len(links)))
-            for part in bounded_slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
+            for part in text_slices(texts, CHUNK_BYTES):
                 bags = Bags.of(texts[part].to_pylist())
                 for position, link in enumerate(links):
                     found[part, position] = link.predict(bags, found[part, :position])
@@ -89,22 +87,23 @@ def train_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
-    bags, targets, draws = _examples(docs, labels, categories, max_examples, max_example_bytes)
-    fold = draws % folds
+    with workspace(docs.sparkSession) as scratch:
+        examples = draw_examples(
+            docs, labels, categories, folds, max_examples, max_example_bytes, scratch
+        )
+        telling = examples.telling_terms(max_terms)
+        vocabulary = np.unique(np.concatenate([chosen.terms for chosen in telling.values()]))
+        bags, targets, fold = examples.fetch(vocabulary)
     out_of_fold = np.zeros(targets.shape)
     links, accuracy = [], {}
     for position, category in enumerate(categories):
         target, earlier = targets[:, position], out_of_fold[:, :position]
-        terms, positive, negative = _term_counts(bags, target, fold, folds)
         # The last pass holds out no fold, and gives the link itself.
         for held_out in range(folds + 1):
-            unseen, seen = fold == held_out, np.arange(folds) != held_out
-            hidden = np.where(unseen, -1, target)
-            best, ratios = _telling(positive[seen].sum(0), negative[seen].sum(0), hidden, max_terms)
-            reduced = bags.among(terms[best])
-            formal = category in by_form
-            link = _fit_link(category, reduced, terms[best], ratios, earlier, hidden, formal)
-            out_of_fold[unseen, position] = link.predict(reduced, earlier)[unseen]
+            unseen, chosen = fold == held_out, telling[position, held_out]
+            hidden = np.where(unseen, UNKNOWN, target)
+            link = _fit_link(category, bags, chosen, earlier, hidden, category in by_form)
+            out_of_fold[unseen, position] = link.predict(bags, earlier)[unseen]
         links.append(link)
         right = (out_of_fold[:, position] >= 0.5) == target
         accuracy[category] = float(right.sum() / max(1, (target >= 0).sum()))
@@ -128,83 +127,10 @@ def drop_toxic(
     return scored.where(worst < threshold).select("row.*")
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_bytes: int
-) -> tuple[Bags, np.ndarray, np.ndarray]:
-    """The bounded training sample, its targets with -1 for unknown, and its texts' hashes."""
-    names = [f"target_{position}" for position in range(len(categories))]
-    agreed = [F.max(name).alias(name) for name in names]
-    known = (F.coalesce(labels[name].cast("boolean").cast("int"), F.lit(-1)) for name in categories)
-
-    with workspace(docs.sparkSession) as scratch:
-        chosen = (
-            labels.select("doc_id", *known)
-            .toDF("doc_id", *names)
-            .groupBy("doc_id")
-            .agg(*agreed)
-            .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_rows)
-        )
-        sample = scratch.stage(
-            docs.select("doc_id", text_or_empty().alias("text"))
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("text")
-            .agg(F.array(*agreed).alias("targets"))
-            .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS bytes")
-        )
-        before = F.sum("bytes").over(Window.orderBy("draw")) - F.col("bytes")
-        within = sample.select("draw", before.alias("before")).where(F.col("before") < max_bytes)
-        sample = sample.join(F.broadcast(within), "draw", "left_semi")
-        parcels = scratch.stage(sample.mapInArrow(_packed, "parcel binary"))
-        parts = [unpack(parcel) for (parcel,) in parcels.toLocalIterator()]
-    draws = np.concatenate([np.empty(0, int), *(part[0] for part in parts)])
-    targets = np.concatenate([np.empty((0, len(names)), int), *(part[1] for part in parts)])
-    return Bags.stacked([Bags(*part[2:]) for part in parts]), targets, draws
-
-
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        bags = Bags.of(chunk["text"].to_pylist())
-        parcel = pack(chunk["draw"].to_numpy(), matrix_of(chunk["targets"]), *bags)
-        yield pa.record_batch({"parcel": [parcel]})
-
-
-def _term_counts(
-    bags: Bags, target: np.ndarray, fold: np.ndarray, folds: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms of several positive texts, and per fold the positives and negatives with each."""
-    terms, holders = np.unique(bags.terms[(target == 1)[bags.rows]], return_counts=True)
-    terms = terms[holders > 1]
-
-    def held_by(texts: np.ndarray) -> np.ndarray:
-        places = pc.index_in(bags.terms[texts[bags.rows]], pa.array(terms))
-        return np.bincount(places.drop_null().to_numpy(), minlength=len(terms))
-
-    positive, negative = (
-        np.array([held_by((target == label) & (fold == number)) for number in range(folds)])
-        for label in (1, 0)
-    )
-    return terms, positive, negative
-
-
-def _telling(
-    positive: np.ndarray, negative: np.ndarray, target: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most typical of positive texts, and the log of how much commoner they are there."""
-    expected = (negative + 0.5) * max(1, (target == 1).sum()) / max(1, (target == 0).sum())
-    telling = np.flatnonzero(positive > np.maximum(expected, 1))
-    ratios = np.log(positive[telling] / expected[telling])
-    surprise = positive[telling] * (ratios - 1) + expected[telling]
-    best = np.sort(np.argsort(-surprise, kind="stable")[:limit])
-    return telling[best], ratios[best]
-
-
 def _fit_link(
     category: str,
     bags: Bags,
-    terms: np.ndarray,
-    ratios: np.ndarray,
+    chosen: Terms,
     earlier: np.ndarray,
     target: np.ndarray,
     by_form: bool,
@@ -213,6 +139,7 @@ def _fit_link(
 
     The measures of form are standardised for the fit, or scaled to nothing if they do not count.
     """
+    terms, ratios = chosen
     rows, columns, values = bags.features(terms)
     centre, scale = np.zeros((2, bags.forms.shape[1]))
     if by_form and (target >= 0).any():

@@ -1,10 +1,14 @@
 """Held-out accuracy of the classifier chain. The abusive words here are made up for the test."""
 
+import math
 from collections import Counter
 
 import pytest
 
+from courseline.llm.bags import Bags
+from courseline.llm.examples import draw_examples
 from courseline.llm.toxicity import drop_toxic, score_toxicity, train_chain
+from courseline.sources.scratch import Scratch
 from tests.building import frame_of
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -69,6 +73,25 @@ def test_only_the_categories_named_by_form_see_shouting_and_flooding(spark, rng)
     assert {row.doc_id: round(row.spam) for row in scored} == {row[0]: row[2] for row in unseen}
 
 
+def test_the_chosen_terms_equal_a_direct_count_without_the_held_out_fold(spark, rng):
+    known = list(examples(rng, 0, 120))
+    docs = documents(spark, [row[:2] for row in known])
+    labels = frame_of(spark, LABELS, [(row[0], *row[2:]) for row in known])
+    with Scratch(spark) as scratch:
+        found = draw_examples(docs, labels, ["insult"], 2, 200, 1 << 20, scratch).telling_terms(30)
+
+    fold = dict(docs.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
+    for held_out in range(3):
+        seen = [row for row in known if fold[row[0]] != held_out]
+        negative, positive = (Bags.of([row[1] for row in seen if row[2] == n]) for n in (0, 1))
+        elsewhere, ranked = Counter(negative.terms.tolist()), []
+        for term, count in Counter(positive.terms.tolist()).items():
+            expected = (elsewhere[term] + 0.5) * positive.size / negative.size
+            if count > max(expected, 1):
+                ranked.append((-(count * (math.log(count / expected) - 1) + expected), term))
+        assert found[0, held_out].terms.tolist() == sorted(term for _, term in sorted(ranked)[:30])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0, None, 0)]])
 def test_without_positive_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, None), (2, "blorf")])
