@@ -30,8 +30,14 @@ def word_count(text: str | Column = "text") -> Column:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut texts into slices of about `max_bytes` at most, to be worked on one after the other."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+    """Cut texts into slices of about `max_bytes` at most, to be worked on one after the other.
+
+    Arrow's allocator keeps what is freed, and workers outlive their tasks. So the memory of each
+    slice is handed back before the next, instead of staying with the executor for good.
+    """
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
