@@ -7,6 +7,7 @@ length, prefix and positional filters then leave few pairs to verify without los
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -20,6 +21,9 @@ from courseline.sources.scratch import stage
 # Digits, letters and everything beyond ASCII, in a text that is already in lower case.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Templates of up to this many words share their blocks, which are about two sentences long.
+SHORTEST_STRIDE = 16
+
 # Phrases that settle a label wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -59,8 +63,9 @@ def scan_licenses(
     Returns `doc_id`, `n_words`, `phrase_hits` (label, word), `matches` (label, word, containment)
     and from both the sorted `labels` and a `score`: 1 for a phrase, else the best containment, else
     0. `word` is where the phrase or block starts, counted from 0. A block matches a (label, text)
-    template if it holds at least `threshold` of its distinct words. Blocks are twice as long as the
-    longest template and overlap by half, so every notice lies whole in one, wherever lines break.
+    template if it holds at least `threshold` of its distinct words. Templates are classed by length
+    in powers of two. A class's blocks are twice that long and overlap by half, so every notice lies
+    whole in one, wherever lines break, and a whole license text does not widen those of a name.
 
     Every input row gives one result row, also if it is repeated or has no id. A null text is an
     empty text, which has no words and no labels. Texts are read whole.
@@ -68,8 +73,9 @@ def scan_licenses(
     notices = [(label, _words_of(text)) for label, text in templates]
     if not 0 < threshold <= 1 or not notices or not all(words for _, words in notices):
         raise ValueError("threshold must lie in (0, 1], and every template needs words")
-    stride = max(len(words) for _, words in notices)
-    vocabulary = sorted({word for _, words in notices for word in words})
+    classes = defaultdict(list)
+    for label, wording in notices:
+        classes[max(SHORTEST_STRIDE, 1 << (len(wording) - 1).bit_length())].append((label, wording))
 
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD_PATTERN), 0)
     # Words of no template cannot add to any overlap, so only a small part of the text is staged.
@@ -79,15 +85,21 @@ def scan_licenses(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _phrase_hits(F.col("words"), phrases).alias("phrase_hits"),
-            _blocks(F.col("words"), stride, vocabulary).alias("blocks"),
+            *(_blocks(F.col("words"), n, own).alias(f"blocks_{n}") for n, own in classes.items()),
         )
     )
-    blocks = digests.select("row_id", F.posexplode("blocks").alias("block", "tokens"))
-    match = F.struct("label", (F.col("block").cast("long") * stride).alias("word"), "containment")
+
+    def matches_in_class(stride: int) -> DataFrame:
+        blocks = digests.select("row_id", F.posexplode(f"blocks_{stride}").alias("block", "tokens"))
+        word = (F.col("block").cast("long") * stride).alias("word")
+        return containment_join(blocks, classes[stride], threshold).select(
+            "row_id", F.struct("label", word, "containment").alias("match")
+        )
+
     matches = (
-        containment_join(blocks, notices, threshold)
+        reduce(DataFrame.unionByName, map(matches_in_class, classes))
         .groupBy("row_id")
-        .agg(F.array_sort(F.collect_set(match)).alias("matches"))
+        .agg(F.array_sort(F.collect_set("match")).alias("matches"))
     )
     found = digests.join(matches, "row_id", "left").select(
         "doc_id", "n_words", "phrase_hits", F.coalesce("matches", F.array()).alias("matches")
@@ -149,7 +161,9 @@ def _words_of(text: str) -> list[str]:
     return re.findall(WORD_PATTERN, text.lower())
 
 
-def _blocks(words: Column, stride: int, vocabulary: list[str]) -> Column:
+def _blocks(words: Column, stride: int, notices: Sequence[tuple[str, Sequence[str]]]) -> Column:
+    vocabulary = sorted({word for _, wording in notices for word in wording})
+
     def block(start: Column) -> Column:
         stretch = F.slice(words, start, 2 * stride)
         return F.array_distinct(F.filter(stretch, lambda word: word.isin(vocabulary)))

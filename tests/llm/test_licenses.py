@@ -36,6 +36,22 @@ def test_a_notice_is_found_at_any_position_wrapped_or_slightly_changed(spark, rn
     assert {(*row.labels, row.score) for row in found} == {("mit", 11 / 13)}
 
 
+def test_a_whole_license_text_is_found_without_loosening_the_match_of_a_name(spark, rng):
+    # Both licenses are made up for the test.
+    clauses = [f"clause{n}" for n in range(150)]
+    templates = [("long", " ".join(clauses)), ("short", "Tiny Open License")]
+    amended = " ".join([*clauses[:70], "except", "on", "sundays", *clauses[85:]])
+    rows = [(n, f"{prose(rng, n)} {amended} {prose(rng, 300)}") for n in range(0, 600, 37)]
+    scattered = f"tiny {prose(rng, 40)} open {prose(rng, 40)} license"
+    others = [(-1, scattered), (-2, f"{amended} under the Tiny Open License")]
+
+    found = scan_licenses(documents(spark, rows + others), templates).collect()
+
+    expected = {doc_id: (["long"], 0.9) for doc_id, _ in rows}
+    expected |= {-1: ([], 0.0), -2: (["long", "short"], 1.0)}
+    assert {row.doc_id: (row.labels, row.score) for row in found} == expected
+
+
 def test_phrases_are_placed_by_word_and_odd_rows_get_no_labels(spark):
     rows = [(None, text) for text in ODD_TEXTS] + [
         (1, "é CC-BY; cc by.All rights\nreserved cc")
