@@ -6,7 +6,7 @@ lookup that was just aggregated on the join key does not. These joins salt the h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Any key outside the busiest thousand holds less than a thousandth of the rows and needs no salt.
@@ -53,10 +53,19 @@ def with_salts(
         .select(*keys, salts_needed.alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(busy_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
+    salt = F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0)
+    dealt = rows.join(busy_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     copied = lookup.join(busy_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt, copied
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps and variants, so a column that holds any is hashed as text."""
+    return F.xxhash64(
+        *(
+            F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+            for name, kind in rows.dtypes
+        )
+    )

@@ -113,11 +113,12 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, rng, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "k", how))
 
 
-def test_a_salted_join_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("payload", ["id", "struct(map('id', id))", "parse_json(string(id))"])
+def test_a_salted_join_spreads_a_hot_key(spark, payload):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(8000).selectExpr("1L AS k", "id")
+    rows = session.range(8000).selectExpr("1L AS k", f"{payload} AS payload")
     joined = salted_join(rows, session.range(2).toDF("k"), ["k"], rows_per_salt=50)
     assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 2000
 
