@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from courseline import duckdb_sql
-from courseline.llm import queries
+from courseline.llm import queries, staging
 from courseline.llm.__main__ import main
 from courseline.llm.simhash import fingerprint
 from courseline.sources.scratch import Scratch
@@ -93,6 +93,23 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, apply_stage):
     assert apply_stage(spark, odd.limit(0), data_dir).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "apply_stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources]
+)
+def test_a_stage_keeps_the_same_rows_and_their_metadata_beyond_the_broadcast_limit(
+    spark, data_dir, monkeypatch, apply_stage
+):
+    docs = queries.read_table(spark, data_dir, "documents")
+    docs = docs.selectExpr("*", "map('lang', lang) AS metadata")
+
+    def kept():
+        return sorted(apply_stage(spark, docs, data_dir).collect(), key=lambda row: row.doc_id)
+
+    broadcast = kept()
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
+    assert kept() == broadcast and 0 < len(broadcast) < docs.count()
+
+
 def test_a_query_can_be_run_from_the_command_line(spark, data_dir, tmp_path):
     main(["license_labels", "--data", data_dir, "--output", str(tmp_path / "labels")])
     assert len(pq.read_table(tmp_path / "labels")) == 200
