@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseline.llm.texts import text_bytes, text_chunks
 from courseline.llm.tokens import ID_BYTES, TextEncoder, id_bytes
+from courseline.sources.scratch import stage
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -78,12 +79,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, capacity: int = 2048) -> DataFrame:
     """One row per `sequence_id` with its `n_tokens`, its pieces' `offsets` and its `ids`.
 
-    The ids are padded to `capacity`, unless their number is a power of two already.
+    The ids are padded to `capacity`, unless their number is a power of two already. The pieces are
+    staged before they are gathered: a rerun task may meet its documents in another order and fill
+    other bins, and sequences from both attempts would repeat some pieces and lack others.
     """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), ordered.alias("pieces")
-    )
+    by_sequence = stage(pieces).groupBy("sequence_id")
+    sequences = by_sequence.agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded_tokens = F.expr(f"if(bit_count(n_tokens) = 1, int(n_tokens), {capacity})")
     return sequences.select(
