@@ -78,9 +78,7 @@ def remove_repeats(
 
 def _candidate_passages(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The longest stretches of each text whose windows all pass the sieve, keyed by content."""
-    anchors = texts.select("doc_id", "text").mapInArrow(
-        partial(_anchors, window=window), "anchor long, doc_id long, windows long"
-    )
+    anchors = _anchor_rows(texts, window)
     same_anchor = Window.partitionBy("anchor")
     elsewhere = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
     suspects = scratch.stage(
@@ -96,6 +94,18 @@ def _candidate_passages(texts: DataFrame, window: int, scratch: Scratch) -> Data
     )
 
 
+def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
+    """The `_anchors` of all texts, the same in whichever order a task receives them.
+
+    Where a row is sent depends on the other texts of its chunk. Without the sort, a task that is
+    rerun after losing its executor could send it to a receiver that has already finished.
+    """
+    ordered = texts.sortWithinPartitions("doc_id", "text_key").select("doc_id", "text")
+    return ordered.mapInArrow(
+        partial(_anchors, window=window), "anchor long, doc_id long, windows long"
+    )
+
+
 def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """One row per run of windows with the same anchor; `windows` is first * 2**32 + count.
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from courseline.llm import staging, suffix_tree
+from courseline.llm import staging, substrings, suffix_tree
 from courseline.llm.substrings import remove_repeats
 from courseline.sources.scratch import Scratch
 from tests.building import frame_of
@@ -66,5 +66,17 @@ def test_groups_stay_small_when_a_word_or_window_begins_most_suffixes(spark, mon
     assert sum(sizes.values()) == 600 * 7 and max(sizes.values()) <= 100
 
 
+def test_a_rerun_task_sends_the_same_anchors_whatever_the_order_of_its_texts(spark, rng):
+    passage = prose(rng, 30)
+    rows = [(n // 2, n, f"{prose(rng, 20)} {passage}") for n in range(40)]
+
+    def sent(rows):
+        texts = frame_of(spark, "doc_id long, text_key long, text string", rows).coalesce(1)
+        texts = texts.withColumn("text", texts["text"].cast("binary"))
+        return rows_of(substrings._anchor_rows(texts, 13))
+
+    assert sent(rows) == sent(rng.sample(rows, len(rows)))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
