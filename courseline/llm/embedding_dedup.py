@@ -7,15 +7,12 @@ cell pairs that are left. Vectors without any cluster structure leave most pairs
 is then quadratic in a label, but still spread evenly and bounded in memory.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseline.llm.arrays import matrix_of, merge_roots, pack, rows_in, unpack
+from courseline.llm.arrays import matrix_of, merge_roots, pack, unpack
 from courseline.llm.components import connected_components
 from courseline.llm.cover_tree import SLACK, CoverTree, chord, close_nodes
 from courseline.llm.staging import lookup_join, workspace
@@ -26,20 +23,21 @@ MAX_CHILDREN = 32
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, cell_size: int = 2048
+    embeddings: DataFrame, threshold: float = 0.98, cell_size: int = 2048, tile_cells: int = 8
 ) -> DataFrame:
     """Link the vectors of equal `label` whose cosine is at least `threshold`, missing no pair.
 
     Returns one row per `vec_id`: `n_links` (vectors linked directly), `component_id` (the smallest
-    id reachable) and `kept` (it is that id). A task holds two trees of up to `cell_size` vectors.
+    id reachable) and `kept` (it is that id). A task holds at most twice `tile_cells` trees of up to
+    `cell_size` vectors at a time; neither affects the result.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component; nor do vectors of different sizes link. Equal vectors are searched once
     and counted as often as they occur. Of rows that share an id the greatest stands for all, and
     rows without an id are left out. An empty input gives an empty result.
     """
-    if not -1 < threshold < 1 or cell_size < 1:
-        raise ValueError("threshold must lie strictly between -1 and 1, and cell_size be positive")
+    if not -1 < threshold < 1 or min(cell_size, tile_cells) < 1:
+        raise ValueError("threshold must lie strictly between -1 and 1, and the sizes be positive")
     with workspace(embeddings.sparkSession) as scratch:
         vectors = scratch.stage(_directions(embeddings))
         points = scratch.stage(
@@ -47,7 +45,7 @@ def embedding_groups(
             .groupBy("direction", "cell", "unit")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
-        found = scratch.stage(_traverse_cells(points, threshold, cell_size, scratch))
+        found = scratch.stage(_traverse_cells(points, threshold, cell_size, tile_cells, scratch))
         reached = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
         outcomes = scratch.stage(
             points.select("direction", "node")
@@ -84,7 +82,7 @@ def _directions(embeddings: DataFrame) -> DataFrame:
 
 
 def _traverse_cells(
-    points: DataFrame, threshold: float, cell_size: int, scratch: Scratch
+    points: DataFrame, threshold: float, cell_size: int, tile_cells: int, scratch: Scratch
 ) -> DataFrame:
     """Rows of a `node`, a number of its `neighbours`, and a `parent` that it is connected to."""
     points = points.select("cell", "node", "copies", "unit", F.lit(0.0).alias("gap"))
@@ -103,14 +101,35 @@ def _traverse_cells(
 
     trees = scratch.stage(points.groupBy("cell").applyInArrow(_plant, "cell string, tree binary"))
     return (
-        pairs.join(trees.toDF("left", "left_tree").hint("merge"), "left")
-        .join(trees.toDF("right", "right_tree").hint("merge"), "right")
-        .mapInArrow(
-            partial(_traverse, threshold=threshold), "node long, neighbours long, parent long"
+        _tiles(pairs, tile_cells)
+        .join(trees.hint("merge"), "cell")
+        .groupBy("left_band", "right_band")
+        .applyInArrow(
+            lambda tile: _traverse(tile, threshold), "node long, neighbours long, parent long"
         )
     )
 
 
+def _tiles(pairs: DataFrame, tile_cells: int) -> DataFrame:
+    """One row per tile and `cell` in it, with the `partners` that the cell is traversed against.
+
+    A *band* is up to `tile_cells` children of one node, and a *tile* the pairs left between two
+    bands. A tree crosses the shuffle once per tile, however many partners it has there.
+    """
+
+    def band(cell: str) -> Column:
+        child = F.regexp_extract(cell, r"/(\d+)$", 1).try_cast("int")
+        parent = F.regexp_replace(cell, r"/\d+$", "")
+        return F.concat_ws("#", parent, F.floor(child / tile_cells).cast("string"))
+
+    return (
+        pairs.withColumns({"left_band": band("left"), "right_band": band("right")})
+        .withColumn("cell", F.explode(F.array("left", "right")))
+        .groupBy("left_band", "right_band", "cell")
+        .agg(F.expr("collect_set(right) FILTER (WHERE cell = left) AS partners"))
+    )
+
+
 def _split(
     points: DataFrame, crowded: DataFrame, cell_size: int, dimensions: int, scratch: Scratch
 ) -> DataFrame:
@@ -165,10 +184,13 @@ def _plant(points: pa.Table) -> pa.Table:
     return points.select(["cell"]).slice(0, 1).append_column("tree", pa.array([parcel]))
 
 
-def _traverse(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for row in rows_in(batches):
-        same = row["left"] == row["right"]
-        yield _link_cells(row["left_tree"], row["right_tree"], same, threshold)
+def _traverse(tile: pa.Table, threshold: float) -> pa.Table:
+    trees = dict(zip(tile["cell"].to_pylist(), tile["tree"]))
+    return pa.Table.from_batches(
+        _link_cells(trees[left].as_py(), trees[right].as_py(), left == right, threshold)
+        for left, partners in zip(trees, tile["partners"].to_pylist())
+        for right in partners
+    )
 
 
 def _link_cells(left: bytes, right: bytes, same: bool, threshold: float) -> pa.RecordBatch:

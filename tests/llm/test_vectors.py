@@ -1,11 +1,13 @@
 """Near-duplicate vectors and top inner products equal those of comparing every pair."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
-from courseline.llm import cover_tree, nearest
+from courseline.llm import cover_tree, embedding_dedup, nearest
 from courseline.llm.cover_tree import CoverTree, close_nodes
 from courseline.llm.embedding_dedup import embedding_groups
 from tests.building import frame_of
@@ -72,6 +74,18 @@ def test_groups_equal_brute_force_when_labels_are_split_into_cells(spark, rng):
     assert sorted(found) == sorted(expected + [(row[0], 0, row[0], True) for row in odd])
 
 
+def test_tiles_hold_every_cell_pair_once_and_share_their_trees(spark):
+    cells = ["3:30/0", *(f"3:30/{parent}/{child}" for parent in (1, 2) for child in range(32))]
+    pairs = [("3:31", "3:31"), *combinations_with_replacement(sorted(cells), 2)]
+    table = frame_of(spark, "left string, right string", pairs)
+
+    shipped = embedding_dedup._tiles(table, 8).collect()
+
+    assert sorted((row.cell, right) for row in shipped for right in row.partners) == sorted(pairs)
+    assert max(Counter((row.left_band, row.right_band) for row in shipped).values()) <= 16
+    assert len(shipped) < len(pairs) / 3
+
+
 def top_by_brute_force(rows, k):
     vectors = {i: [math.floor(1024 * x) for x in vector] for i, vector in rows}
     for query in sorted(i for i in vectors if i % 5 == 0):
