@@ -54,16 +54,12 @@ def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Sc
 
     A prefix starts as one word, and is lengthened for as long as too many suffixes begin with it.
     """
-
-    def prefix_of(length: int) -> Column:
-        return F.xxhash64(F.slice("suffix", 1, length))
-
     suffixes = (
         passages.withColumn("words", F.split("text", " "))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
         .withColumn("suffix", F.slice("words", F.col("offset") + 1, depth))
-        .select("passage", "offset", "suffix", "first_doc", "last_doc")
-        .withColumn("prefix", prefix_of(1))
+        .withColumn("prefix", F.xxhash64(F.get("words", "offset")))
+        .select("passage", "offset", "suffix", "first_doc", "last_doc", "prefix")
     )
     suffixes, length = suffixes.withColumn("unsettled", F.lit(True)), 1
     while True:
@@ -83,7 +79,7 @@ def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Sc
             )
             break
         length *= 2
-        longer = F.when(F.col("unsettled"), prefix_of(length)).otherwise(F.col("prefix"))
+        longer = F.expr(f"if(unsettled, xxhash64(slice(suffix, 1, {length})), prefix)")
         suffixes = with_membership(suffixes, crowded, "prefix", "unsettled")
         suffixes = suffixes.withColumn("prefix", longer)
     count = passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 1
