@@ -1,16 +1,19 @@
 """Evidence from their values that two names stand for one metric.
 
-Names are never compared all with all. Those that a client uses in one month are sorted by value,
-and only neighbours in such an order become *candidates*; so do neighbours by median. The work thus
-grows with the readings and the names, however many names have values of one size.
+Every pair of names whose evidence could be firm becomes a *candidate*: equi-joins find those that
+enough clients use in the same months, and those with like distributions. The work grows with the
+pairs of established names that meet in a client's month, not with all pairs of names. Pairs that
+cannot be firm never match; of those, neighbours by value are compared to give a person a lead.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.operators.skew import salted_join
+from courseline.sources.scratch import stage
 
 PAIR = ["name", "matched_name"]
 
@@ -30,6 +33,8 @@ _MAX_BIAS = 0.05
 _MAX_SAMPLING_ERROR = 0.09
 
 _NEIGHBOURS = 3
+# A join of a bucket with itself squares its rows, so even small buckets are split.
+_NAMES_PER_SALT = 100
 _PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 _MONTH = ["client_id", "month"]
 
@@ -72,17 +77,61 @@ def monthly_values(uses: DataFrame, names: DataFrame) -> DataFrame:
 def candidate_pairs(monthly: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs of a name and a more used one that are worth comparing.
 
+    They include every pair whose evidence can be firm, however small a share of either name's
+    months the two have in common and however many other names lie between them.
+    """
+    return (
+        _sharing_clients(monthly, names)
+        .union(_alike_in_distribution(names))
+        .union(_leads(monthly, names))
+        .distinct()
+    )
+
+
+def _sharing_clients(monthly: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs that meet for enough clients to be firm if all of those agree.
+
+    Texts meet if they are equal. Numbers meet whatever their size, since any factor may link them.
+    """
+    fewest = math.ceil(_needed_surprise(names) / -math.log(_CHANCE))
+
+    def with_enough_clients(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.count_distinct("client_id").alias("clients"))
+        return counted.where(F.col("clients") >= fewest).select(*keys)
+
+    established = stage(
+        salted_join(monthly, with_enough_clients(monthly, ["name"]), ["name"], "left_semi")
+    )
+    texts = _meetings(established.where("text IS NOT NULL"), [*_MONTH, "text"])
+    numbers = _meetings(established.where("level IS NOT NULL"), _MONTH)
+    return with_enough_clients(texts.drop("text").union(numbers), PAIR)
+
+
+def _alike_in_distribution(names: DataFrame) -> DataFrame:
+    """The pairs of well-sampled names whose percentiles may coincide.
+
+    The gaps of such a pair add up to less than the smaller spread. So the spreads differ by less
+    than a factor of two and the medians by less than a spread, and the names share a bucket.
+    """
+    buckets = (
+        names.where(_is_well_sampled() & (F.col("spread") > 0))
+        .withColumn("scale", F.expr("ceil(log2(spread))"))
+        .withColumn("scale", F.expr("explode(array(scale, scale + 1))"))
+        .withColumn("band", F.expr("floor(median / pow(2, scale))"))
+        .withColumn("band", F.expr("explode(array(band, band + 1))"))
+    )
+    return _meetings(buckets, ["scale", "band"]).select(*PAIR)
+
+
+def _leads(monthly: DataFrame, names: DataFrame) -> DataFrame:
+    """The nearest names by value, which give a lead where there is too little data for a match.
+
     Equal texts and equal levels find the same values, and equal standings the same in other units.
-    A pair has to be neighbours in a twentieth of the rarer name's months, so a name has few.
     """
     by_client = (
         _neighbours(monthly.where("text IS NOT NULL"), [*_MONTH, "text"], "uses")
         .union(_neighbours(monthly.where("level IS NOT NULL"), _MONTH, "level"))
         .union(_neighbours(monthly.where("standing IS NOT NULL"), _MONTH, "standing"))
-        .groupBy(*PAIR)
-        .agg(F.expr("count(*) AS meetings"))
-        .join(monthly.groupBy("name").agg(F.expr("count(*) AS months")), "name")
-        .where("20 * meetings >= months")
     )
     # Each name lies in two overlapping bands of size. Well-sampled ones also meet on their own.
     banded = (
@@ -91,7 +140,7 @@ def candidate_pairs(monthly: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("band", F.expr("explode(array(size, size + 1))"))
         .withColumn("tier", F.explode(F.array_distinct(F.array(F.lit(False), _is_well_sampled()))))
     )
-    return by_client.select(*PAIR).union(_neighbours(banded, ["band", "tier"], "median")).distinct()
+    return by_client.union(_neighbours(banded, ["band", "tier"], "median"))
 
 
 def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> DataFrame:
@@ -103,7 +152,7 @@ def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> Da
         names.selectExpr("name AS matched_name", "struct(*) AS b"), "matched_name"
     )
     limits = described.selectExpr(*PAIR, "least(a.spread, b.spread) AS spread")
-    needed_surprise = F.ln(F.lit(100.0 * max(1, names.count())))
+    needed_surprise = F.lit(_needed_surprise(names))
 
     findings = F.array(
         _agreeing("equal text", "equal_texts", "text_clients", F.lit(0.0), needed_surprise),
@@ -155,6 +204,17 @@ def _same_distribution() -> Column:
     return _finding("distribution", gap <= allowed, _is_well_sampled(numbers), gap, F.lit(1.0))
 
 
+def _meetings(rows: DataFrame, among: Sequence[str]) -> DataFrame:
+    """Every two names of each bucket, the less used first. Busy buckets are spread over tasks."""
+    own = rows.selectExpr(*among, "struct(uses, name) AS own")
+    others = rows.selectExpr(*among, "struct(uses, name) AS other")
+    return (
+        salted_join(own, others, among, rows_per_salt=_NAMES_PER_SALT)
+        .where("own < other")
+        .selectExpr("own.name AS name", "other.name AS matched_name", *among)
+    )
+
+
 def _neighbours(rows: DataFrame, among: Sequence[str], order: str) -> DataFrame:
     """Each name with the next few in an order, the less used of the two first."""
     in_order, own = Window.partitionBy(*among).orderBy(order, "name"), F.struct("uses", "name")
@@ -193,6 +253,10 @@ def _client_agreement(pairs: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
+def _needed_surprise(names: DataFrame) -> float:
+    return math.log(100 * max(1, names.count()))
+
+
 def _surprise(share: Column) -> Column:
     """Per client, minus the log of the Chernoff bound on this share agreeing by chance."""
     others = F.coalesce((1 - share) * F.ln((1 - share) / (1 - _CHANCE)), F.lit(0.0))

@@ -4,6 +4,7 @@ was planted in made-up readings."""
 import json
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from courseline.models.metric_names import match_names
 from courseline.models.ranges import clipped_ranges
 from courseline.models.shared_accounts import split_accounts
 from courseline.operators.documents import as_documents
-from tests.building import START, a_class, day, document, entry, frame, log_row
+from courseline.sources.scratch import stage
+from tests.building import START, a_class, day, document, entry, frame, frame_of, log_row
 
 
 @pytest.fixture
@@ -260,3 +262,46 @@ def test_candidates_grow_in_step_with_thousands_of_names_of_like_size(spark):
 
     few, many = candidates(1000), candidates(4000)
     assert many < 4.3 * few and many < 30 * 4000
+
+
+def test_names_match_although_few_of_their_clients_use_both(spark, rng):
+    entries = [entry(None, "note"), entry(None, "dose")]
+    for client in range(1200):
+        text, amount = f"remark {client}", rng.gauss(50 if client < 610 else 80, 8)
+        used = [("note", "dose", 1)] * (client < 610) + [("備註", "drops", 7.3)] * (client >= 590)
+        for text_key, number_key, factor in used:
+            entries.append(entry(START, text_key, string_value=text, client_id=client))
+            entries.append(entry(START, number_key, amount * factor, client_id=client))
+
+    found = match_names(
+        frame(spark, "client_entries", entries), as_documents(frame(spark, "measurements", []))
+    ).collect()
+
+    assert matches_in(found) == {
+        "備註": ("note", "equal text"),
+        "drops": ("dose", "constant ratio"),
+    }
+
+
+def test_candidates_hold_every_firm_pair_however_many_names_lie_between(spark):
+    uses = (
+        spark.range(30 * 500)
+        .selectExpr("id DIV 500 AS n", "id % 500 AS client")
+        .selectExpr(
+            "string(n) AS name",
+            "if(n < 20, client, n * 500 + client) AS client_id",
+            "DATE'2025-01-01' AS date",
+            "if(n < 10, NULL, if(n < 20, n * (client + 1), client - 275D + n)) AS number",
+            "if(n < 10, client, NULL) AS text",
+            "false AS is_field",
+        )
+    )
+    names = stage(name_evidence.profiles(uses))
+    monthly = stage(name_evidence.monthly_values(uses, names))
+    every_pair = list(combinations(sorted(map(str, range(30))), 2))
+    compared = frame_of(spark, "name string, matched_name string", every_pair)
+    firm = name_evidence.value_evidence(compared, monthly, names).where("is_firm")
+
+    expected = set(firm.select(*name_evidence.PAIR).collect())
+    assert len(expected) == 3 * 45
+    assert expected <= set(name_evidence.candidate_pairs(monthly, names).collect())
