@@ -5,11 +5,16 @@ followed through time: each continues the person who is most likely to have it,
 they were last seen, or else starts a new person. Within one day a person hardly changes, so two
 series that run side by side are told apart even if they lie close together.
 
-An account or day with more people than a household, such as a walk-in scale's, is a *crowd*. Builds
-cannot identify anybody there, and its readings say so. Crowded days are found by counting, so what
-is followed in one task is a few builds per calendar day, however many readings the account has.
+A busy account is followed in parts, each in a task of its own. The *tracks* found in adjoining
+parts are then joined by the same rule, a few parts at a time, until one part is left.
+
+Strangers on a walk-in scale also line up into tracks, but these jump about and compete with their
+neighbours for builds. They are a *crowd*. How many people or readings an account has decides
+nothing: a steady track is a person, beside a crowd too.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,50 +30,70 @@ _TOLERANCES = {"kg": (2.5, 4.0, 0.15), "fat": (8.0, 8.0, 0.05), "cm": (4.0, 4.0,
 _PLAUSIBLE_HEIGHT = (100, 220)
 _PLAUSIBLE_FAT = (2, 75)
 
+# A build is contested if a second person of like weight is a third as likely as the first.
+_CLEAR_LEAD = 2 * math.log(3)
+# A track is unsteady if half its steps are jumps, a contested step counting as this many.
+_JUMPS_PER_CONTEST = 4
+# In a crowd, this many strangers may look alike by chance.
+_LOOKALIKES = 3
+# Passers-by lie within this many standard deviations of their crowd's mean.
+_CROWD_DEVIATIONS = 4
+_PARTS_JOINED = 8
+
 _DAY = ["client_id", "date"]
+_TRACK = ["client_id", "track"]
 _READING = ["client_id", "date", "key", "value", "source", "measurement_id", "origin"]
 _BUILD = "struct<kg: double, fat: double, cm: double>"
-_PEOPLE = f"array<struct<date: date, build: {_BUILD}, sightings: int>>"
+# A track goes by its first sighting.
+_SIGHTING = f"struct<date: date, build: {_BUILD}>"
+_PERSON = f"struct<part: long, track: {_SIGHTING}, date: date, build: {_BUILD}, sightings: long>"
+_STEP = f"struct<sighting: {_SIGHTING}, track: {_SIGHTING}, misfit: double, is_contested: boolean>"
 
 
 def split_accounts(
-    entries: DataFrame, documents: DataFrame, max_people: int = 8, max_daily_builds: int = 24
+    entries: DataFrame, documents: DataFrame, builds_per_part: int = 1_000
 ) -> DataFrame:
     """One row per entry and per field of a document without entries, with its `person` and `basis`.
 
     People are numbered per account from 1, by how many days they weigh on. `role` is 'holder' for
-    the first, 'guest' for others seen on several days and 'stray' for those seen on one;
-    `account_people` counts holder and guests. `basis` says how the person was found:
+    the first, 'guest' for others seen on several days and 'stray' for those seen on one, which
+    beside a crowd goes for the first too; `account_people` counts holder and guests. `basis` says
+    how the person was found:
 
     - 'weighing': the reading is a weight, or came in one document with a single weight;
     - 'only user': nobody else uses the account on more than one day;
     - 'same day': one person alone weighed on that day;
 
     or why there is none: 'no account', 'misread' for a weight that nobody has, 'ambiguous' between
-    several people, or 'crowd' on an account with over `max_people` or a day with over
-    `max_daily_builds` different builds.
+    several people, or 'crowd' if it could be that of any of many who cannot be told apart.
     """
     scratch = Scratch(entries.sparkSession)
     readings = scratch.stage(_with_builds(scratch.stage(_readings(entries, documents))))
     weighed = readings.where(is_placed() & F.isnotnull("build"))
     builds = scratch.stage(weighed.select(*_DAY, "build").distinct())
-    days = scratch.stage(
-        builds.groupBy(*_DAY).agg((F.count("*") > max_daily_builds).alias("is_crowded"))
+    steps = scratch.stage(_with_blur(_follow(_in_parts(builds, builds_per_part), scratch)))
+    tracks = scratch.stage(_number_people(_with_crowds(_tracks(steps))))
+    people = scratch.stage(
+        salted_join(steps, tracks, _TRACK).selectExpr(
+            *_DAY,
+            "build",
+            "is_contested",
+            "is_crowd OR is_blurred AS is_crowd",
+            "if(is_contested OR is_blurred, NULL, whose) AS weigher",
+        )
     )
-    followed = salted_join(builds, days.where("is_crowded"), _DAY, "left_anti")
-    people = scratch.stage(_number_people(_follow(followed)))
 
-    seen = people.groupBy(*_DAY).agg(F.expr("collect_list(struct(build, person, role)) AS seen"))
-    regulars = people.groupBy("client_id").agg(
-        F.expr("max(if(role = 'stray', 1, person)) AS regulars")
+    days = people.groupBy(*_DAY).agg(
+        F.expr("bool_or(is_crowd) AS is_crowded"),
+        F.expr("count(weigher) = count(*) AND min(weigher) = max(weigher) AS is_alone"),
+        F.expr("min(weigher) AS seen"),
     )
-    accounts = (
-        days.groupBy("client_id")
-        .agg(F.expr("avg(int(is_crowded)) >= 0.5 AS is_crowd"))
-        .join(regulars, "client_id", "left")
-        .withColumn("is_crowd", F.col("is_crowd") | (F.col("regulars") > max_people))
+    accounts = tracks.groupBy("client_id").agg(
+        F.expr("count_if(whose.role != 'stray') AS regulars"),
+        F.expr("bool_or(is_crowd) AS has_crowd"),
     )
-    on_their_day = salted_join(readings, days.join(seen, _DAY, "left"), _DAY, "left")
+    with_weigher = salted_join(readings, people, [*_DAY, "build"], "left")
+    on_their_day = salted_join(scratch.stage(with_weigher), days, _DAY, "left")
     return _assign(salted_join(on_their_day, accounts, ["client_id"], "left"))
 
 
@@ -122,93 +147,221 @@ def _with_builds(readings: DataFrame) -> DataFrame:
     )
 
 
-def _follow(builds: DataFrame) -> DataFrame:
-    """Add the `track` of each build, from a fold over its account's builds in order of time."""
-    nobody = F.struct(F.array(), F.array()).cast(f"struct<people: {_PEOPLE}, tracks: array<int>>")
+def _in_parts(builds: DataFrame, builds_per_part: int) -> DataFrame:
+    """Each build as a `stretch` of one sighting, in a `part` cut by day and then by kilogram."""
+    account = Window.partitionBy("client_id")
+    banded = builds.withColumn("band", F.floor("build.kg"))
+    parts = (
+        banded.groupBy(*_DAY, "band")
+        .count()
+        .withColumn("so_far", F.sum("count").over(account.orderBy("date", "band")))
+        .selectExpr(*_DAY, "band", f"(so_far - count) DIV {builds_per_part} AS part")
+        .withColumn("last_part", F.max("part").over(account))
+    )
+    stretch = F.struct(F.lit(None), F.struct("date", "build"), "date", "build", F.lit(1))
+    return banded.join(parts, [*_DAY, "band"]).select(
+        "client_id", "part", "last_part", stretch.cast(_PERSON).alias("stretch")
+    )
+
+
+def _follow(stretches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per first `sighting` of a stretch: the `track` that it continues, and how well it does."""
+    folded = scratch.stage(_fold(stretches))
+    steps = folded.selectExpr("client_id", "inline(steps)")
+    unfinished = folded.where("last_part > 0")
+    if unfinished.isEmpty():
+        return steps
 
-    def take(state: Column, sighting: Column) -> Column:
-        people = state["people"]
-        fits = F.transform(people, lambda person, track: _fit(person, sighting, track))
-        likeliest = F.coalesce(F.array_min(fits)["track"], F.size(people))
+    longer = unfinished.withColumn("stretch", F.explode("people")).select(
+        "client_id",
+        F.expr(f"part DIV {_PARTS_JOINED} AS part"),
+        F.expr(f"last_part DIV {_PARTS_JOINED} AS last_part"),
+        F.col("stretch").withField("part", F.col("part")).alias("stretch"),
+    )
+    joined = _follow(longer, scratch).selectExpr(
+        "client_id", "struct(track, misfit, is_contested) AS joined", "sighting AS track"
+    )
+    return salted_join(steps, joined, _TRACK, "left").selectExpr(
+        "client_id",
+        "sighting",
+        "coalesce(joined.track, track) AS track",
+        "coalesce(misfit, joined.misfit) AS misfit",
+        "if(misfit IS NULL, joined.is_contested IS TRUE, is_contested) AS is_contested",
+    )
+
+
+def _fold(stretches: DataFrame) -> DataFrame:
+    """Per part, the `people` and `steps` from a fold over its stretches in order of time.
+
+    Of the stretches that come from one smaller part, the longest chooses its person first.
+    """
+    nobody = F.struct(F.array(), F.array()).cast(
+        f"struct<people: array<{_PERSON}>, steps: array<{_STEP}>>"
+    )
 
-        def continuing(track: Column) -> Column:
-            moved_on = F.array(_updated(F.get(people, track), sighting))
-            later = F.slice(people, track + 2, F.size(people))
+    def take(state: Column, stretch: Column) -> Column:
+        people = state["people"]
+        fits = F.transform(people, lambda person, place: _fit(person, stretch, place))
+        ranked = F.sort_array(F.filter(fits, lambda fit: fit.isNotNull()))
+
+        def continuing(likeliest: Column) -> Column:
+            best, second = F.get(likeliest, 0), F.get(likeliest, 1)
+            place = F.coalesce(best["place"], F.size(people))
+            moved_on = _updated(F.get(people, place), stretch)
+            later = F.slice(people, place + 2, F.size(people))
+            lead = second["cost"] - best["cost"]
+            is_contested = (second["is_near"] & (lead < _CLEAR_LEAD)).eqNullSafe(True)
+            step = F.struct(stretch["track"], moved_on["track"], best["misfit"], is_contested)
             return F.struct(
-                F.concat(F.slice(people, 1, track), moved_on, later).alias("people"),
-                F.concat(state["tracks"], F.array(track)).alias("tracks"),
+                F.concat(F.slice(people, 1, place), F.array(moved_on), later).alias("people"),
+                F.concat(state["steps"], F.array(step.cast(_STEP))).alias("steps"),
             )
 
-        return F.transform(F.array(likeliest), continuing)[0]
+        return F.transform(F.array(ranked), continuing)[0]
 
+    in_order = "sort_array(collect_list(struct(stretch.part, -stretch.sightings, stretch))).stretch"
     return (
-        builds.groupBy("client_id")
-        .agg(F.expr("sort_array(collect_list(struct(date, build))) AS sighting"))
-        .withColumn("track", F.aggregate("sighting", nobody, take)["tracks"])
-        .selectExpr("client_id", "inline(arrays_zip(sighting, track))")
-        .select("client_id", "sighting.*", "track")
+        stretches.groupBy("client_id", "part", "last_part")
+        .agg(F.expr(f"{in_order} AS stretches"))
+        .withColumn("state", F.aggregate("stretches", nobody, take))
+        .selectExpr("client_id", "part", "last_part", "inline(array(state))")
     )
 
 
-def _fit(person: Column, sighting: Column, track: Column) -> Column:
-    """How unlikely a person is to have a build, or null if it is beyond them.
+def _fit(person: Column, stretch: Column, place: Column) -> Column:
+    """How unlikely a person is to go on with a stretch, or null if it is beyond them.
 
     The cost is twice the negative log of a normal likelihood times the person's earlier sightings.
+    Two stretches from one part have been told apart already.
     """
-    days = F.datediff(sighting["date"], person["date"])
+    first = stretch["track"]
+    days = F.datediff(first["date"], person["date"])
     allowed = {
         measure: F.when(days == 0, same_day).otherwise(step + drift * days)
         for measure, (same_day, step, drift) in _TOLERANCES.items()
     }
+    build = {name: F.coalesce(first["build"][name], stretch["build"][name]) for name in allowed}
     strains = [
-        F.coalesce(F.abs(sighting["build"][name] - person["build"][name]) / limit, F.lit(0.0))
+        F.coalesce(F.abs(build[name] - person["build"][name]) / limit, F.lit(0.0))
         for name, limit in allowed.items()
     ]
     misfit = sum((3 * strain) ** 2 for strain in strains)
     cost = misfit + 2 * F.ln(allowed["kg"] / person["sightings"])
-    return F.when(F.greatest(*strains) <= 1, F.struct(cost.alias("cost"), track.alias("track")))
+    is_free = stretch["part"].isNull() | (stretch["part"] != person["part"])
+    is_near = F.abs(build["kg"] - person["build"]["kg"]) <= _TOLERANCES["kg"][1]
+    fit = dict(cost=cost, place=place, misfit=misfit, is_near=is_near)
+    return F.when(
+        is_free & (F.greatest(*strains) <= 1),
+        F.struct(*(value.alias(name) for name, value in fit.items())),
+    )
 
 
-def _updated(person: Column, sighting: Column) -> Column:
-    """A person, or nobody, after a sighting. Recent measures are averaged, to smooth out noise."""
-    recent = F.datediff(sighting["date"], person["date"]) <= 7
+def _updated(person: Column, stretch: Column) -> Column:
+    """A person, or nobody, after a stretch. Recent measures are averaged, to smooth out noise."""
+    recent = F.datediff(stretch["date"], person["date"]) <= 7
     measures = []
     for name in _TOLERANCES:
-        new, old = sighting["build"][name], person["build"][name]
+        new, old = stretch["build"][name], person["build"][name]
         measures.append(F.coalesce(F.when(recent, (new + old) / 2), new, old).alias(name))
     return F.struct(
-        sighting["date"].alias("date"),
+        stretch["part"].alias("part"),
+        F.coalesce(person["track"], stretch["track"]).alias("track"),
+        stretch["date"].alias("date"),
         F.struct(*measures).alias("build"),
-        (F.coalesce(person["sightings"], F.lit(0)) + 1).alias("sightings"),
+        (F.coalesce(person["sightings"], F.lit(0)) + stretch["sightings"]).alias("sightings"),
+    )
+
+
+def _with_blur(steps: DataFrame) -> DataFrame:
+    """Mark the days on which small steps carry a track over more weights than one person has."""
+    on_day = Window.partitionBy(*_TRACK, "date")
+    span = F.max("build.kg").over(on_day) - F.min("build.kg").over(on_day)
+    return steps.select(*_TRACK, "sighting.*", "misfit", "is_contested").withColumn(
+        "is_blurred", span > 2 * _TOLERANCES["kg"][0]
+    )
+
+
+def _tracks(steps: DataFrame) -> DataFrame:
+    """Per track: its builds' `mean` and mean `square`, and how well it holds together."""
+    measures = {name: F.col("build")[name] for name in _TOLERANCES}
+    return (
+        steps.groupBy(*_TRACK)
+        .agg(
+            F.expr("count(DISTINCT date) AS days"),
+            F.expr("count(*) AS sightings"),
+            F.expr("count_if(misfit > 1) AS jumps"),
+            F.expr("count_if(is_contested) AS contests"),
+            F.expr("avg(int(is_blurred)) >= 0.5 AS is_blur"),
+            F.struct(*(F.avg(x).alias(name) for name, x in measures.items())).alias("mean"),
+            F.struct(*(F.avg(x * x).alias(name) for name, x in measures.items())).alias("square"),
+        )
+        .withColumn("doubts", F.col("jumps") + _JUMPS_PER_CONTEST * F.col("contests"))
+        .withColumn("is_unsteady", F.expr(f"is_blur OR 2 * doubts >= sightings - {_LOOKALIKES}"))
+    )
+
+
+def _with_crowds(tracks: DataFrame) -> DataFrame:
+    """Add `is_crowd` to the tracks that do not stand for one person.
+
+    The core of a crowd is a blur, or an unsteady, contested track that borders on two more such.
+    Other unsteady tracks and single sightings belong to it if they lie in its range of builds.
+    """
+    account = Window.partitionBy("client_id")
+    mean, is_mixed = F.col("mean"), F.expr("is_unsteady AND jumps > 1 AND contests > 0")
+
+    def none_of(conditions: list[Column]) -> Column:
+        return ~F.greatest(*conditions, F.lit(False))
+
+    def borders(other: Column) -> Column:
+        steps = {name: step for name, (_, step, _) in _TOLERANCES.items()}
+        return none_of([F.abs(other[name] - mean[name]) > 2 * steps[name] for name in steps])
+
+    def crowd_mean(value: Column) -> Column:
+        weight = F.when(F.col("is_unsteady") & value.isNotNull(), F.col("sightings"))
+        return F.sum(weight * value).over(account) / F.sum(weight).over(account)
+
+    def stands_out(name: str) -> Column:
+        centre = crowd_mean(mean[name])
+        variance = crowd_mean(F.col("square")[name]) - centre**2
+        reach = F.greatest(_CROWD_DEVIATIONS**2 * variance, F.lit(_TOLERANCES[name][1] ** 2))
+        return (mean[name] - centre) ** 2 > reach
+
+    in_range = F.col("has_crowd") & none_of([stands_out(name) for name in _TOLERANCES])
+    is_surrounded = F.size(F.filter("mixed", borders)) > 2
+    return (
+        tracks.withColumn("mixed", F.collect_list(F.when(is_mixed, mean)).over(account))
+        .withColumn("is_core", F.col("is_blur") | (is_mixed & is_surrounded))
+        .withColumn("has_crowd", F.max("is_core").over(account))
+        .withColumn("is_crowd", F.col("is_core") | (F.col("is_unsteady") & in_range))
     )
 
 
-def _number_people(tracked: DataFrame) -> DataFrame:
-    by_use = Window.partitionBy("client_id").orderBy(F.desc("days"), "track")
-    people = (
-        tracked.groupBy("client_id", "track")
-        .agg(F.expr("collect_list(struct(date, build)) AS sightings"))
-        .withColumn("days", F.expr("size(array_distinct(sightings.date))"))
-        .withColumn("person", F.row_number().over(by_use))
+def _number_people(tracks: DataFrame) -> DataFrame:
+    by_use = Window.partitionBy("client_id").orderBy("is_crowd", F.desc("days"), "track")
+    role = """CASE
+        WHEN days = 1 AND (person > 1 OR has_crowd) THEN 'stray'
+        WHEN person = 1 THEN 'holder'
+        ELSE 'guest' END"""
+    return tracks.withColumn("person", F.row_number().over(by_use)).selectExpr(
+        *_TRACK, "is_crowd", f"if(is_crowd, NULL, struct(person, {role} AS role)) AS whose"
     )
-    role = "CASE WHEN person = 1 THEN 'holder' WHEN days > 1 THEN 'guest' ELSE 'stray' END AS role"
-    return people.selectExpr("client_id", "person", role, "inline(sightings)")
 
 
 def _assign(readings: DataFrame) -> DataFrame:
-    """Decide on readings that carry who was `seen` on their day and what their account is like."""
+    """Decide on readings that carry their `weigher` and what their day and account are like."""
     basis = """CASE
         WHEN client_id IS NULL THEN 'no account'
         WHEN is_misread THEN 'misread'
-        WHEN is_crowd OR is_crowded THEN 'crowd'
-        WHEN array_contains(seen.build, build) THEN 'weighing'
-        WHEN coalesce(regulars, 1) = 1 THEN 'only user'
-        WHEN size(array_distinct(seen.person)) = 1 THEN 'same day'
+        WHEN weigher IS NOT NULL THEN 'weighing'
+        WHEN coalesce(is_crowd, is_crowded) THEN 'crowd'
+        WHEN is_contested THEN 'ambiguous'
+        WHEN coalesce(regulars = 1 AND NOT has_crowd, true) THEN 'only user'
+        WHEN is_alone THEN 'same day'
         ELSE 'ambiguous' END"""
     whose = """CASE basis
-        WHEN 'weighing' THEN element_at(seen, int(array_position(seen.build, build)))
-        WHEN 'only user' THEN struct(build, 1 AS person, 'holder' AS role)
-        WHEN 'same day' THEN seen[0] END"""
+        WHEN 'weighing' THEN weigher
+        WHEN 'only user' THEN struct(1 AS person, 'holder' AS role)
+        WHEN 'same day' THEN seen END"""
     return (
         readings.withColumn("basis", F.expr(basis))
         .withColumn("whose", F.expr(whose))
@@ -217,6 +370,6 @@ def _assign(readings: DataFrame) -> DataFrame:
             "whose.person",
             "whose.role",
             "basis",
-            "if(is_crowd OR client_id IS NULL, NULL, coalesce(regulars, 1)) AS account_people",
+            "if(client_id IS NULL, NULL, int(coalesce(regulars, 1))) AS account_people",
         )
     )
