@@ -22,12 +22,13 @@ from courseline.llm.vectors import is_finite, norm, one_per_id
 from courseline.sources.scratch import stage
 
 MAX_PIVOTS = 512
-# Up to this length, the inner product of two integer vectors fits a long.
-MAX_NORM = 3e9
 
 _SLACK = 1e-6
 _SCORES_AT_ONCE = 1 << 21
-_NO_SCORE = np.iinfo(np.int64).min
+_LONGS = range(-(2**63), 2**63)
+# Wide enough for a sum of 2**31 products of longs.
+_SORT_KEY_BYTES = 20
+_FOUND = "query_id long, vec_id long, score long, sort_key binary"
 
 
 class Cells(NamedTuple):
@@ -40,13 +41,15 @@ class Cells(NamedTuple):
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id` and the integer `vector` of floor(scale * component), staged for searching.
 
-    Left out are rows without an id, and vectors that are null, hold a null or non-finite component
-    or are longer than MAX_NORM. Of rows that share an id, the greatest stands for all.
+    Left out are rows without an id, and vectors that have no such form: they are null, or hold a
+    component that is null, not finite or beyond a long once scaled. Of rows that share an id, the
+    greatest stands for all.
     """
     floors = F.transform("embedding", lambda x: F.floor(scale * x))
+    fits = F.forall("embedding", lambda x: F.abs(scale * x) < float(_LONGS.stop))
     return stage(
         one_per_id(embeddings)
-        .where(is_finite("embedding") & (scale * norm("embedding") <= MAX_NORM))
+        .where(is_finite("embedding") & fits)
         .select("vec_id", floors.alias("vector"))
     )
 
@@ -64,6 +67,8 @@ def top_inner_products(
     id. Ties go to the smaller `vec_id`, so a zero query gets the smallest ids. Shorter vectors
     count as padded with zeros. Without queries or data the result is empty. A task holds about
     `tile_queries` by `tile_vectors` vectors at a time, however many share a cell.
+
+    A pair whose inner product does not fit a long keeps its exact rank, and its `score` is null.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -112,11 +117,11 @@ def top_inner_products(
             "vector",
         )
         tile = ["group", "query_part", "data_part"]
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("sort_key"), "vec_id")
         return stage(
             asking.groupBy(*tile)
             .cogroup(offered.groupBy(*tile))
-            .applyInArrow(partial(_solve_tile, k), "query_id long, vec_id long, score long")
+            .applyInArrow(partial(_solve_tile, k), _FOUND)
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -203,7 +208,7 @@ def _closest(placed: DataFrame, count: int, pivots: int) -> np.ndarray:
 
 
 def _solve_tile(k: int, queries: pa.Table, data: pa.Table) -> pa.Table:
-    """Each query's best `k` of a tile's vectors."""
+    """Each query's best `k` of a tile's vectors, with bytes that sort as the exact scores do."""
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(data):
         data = data.sort_by("vec_id")
@@ -211,18 +216,35 @@ def _solve_tile(k: int, queries: pa.Table, data: pa.Table) -> pa.Table:
         for some in queries.to_batches(max(1, _SCORES_AT_ONCE // len(data))):
             query_ids = some["vec_id"].to_numpy()
             scores = _inner_products(matrix_of(some["vector"]), vectors)
-            scores[query_ids[:, None] == ids] = _NO_SCORE
+            no_score = scores.min() - 1
+            scores[query_ids[:, None] == ids] = no_score
             last = max(0, len(ids) - k)
             cutoff = np.partition(scores, last, axis=1)[:, [last]]
-            above, tied = scores > cutoff, (scores == cutoff) & (cutoff > _NO_SCORE)
+            above, tied = scores > cutoff, (scores == cutoff) & (cutoff > no_score)
             room = k - above.sum(axis=1, keepdims=True)
             rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
             found.append(np.stack([query_ids[rows], ids[columns], scores[rows, columns]]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    asking, offered, exact = np.hstack(found).tolist()
+    fitting = [score if score in _LONGS else None for score in exact]
+    offset = 1 << (8 * _SORT_KEY_BYTES - 1)
+    keys = [(score + offset).to_bytes(_SORT_KEY_BYTES, "big") for score in exact]
+    longs = [pa.array(column, pa.int64()) for column in (asking, offered, fitting)]
+    return pa.table(
+        [*longs, pa.array(keys, pa.binary())], ["query_id", "vec_id", "score", "sort_key"]
+    )
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Doubles multiply much faster than integers, and are exact while sums stay under 2**53."""
+    """Doubles multiply much faster than integers, and are exact while sums stay under 2**53.
+
+    Only the sums that could overflow a long are taken in Python's integers.
+    """
     if int(np.abs(queries).max()) * int(np.abs(vectors).max()) * vectors.shape[1] < 2**53:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    scores = queries @ vectors.T
+    at_risk = np.abs(queries).astype(float) @ np.abs(vectors).astype(float).T >= 2.0**62
+    if at_risk.any():
+        scores, vectors = scores.astype(object), vectors.astype(object)
+        for row in np.flatnonzero(at_risk.any(axis=1)):
+            scores[row, at_risk[row]] = vectors[at_risk[row]] @ queries[row].astype(object)
+    return scores

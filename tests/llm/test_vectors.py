@@ -125,5 +125,15 @@ def test_top_scores_of_few_zero_short_tied_and_huge_vectors(spark, count):
     assert top_by_join(spark, rows) == list(top_by_brute_force(rows, 10))
 
 
+def test_long_vectors_keep_their_exact_rank_and_only_scores_beyond_a_long_are_null(spark):
+    outliers = [[1e7, 0.0], [2e7, 1.0], [2e7, 1.001], [-3e7, 0.0], [4e15, -4e15], [4e15, 4e15]]
+    rows = list(enumerate([*outliers, *unit(clustered(30, 2, 0.3)).tolist()]))
+    expected = [
+        (*place, score if -(2**63) <= score < 2**63 else None)
+        for *place, score in top_by_brute_force(rows, 34)
+    ]
+    assert top_by_join(spark, rows, k=34, tile_queries=4, tile_vectors=8) == expected
+
+
 def test_no_vectors_give_no_groups(spark):
     assert embedding_groups(embeddings(spark, [])).isEmpty()
