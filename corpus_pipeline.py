@@ -17,10 +17,6 @@ from courseline.session import build_session
 from courseline.sources.folders import Folder
 from courseline.sources.scratch import Scratch
 
-# The share of the cleaned tokens to train on. What is left over lets the mixture favour small
-# sources without repeating any document that has just been deduplicated.
-TOKEN_BUDGET = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a chain trained on the folder's labelled documents finds toxic.
@@ -48,12 +44,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the token budget from the sources at temperature weights, each document at most once.
+    """Thin the sources that are over their temperature weight, and keep all others whole.
 
-    A null source is a source of its own, and a null or empty text counts as one token. Repeated
-    rows are drawn or left together.
+    No document is drawn twice, which would undo the deduplication. A null source is a source of its
+    own, and a null or empty text counts as one token. Repeated rows are drawn or left together.
     """
-    return mixing.mix_sources(docs, TOKEN_BUDGET, max_epochs=1.0).select("document.*")
+    return mixing.mix_sources(docs, repeat=False).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

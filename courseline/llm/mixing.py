@@ -64,6 +64,25 @@ def solve_temperature(
     return Temperature(exponent, float(sizes**exponent @ sources), budget)
 
 
+def solve_budget(
+    sizes: np.ndarray,
+    sources: np.ndarray,
+    budget_share: float,
+    target_entropy: float | None,
+    max_epochs: float,
+) -> Temperature:
+    """Solve the exponent for the entropy alone, and derive the budget from its weights.
+
+    `sizes` must rise. What a small source cannot fill in `max_epochs` is shared out among the
+    others, so it neither holds the exponent back nor takes tokens from them for nothing.
+    """
+    solved = solve_temperature(sizes, sources, budget_share, target_entropy, np.inf)
+    tokens, weights = sizes * sources, sizes**solved.exponent * sources / solved.normaliser
+    left_over = solved.budget - max_epochs * (np.cumsum(tokens) - tokens)
+    budgets = left_over / np.cumsum(weights[::-1])[::-1]
+    return solved._replace(budget=float(budgets.max(initial=0)))
+
+
 def mix_sources(
     docs: DataFrame,
     budget_share: float = 1.0,
@@ -71,6 +90,7 @@ def mix_sources(
     max_epochs: float = 4.0,
     block_tokens: int = 1 << 22,
     seed: int = 0,
+    repeat: bool = True,
 ) -> DataFrame:
     """Draw `budget_share` of the corpus's tokens from its sources, at temperature weights.
 
@@ -79,6 +99,9 @@ def mix_sources(
     about `block_tokens`, which every epoch reads in another order. The last epoch stops at the
     document nearest the source's budget, so each source is within half a document of its weight.
 
+    Without `repeat`, the budget comes from `solve_budget` and no document is drawn twice. A source
+    at or under its weight then stays whole, and only those over it lose documents.
+
     Returns one row per copy drawn: the input row as the struct `document`, `n_tokens`, `epoch`,
     `block`, the source's `weight`, the `exponent`, and a `position` from 0 to about 1. Reading the
     blocks by position interleaves the sources at their weights. The same seed gives the same
@@ -100,17 +123,19 @@ def mix_sources(
         sources = scratch.stage(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
         # However many sources there are, N tokens make fewer than sqrt(2 N) different totals.
         histogram = sources.groupBy("tokens").count().toArrow().sort_by("tokens")
-        temperature = solve_temperature(
+        solve = solve_temperature if repeat else solve_budget
+        temperature = solve(
             *(column.to_numpy().astype(float) for column in histogram.columns),
             budget_share,
             target_entropy,
             max_epochs,
         )
         weight = F.pow("tokens", temperature.exponent) / temperature.normaliser
+        quota = F.round(weight * temperature.budget).cast("long")
         budgets = sources.withColumns(
             {
                 "weight": weight,
-                "quota": F.round(weight * temperature.budget).cast("long"),
+                "quota": quota if repeat else F.least(quota, "tokens"),
                 "blocks": F.ceil(F.col("tokens") / block_tokens),
             }
         ).withColumn("full_epochs", F.expr("quota div tokens"))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from courseline.llm.mixing import mix_sources, solve_temperature
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
@@ -60,6 +61,24 @@ def test_each_source_is_drawn_to_its_budget_evenly_and_repeatably(spark, rng):
     assert rows_of(in_one_partition, *columns) == drawn
 
 
+@pytest.mark.parametrize(
+    "given, kept_of_web",
+    [
+        ({"web": 100, "books": 100}, [100]),
+        ({"web": 500, None: 1}, range(495, 501)),
+        ({"web": 600, "books": 100, "news": 100, "code": 100, None: 1}, range(250, 400)),
+    ],
+)
+def test_the_pipeline_thins_only_the_sources_over_their_weight(spark, given, kept_of_web):
+    rows = [(n, "a few words", source) for n, source in enumerate(Counter(given).elements())]
+
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "").collect()
+
+    kept = Counter(row.source for row in mixed)
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    assert kept["web"] in kept_of_web and kept == given | {"web": kept["web"]}
+
+
 def test_no_documents_give_no_mixture_and_an_impossible_budget_is_refused(spark):
     assert mix_sources(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_epochs"):
