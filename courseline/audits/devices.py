@@ -51,7 +51,8 @@ def stray_weights(
     """The weighings far from the median of the client's weighings within `days` on either side.
 
     A median lies between the extremes of its neighbourhood. Per-day extremes therefore clear most
-    days, and exact medians are worked out only for the rest.
+    days, and exact medians are worked out only for the rest. Those days grow with the entries and
+    compress very well, so they are never broadcast, however small their files look.
     """
     weighings = stage(
         entries.where(F.col("key") == WEIGHT)
@@ -76,11 +77,11 @@ def stray_weights(
     days_around = suspect_days.selectExpr(
         "client_id", "date AS centre", f"explode(sequence(date - {days}, date + {days})) AS date"
     )
-    neighbourhoods = salted_join(weighings, days_around, _CLIENT_DAY)
+    neighbourhoods = salted_join(weighings, days_around, _CLIENT_DAY, may_broadcast=False)
     medians = quantile_neighbours(neighbourhoods, ["client_id", "centre"], "weight", {"mid": 0.5})
-    middle = F.col("mid")
+    medians, middle = medians.withColumnRenamed("centre", "date"), F.col("mid")
     return (
-        salted_join(weighings, medians.withColumnRenamed("centre", "date"), _CLIENT_DAY)
+        salted_join(weighings, medians, _CLIENT_DAY, may_broadcast=False)
         .where(farther_than(F.col("weight"), middle["low"], middle["high"], tolerance_kg))
         .select(
             *weighings.columns,

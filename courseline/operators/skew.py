@@ -21,11 +21,16 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """The same rows as `rows.join(lookup, keys, how)`, for an inner, left, semi or anti join."""
+    """The same rows as `rows.join(lookup, keys, how)`, for an inner, left, semi or anti join.
+
+    Turn `may_broadcast` off if a side was exploded: Spark takes it to be as small as its input.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted: it would repeat unmatched lookup rows")
     dealt, copied = with_salts(rows, lookup, keys, rows, rows_per_salt)
+    copied = copied if may_broadcast else copied.hint("merge")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
