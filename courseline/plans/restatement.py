@@ -2,14 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.functions.dates import RunDate, parse_run_date
 from courseline.operators.enrolments import ENROLMENT_KEY
 from courseline.operators.log_rows import split_rejects
 from courseline.operators.scores import with_scores
-from courseline.operators.skew import salted_join
+from courseline.operators.spreading import tasks_for
 from courseline.plans.class_log import log_candidates
 from courseline.plans.inputs import history_inputs
 from courseline.plans.weekly_results import restate_results
@@ -33,9 +33,7 @@ def restate_log(source: Source, warehouse: Warehouse, kept_from: RunDate) -> Dat
     with Scratch(warehouse.spark) as scratch:
         accepted, _ = split_rejects(log_candidates(history_inputs(source, scratch), scratch))
         rebuilt = scratch.stage(with_scores(accepted))
-        found = scratch.stage(
-            discrepancies(log.read(), rebuilt, parse_run_date(kept_from), scratch)
-        )
+        found = scratch.stage(discrepancies(log.read(), rebuilt, parse_run_date(kept_from)))
         withdrawn = found.where("status != 'missing'")
         dates = finish_dates(withdrawn)
         warehouse.withdrawn.append_new(withdrawn, dates)
@@ -44,17 +42,28 @@ def restate_log(source: Source, warehouse: Warehouse, kept_from: RunDate) -> Dat
     return restate_results(log.read(), warehouse.results)
 
 
-def discrepancies(
-    stored: DataFrame, rebuilt: DataFrame, kept_from: datetime.date, scratch: Scratch
-) -> DataFrame:
+def discrepancies(stored: DataFrame, rebuilt: DataFrame, kept_from: datetime.date) -> DataFrame:
     """The rows that only one of two logs has, each with its `status`.
 
     A rebuilt row that is not stored is 'missing'. A stored row that is not rebuilt is 'outdated' if
     the sources give another row for its enrolment, metric and course day, and else 'unsupported'.
+    Both logs are shuffled once, by that place, and finish dates that cannot differ are not read.
     """
-    checkable = stored.where((F.col("date") >= kept_from) & (F.col("finished_at") >= kept_from))
-    stored_only = scratch.stage(not_yet_stored(checkable, rebuilt, CLASS_LOGS))
-    refilled = rebuilt.select(*_PLACE, F.lit("outdated").alias("status")).distinct()
-    withdrawn = salted_join(stored_only, refilled, _PLACE, "left").fillna({"status": "unsupported"})
-    missing = not_yet_stored(rebuilt, stored, CLASS_LOGS).withColumn("status", F.lit("missing"))
-    return withdrawn.select(*LOG_COLUMNS, "status").unionByName(missing)
+    finish, is_rebuilt = F.col("finished_at"), F.col("is_rebuilt")
+    rebuilt_dates = [F.lit(day).cast("date") for day in finish_dates(rebuilt)]
+    compared = stored.where((finish >= kept_from) | finish.isin(rebuilt_dates))
+    sides = compared.selectExpr(*LOG_COLUMNS, "true AS is_stored").unionByName(
+        rebuilt.selectExpr(*LOG_COLUMNS, "false AS is_stored")
+    )
+    is_checkable = (F.col("date") >= kept_from) & (finish >= kept_from)
+    is_refilled = F.max(is_rebuilt).over(Window.partitionBy(*_PLACE))
+    status = F.when(~F.col("is_stored"), "missing").when(
+        is_checkable & ~is_rebuilt, F.when(is_refilled, "outdated").otherwise("unsupported")
+    )
+    return (
+        sides.repartition(tasks_for(sides), *_PLACE)
+        .groupBy(*LOG_COLUMNS)
+        .agg(F.expr("max(is_stored) AS is_stored"), F.expr("NOT min(is_stored) AS is_rebuilt"))
+        .select(*LOG_COLUMNS, status.alias("status"))
+        .where("status IS NOT NULL")
+    )

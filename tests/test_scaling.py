@@ -4,14 +4,18 @@ All readings are made up for the tests.
 """
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from courseline.audits.devices import stray_weights
+from courseline.operators import readings
+from courseline.plans.inputs import history_inputs
+from courseline.plans.restatement import discrepancies
 from courseline.sources.warehouse import WarehouseTable
-from tests.building import day, entry, frame
-from tests.comparing import plan_of
+from tests.building import START, day, entry, frame, log_row, source
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -49,3 +53,24 @@ def test_the_days_around_suspect_weights_are_never_broadcast(spark):
     assert [(row.weight, row.median_weight) for row in found.collect()] == [(160, 80)]
     joins = re.findall(r"(\w+Join).*\nLeft keys.*_salt", plan_of(found))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_two_logs_are_compared_in_one_shuffle(spark):
+    purged = log_row(-40, "hip")
+    stored = frame(spark, "class_logs", [log_row(1), log_row(2), log_row(3), purged])
+    rebuilt = frame(spark, "class_logs", [log_row(1), log_row(2, value=79)] * 2)
+    found = discrepancies(stored, rebuilt, day(-30))
+    assert rows_of(found, "which_day", "value", "status") == Counter(
+        [(2, "80", "outdated"), (2, "79", "missing"), (3, "80", "unsupported")]
+    )
+    assert shuffles(plan_of(found)) == 1
+
+
+def test_a_busy_account_is_ranked_and_joined_in_one_shuffle(spark):
+    template = frame(spark, "client_entries", [entry(START)]).drop("date", "number_value")
+    numbers = spark.range(30_000, 60_000)
+    busy = numbers.selectExpr(f"DATE'{START}' + int(id % 3) AS date", "id AS number_value")
+    usable = readings.clean_readings(busy.crossJoin(template))
+    found = readings.last_on_timeline(history_inputs(source(spark)).windows, usable)
+    assert rows_of(found, "date", "value") == Counter((day(n), f"{59_997 + n}") for n in range(3))
+    assert shuffles(plan_of(found), "key") == 1
