@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from courseline.functions.dates import BASELINE_DAY
 from courseline.functions.metrics import SCORE
 from courseline.operators.enrolments import ENROLMENT_KEY, withdrawn_roster
-from courseline.operators.log_rows import distinct_logs
 from courseline.operators.scores import so_score
 from courseline.operators.skew import salted_join
 from courseline.sources.scratch import Scratch, stage
@@ -19,8 +18,7 @@ _HEADER = [*ENROLMENT_KEY, "program_id", "user_id", "finished_at"]
 def score_stored_log(log: WarehouseTable, dates: FinishDates | None = None) -> DataFrame:
     """Append the missing scores of a log, or of some finish dates, and return all their scores."""
     scores = stage(so_score(log.read(dates)))
-    # Spark carries this filter over to the stored side, whose other rows cannot match.
-    log.append_new(scores.where(F.col("key") == SCORE), dates)
+    log.append_new(scores, dates, among=F.col("key") == SCORE)
     return scores
 
 
@@ -63,7 +61,7 @@ def refresh_log(log: WarehouseTable, classes: DataFrame, orders: DataFrame) -> N
             .withColumn("program_id", F.coalesce("new_program_id", "program_id"))
             .withColumn("user_id", F.coalesce("new_user_id", "user_id"))
         )
-        log.replace_partitions(distinct_logs(refreshed), dates)
+        log.replace_partitions(refreshed, dates, distinct=True)
 
 
 def summarise_log(logs: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from collections.abc import Collection, Sequence
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courseline import schemas
+from courseline.operators.spreading import distinct_in_ranges, task_count, tasks_for
 from courseline.sources.folders import Folder
 
 PARTITION_COLUMN = "finished_at"
@@ -106,27 +107,45 @@ class WarehouseTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are, for a caller who knows that they are new."""
-        self._insert(rows)
+        self._insert(self._by_date(rows))
 
-    def append_new(self, rows: DataFrame, dates: FinishDates | None = None) -> None:
+    def append_new(
+        self, rows: DataFrame, dates: FinishDates | None = None, among: Column | str = "true"
+    ) -> None:
         """Append each row that is not stored yet, once; `dates` are their finish dates, if known.
 
-        This is what makes every load safe to repeat and to restart, wherever it stopped.
+        This is what makes every load safe to repeat and to restart, wherever it stopped. `among` is
+        a condition that all the rows meet, so that other stored rows need not be compared.
         """
-        dates = finish_dates(rows) if dates is None else dates
+        rows, stored, tasks = rows.selectExpr(*self.schema.names), None, None
+        counts = {}
+        if dates is None:
+            counts = dict(rows.groupBy(F.col(self._dated_by).cast("string")).count().collect())
+            dates = list(counts)
         if None in dates or not self._known_dates().isdisjoint(dates):
-            rows = not_yet_stored(rows, self.read(dates), self.schema)
+            stored = self.read(dates).where(among)
+        if counts:
+            stored_count = 0 if stored is None else stored.count()
+            tasks = task_count(self.spark, sum(counts.values()) + stored_count)
         if dates:
-            self._insert(rows.selectExpr(*self.schema.names).distinct())
+            self._insert(distinct_in_ranges(rows, self._file_order, tasks, without=stored))
 
-    def replace_partitions(self, rows: DataFrame, dates: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, dates: Collection[str], distinct: bool = False
+    ) -> None:
         """Make `rows`, which may be derived from the table, the whole content of `dates`.
 
         A rewrite counts once it is marked complete. If the job stops before that, the table is as
         it was; if it stops after, the next one to open the table finishes the switch.
+        With `distinct`, repeated rows are stored once.
         """
         if not dates:
             return
+        rows = rows.selectExpr(*self.schema.names)
+        if distinct:
+            rows = distinct_in_ranges(rows, self._file_order, tasks_for(self.read(dates)))
+        else:
+            rows = self._by_date(rows)
         number = max(map(int, self._rewrites.names()), default=0) + 1
         rewrite = self._rewrites / f"{number:08d}"
         self._arranged(rows).write.partitionBy(self._dated_by).parquet(rewrite.path)
@@ -204,10 +223,12 @@ class WarehouseTable:
             paths |= {name.removeprefix(prefix): f"{root}/{name}" for name in names}
         return paths
 
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """A quiet date gets one file, and adaptive execution splits a crowded one."""
+        return rows.selectExpr(*self.schema.names).hint("rebalance", self._dated_by)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """A quiet date gets one sorted file, and adaptive execution splits a crowded one."""
-        by_date = rows.selectExpr(*self.schema.names).hint("rebalance", self._dated_by)
-        return by_date.sortWithinPartitions(*self._file_order)
+        return rows.sortWithinPartitions(*self._file_order)
 
     def _insert(self, rows: DataFrame) -> None:
         # Hadoop publishes whatever lies in the attempt's work folder. Under a number of its own,

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 from courseline.audits.devices import stray_weights
 from courseline.operators import readings
 from courseline.plans.inputs import history_inputs
+from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
-from courseline.sources.warehouse import WarehouseTable
+from courseline.sources.warehouse import Warehouse, WarehouseTable
 from tests.building import START, day, entry, frame, log_row, source
 from tests.comparing import plan_of, rows_of
 
@@ -74,3 +75,13 @@ def test_a_busy_account_is_ranked_and_joined_in_one_shuffle(spark):
     found = readings.last_on_timeline(history_inputs(source(spark)).windows, usable)
     assert rows_of(found, "date", "value") == Counter((day(n), f"{59_997 + n}") for n in range(3))
     assert shuffles(plan_of(found), "key") == 1
+
+
+def test_a_log_is_shuffled_once_and_before_its_repeats_are_sought(spark, tmp_path, plans):
+    log = Warehouse(spark, str(tmp_path)).log
+    log.append_new(frame(spark, "class_logs", [log_row(1), log_row(1, user_id=901)] * 2))
+    assert steps(plans[-1])[0] == "Exchange" and shuffles(plans[-1]) == 1
+
+    refresh_log(log, *source(spark).tables("classes", "class_orders"))
+    assert rows_of(log.read(), "user_id") == Counter([(900,)])
+    assert steps(plans[-1])[-4:] == ["Exchange", "HashAggregate", "HashAggregate", "Sort"]
