@@ -55,8 +55,7 @@ def match_names(entries: DataFrame, documents: DataFrame) -> DataFrame:
     monthly = scratch.stage(name_evidence.monthly_values(uses, names))
     pairs = scratch.stage(name_evidence.candidate_pairs(monthly, names))
     alike = scratch.stage(name_evidence.value_evidence(pairs, monthly, names))
-    delivered = uses.where("measurement_id IS NOT NULL").select("name", *_DELIVERY).distinct()
-    delivered = scratch.stage(delivered)
+    delivered = scratch.stage(_deliveries(uses))
 
     leads = _alike_in_spelling(names).unionByName(
         _with_vetoes(alike, names, delivered), allowMissingColumns=True
@@ -100,6 +99,18 @@ def _name_uses(entries: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _deliveries(uses: DataFrame) -> DataFrame:
+    """The names of each delivery. One stands for all `copies` that hold the same set of names."""
+    return (
+        uses.where("measurement_id IS NOT NULL")
+        .groupBy(*_DELIVERY)
+        .agg(F.expr("sort_array(collect_set(name)) AS names"))
+        .groupBy("names")
+        .agg(F.min(F.struct(*_DELIVERY)).alias("first"), F.expr("count(*) AS copies"))
+        .selectExpr("explode(names) AS name", "first.*", "copies")
+    )
+
+
 def _with_spelling(names: DataFrame) -> DataFrame:
     name = F.lower("name")
     letters = F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}%]", "")
@@ -128,7 +139,7 @@ def _with_vetoes(pairs: DataFrame, names: DataFrame, delivered: DataFrame) -> Da
         salted_join(delivered, pairs.select(*PAIR), ["name"])
         .join(partner, ["matched_name", *_DELIVERY], "left")
         .groupBy(*PAIR)
-        .agg(F.expr("count(together) / count(*) AS share"))
+        .agg(F.expr("sum(nvl2(together, copies, 0)) / sum(copies) AS share"))
     )
     is_apart = f"(share > {_MAX_SHARE_SENT_TOGETHER} OR side != matched_side) IS TRUE AS is_apart"
     return (
@@ -171,7 +182,7 @@ def _intruders(groups: DataFrame, delivered: DataFrame) -> DataFrame:
         salted_join(delivered, groups.select("name", "proposed_name", "hold"), ["name"])
         .withColumn("clashes", firmest["letters"] != F.col("hold.letters"))
         .groupBy("name")
-        .agg(F.expr("avg(int(clashes)) AS share"))
+        .agg(F.expr("sum(if(clashes, copies, 0)) / sum(copies) AS share"))
         .where(F.col("share") > _MAX_SHARE_SENT_TOGETHER)
     )
     sided = groups.where("side IS NOT NULL")

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseline.operators.skew import salted_join
+from courseline.operators.skew import counted_join, with_salts
+from courseline.operators.spreading import task_count, tasks_for
 from courseline.sources.scratch import stage
 
 PAIR = ["name", "matched_name"]
@@ -63,7 +64,7 @@ def monthly_values(uses: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("name", "client_id", F.expr("trunc(date, 'month') AS month"))
         .agg(F.expr("percentile_approx(number, 0.5, 100) AS level"), F.expr("min(text) AS text"))
     )
-    return salted_join(monthly, names, ["name"]).select(
+    return counted_join(monthly, names, ["name"]).select(
         "name",
         "uses",
         *_MONTH,
@@ -99,9 +100,8 @@ def _sharing_clients(monthly: DataFrame, names: DataFrame) -> DataFrame:
         counted = rows.groupBy(*keys).agg(F.count_distinct("client_id").alias("clients"))
         return counted.where(F.col("clients") >= fewest).select(*keys)
 
-    established = stage(
-        salted_join(monthly, with_enough_clients(monthly, ["name"]), ["name"], "left_semi")
-    )
+    common = stage(with_enough_clients(monthly, ["name"]))
+    established = stage(counted_join(monthly, common, ["name"], "left_semi"))
     texts = _meetings(established.where("text IS NOT NULL"), [*_MONTH, "text"])
     numbers = _meetings(established.where("level IS NOT NULL"), _MONTH)
     return with_enough_clients(texts.drop("text").union(numbers), PAIR)
@@ -151,7 +151,7 @@ def value_evidence(pairs: DataFrame, monthly: DataFrame, names: DataFrame) -> Da
     described = pairs.join(names.selectExpr("name", "struct(*) AS a"), "name").join(
         names.selectExpr("name AS matched_name", "struct(*) AS b"), "matched_name"
     )
-    limits = described.selectExpr(*PAIR, "least(a.spread, b.spread) AS spread")
+    limits = stage(described.selectExpr(*PAIR, "least(a.spread, b.spread) AS spread"))
     needed_surprise = F.lit(_needed_surprise(names))
 
     findings = F.array(
@@ -205,11 +205,18 @@ def _same_distribution() -> Column:
 
 
 def _meetings(rows: DataFrame, among: Sequence[str]) -> DataFrame:
-    """Every two names of each bucket, the less used first. Busy buckets are spread over tasks."""
+    """Every two names of each bucket, the less used first. Busy buckets are spread over tasks.
+
+    The join gives many more rows than it reads, so its tasks are sized by those that it gives.
+    """
+    (pair_count,) = rows.groupBy(*among).count().selectExpr("sum(count * count) DIV 2").first()
+    keys, tasks = [*among, "_salt"], task_count(rows.sparkSession, pair_count or 0)
     own = rows.selectExpr(*among, "struct(uses, name) AS own")
     others = rows.selectExpr(*among, "struct(uses, name) AS other")
+    sides = with_salts(own, others, among, own, _NAMES_PER_SALT)
+    own, others = (side.repartition(tasks, *keys) for side in sides)
     return (
-        salted_join(own, others, among, rows_per_salt=_NAMES_PER_SALT)
+        own.join(others.hint("merge"), keys)
         .where("own < other")
         .selectExpr("own.name AS name", "other.name AS matched_name", *among)
     )
@@ -227,14 +234,21 @@ def _neighbours(rows: DataFrame, among: Sequence[str], order: str) -> DataFrame:
 
 
 def _client_agreement(pairs: DataFrame, monthly: DataFrame) -> DataFrame:
-    """How many clients have values under both names in one month, and how well those agree."""
-    partner = monthly.selectExpr(
-        "name AS matched_name", *_MONTH, "level AS matched_level", "text AS matched_text"
-    )
+    """How many clients have values under both names in one month, and how well those agree.
+
+    The monthly values are shuffled by client before they are listed under their pairs. A name that
+    is paired with itself there hands its value to the others, so the longer list need not move.
+    """
+    own = pairs.selectExpr("matched_name AS name", "matched_name").distinct()
+    listed = pairs.unionByName(own, allowMissingColumns=True)
+    tasks = tasks_for(counted_join(monthly.select("name"), listed, ["name"]))
+    partner = F.first(F.expr("if(name = matched_name, struct(level, text), NULL)"), True)
     quartiles = F.percentile_approx("ratio", [0.25, 0.5, 0.75])
     return (
-        salted_join(monthly, pairs, ["name"])
-        .join(partner, ["matched_name", *_MONTH])
+        counted_join(monthly.repartition(tasks, "client_id"), listed, ["name"])
+        .withColumn("partner", partner.over(Window.partitionBy(*_MONTH, "matched_name")))
+        .where("name != matched_name AND partner IS NOT NULL")
+        .selectExpr("*", "partner.level AS matched_level", "partner.text AS matched_text")
         .groupBy(*PAIR, "spread", "client_id")
         .agg(
             F.expr("avg(abs(level - matched_level)) AS gap"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 4_096
 ROWS_PER_SALT = 10_000
+MAX_BROADCAST_ROWS = 50_000
 
 
 def salted_join(
@@ -34,6 +35,15 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`salted_join`, unless a count shows that the staged `lookup` can go to the rows instead."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def with_salts(
     rows: DataFrame,
     lookup: DataFrame,

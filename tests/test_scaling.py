@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courseline.audits.devices import stray_weights
+from courseline.models.metric_names import match_names
 from courseline.operators import readings
+from courseline.operators.documents import as_documents
 from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
@@ -85,3 +87,22 @@ def test_a_log_is_shuffled_once_and_before_its_repeats_are_sought(spark, tmp_pat
     refresh_log(log, *source(spark).tables("classes", "class_orders"))
     assert rows_of(log.read(), "user_id") == Counter([(900,)])
     assert steps(plans[-1])[-4:] == ["Exchange", "HashAggregate", "HashAggregate", "Sort"]
+
+
+@pytest.mark.parametrize("few_names", [True, False])
+def test_names_are_matched_without_moving_each_use_per_pair(spark, plans, monkeypatch, few_names):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not few_names:
+        monkeypatch.setattr("courseline.operators.skew.MAX_BROADCAST_ROWS", 0)
+    uses = [
+        entry(START, name, 50 + client, client_id=client, measurement_id=10 * client + sent)
+        for client in range(30)
+        for name, sent in [("weight", 0), ("target", 0), ("weight", 1), ("gewicht", 2)]
+    ]
+    documents = as_documents(frame(spark, "measurements", []))
+    found = match_names(frame(spark, "client_entries", uses), documents)
+    assert rows_of(found, "name", "status") == Counter(
+        [("weight", "no match"), ("target", "kept apart"), ("gewicht", "matched")]
+    )
+    assert any(shuffles(plan, "matched_name", "month") for plan in plans) != few_names
