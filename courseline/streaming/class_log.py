@@ -9,16 +9,18 @@ from courseline.functions.recency import reading_order
 from courseline.operators import documents, readings, scores
 from courseline.operators.enrolments import ENROLMENT_KEY
 from courseline.operators.log_rows import is_storable, timeline_position
+from courseline.operators.spreading import tasks_for
 from courseline.operators.winners import greatest_per_group
 from courseline.plans.class_log import append_logs
 from courseline.schemas import CLASS_LOGS, LOG_COLUMNS
 from courseline.sources.scratch import Scratch
 from courseline.sources.warehouse import Warehouse
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, PeriodLookup, holds_any, id_run
+from courseline.streaming.live import LiveTable, PeriodLookup, holds_any, id_run, narrowed
 
 # Readings compete for one place per enrolment, metric and day, where day 0 is the baseline.
-_PLACE = [*ENROLMENT_KEY, "key", "which_day"]
+_SERIES = [*ENROLMENT_KEY, "key"]
+_PLACE = [*_SERIES, "which_day"]
 
 CLASSES_PER_PARTITION = 256
 
@@ -48,13 +50,14 @@ def live_class_log(
     spark, courses = entries.sparkSession, PeriodLookup(windows, *readings.timeline_period())
 
     def timeline_of(rows: DataFrame, dates: list[datetime.date]) -> DataFrame:
-        last_readings = readings.daily_last(readings.clean_readings(rows))
-        return readings.timeline_candidates(courses.holding(dates), last_readings)
+        return readings.last_on_timeline(courses.holding(dates), readings.clean_readings(rows))
 
     contender_schema = _contenders(timeline_of(entries, [])).schema
     part = id_run("class_id", classes_per_partition)
     winners = KeyedTable(spark, f"{location}/winners", contender_schema, _PLACE, partition=part)
-    log = KeyedTable(spark, f"{location}/log", CLASS_LOGS, _PLACE, partition=part)
+    log = KeyedTable(
+        spark, f"{location}/log", CLASS_LOGS, _PLACE, partition=part, cluster_by=_SERIES
+    )
     order = [readings.nearness(), *reading_order(), "is_stored"]
     storable = is_storable()
 
@@ -63,15 +66,14 @@ def live_class_log(
         with Scratch(spark) as scratch:
             timeline = scratch.stage(timeline_of(batch, dates))
             arrived = _contenders(timeline).withColumn("is_stored", F.lit(False))
-            challenged = (
-                winners.read(batch_id, winners.partitions_of(timeline))
-                .join(arrived.select(*_PLACE), _PLACE, "left_semi")
-                .withColumn("is_stored", F.lit(True))
-            )
-            best = greatest_per_group(arrived.unionByName(challenged), _PLACE, order)
-            changed = scratch.stage(best.where("NOT is_stored"))
-            winners.upsert(changed, batch_id)
-            log.upsert(changed, batch_id, present=storable)
+            # Each stored winner has beaten those before it, so former ones cannot win again.
+            stored = winners.changes(batch_id, winners.partitions_of(timeline))
+            challenged = narrowed(stored, timeline, _SERIES).withColumn("is_stored", F.lit(True))
+            rivals = arrived.unionByName(challenged.select(*arrived.columns))
+            rivals = rivals.repartitionByRange(tasks_for(rivals), *_SERIES)
+            changed = greatest_per_group(rivals, _PLACE, order).where("NOT is_stored")
+            touched = winners.upsert(changed, batch_id, gathered=True)
+            log.upsert(winners.stored_by(batch_id, touched), batch_id, storable, gathered=True)
 
     return LiveTable(entries, store_batch, log.read, location)
 

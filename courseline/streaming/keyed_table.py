@@ -22,7 +22,8 @@ class KeyedTable:
     only the partitions that it changes, and can read only those that it needs. Reading takes each
     key's latest change, and to keep that cheap a partition's `snapshot_every`-th change writes it
     whole. A folder counts only once it is complete, so an interrupted or replayed batch is
-    harmless.
+    harmless. `cluster_by` names some of the keys whose rows are few enough to be read by one task;
+    like rows then travel together and compress better.
     """
 
     def __init__(
@@ -33,11 +34,13 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 100,
         partition: Column | None = None,
+        cluster_by: Sequence[str] = (),
     ):
         self._folder = Folder(spark, path)
         self._columns = schema.names
         self._stored_schema = StructType([*schema]).add("_batch", "long").add("_present", "boolean")
         self._keys = list(keys)
+        self._cluster_by = cluster_by
         self._snapshot_every = snapshot_every
         self._is_partitioned = partition is not None
         self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
@@ -48,10 +51,20 @@ class KeyedTable:
         self, before: int | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The current rows, or those that the batch with the id `before` found, or some of them."""
+        return self._resolve(self.changes(before, partitions)).select(*self._columns)
+
+    def changes(
+        self, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """What `read` chooses from, without a shuffle: rows with their `_batch` and `_present`."""
         live = self._live_paths(before)
         wanted = live if partitions is None else partitions
-        paths = [path for name in wanted for path in live[name]]
-        return self._resolve(paths).select(*self._columns)
+        return self._scan([path for name in wanted for path in live[name]])
+
+    def stored_by(self, batch_id: int, partitions: Collection[str]) -> DataFrame:
+        """The rows that one batch put into some partitions."""
+        changes = self.changes(batch_id + 1, partitions)
+        return changes.where(f"_batch = {batch_id} AND _present").select(*self._columns)
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
@@ -61,22 +74,25 @@ class KeyedTable:
         """The names of the partitions that some rows belong to."""
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
-    def upsert(self, rows: DataFrame, batch_id: int, present: Column | None = None) -> list[str]:
+    def upsert(
+        self, rows: DataFrame, batch_id: int, present: Column | None = None, gathered: bool = False
+    ) -> list[str]:
         """Store a batch's rows, one per key, and return their partitions.
 
-        Keys for which `present` fails are deleted.
+        Keys for which `present` fails are deleted. Rows that are already `gathered`, so that a task
+        holds few partitions, are written without a shuffle.
         """
         is_present = F.lit(True) if present is None else F.coalesce(present, F.lit(False))
         changes = rows.select(
             *self._columns, F.expr(f"{batch_id}L AS _batch"), is_present.alias("_present")
         )
         folder = self._folder / f"{batch_id:012d}-{uuid.uuid4().hex}"
-        self._write(changes, folder / _CHANGES)
+        self._write(changes, folder / _CHANGES, gathered)
         touched, earlier = _partitions_in(folder / _CHANGES), self._live_paths(batch_id)
         if due := [name for name in touched if len(earlier[name]) >= self._snapshot_every]:
             paths = [f"{folder.path}/{_CHANGES}/part={name}" for name in due]
             paths += [path for name in due for path in earlier[name]]
-            self._write(self._resolve(paths), folder / _SNAPSHOT)
+            self._write(self._resolve(self._scan(paths)), folder / _SNAPSHOT)
             # A partition whose keys were all deleted gets an empty snapshot.
             for name in due:
                 (folder / f"{_SNAPSHOT}/part={name}").create()
@@ -114,15 +130,20 @@ class KeyedTable:
                 live[partition].append(f"{self._folder.path}/{name}/{kind}/part={partition}")
         return live
 
-    def _resolve(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(self._stored_schema)
-        changes = reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        if self._cluster_by:
+            changes = changes.repartition(*self._cluster_by)
         return greatest_per_group(changes, self._keys, ["_batch"]).where("_present")
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, gathered: bool = False) -> None:
         rows = rows.withColumn("part", self._partition)
-        gathered = rows.hint("rebalance", "part") if self._is_partitioned else rows
-        gathered.write.partitionBy("part").parquet(folder.path)
+        if self._is_partitioned and not gathered:
+            rows = rows.hint("rebalance", "part")
+        rows.write.option("compression", "zstd").partitionBy("part").parquet(folder.path)
 
 
 def _batch_of(folder_name: str) -> int:

@@ -1,7 +1,7 @@
 """Read tables as streams, and run the jobs that keep a table current from them."""
 
 import datetime
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courseline.operators.skew import MAX_BROADCAST_ROWS
 from courseline.schemas import TABLE_SCHEMAS
 from courseline.sources.scratch import Scratch, new_location, stage
 from courseline.sources.tables import scan_source
@@ -48,6 +49,17 @@ class PeriodLookup:
         return self._rows.where(holds_any("_first", "_last", dates)).drop("_first", "_last")
 
 
+def narrowed(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows that include all with the keys of a batch, found without shuffling them.
+
+    A batch that is counted and found small drops the others, by a hash so that null keys match.
+    """
+    if arrived.count() > MAX_BROADCAST_ROWS:
+        return stored
+    wanted = F.broadcast(arrived.select(F.xxhash64(*keys).alias("_wanted")))
+    return stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def id_run(identifier: str, length: int) -> Column:
     """The run of `length` consecutive ids that an id lies in. Far-apart ids share 4,096 numbers."""
     return F.expr(f"pmod({identifier} DIV {length}, 4096)")
@@ -82,6 +94,18 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
 
 
+def _deal(rows: DataFrame, deliveries: int, path: str) -> None:
+    """Write each row into one of some folders. With a file open for each, no task has to sort."""
+    settings, open_files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = settings.get(open_files)
+    settings.set(open_files, deliveries + 1)
+    try:
+        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        dealt.write.option("compression", "zstd").partitionBy("delivery").parquet(path)
+    finally:
+        settings.set(open_files, before)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -96,10 +120,8 @@ def replay(
     """
     with Scratch(spark) as scratch:
         for name in names:
-            dealt = scan_source(spark, data_dir, name).withColumn(
-                "delivery", F.floor(F.rand(seed=0) * deliveries)
-            )
-            dealt.write.partitionBy("delivery").parquet((scratch / f"waiting/{name}").path)
+            waiting = scratch / f"waiting/{name}"
+            _deal(scan_source(spark, data_dir, name), deliveries, waiting.path)
         landing = {name: (scratch / f"landed/{name}").create() for name in names}
         streams = (stream_table(spark, folder.path, name) for name, folder in landing.items())
         live = job(*streams, location=new_location(spark, "live"))

@@ -17,8 +17,10 @@ from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
 from courseline.sources.warehouse import Warehouse, WarehouseTable
-from tests.building import START, day, entry, frame, log_row, source
+from courseline.streaming.class_log import live_class_log
+from tests.building import START, at, day, entry, frame, log_row, source
 from tests.comparing import plan_of, rows_of
+from tests.test_streaming import Landing, caught_up
 
 
 @pytest.fixture
@@ -106,3 +108,17 @@ def test_names_are_matched_without_moving_each_use_per_pair(spark, plans, monkey
         [("weight", "no match"), ("target", "kept apart"), ("gewicht", "matched")]
     )
     assert any(shuffles(plan, "matched_name", "month") for plan in plans) != few_names
+
+
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_live_log_rows_are_ranked_and_stored_in_one_shuffle(
+    spark, tmp_path, plans, monkeypatch, small_batch
+):
+    monkeypatch.setattr("courseline.streaming.live.MAX_BROADCAST_ROWS", small_batch, raising=False)
+    entries, location = Landing(spark, tmp_path, "client_entries"), str(tmp_path / "live")
+    live = live_class_log(entries.stream, history_inputs(source(spark)).windows, location)
+    for clock, kg, winner in [("08:00", 80, "80"), ("10:00", 78, "78"), ("09:00", 79, "78")]:
+        plans.clear()
+        entries.deliver(entry(day(9), "weight", kg, created_at=at(day(9), clock)))
+        assert caught_up(live, "value") == [(winner,)]
+    assert sum(shuffles(plan, "which_day") for plan in plans) == 1
