@@ -14,21 +14,24 @@ nothing: a steady track is a person, beside a crowd too.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseline.functions.metrics import PLAUSIBLE_WEIGHT, WEIGHT, source_or_unknown
 from courseline.functions.values import numeric_value, value_text
-from courseline.operators.documents import DOCUMENT_LINK, explode_measurement, without_entries
+from courseline.operators.documents import explode_measurement, without_entries
 from courseline.operators.readings import is_placed
-from courseline.operators.skew import salted_join
+from courseline.operators.skew import salted_join, with_salts
+from courseline.operators.spreading import tasks_for
 from courseline.sources.scratch import Scratch
 
 # How far one person's measures may lie apart: on one day, from day to day, and more per day away.
 _TOLERANCES = {"kg": (2.5, 4.0, 0.15), "fat": (8.0, 8.0, 0.05), "cm": (4.0, 4.0, 0.0)}
 _PLAUSIBLE_HEIGHT = (100, 220)
 _PLAUSIBLE_FAT = (2, 75)
+_BUILD_METRICS = [WEIGHT, "body_fat", "fat_rate", "height", "bmi"]
 
 # A build is contested if a second person of like weight is a third as likely as the first.
 _CLEAR_LEAD = 2 * math.log(3)
@@ -68,8 +71,9 @@ def split_accounts(
     several people, or 'crowd' if it could be that of any of many who cannot be told apart.
     """
     scratch = Scratch(entries.sparkSession)
-    readings = scratch.stage(_with_builds(scratch.stage(_readings(entries, documents))))
-    weighed = readings.where(is_placed() & F.isnotnull("build"))
+    readings = scratch.stage(_readings(entries, documents))
+    measured = readings.where(is_placed() & _metric().isin(_BUILD_METRICS))
+    weighed = _with_builds(measured.repartition(*_DAY), _DAY).where("build IS NOT NULL")
     builds = scratch.stage(weighed.select(*_DAY, "build").distinct())
     steps = scratch.stage(_with_blur(_follow(_in_parts(builds, builds_per_part), scratch)))
     tracks = scratch.stage(_number_people(_with_crowds(_tracks(steps))))
@@ -82,19 +86,43 @@ def split_accounts(
             "if(is_contested OR is_blurred, NULL, whose) AS weigher",
         )
     )
-
-    days = people.groupBy(*_DAY).agg(
-        F.expr("bool_or(is_crowd) AS is_crowded"),
-        F.expr("count(weigher) = count(*) AND min(weigher) = max(weigher) AS is_alone"),
-        F.expr("min(weigher) AS seen"),
-    )
     accounts = tracks.groupBy("client_id").agg(
         F.expr("count_if(whose.role != 'stray') AS regulars"),
         F.expr("bool_or(is_crowd) AS has_crowd"),
     )
-    with_weigher = salted_join(readings, people, [*_DAY, "build"], "left")
-    on_their_day = salted_join(scratch.stage(with_weigher), days, _DAY, "left")
-    return _assign(salted_join(on_their_day, accounts, ["client_id"], "left"))
+    return _assign(_with_people(readings, people, accounts))
+
+
+def _with_people(readings: DataFrame, people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give each reading what is known of its account, its day and its build, in one shuffle.
+
+    The rows of `people` travel among the readings. A busy account is spread over tasks by day.
+    """
+    verdict = "struct(is_contested, is_crowd, weigher) AS verdict"
+    known = people.selectExpr(*_DAY, "build AS known_build", verdict)
+    rows = readings.unionByName(known, allowMissingColumns=True)
+    keys, tasks = ["client_id", "_salt"], tasks_for(rows)
+    sides = with_salts(rows, accounts, ["client_id"], readings, together=["date"])
+    dealt, copied = (side.repartition(tasks, *keys) for side in sides)
+
+    day = [*keys, "date"]
+    on_day, with_build = Window.partitionBy(*day), Window.partitionBy(*day, "build")
+    seen, last_seen = (pick("verdict.weigher").over(on_day) for pick in (F.min, F.max))
+    all_known = F.count("verdict.weigher").over(on_day) == F.count("verdict").over(on_day)
+    return (
+        _with_builds(dealt.join(copied.hint("merge"), keys, "left"), day)
+        .withColumns(
+            {
+                "build": F.coalesce("known_build", "build"),
+                "is_crowded": F.max("verdict.is_crowd").over(on_day),
+                "is_alone": all_known & (seen == last_seen),
+                "seen": seen,
+            }
+        )
+        .withColumn("of_build", F.first("verdict", ignorenulls=True).over(with_build))
+        .where("verdict IS NULL")
+        .select("*", "of_build.*")
+    )
 
 
 def _readings(entries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -108,15 +136,14 @@ def _readings(entries: DataFrame, documents: DataFrame) -> DataFrame:
     from_documents = explode_measurement(without_entries(documents, entries)).withColumn(
         "origin", F.lit("document")
     )
-    return (
-        from_entries.select(*_READING)
-        .unionByName(from_documents.select(*_READING))
-        .withColumn("metric", F.lower(F.trim("key")))
-        .withColumn("number", numeric_value(F.col("value")).cast("double"))
-    )
+    return from_entries.select(*_READING).unionByName(from_documents.select(*_READING))
+
+
+def _metric() -> Column:
+    return F.lower(F.trim("key"))
 
 
-def _with_builds(readings: DataFrame) -> DataFrame:
+def _with_builds(readings: DataFrame, day: Sequence[str]) -> DataFrame:
     """Add the `build` that each reading was taken with, if it is a weight or came with just one."""
 
     def plausible(metrics: list[str], bounds: tuple[int, int]) -> Column:
@@ -126,24 +153,28 @@ def _with_builds(readings: DataFrame) -> DataFrame:
     own_kg, is_weight = plausible([WEIGHT], PLAUSIBLE_WEIGHT), F.col("metric") == WEIGHT
     implied_cm = 100 * F.sqrt(F.col("kg") / F.col("bmi"))
     cm = F.coalesce("cm", F.when(implied_cm.between(*_PLAUSIBLE_HEIGHT), implied_cm))
-    weighings = (
-        readings.groupBy(*DOCUMENT_LINK)
-        .agg(
-            F.min(own_kg).alias("least_kg"),
-            F.max(own_kg).alias("kg"),
-            F.max(plausible(["body_fat", "fat_rate"], _PLAUSIBLE_FAT)).alias("fat"),
-            F.max(plausible(["height"], _PLAUSIBLE_HEIGHT)).alias("cm"),
-            F.max(plausible(["bmi"], (1, 200))).alias("bmi"),
+    document = Window.partitionBy(*day, "measurement_id")
+    measures = {
+        "least_kg": F.min(own_kg),
+        "kg": F.max(own_kg),
+        "fat": F.max(plausible(["body_fat", "fat_rate"], _PLAUSIBLE_FAT)),
+        "cm": F.max(plausible(["height"], _PLAUSIBLE_HEIGHT)),
+        "bmi": F.max(plausible(["bmi"], (1, 200))),
+    }
+    is_weighing = is_placed() & F.expr("measurement_id IS NOT NULL AND least_kg = kg")
+    kg = F.when(is_weight, own_kg).when(is_weighing, F.col("kg"))
+    others = (F.when(is_weighing, F.round(measure)) for measure in ("fat", cm))
+    build = F.struct(F.round(kg, 1), *others).cast(_BUILD)
+    number = numeric_value(F.col("value")).cast("double")
+    return (
+        readings.withColumn("metric", _metric())
+        .withColumn("number", F.when(F.col("metric").isin(_BUILD_METRICS), number))
+        .withColumns({name: measure.over(document) for name, measure in measures.items()})
+        .select(
+            *readings.columns,
+            F.when(kg.isNotNull(), build).alias("build"),
+            (is_weight & F.isnotnull("number") & own_kg.isNull()).alias("is_misread"),
         )
-        .where("least_kg = kg")
-        .withColumn("cm", cm)
-    )
-    kg = F.when(is_weight, own_kg).otherwise(F.col("kg"))
-    build = F.struct(F.round(kg, 1), F.round("fat"), F.round("cm")).cast(_BUILD)
-    return salted_join(readings, weighings, DOCUMENT_LINK, "left").select(
-        *_READING,
-        F.when(kg.isNotNull(), build).alias("build"),
-        (is_weight & F.isnotnull("number") & own_kg.isNull()).alias("is_misread"),
     )
 
 
@@ -287,7 +318,7 @@ def _tracks(steps: DataFrame) -> DataFrame:
     return (
         steps.groupBy(*_TRACK)
         .agg(
-            F.expr("count(DISTINCT date) AS days"),
+            F.expr("size(collect_set(date)) AS days"),
             F.expr("count(*) AS sightings"),
             F.expr("count_if(misfit > 1) AS jumps"),
             F.expr("count_if(is_contested) AS contests"),

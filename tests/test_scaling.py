@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from courseline.audits.devices import stray_weights
 from courseline.models.metric_names import match_names
+from courseline.models.shared_accounts import split_accounts
 from courseline.operators import readings
 from courseline.operators.documents import as_documents
 from courseline.plans.inputs import history_inputs
@@ -122,3 +123,19 @@ def test_live_log_rows_are_ranked_and_stored_in_one_shuffle(
         entries.deliver(entry(day(9), "weight", kg, created_at=at(day(9), clock)))
         assert caught_up(live, "value") == [(winner,)]
     assert sum(shuffles(plan, "which_day") for plan in plans) == 1
+
+
+def test_readings_are_shuffled_once_to_learn_their_person(spark, plans):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    weighings = [
+        entry(day(n), key, value, measurement_id=10 * n + who)
+        for who, kg, days in [(1, 60, 4), (2, 95, 3)]
+        for n in range(days)
+        for key, value in [("weight", kg), ("pulse", who)]
+    ]
+    documents = as_documents(frame(spark, "measurements", []))
+    found = split_accounts(frame(spark, "client_entries", weighings), documents)
+    pulses = found.where("key = 'pulse'")
+    assert rows_of(pulses, "value", "person") == Counter({("1", 1): 4, ("2", 2): 3})
+    assert sum(shuffles(plan, "origin") for plan in [*plans, plan_of(found)]) == 1
