@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courseline.functions.dates import RunDate, parse_run_date
 from courseline.operators.skew import salted_join
+from courseline.operators.spreading import tasks_for
 from courseline.operators.weekly import (
     WEEKLY_KEY,
     WEEKLY_ORDER,
@@ -27,7 +28,7 @@ from courseline.sources.warehouse import Warehouse, WarehouseTable, finish_dates
 def rebuild_results(logs: DataFrame, results: WarehouseTable) -> None:
     """Make the table hold exactly the weekly results of `logs`."""
     if results.read().isEmpty():
-        results.append(build_class_results(logs))
+        results.append(build_class_results(logs.repartition(tasks_for(logs), *WEEKLY_KEY)))
     else:
         _replace_records(results, as_log_types(results.read()), logs)
 
@@ -105,6 +106,7 @@ def _compare(stored: DataFrame, logs: DataFrame, how: str) -> DataFrame:
     """Each week's stored record (`old`) beside its last log row (`new`), as comparable structs."""
     record = F.struct(*WEEKLY_ORDER)
     old = stored.select(*WEEKLY_KEY, record.alias("old"))
+    logs = logs.repartition(tasks_for(stored, logs), *WEEKLY_KEY)
     return old.join(weekly_last(logs).select(*WEEKLY_KEY, record.alias("new")), WEEKLY_KEY, how)
 
 
@@ -122,8 +124,9 @@ def _apply(results: WarehouseTable, changes: DataFrame) -> None:
     """Swap `old` records for `new` ones, either of which may be null."""
     both_dates = F.array_compact(F.array("old.finished_at", "new.finished_at"))
     dates = finish_dates(changes.select(F.explode(both_dates).alias("finished_at")))
+    # The keys compress so well that Spark would broadcast millions of them.
     kept = results.read(dates).join(
-        all_as_text(changes.select(*WEEKLY_KEY)), WEEKLY_KEY, "left_anti"
+        all_as_text(changes.select(*WEEKLY_KEY)).hint("merge"), WEEKLY_KEY, "left_anti"
     )
     added = all_as_text(changes.where(F.col("new").isNotNull()).select(*WEEKLY_KEY, "new.*"))
     results.replace_partitions(kept.unionByName(added), dates)

@@ -17,6 +17,7 @@ from courseline.operators.documents import as_documents
 from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
+from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from courseline.streaming.class_log import live_class_log
 from tests.building import START, at, day, entry, frame, log_row, source
@@ -139,3 +140,10 @@ def test_readings_are_shuffled_once_to_learn_their_person(spark, plans):
     pulses = found.where("key = 'pulse'")
     assert rows_of(pulses, "value", "person") == Counter({("1", 1): 4, ("2", 2): 3})
     assert sum(shuffles(plan, "origin") for plan in [*plans, plan_of(found)]) == 1
+
+
+def test_weekly_results_do_not_sort_whole_input_splits(spark, tmp_path, plans):
+    results = Warehouse(spark, str(tmp_path)).results
+    rebuild_results(frame(spark, "class_logs", [log_row(1), log_row(2)]), results)
+    assert rows_of(results.read(), "which_day") == Counter([("2",)])
+    assert steps(plans[-1])[0] == "Exchange"
