@@ -14,13 +14,14 @@ from courseline.models.metric_names import match_names
 from courseline.models.shared_accounts import split_accounts
 from courseline.operators import readings
 from courseline.operators.documents import as_documents
+from courseline.plans.class_log import run_history
 from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from courseline.streaming.class_log import live_class_log
-from tests.building import START, at, day, entry, frame, log_row, source
+from tests.building import FINISH, START, a_class, at, day, entry, frame, log_row, order, source
 from tests.comparing import plan_of, rows_of
 from tests.test_streaming import Landing, caught_up
 
@@ -147,3 +148,22 @@ def test_weekly_results_do_not_sort_whole_input_splits(spark, tmp_path, plans):
     rebuild_results(frame(spark, "class_logs", [log_row(1), log_row(2)]), results)
     assert rows_of(results.read(), "which_day") == Counter([("2",)])
     assert steps(plans[-1])[0] == "Exchange"
+
+
+def test_a_history_load_compares_only_dates_that_get_rows(spark, tmp_path, monkeypatch):
+    warehouse, long_ago = Warehouse(spark, str(tmp_path)), day(-400)
+    warehouse.log.append(frame(spark, "class_logs", [log_row(1), log_row(1, finished_at=long_ago)]))
+    tables = source(
+        spark,
+        classes=[a_class(), a_class(2, started_at=day(-456), finished_at=long_ago)],
+        class_orders=[order(), order(2)],
+        client_entries=[entry(START, "weight", 80)],
+    )
+    asked, read = set(), WarehouseTable.read
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            WarehouseTable, "read", lambda table, dates: asked.update(dates) or read(table, dates)
+        )
+        run_history(tables, warehouse.log, warehouse.rejects)
+    assert asked == {str(FINISH)}
+    assert rows_of(warehouse.log.read(), "which_day") == Counter({(0,): 1, (1,): 2})
