@@ -102,12 +102,34 @@ def live_backfill(
 
 
 def live_scores(logs: DataFrame, location: str) -> LiveTable:
-    """Keep one current score per scoring group while its limbs and weight arrive one by one."""
-    spark, part = logs.sparkSession, id_run("class_id", CLASSES_PER_PARTITION)
-    table = KeyedTable(spark, f"{location}/scores", CLASS_LOGS, scores.SCORE_GROUP, partition=part)
+    """Keep one current score per scoring group while its limbs and weight arrive one by one.
 
-    def store_batch(revised: DataFrame, batch_id: int) -> None:
-        table.upsert(revised, batch_id, present=F.expr("value IS NOT NULL"))
+    Each batch's sums go to a table and not to streaming state, which could never be trimmed and by
+    default lives on the heap. A batch adds up the sums of its own groups, within their partitions.
+    """
+    spark, part = logs.sparkSession, id_run("class_id", CLASSES_PER_PARTITION)
+    group, schema = scores.SCORE_GROUP, _batch_sums(logs, 0).schema
+    sums = KeyedTable(spark, f"{location}/sums", schema, [*group, "batch"], partition=part)
+    table = KeyedTable(spark, f"{location}/scores", CLASS_LOGS, group, partition=part)
 
-    groups = scores.muscle_and_weight(logs).where("muscle IS NOT NULL AND weight IS NOT NULL")
-    return LiveTable(scores.to_score_rows(groups), store_batch, table.read, location)
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = sums.upsert(_batch_sums(batch, batch_id), batch_id)
+        arrived = sums.stored_by(batch_id, touched)
+        so_far = narrowed(sums.changes(batch_id + 1, touched), arrived, ENROLMENT_KEY)
+        revised = (
+            so_far.repartition(tasks_for(so_far), *group)
+            .groupBy(*group)
+            .agg(
+                F.sum("muscle").cast(schema["muscle"].dataType).alias("muscle"),
+                F.max("weight").alias("weight"),
+                F.max("batch").alias("batch"),
+            )
+            .where(f"batch = {batch_id} AND muscle IS NOT NULL AND weight IS NOT NULL")
+        )
+        table.upsert(scores.to_score_rows(revised), batch_id, present=F.expr("value IS NOT NULL"))
+
+    return LiveTable(logs, store_batch, table.read, location)
+
+
+def _batch_sums(logs: DataFrame, batch_id: int) -> DataFrame:
+    return scores.muscle_and_weight(logs).withColumn("batch", F.lit(batch_id).cast("long"))

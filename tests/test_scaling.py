@@ -20,10 +20,10 @@ from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.restatement import discrepancies
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
-from courseline.streaming.class_log import live_class_log
+from courseline.streaming.class_log import live_class_log, live_scores
 from tests.building import FINISH, START, a_class, at, day, entry, frame, log_row, order, source
 from tests.comparing import plan_of, rows_of
-from tests.test_streaming import Landing, caught_up
+from tests.test_streaming import Landing, caught_up, crash_after_storing
 
 
 @pytest.fixture
@@ -167,3 +167,13 @@ def test_a_history_load_compares_only_dates_that_get_rows(spark, tmp_path, monke
         run_history(tables, warehouse.log, warehouse.rejects)
     assert asked == {str(FINISH)}
     assert rows_of(warehouse.log.read(), "which_day") == Counter({(0,): 1, (1,): 2})
+
+
+def test_scores_are_revised_without_streaming_state(spark, tmp_path):
+    logs = Landing(spark, tmp_path, "class_logs")
+    live = live_scores(logs.stream, str(tmp_path / "live"))
+    logs.deliver(log_row(1, "left_leg_muscle", 8, client_id=None))
+    crash_after_storing(live)
+    logs.deliver(*(log_row(1, key, 16, client_id=None) for key in ("right_leg_muscle", "weight")))
+    assert caught_up(live, "value") == [("150.00",)]
+    assert not (tmp_path / "live/progress/state").exists()
