@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from courseline.functions.metrics import source_or_unknown
 from courseline.operators import documents
 from courseline.operators.documents import DOCUMENT_LINK
+from courseline.operators.spreading import distinct_in_ranges, tasks_for
 from courseline.schemas import CLIENT_ENTRIES
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, id_run, week_of
+from courseline.streaming.live import LiveTable, id_run, narrowed, week_of
 
 _DOCUMENTS_PER_PARTITION = 1 << 22
 
 _SOURCE_HOUR = ["source", "hour_start"]
+_VOLUME_COUNTS = ["entry_count", "late_count", "empty_count"]
 
 
 def live_orphans(measurements: DataFrame, entries: DataFrame, location: str) -> LiveTable:
@@ -46,8 +48,8 @@ def live_source_volume(entries: DataFrame, location: str) -> LiveTable:
     """Count each source's entries per hour of arrival, taking repeated deliveries once.
 
     A digest of every entry is kept in a table and not in streaming state, which could never be
-    trimmed. A repeat falls into the same hour as its original, so a batch recounts only its hours,
-    and reads only the partitions of their weeks.
+    trimmed. A repeat falls into the same hour as its original, so a batch reads only the partitions
+    of its own weeks. One shuffle finds the entries not seen before, which are added to the counts.
     """
     spark, digests = entries.sparkSession, _entry_digests(entries)
     week, identity = week_of("hour_start"), [*_SOURCE_HOUR, "digest"]
@@ -57,10 +59,18 @@ def live_source_volume(entries: DataFrame, location: str) -> LiveTable:
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = _entry_digests(batch)
-        weeks = seen.upsert(arrived.distinct(), batch_id)
-        hours = arrived.select(*_SOURCE_HOUR).distinct()
-        revisited = seen.read(partitions=weeks).join(hours, _SOURCE_HOUR, "left_semi")
-        volume.upsert(_hourly_counts(revisited), batch_id)
+        stored = seen.changes(batch_id, seen.partitions_of(arrived))
+        stored = narrowed(stored, arrived, _SOURCE_HOUR)
+        order, tasks = ["hour_start", "source", "digest"], tasks_for(arrived, stored)
+        unseen = distinct_in_ranges(arrived, order, tasks, without=stored)
+        weeks = seen.upsert(unseen, batch_id, gathered=True)
+        added = _hourly_counts(seen.stored_by(batch_id, weeks)).withColumn("is_new", F.lit(True))
+        totals = (
+            added.unionByName(volume.read(batch_id, weeks), allowMissingColumns=True)
+            .groupBy(*_SOURCE_HOUR)
+            .agg(*(F.sum(n).alias(n) for n in _VOLUME_COUNTS), F.expr("max(is_new) AS is_new"))
+        )
+        volume.upsert(totals.where("is_new"), batch_id)
 
     return LiveTable(entries, store_batch, volume.read, location)
 

@@ -6,6 +6,7 @@ All readings are made up for the tests.
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -21,6 +22,7 @@ from courseline.plans.restatement import discrepancies
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from courseline.streaming.class_log import live_class_log, live_scores
+from courseline.streaming.monitors import live_source_volume
 from tests.building import FINISH, START, a_class, at, day, entry, frame, log_row, order, source
 from tests.comparing import plan_of, rows_of
 from tests.test_streaming import Landing, caught_up, crash_after_storing
@@ -177,3 +179,13 @@ def test_scores_are_revised_without_streaming_state(spark, tmp_path):
     logs.deliver(*(log_row(1, key, 16, client_id=None) for key in ("right_leg_muscle", "weight")))
     assert caught_up(live, "value") == [("150.00",)]
     assert not (tmp_path / "live/progress/state").exists()
+
+
+def test_an_entry_that_is_delivered_again_is_remembered_once(spark, tmp_path):
+    entries = Landing(spark, tmp_path, "client_entries")
+    live = live_source_volume(entries.stream, str(tmp_path / "live"))
+    for count in (1, 2, 2):
+        entries.deliver(*(entry(START, "weight", kg) for kg in range(count)))
+        assert caught_up(live, "entry_count") == [(count,)]
+    digests = tmp_path.glob("live/seen/**/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in digests) == 2
