@@ -9,9 +9,10 @@ from courseline.functions.values import farther_than
 from courseline.operators.periods import number_spans
 from courseline.operators.readings import clean_readings, is_placed
 from courseline.operators.series import positive_entries
-from courseline.sources.scratch import Scratch
+from courseline.operators.spreading import tasks_for
+from courseline.operators.winners import greatest_per_group
 from courseline.streaming.keyed_table import KeyedTable
-from courseline.streaming.live import LiveTable, id_run, week_of
+from courseline.streaming.live import LiveTable, id_run, narrowed, week_of
 
 _CLIENTS_PER_PARTITION = 1 << 16
 _BLOCKS_PER_PARTITION = 4
@@ -97,18 +98,16 @@ def live_sessions(entries: DataFrame, location: str, gap_minutes: int = 10) -> L
     spark, gap = entries.sparkSession, f"INTERVAL {gap_minutes} MINUTES"
     schema = _session_pieces(entries, gap_minutes).schema
     part = F.concat_ws("_", week_of("session_start"), week_of("session_end"))
-    table = KeyedTable(spark, f"{location}/sessions", schema, _SESSION_KEY, partition=part)
-    reach = F.sequence(week_of(f"session_start - {gap}"), week_of(f"session_end + {gap}"))
+    path, client = f"{location}/sessions", ["client_id"]
+    table = KeyedTable(spark, path, schema, _SESSION_KEY, partition=part, cluster_by=client)
+    reach = F.sequence(week_of(f"created_at - {gap}"), week_of(f"created_at + {gap}"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            pieces = scratch.stage(_session_pieces(batch, gap_minutes))
-            weeks = {week for (week,) in pieces.select(F.explode(reach)).distinct().collect()}
-            reached = [name for name in table.partitions() if _spans_any(name, weeks)]
-            clients = pieces.select("client_id").distinct()
-            nearby = table.read(batch_id, reached).join(clients, "client_id", "left_semi")
-            changes = _merge_sessions(nearby, pieces, gap)
-            table.upsert(changes, batch_id, present=F.col("is_merged"))
+        weeks = {week for (week,) in batch.select(F.explode(reach)).distinct().collect()}
+        reached = [name for name in table.partitions() if _spans_any(name, weeks)]
+        nearby = narrowed(table.changes(batch_id, reached), batch, client)
+        parts = _by_client(nearby, _session_pieces(batch, gap_minutes), tasks_for(nearby, batch))
+        table.upsert(_merge_sessions(parts, gap), batch_id, present=F.col("is_merged"))
 
     return LiveTable(entries, store_batch, table.read, location)
 
@@ -135,11 +134,21 @@ def _session_pieces(entries: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _merge_sessions(stored: DataFrame, pieces: DataFrame, gap: str) -> DataFrame:
-    """The sessions that new pieces fall into (`is_merged`), and the stored ones they absorb."""
-    parts = stored.selectExpr("*", "struct(session_start, session_end) AS stored_as").unionByName(
-        pieces, allowMissingColumns=True
+def _by_client(changes: DataFrame, pieces: DataFrame, tasks: int) -> DataFrame:
+    """New pieces beside the sessions that stored changes leave standing, in a single shuffle."""
+    both = pieces.selectExpr("*", "false AS is_stored", "true AS _present").unionByName(
+        changes.selectExpr("*", "true AS is_stored"), allowMissingColumns=True
+    )
+    both = both.repartition(tasks, "client_id")
+    return (
+        greatest_per_group(both, [*_SESSION_KEY, "is_stored"], ["_batch"])
+        .where("_present")
+        .withColumn("stored_as", F.expr("if(is_stored, struct(session_start, session_end), NULL)"))
     )
+
+
+def _merge_sessions(parts: DataFrame, gap: str) -> DataFrame:
+    """The sessions that new pieces fall into (`is_merged`), and the stored ones they absorb."""
     return (
         number_spans(parts, ["client_id"], F.col("session_start"), F.expr(f"session_end + {gap}"))
         .groupBy("client_id", "span")

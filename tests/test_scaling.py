@@ -22,6 +22,7 @@ from courseline.plans.restatement import discrepancies
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from courseline.streaming.class_log import live_class_log, live_scores
+from courseline.streaming.clients import live_sessions
 from courseline.streaming.monitors import live_source_volume
 from tests.building import FINISH, START, a_class, at, day, entry, frame, log_row, order, source
 from tests.comparing import plan_of, rows_of
@@ -189,3 +190,12 @@ def test_an_entry_that_is_delivered_again_is_remembered_once(spark, tmp_path):
         assert caught_up(live, "entry_count") == [(count,)]
     digests = tmp_path.glob("live/seen/**/*.parquet")
     assert sum(pq.read_metadata(path).num_rows for path in digests) == 2
+
+
+def test_stored_sessions_are_shuffled_once_to_meet_a_batch(spark, tmp_path, plans):
+    entries = Landing(spark, tmp_path, "client_entries")
+    live = live_sessions(entries.stream, str(tmp_path / "live"))
+    for count, clock in enumerate(["08:00", "08:05", "08:00"], 1):
+        entries.deliver(entry(START, created_at=at(START, clock)))
+        assert caught_up(live, "entry_count") == [(count,)]
+    assert shuffles(plans[-1], "session_start") - shuffles(plans[-1], "part") == 1
