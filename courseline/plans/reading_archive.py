@@ -35,8 +35,10 @@ class ReadingStore:
             order = ("month_start", "date", client)
             live = StructType([*TABLE_SCHEMAS[name]]).add("month_start", "date")
             archived = StructType([*live]).add("moved_from", "string")
-            self.live[name] = warehouse.table(name, live, "Rows in use", order)
-            self.archived[name] = warehouse.table(f"{name}_archive", archived, "Moved rows", order)
+            self.live[name] = warehouse.table(name, live, "Rows in use", order, "zstd")
+            self.archived[name] = warehouse.table(
+                f"{name}_archive", archived, "Moved rows", order, "zstd"
+            )
 
     def load(self, source: Source) -> None:
         """Append all readings of a source to the live tables."""
@@ -70,20 +72,44 @@ class ReadingStore:
     def _move(self, name: str, holds: DataFrame, cutoff: datetime.date, scratch: Scratch) -> None:
         live, archived, client = self.live[name], self.archived[name], _CLIENT_COLUMNS[name]
         moves = (F.col("date") < F.least(F.lit(cutoff), "held_from")).eqNullSafe(True)
-
-        def with_holds(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, holds.withColumnRenamed("client_id", client), [client], "left")
-
         old = live.read().where(F.col("month_start") < cutoff)
         old = old.withColumn("moved_from", F.substring_index(F.input_file_name(), "/", -1))
-        moving = scratch.stage(with_holds(old).where(moves).select(*archived.schema.names))
-        months = [str(month) for (month,) in moving.select("month_start").distinct().collect()]
+        holds = holds.withColumnRenamed("client_id", client)
+
+        # If any of a client's rows of a month moves, the earliest does.
+        earliest = old.groupBy(client, "month_start").agg(F.min("date").alias("date"))
+        due = earliest.join(holds, client, "left").where(moves).select("month_start").distinct()
+        months = [str(month) for (month,) in due.collect()]
         if not months:
             return
-        archived.append(moving.exceptAll(archived.read(months)))
-        if moving.exceptAll(archived.read(months)).take(1):
+        in_months = old.where(F.col("month_start").cast("string").isin(months))
+        judged = salted_join(in_months, holds, [client], "left")
+        judged = scratch.stage(judged.select(*archived.schema.names, moves.alias("moves")))
+        moving = judged.where("moves").drop("moves")
+        archived.append(_lacking(moving, archived.read(months)))
+        if _lacking(moving, archived.read(months)).take(1):
             raise RuntimeError(f"the archive lacks rows of {name}; the live table is left as it is")
-        live.replace_partitions(with_holds(live.read(months)).where(~moves), months)
+        live.replace_partitions(judged.where("NOT moves"), months)
+
+
+def _lacking(moving: DataFrame, archived: DataFrame) -> DataFrame:
+    """`moving.exceptAll(archived)`, comparing rows one by one only where checksums cannot tell.
+
+    They can if the archive has nothing from these live files, or the very same rows from each.
+    """
+    files = _checksums(moving, "wanted").join(_checksums(archived, "found"), "moved_from", "left")
+    has_none, has_all = files.selectExpr("count(found) = 0", "every(wanted <=> found)").first()
+    if has_none:
+        return moving
+    return moving.limit(0) if has_all else moving.exceptAll(archived)
+
+
+def _checksums(rows: DataFrame, name: str) -> DataFrame:
+    """Per live file, the number of rows and the sum of their hashes, in the struct `name`."""
+    # The hash passes over nulls, so it is told where they are.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    checksum = F.struct(F.count("*").alias("rows"), F.sum(hashed).alias("hashes"))
+    return rows.groupBy("moved_from").agg(checksum.alias(name))
 
 
 def held_from(classes: DataFrame, orders: DataFrame, cutoff: datetime.date) -> DataFrame:

@@ -79,6 +79,7 @@ class WarehouseTable:
         schema: StructType,
         comment: str,
         file_order: Sequence[str] = _FILE_ORDER,
+        compression: str | None = None,
     ):
         self.spark = folder.spark
         self.name = name
@@ -86,6 +87,7 @@ class WarehouseTable:
         self.folder = folder
         self._file_order = file_order
         self._dated_by = file_order[0]
+        self._write_options = {"compression": compression} if compression else {}
         self._rewrites = folder / "_rewrites"
         self._create_if_missing(comment)
         if folder.names():
@@ -148,7 +150,8 @@ class WarehouseTable:
             rows = self._by_date(rows)
         number = max(map(int, self._rewrites.names()), default=0) + 1
         rewrite = self._rewrites / f"{number:08d}"
-        self._arranged(rows).write.partitionBy(self._dated_by).parquet(rewrite.path)
+        writer = self._arranged(rows).write.options(**self._write_options)
+        writer.partitionBy(self._dated_by).parquet(rewrite.path)
         for emptied in set(dates) - set(self._partition_paths(rewrite)):
             (rewrite / f"{self._dated_by}={emptied}").create()
         rewrite.mark_complete()
@@ -234,8 +237,9 @@ class WarehouseTable:
         # Hadoop publishes whatever lies in the attempt's work folder. Under a number of its own,
         # this write cannot publish files that a killed one left behind.
         attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
+        options = "".join(f", '{key}' = {_literal(v)}" for key, v in self._write_options.items())
         rows.sparkSession.sql(
-            f"INSERT INTO {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
+            f"INSERT INTO {self.name} WITH ({attempt}{options}) BY NAME SELECT * FROM {{rows}}",
             rows=self._arranged(rows),
         )
         # A micro-batch writes through a session of its own, which leaves ours with a stale listing.
@@ -271,7 +275,12 @@ class Warehouse:
         return self.table("class_log_archive", schemas.WITHDRAWN_LOGS, schemas.WITHDRAWN_COMMENT)
 
     def table(
-        self, table: str, schema: StructType, comment: str, file_order: Sequence[str] = _FILE_ORDER
+        self,
+        table: str,
+        schema: StructType,
+        comment: str,
+        file_order: Sequence[str] = _FILE_ORDER,
+        compression: str | None = None,
     ) -> WarehouseTable:
         """Open any table of this warehouse, creating it if it is missing."""
         if self._database:
@@ -279,4 +288,4 @@ class Warehouse:
             name = f"`{self._database}`.{table}"
         else:
             name = f"{table}_{_digest(self._folder.uri)}"
-        return WarehouseTable(self._folder / table, name, schema, comment, file_order)
+        return WarehouseTable(self._folder / table, name, schema, comment, file_order, compression)

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from courseline.audits.devices import stray_weights
 from courseline.models.metric_names import match_names
@@ -18,6 +19,7 @@ from courseline.operators.documents import as_documents
 from courseline.plans.class_log import run_history
 from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
+from courseline.plans.reading_archive import ReadingStore
 from courseline.plans.restatement import discrepancies
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
@@ -199,3 +201,19 @@ def test_stored_sessions_are_shuffled_once_to_meet_a_batch(spark, tmp_path, plan
         entries.deliver(entry(START, created_at=at(START, clock)))
         assert caught_up(live, "entry_count") == [(count,)]
     assert shuffles(plans[-1], "session_start") - shuffles(plans[-1], "part") == 1
+
+
+def test_the_archive_is_checked_without_a_shuffle_and_an_altered_row_is_noticed(
+    spark, tmp_path, plans, monkeypatch
+):
+    tables = source(spark, client_entries=[entry(day(-99), created_at=None)])
+    store, append = ReadingStore(Warehouse(spark, str(tmp_path))), WarehouseTable.append
+    store.load(tables)
+    swapped = {"created_at": F.col("updated_at"), "updated_at": F.col("created_at")}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="archive lacks rows"):
+        patch.setattr(
+            WarehouseTable, "append", lambda table, rows: append(table, rows.withColumns(swapped))
+        )
+        store.archive(*tables.tables("classes", "class_orders"), START)
+    assert shuffles(plans[-1], "key") == 1
+    assert store.live["client_entries"].read().count() == 1
