@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from courseline.functions.dates import run_date_text
 from courseline.functions.metrics import is_range_bound, source_or_unknown
 from courseline.operators import readings
-from courseline.operators.periods import join_within
+from courseline.operators.periods import in_blocks, join_blocks
+from courseline.operators.spreading import tasks_for
 from courseline.sources.scratch import stage
 
 LAG_PERCENTILES = (50, 95, 99)
@@ -17,6 +18,7 @@ def entry_fates(windows: DataFrame, entries: DataFrame) -> DataFrame:
 
     Entries are counted per client and day before they meet the courses. A day that lies on the
     timelines of several classes takes the best fate among them, so every entry is counted once.
+    The join and that choice share a shuffle whose tasks are sized by the number of entries.
     """
     flaw = (
         F.when(~readings.has_value(), "no_value")
@@ -35,14 +37,17 @@ def entry_fates(windows: DataFrame, entries: DataFrame) -> DataFrame:
         windows.select("client_id", "started_at", "finished_at", "course_end").distinct()
     )
     enrolled = courses.select("client_id").distinct().withColumn("otherwise", F.lit("outside"))
+    period, tasks = readings.timeline_period(), tasks_for(entries)
+    days, listed, keys = in_blocks(counted, courses, ["client_id"], *period)
+    days, listed = (side.repartition(tasks, *keys) for side in (days, listed))
     return (
-        join_within(counted, courses, ["client_id"], *readings.timeline_period(), how="left")
+        join_blocks(days, listed.hint("merge"), keys, *period, how="left")
         .withColumn("in_period", F.expr("started_at <= date AND date < course_end"))
-        .groupBy(*counted.columns)
+        .groupBy(*days.columns)
         .agg(F.coalesce("flaw", best_on_a_timeline).alias("known_fate"))
         .groupBy("client_id", "source", "known_fate")
         .agg(F.sum("count").alias("count"))
-        .join(enrolled, "client_id", "left")
+        .join(enrolled.hint("merge"), "client_id", "left")
         .groupBy("source", F.expr("coalesce(known_fate, otherwise, 'not_enrolled') AS fate"))
         .agg(F.sum("count").alias("entry_count"), F.count("client_id").alias("client_count"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from courseline.audits.devices import stray_weights
+from courseline.audits.entries import entry_fates
 from courseline.models.metric_names import match_names
 from courseline.models.shared_accounts import split_accounts
 from courseline.operators import readings
@@ -217,3 +218,11 @@ def test_the_archive_is_checked_without_a_shuffle_and_an_altered_row_is_noticed(
         store.archive(*tables.tables("classes", "class_orders"), START)
     assert shuffles(plans[-1], "key") == 1
     assert store.live["client_entries"].read().count() == 1
+
+
+def test_entry_fates_broadcast_no_courses(spark):
+    entries = frame(spark, "client_entries", [entry(day(n), "weight", 80) for n in (-3, 5, 5, 99)])
+    found = entry_fates(history_inputs(source(spark)).windows, entries)
+    counts = {row.fate: row.entry_count for row in found.collect()}
+    assert counts == {"baseline_only": 1, "in_course": 2, "outside": 1}
+    assert "Broadcast" not in plan_of(found)
