@@ -5,9 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseline.operators.spreading import task_count
 from courseline.schemas import SOURCE_SCHEMAS
 from courseline.sources.tables import Source, table_path
 
+# The types of ids and times, in which the readings of one measuring agree.
+_OCCASION_TYPES = ("bigint", "date", "timestamp_ntz")
+
 
 def take_snapshot(source: Source, staging_dir: str) -> None:
     """Copy the five source tables, row for row, into a new data folder.
@@ -20,25 +24,45 @@ def take_snapshot(source: Source, staging_dir: str) -> None:
 
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
-    """Per column, exact counts of its nulls and values and of the table's rows and repeats."""
+    """Per column, exact counts of its nulls and values and of the table's rows and repeats.
+
+    Few rows repeat, so they are shuffled before they are compared. Those of one occasion go to one
+    task, which then passes on their common values once. Both shuffles are sized by the cell count.
+    """
+    names, place = rows.columns, F.col("_place")
+    occasion = [column for column, kind in rows.dtypes if kind in _OCCASION_TYPES] or names
+    tasks = task_count(rows.sparkSession, rows.count() * len(names))
+    sums = [F.sum(count).alias(count) for count in ("_copies", "_repeats")]
+    values = (
+        rows.withColumn("_task", F.pmod(F.hash(*occasion), F.lit(tasks)))
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", *names)
+        .agg(F.expr("count(*) AS _copies"), F.expr("count(*) - 1 AS _repeats"))
+        .withColumn("_place", F.explode(F.lit(list(range(len(names))))))
+        .withColumns({column: F.when(place == n, F.col(column)) for n, column in enumerate(names)})
+        .groupBy("_task", place, *names)
+        .agg(*sums)
+        .drop("_task")
+        .repartition(tasks, place, *names)
+        .groupBy(place, *names)
+        .agg(*sums)
+    )
 
-    def total(copies: Column) -> Column:
-        return F.coalesce(F.sum(copies), F.lit(0))
+    def total(count: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
 
-    copies = F.col("_copies")
     columns = [
         F.struct(
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            total(copies).alias("row_count"),
-            total(F.when(F.col(column).isNull(), copies)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-            total(copies - 1).alias("repeated_rows"),
+            total("_copies", place == 0).alias("row_count"),
+            total("_copies", (place == n) & F.isnull(column)).alias("null_count"),
+            F.count(column).alias("distinct_count"),
+            total("_repeats", place == 0).alias("repeated_rows"),
         )
-        for column in rows.columns
+        for n, column in enumerate(names)
     ]
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return distinct_rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return values.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def profile_sources(source: Source) -> DataFrame:

@@ -22,6 +22,7 @@ from courseline.plans.inputs import history_inputs
 from courseline.plans.log_upkeep import refresh_log
 from courseline.plans.reading_archive import ReadingStore
 from courseline.plans.restatement import discrepancies
+from courseline.plans.snapshot import profile_table
 from courseline.plans.weekly_results import rebuild_results
 from courseline.sources.warehouse import Warehouse, WarehouseTable
 from courseline.streaming.class_log import live_class_log, live_scores
@@ -204,6 +205,15 @@ def test_stored_sessions_are_shuffled_once_to_meet_a_batch(spark, tmp_path, plan
     assert shuffles(plans[-1], "session_start") - shuffles(plans[-1], "part") == 1
 
 
+def test_a_profile_does_not_hold_whole_input_splits(spark):
+    rows = frame(spark, "client_entries", [entry(START, key) for key in ("hip", "hip", "waist")])
+    found = profile_table(rows, "client_entries")
+    of_keys = found.where("column_name = 'key'")
+    assert rows_of(of_keys, "row_count", "distinct_count", "repeated_rows") == Counter([(3, 2, 1)])
+    assert steps(plan_of(found))[0] == "Exchange"
+    assert not re.search(r"hashpartitioning.*ENSURE_REQUIREMENTS", plan_of(found))
+
+
 def test_the_archive_is_checked_without_a_shuffle_and_an_altered_row_is_noticed(
     spark, tmp_path, plans, monkeypatch
 ):
