@@ -1,18 +1,27 @@
 """A suffix tree over words, built as independent subtrees under variable-length prefixes."""
 
 import math
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseline.llm.arrays import expand_ranges, run_starts
 from courseline.llm.staging import lookup_join, with_membership
+from courseline.llm.texts import text_bytes, text_chunks, word_hashes
 from courseline.sources.scratch import Scratch
 
-_LEAF_COLUMNS = "passage long, offset int, first_doc long"
+_CHUNK_BYTES = 4 << 20
+_BATCH_WORDS = 1 << 18
+_BUCKET_LEAVES = 500_000
+_MIN_BUCKETS = 256
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LEAF = np.dtype([("passage", "<i8"), ("offset", "<i4"), ("first_doc", "<i8")])
 
 
 def maximal_repeats(
@@ -29,84 +38,218 @@ def maximal_repeats(
     from these consecutive leaves. Suffixes are still `depth` times as large as their text, so the
     groups are built in `waves`, and only one wave's suffixes lie on disk at a time.
     """
-    suffixes = _suffix_groups(passages, depth, group_size, scratch)
+    suffixes = _suffix_groups(passages, depth, group_size, scratch, waves)
+    buckets = max(_MIN_BUCKETS, math.ceil(_suffix_count(passages, depth) / _BUCKET_LEAVES))
     built = [
         scratch.stage(
-            suffixes.where(F.col("group") % waves == wave)
-            .withColumn("suffix", F.array_join("suffix", " "))
+            suffixes.where(F.col("wave") == wave)
+            .drop("wave")
             .groupBy("group")
-            .applyInArrow(lambda group: _deep_leaves(group, depth), _LEAF_COLUMNS)
+            .applyInArrow(
+                lambda group: _bundles(_deep_leaves(group, depth), buckets),
+                "bucket long, leaves binary",
+            )
         )
         for wave in range(waves)
     ]
-    leaves = reduce(DataFrame.unionByName, built)
-    along = Window.partitionBy("passage", "first_doc").orderBy("offset")
     return (
-        leaves.withColumn("run", F.col("offset") - F.row_number().over(along))
-        .groupBy("passage", "first_doc", "run")
-        .agg(F.min("offset").alias("start"), (F.max("offset") + depth).alias("end"))
-        .drop("run")
+        reduce(DataFrame.unionByName, built)
+        .groupBy("bucket")
+        .applyInArrow(
+            lambda bundles: _stretches(bundles, depth),
+            "passage long, first_doc long, start int, end int",
+        )
     )
 
 
-def _suffix_groups(passages: DataFrame, depth: int, group_size: int, scratch: Scratch) -> DataFrame:
-    """Every suffix with its `group`. A group holds whole subtrees, about `group_size` suffixes.
+def _suffix_count(passages: DataFrame, depth: int) -> int:
+    return passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 0
+
+
+def _prefix_lengths(depth: int) -> list[int]:
+    """1, 2, 4 and so on, with `depth` as the last."""
+    return [min(1 << step, depth) for step in range((depth - 1).bit_length() + 1)]
+
+
+def _suffix_groups(
+    passages: DataFrame, depth: int, group_size: int, scratch: Scratch, waves: int = 1
+) -> DataFrame:
+    """Every suffix with its `wave` and `group`: whole subtrees, about `group_size` suffixes.
 
     A prefix starts as one word, and is lengthened for as long as too many suffixes begin with it.
+    Each length is looked up in a column of its own, so one more length costs one more lookup.
     """
-    suffixes = (
-        passages.withColumn("words", F.split("text", " "))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
-        .withColumn("suffix", F.slice("words", F.col("offset") + 1, depth))
-        .withColumn("prefix", F.xxhash64(F.get("words", "offset")))
-        .select("passage", "offset", "suffix", "first_doc", "last_doc", "prefix")
-    )
-    suffixes, length = suffixes.withColumn("unsettled", F.lit(True)), 1
-    while True:
-        crowded = scratch.stage(
-            suffixes.where("unsettled")
-            .groupBy("prefix")
+    crowded = _crowded_prefixes(passages, depth, group_size, scratch)
+    lengths = _prefix_lengths(depth)[: len(crowded) + 1]
+    texts = passages.select("passage", "first_doc", "last_doc", text_bytes())
+    columns = f"{_prefix_columns(lengths)}, last_doc long, passage long, offset int, suffix binary"
+    by_wave = [
+        texts.mapInArrow(
+            partial(_suffixes, depth=depth, lengths=lengths, wave=wave, waves=waves), columns
+        ).withColumn("wave", F.lit(wave))
+        for wave in range(waves)
+    ]
+    suffixes = reduce(DataFrame.unionByName, by_wave).withColumn("prefix", F.col("prefix_1"))
+    for length, longer in pairwise(lengths):
+        suffixes = with_membership(suffixes, crowded[length], f"prefix_{length}", "unsettled")
+        suffixes = suffixes.withColumn("prefix", F.expr(f"if(unsettled, prefix_{longer}, prefix)"))
+    if depth in crowded:
+        # Each of these is one deep node. Its leaves take its first document along and disperse.
+        dispersed = F.nvl2("earliest", F.xxhash64("passage", "offset"), "prefix")
+        suffixes = lookup_join(suffixes, crowded[depth], [f"prefix_{depth}"], "left").withColumns(
+            {"prefix": dispersed, "first_doc": F.coalesce("earliest", "first_doc")}
+        )
+    groups = max(1, math.ceil(2 * _suffix_count(passages, depth) / group_size))
+    group = F.pmod("prefix", F.lit(groups)).alias("group")
+    return suffixes.select("wave", group, "passage", "offset", "suffix", "first_doc", "last_doc")
+
+
+def _crowded_prefixes(
+    passages: DataFrame, depth: int, group_size: int, scratch: Scratch
+) -> dict[int, DataFrame]:
+    """By length, the prefixes of over `group_size` suffixes, with their `earliest` document."""
+    texts, crowded = passages.select("first_doc", text_bytes()), {}
+    for shorter, length in pairwise([0, *_prefix_lengths(depth)]):
+        lengths = [shorter, length] if shorter else [length]
+        prefixes = texts.mapInArrow(
+            partial(_prefixes, depth=depth, lengths=lengths), _prefix_columns(lengths)
+        )
+        if shorter:
+            prefixes = with_membership(prefixes, crowded[shorter], f"prefix_{shorter}", "unsettled")
+            prefixes = prefixes.where("unsettled")
+        found = scratch.stage(
+            prefixes.groupBy(f"prefix_{length}")
             .agg(F.count("*").alias("size"), F.min("first_doc").alias("earliest"))
             .where(F.col("size") > group_size)
         )
-        if crowded.isEmpty():
+        if found.isEmpty():
             break
-        if length >= depth:
-            # Each of these is one deep node. Its leaves take its first document along and disperse.
-            dispersed = F.nvl2("earliest", F.xxhash64("passage", "offset"), "prefix")
-            suffixes = lookup_join(suffixes, crowded, ["prefix"], "left").withColumns(
-                {"prefix": dispersed, "first_doc": F.coalesce("earliest", "first_doc")}
-            )
-            break
-        length *= 2
-        longer = F.expr(f"if(unsettled, xxhash64(slice(suffix, 1, {length})), prefix)")
-        suffixes = with_membership(suffixes, crowded, "prefix", "unsettled")
-        suffixes = suffixes.withColumn("prefix", longer)
-    count = passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 1
-    group = F.pmod("prefix", F.lit(math.ceil(2 * count / group_size))).alias("group")
-    return suffixes.select(group, "passage", "offset", "suffix", "first_doc", "last_doc")
+        crowded[length] = found
+    return crowded
+
+
+def _prefix_columns(lengths: Sequence[int]) -> str:
+    return ", ".join([*(f"prefix_{length} long" for length in lengths), "first_doc long"])
 
 
-def _deep_leaves(suffixes: pa.Table, depth: int) -> pa.Table:
+def _prefixes(
+    batches: Iterable[pa.RecordBatch], depth: int, lengths: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """The `_prefix_columns` of every suffix, without its words."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        _, hashes, row, position = _suffix_starts(chunk["text"], depth)
+        for part in _batch_slices(len(row), depth):
+            prefixes = _prefix_hashes(hashes, position[part], lengths)
+            yield pa.record_batch(prefixes | {"first_doc": chunk["first_doc"].take(row[part])})
+
+
+def _suffixes(
+    batches: Iterable[pa.RecordBatch], depth: int, lengths: Sequence[int], wave: int, waves: int
+) -> Iterator[pa.RecordBatch]:
+    """The suffixes of one wave. The first word decides the wave, so no subtree lies in two."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        words, hashes, row, position = _suffix_starts(chunk["text"], depth)
+        in_wave = hashes[position] % np.uint64(waves) == wave
+        row, position = row[in_wave], position[in_wave]
+        offset = (position - words.offsets.to_numpy()[row]).astype(np.int32)
+        for part in _batch_slices(len(row), depth):
+            columns = _prefix_hashes(hashes, position[part], lengths)
+            for name in ("first_doc", "last_doc", "passage"):
+                columns[name] = chunk[name].take(row[part])
+            taken = words.values.take((position[part, None] + np.arange(depth)).ravel())
+            lists = pa.ListArray.from_arrays(np.arange(0, len(taken) + 1, depth, np.int32), taken)
+            suffix = pc.binary_join(lists, b" ")
+            yield pa.record_batch(columns | {"offset": offset[part], "suffix": suffix})
+
+
+def _suffix_starts(
+    texts: pa.Array, depth: int
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words, all their hashes, and each suffix's text and position among the hashes."""
+    words = pc.split_pattern(texts.cast(pa.binary()), " ")
+    coded = words.values.dictionary_encode()
+    hashes = word_hashes(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    bounds = words.offsets.to_numpy()
+    return words, hashes, *expand_ranges(bounds[:-1], np.maximum(np.diff(bounds) - depth + 1, 0))
+
+
+def _batch_slices(suffixes: int, depth: int) -> Iterator[slice]:
+    step = max(1, _BATCH_WORDS // depth)
+    return (slice(start, start + step) for start in range(0, suffixes, step))
+
+
+def _prefix_hashes(
+    hashes: np.ndarray, position: np.ndarray, lengths: Sequence[int]
+) -> dict[str, np.ndarray]:
+    """For each of the `lengths`, a hash of that many words from each position."""
+    columns, mixed = {}, np.zeros(len(position), np.uint64)
+    for length in range(1, max(lengths) + 1):
+        mixed = (mixed + hashes[length - 1 :][position]) * _MIXER
+        mixed ^= mixed >> np.uint64(32)
+        if length in lengths:
+            columns[f"prefix_{length}"] = mixed.view(np.int64)
+    return columns
+
+
+def _deep_leaves(suffixes: pa.Table, depth: int) -> np.ndarray:
     """Build a group's subtrees from the top, and return the leaves under their deepest nodes.
 
-    A node's children are its leaves grouped by their next word. A node whose leaves all lie in one
-    document cannot lead to a repeat between documents, and is not expanded.
+    Equal suffixes go down as one path. A node's children are its paths grouped by their next word.
+    A node whose leaves all lie in one document cannot lead to a repeat between documents, and is
+    not expanded.
     """
-    words = pc.split_pattern(suffixes["suffix"].combine_chunks(), " ").flatten().dictionary_encode()
+    distinct = suffixes["suffix"].combine_chunks().dictionary_encode()
+    words = pc.split_pattern(distinct.dictionary, " ").flatten().dictionary_encode()
     symbols = words.indices.to_numpy().reshape(-1, depth)
-    first_doc, last_doc = suffixes["first_doc"].to_numpy(), suffixes["last_doc"].to_numpy()
-    leaves = np.arange(len(symbols))
+    path_of = distinct.indices.to_numpy()
+    first_doc, last_doc = _document_ranges(
+        path_of, suffixes["first_doc"].to_numpy(), suffixes["last_doc"].to_numpy()
+    )
+    paths = np.arange(len(symbols))
     nodes = np.zeros(len(symbols), np.int64)
     for level in range(depth):
-        edges = nodes * len(words.dictionary) + symbols[leaves, level]
+        edges = nodes * len(words.dictionary) + symbols[paths, level]
         nodes = pa.array(edges).dictionary_encode().indices.to_numpy().astype(np.int64)
-        earliest = np.empty(len(leaves), np.int64)
-        earliest[nodes] = first_doc[leaves]
-        latest = earliest.copy()
-        np.minimum.at(earliest, nodes, first_doc[leaves])
-        np.maximum.at(latest, nodes, last_doc[leaves])
+        earliest, latest = _document_ranges(nodes, first_doc[paths], last_doc[paths])
         shared = (earliest < latest)[nodes]
-        leaves, nodes = leaves[shared], nodes[shared]
-    places = suffixes.select(["passage", "offset"]).take(leaves)
-    return places.append_column("first_doc", pa.array(earliest[nodes]))
+        paths, nodes = paths[shared], nodes[shared]
+    deep_node = np.full(len(symbols), -1)
+    deep_node[paths] = nodes
+    rows = np.flatnonzero(deep_node[path_of] >= 0)
+    places = [suffixes[name].to_numpy()[rows] for name in ("passage", "offset")]
+    return np.rec.fromarrays([*places, earliest[deep_node[path_of[rows]]]], dtype=_LEAF)
+
+
+def _document_ranges(
+    nodes: np.ndarray, first_doc: np.ndarray, last_doc: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest and the latest document under each node; nodes are numbered without gaps."""
+    earliest = np.empty(nodes.max(initial=-1) + 1, np.int64)
+    earliest[nodes] = first_doc
+    latest = earliest.copy()
+    np.minimum.at(earliest, nodes, first_doc)
+    np.maximum.at(latest, nodes, last_doc)
+    return earliest, latest
+
+
+def _bundles(leaves: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket of passages with all its leaves, so that Spark moves few rows."""
+    mixed = leaves["passage"].astype(np.uint64) * _MIXER
+    bucket = (mixed >> np.uint64(32)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    bounds = pa.array(np.r_[starts, len(leaves)] * _LEAF.itemsize, pa.int32())
+    buffers = [*bounds.buffers(), pa.py_buffer(leaves.take(order).tobytes())]
+    bundled = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.table({"bucket": bucket[order[starts]], "leaves": bundled})
+
+
+def _stretches(bundles: pa.Table, depth: int) -> pa.Table:
+    """Join the consecutive leaves of a passage that have the same first document."""
+    leaves = np.frombuffer(b"".join(bundles["leaves"].to_numpy()), _LEAF)
+    order = np.lexsort((leaves["offset"], leaves["passage"]))
+    passage, offset, first_doc = (leaves[name][order] for name in _LEAF.names)
+    apart = (np.diff(passage) != 0) | (np.diff(offset) != 1) | (np.diff(first_doc) != 0)
+    opens, closes = np.r_[True, apart], np.r_[apart, True]
+    columns = [passage[opens], first_doc[opens], offset[opens], offset[closes] + depth]
+    return pa.table(columns, ["passage", "first_doc", "start", "end"])

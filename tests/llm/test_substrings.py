@@ -1,5 +1,6 @@
 """Removed passages equal those found by listing every window."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -66,6 +67,43 @@ def test_groups_stay_small_when_a_word_or_window_begins_most_suffixes(spark, mon
     assert sum(sizes.values()) == 600 * 7 and max(sizes.values()) <= 100
 
 
+def staged_steps(spark, monkeypatch, rows, group_size):
+    """The repeats among some passages, and the plan and row count of each step that is stored."""
+    steps, columns = [], "passage long, text string, n_words int, first_doc long, last_doc long"
+    with Scratch(spark) as scratch:
+
+        def recorded(step):
+            stored = Scratch.stage(scratch, step)
+            steps.append((step._jdf.queryExecution().optimizedPlan().toString(), stored.count()))
+            return stored
+
+        monkeypatch.setattr(scratch, "stage", recorded)
+        passages = frame_of(spark, columns, rows).coalesce(2)
+        found = suffix_tree.maximal_repeats(passages, 13, group_size, 2, scratch)
+        return rows_of(found, "passage", "start", "end", "first_doc"), steps
+
+
+def test_a_crowded_prefix_is_looked_up_once_however_often_it_is_lengthened(spark, monkeypatch):
+    rows = [(n, f"a b c d e f g h own{n // 2} i j k l", 13, n, n) for n in range(60)]
+
+    found, steps = staged_steps(spark, monkeypatch, rows, group_size=50)
+
+    assert found == Counter((n, 0, 13, n - n % 2) for n in range(60))
+    last_wave, _ = steps[-1]
+    assert list(Counter(re.findall(r"= (-?\d{12,})", last_wave)).values()) == [1, 1, 1, 1]
+    assert all(plan.count("MapInArrow") == 1 for plan, _ in steps)
+
+
+def test_a_long_repeat_is_not_stored_as_one_row_per_word(spark, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(50_000))
+    rows = [(0, text, 50_000, 3, 3), (1 << 33, f"other {text}", 50_001, 8, 8)]
+
+    found, steps = staged_steps(spark, monkeypatch, rows, group_size=100_000)
+
+    assert found == Counter([(0, 0, 50_000, 3), (1 << 33, 1, 50_001, 3)])
+    assert sum(stored for _, stored in steps) <= 8
+
+
 def test_a_rerun_task_sends_the_same_anchors_whatever_the_order_of_its_texts(spark, rng):
     passage = prose(rng, 30)
     rows = [(n // 2, n, f"{prose(rng, 20)} {passage}") for n in range(40)]
